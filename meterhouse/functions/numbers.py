@@ -1,6 +1,6 @@
-"""Rounding of codes and money."""
+"""Rounding of codes and money, sums and shares."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,8 @@ def sum_or_zero(value: Column | str) -> Column:
 def money_sum(amount: Column | str) -> Column:
     """The sum of a group's amounts to the cent, with nulls as 0."""
     return F.round(sum_or_zero(amount), 2)
+
+
+def share_of(count: str, *group: str) -> Column:
+    """An aggregated row's part of its group's total."""
+    return F.col(count) / F.sum(count).over(Window.partitionBy(*group))

@@ -34,7 +34,7 @@ def with_lookup(
 ) -> DataFrame:
     """Add columns from a lookup with a unique key; they are null where ``on`` has no match.
 
-    ``columns`` maps each new name to the lookup's column, so one lookup can play several roles.
+    ``columns`` maps each new name to SQL over the lookup, so one lookup can play several roles.
     """
     picked = [f"{source} AS {name}" for name, source in columns.items()]
     side = broadcast_if_small(lookup).selectExpr(f"{lookup_key} AS {on}", *picked)

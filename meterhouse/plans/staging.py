@@ -20,20 +20,20 @@ def in_months(landed: DataFrame, months: Sequence[date]) -> DataFrame:
     return landed.where(" OR ".join(by_year) or "false")
 
 
+def with_whole_codes(rows: DataFrame) -> DataFrame:
+    """Round the codes to whole numbers and give them their staged names."""
+    rounded = {name: f"{nearest_whole_sql(name)} AS {new}" for name, new in CODE_COLUMNS.items()}
+    return rows.selectExpr(*(rounded.get(name, quoted(name)) for name in rows.columns))
+
+
 def stage(landed: DataFrame) -> DataFrame:
     """Landed rows that name a vendor, with whole-number codes and a ``pickup_month``.
 
     Nothing else is judged here: repeats and zero or negative amounts and durations all stay.
     """
-    columns = [
-        f"{nearest_whole_sql(name)} AS {CODE_COLUMNS[name]}"
-        if name in CODE_COLUMNS
-        else quoted(name)
-        for name in landed.columns
-        if name not in ("year", "month")
-    ]
     pickup_month = f"{month_of_sql('pickup_datetime')} AS pickup_month"
-    return landed.where("vendor_id IS NOT NULL").selectExpr(*columns, pickup_month)
+    records = with_whole_codes(landed.where("vendor_id IS NOT NULL"))
+    return records.selectExpr("* EXCEPT (year, month)", pickup_month)
 
 
 def unify(staged: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,6 +12,15 @@ from meterhouse.operators.joins import with_lookup
 from meterhouse.schemas import FACT_COLUMNS, PLACE_COLUMNS, TRIP_KEY, UNKNOWN_PAYMENT, VERSION_ORDER
 from meterhouse.sources.lookups import Lookups
 
+HAS_ROUTE = "pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL"
+
+# The fact keeps every trip. Measures of time and speed use only rides within these bounds.
+PLAUSIBLE_SECONDS = (60, 10800)
+IS_PLAUSIBLE_RIDE = (
+    "trip_distance > 0 AND trip_distance <= 100 AND dropoff_datetime - pickup_datetime "
+    f"BETWEEN INTERVAL {PLAUSIBLE_SECONDS[0]} SECONDS AND INTERVAL {PLAUSIBLE_SECONDS[1]} SECONDS"
+)
+
 # Looked-up columns whose value depends on a staged column outside the trip key.
 _LOOKED_UP_BY = {
     "payment_type_description": "payment_type",

@@ -102,6 +102,8 @@ TRIP_KEY_COLUMNS = ("taxi_type", "vendor_id", "pickup_datetime", "pickup_locatio
 # The version that counts is the first by dropoff, then by the other columns in file order.
 VERSION_ORDER = tuple(name for name in STAGED_TYPES if name not in TRIP_KEY)
 
+ROUTE = ("pickup_location_id", "dropoff_location_id")
+
 # Payment codes that the models give a meaning.
 CARD_PAYMENT = 1
 UNKNOWN_PAYMENT = 5

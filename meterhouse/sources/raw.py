@@ -12,7 +12,7 @@ from functools import cache, reduce
 from posixpath import join
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -31,6 +31,12 @@ def file_name(taxi_type: str, month: date) -> str:
     return f"{taxi_type}{NAME_INFIX}{month.year:04d}-{month.month:02d}.parquet"
 
 
+def source_file_name() -> Column:
+    """The same name from the columns ``taxi_type`` and ``file_month``."""
+    month = "substring(CAST(file_month AS STRING), 1, 7)"
+    return F.expr(f"concat(taxi_type, '{NAME_INFIX}', {month}, '.parquet')")
+
+
 def conform(raw: DataFrame, taxi_type: str) -> DataFrame:
     """Give raw rows with a ``source_file`` column the landed names and types.
 
