@@ -10,8 +10,10 @@ def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) ->
 
     ``order_by`` holds SQL sort expressions; a bare name sorts ascending with nulls first. Spark
     plans this as a ``WindowGroupLimit`` on both sides of the shuffle, so every task sends at most
-    one row per key however often the key repeats.
+    one row per key however often the key repeats. Without an order, any row of the key is kept.
     """
+    if not order_by:
+        return rows.dropDuplicates(list(key))
     window = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(order_by)}"
     numbered = rows.selectExpr("*", f"row_number() OVER ({window}) AS _position")
     return numbered.where("_position = 1").drop("_position")

@@ -50,8 +50,7 @@ def one_per_trip(
     known = {*TRIP_KEY, *VERSION_ORDER, "pickup_month"}
     undeclared = [name for name in columns if name in staged.columns and name not in known]
     order = [*prefer, *(VERSION_ORDER if undeclared else deciding_columns(columns)), *undeclared]
-    versions = staged.selectExpr(*TRIP_KEY, *order)
-    trips = keep_first(versions, TRIP_KEY, order) if order else versions.distinct()
+    trips = keep_first(staged.selectExpr(*TRIP_KEY, *order), TRIP_KEY, order)
     return trips.withColumn("pickup_month", month_of("pickup_datetime"))
 
 

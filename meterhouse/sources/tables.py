@@ -173,34 +173,34 @@ class MonthlyTable(PartitionedTable):
         rows = rows.withColumn(column, F.expr(f"if({column} IN ({listed}), {column}, {refusal})"))
         self.overwrite_partitions(self._gathered_by_month(rows) if len(months) > 1 else rows)
 
-    def upsert(
-        self,
-        batch: DataFrame,
-        months: Sequence[date] | None = None,
-        prefer: Sequence[str] = (),
-    ) -> None:
+    def upsert(self, batch: DataFrame, months: Sequence[date] | None = None) -> None:
         """Add a batch that has one row per key, replacing stored rows with the same key.
 
         Null keys match, nothing is deleted, and new columns are appended to the table. Applying
-        the same batch twice changes nothing.
+        the same batch twice changes nothing. A batch of new months is simply written.
 
         :param months: the batch's months if the caller knows them; otherwise the batch is cached
             and scanned for them.
-        :param prefer: sort expressions; a stored row that comes first by them is not replaced.
         """
         if months is None:
             with cached(batch):
-                self.upsert(batch, months_in(batch, self.month_column), prefer)
-            return
+                self.upsert(batch, months_in(batch, self.month_column))
+        elif set(months).isdisjoint(self.months()):
+            self.overwrite_months(batch, months)
+        else:
+            self.merge(batch, months, order_by=["_stored"])
+
+    def merge(self, batch: DataFrame, months: Sequence[date], order_by: Sequence[str]) -> None:
+        """Of the stored rows and the batch's, keep the first of each key, in a single shuffle.
 
+        The batch may repeat keys. ``order_by`` may use ``_stored``, which is false for its rows.
+        """
         self._types_with(batch)
-        if set(months) & set(self.months()):
-            stored = self.read_months(months).selectExpr("*", "true AS _stored")
-            fresh = batch.selectExpr("*", "false AS _stored")
-            both = stored.unionByName(fresh, allowMissingColumns=True)
-            key = [*self.key, self.month_column]
-            batch = keep_first(both, key, [*prefer, "_stored"]).drop("_stored")
-        self.overwrite_months(batch, months)
+        stored = self.read_months(months).selectExpr("*", "true AS _stored")
+        offered = batch.selectExpr("*", "false AS _stored")
+        both = stored.unionByName(offered, allowMissingColumns=True)
+        kept = keep_first(both, [*self.key, self.month_column], order_by)
+        self.overwrite_months(kept.drop("_stored"), months)
 
     def _gathered_by_month(self, rows: DataFrame) -> DataFrame:
         """Keep each task from writing a sliver of every month; large months are still split."""
