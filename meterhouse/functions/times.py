@@ -4,6 +4,8 @@
 times that fall into a daylight-saving gap. These expressions never do.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def time_slot(time: str, seconds: int) -> Column:
     return F.expr(f"CAST({time} - TIMESTAMP_NTZ '0001-01-01' AS BIGINT) DIV {seconds}")
 
 
+def is_before(time: str, day: date) -> Column:
+    """Whether ``time`` precedes the start of a day, in a form that Parquet scans can skip by."""
+    return F.expr(f"{time} < TIMESTAMP_NTZ '{day}'")
+
+
 def whole_seconds(start: str = "pickup_datetime", end: str = "dropoff_datetime") -> Column:
     """Seconds from ``start`` to ``end``, cut toward zero."""
     return F.expr(f"CAST({end} - {start} AS BIGINT)")
