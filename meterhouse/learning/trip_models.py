@@ -1,125 +1,67 @@
-"""Predicting a trip's duration and whether it will be tipped generously.
+"""Predicting a trip's duration and whether it will be tipped generously."""
 
-Both are MLlib linear models over hashed categories, so null and unseen ids need no special case.
-Trips that agree on all categories are trained on as one weighted cell. The number of cells is
-bounded by the city and the clock, and only they are read in the solver's iterations.
-"""
-
-from collections.abc import Mapping
-from dataclasses import dataclass
+import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
 from meterhouse.functions.numbers import cents
 from meterhouse.functions.times import exact_minutes, is_before
+from meterhouse.operators.linear_model import Features, LinearModel, fit_least_squares, fit_logistic
 from meterhouse.plans.trips import IS_PLAUSIBLE_RIDE, PLAUSIBLE_SECONDS
 from meterhouse.schemas import CARD_PAYMENT, TRIP_KEY_COLUMNS
-from meterhouse.sources.scratch import checkpoint
-
-HASHED_FEATURES = 2**14
-SOLVER_ITERATIONS = 20
-
-_HOUR_OF_DAY_KIND = "hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)"
-
-DURATION_CATEGORIES = {
-    "origin": "pickup_location_id",
-    "destination": "dropoff_location_id",
-    "clock": _HOUR_OF_DAY_KIND,
-}
-TIP_CATEGORIES = {
-    "service": "taxi_type",
-    "vendor": "vendor_id",
-    "origin": "pickup_location_id",
-    "clock": "hour(pickup_datetime)",
-    "fare_band": "floor(3 * ln(least(greatest(fare_amount, 1), 500)))",
-}
-
-# What is assumed while there is no history to learn from.
-DEFAULT_MINUTES_PER_MILE = 5.0
-DEFAULT_GENEROUS_SHARE = 0.5
-
-
-@dataclass(frozen=True)
-class DurationModel:
-    """Log minutes as a multiple of log miles plus effects of both zones and the time of day."""
-
-    regression: LinearRegressionModel | None
-
-    @classmethod
-    def fit(cls, rides: DataFrame) -> "DurationModel":
-        """Learn from rides with a positive distance and duration."""
-        cells = _cells(
-            rides,
-            DURATION_CATEGORIES,
-            F.avg(F.log("trip_distance")).alias("log_miles"),
-            F.avg(F.log(exact_minutes())).alias("label"),
-        )
-        if cells.isEmpty():
-            return cls(None)
-        solver = LinearRegression(
-            weightCol="weight", solver="l-bfgs", regParam=1e-3, maxIter=SOLVER_ITERATIONS, tol=1e-4
-        )
-        return cls(solver.fit(_hashed(cells, DURATION_CATEGORIES, "log_miles")))
-
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_minutes`` to trips with a positive distance. No dropoff time is needed."""
-        rows = _with_categories(trips, DURATION_CATEGORIES)
-        rows = rows.withColumn("log_miles", F.log("trip_distance"))
-        if self.regression:
-            rows = self.regression.transform(_hashed(rows, DURATION_CATEGORIES, "log_miles"))
-            minutes = "exp(prediction)"
-        else:
-            minutes = f"trip_distance * {DEFAULT_MINUTES_PER_MILE}"
-        shortest, longest = (seconds // 60 for seconds in PLAUSIBLE_SECONDS)
-        bounded = f"least(greatest({minutes}, {shortest}), {longest}) AS predicted_minutes"
-        return rows.selectExpr(*trips.columns, bounded)
-
-
-@dataclass(frozen=True)
-class TipModel:
-    """The chance of a generous tip, from taxi type, vendor, pickup zone, hour and fare."""
 
-    regression: LogisticRegressionModel | None
-
-    @classmethod
-    def fit(cls, trips: DataFrame) -> "TipModel":
-        """Learn from trips with a boolean column ``generous``."""
-        cells = _cells(trips, TIP_CATEGORIES | {"label": "CAST(generous AS DOUBLE)"})
-        if cells.isEmpty():
-            return cls(None)
-        solver = LogisticRegression(
-            weightCol="weight", family="binomial", regParam=1e-3, maxIter=SOLVER_ITERATIONS, tol=1e-4
-        )
-        return cls(solver.fit(_hashed(cells, TIP_CATEGORIES)))
-
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``probability``. Neither the tip nor the total is looked at."""
-        if not self.regression:
-            return trips.withColumn("probability", F.lit(DEFAULT_GENEROUS_SHARE))
-        rows = _hashed(_with_categories(trips, TIP_CATEGORIES), TIP_CATEGORIES)
-        chance = vector_to_array(F.col("probability"))[1].alias("probability")
-        return self.regression.transform(rows).select(*trips.columns, chance)
+DURATION_FEATURES = Features(
+    categories={
+        "origin": "pickup_location_id",
+        "destination": "dropoff_location_id",
+        "clock": "hour(pickup_datetime) + if(weekday(pickup_datetime) >= 5, 24, 0)",
+    },
+    numbers={"log_miles": "ln(trip_distance)"},
+)
+
+# Neither the tip nor the total may appear here.
+TIP_FEATURES = Features(
+    categories={
+        "service": "taxi_type",
+        "vendor": "vendor_id",
+        "origin": "pickup_location_id",
+        "clock": "hour(pickup_datetime)",
+        "fare_band": "floor(3 * ln(least(greatest(fare_amount, 1), 500)))",
+    }
+)
+
+# What is predicted while there is no history to learn from.
+DEFAULT_MINUTES = 15
 
 
 def trip_duration_model(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_MONTH
 ) -> DataFrame:
-    """Learn durations from rides before the ``cutoff`` month and predict those of later rides."""
+    """Learn durations from the rides before ``cutoff`` and predict those of later rides."""
     columns = ("dropoff_datetime", "dropoff_location_id", "trip_distance")
     rides = Dataset(spark, data_dir).trips(*columns).where(IS_PLAUSIBLE_RIDE)
     earlier = is_before("pickup_datetime", cutoff)
-    predicted = DurationModel.fit(rides.where(earlier)).predict(rides.where(~earlier))
+    predicted = predict_minutes(learn_durations(rides.where(earlier)), rides.where(~earlier))
     actual = exact_minutes().alias("actual_minutes")
     return predicted.select(*TRIP_KEY_COLUMNS, actual, "predicted_minutes")
 
 
+def learn_durations(rides: DataFrame) -> LinearModel:
+    """Fit log minutes, so that traffic at each end and at each hour multiplies a ride's time."""
+    labelled = rides.withColumn("log_minutes", F.log(exact_minutes()))
+    return fit_least_squares(labelled, DURATION_FEATURES, "log_minutes", math.log(DEFAULT_MINUTES))
+
+
+def predict_minutes(model: LinearModel, trips: DataFrame) -> DataFrame:
+    """Add ``predicted_minutes`` to trips with a positive distance. No dropoff time is needed."""
+    shortest, longest = (seconds // 60 for seconds in PLAUSIBLE_SECONDS)
+    minutes = f"least(greatest(exp(margin), {shortest}), {longest}) AS predicted_minutes"
+    return model.with_margin(trips).selectExpr(*trips.columns, minutes)
+
+
 def generous_tip_model(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_MONTH
 ) -> DataFrame:
@@ -132,24 +74,7 @@ def generous_tip_model(
         .withColumn("generous", 5 * cents("creditcard_tip_amount") >= cents("fare_amount"))
     )
     earlier = is_before("pickup_datetime", cutoff)
-    scored = TipModel.fit(trips.where(earlier)).predict(trips.where(~earlier))
-    return scored.select(*TRIP_KEY_COLUMNS, "generous", "probability")
-
-
-def _with_categories(trips: DataFrame, categories: Mapping[str, str]) -> DataFrame:
-    return trips.selectExpr("*", *(f"{value} AS {name}" for name, value in categories.items()))
-
-
-def _cells(trips: DataFrame, categories: Mapping[str, str], *measures: Column) -> DataFrame:
-    groups = _with_categories(trips, categories).groupBy(*categories)
-    return checkpoint(groups.agg(F.count("*").alias("weight"), *measures))
-
-
-def _hashed(rows: DataFrame, categories: Mapping[str, str], *numbers: str) -> DataFrame:
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES,
-        inputCols=[*categories, *numbers],
-        categoricalCols=list(categories),
-        outputCol="features",
+    model = fit_logistic(trips.where(earlier), TIP_FEATURES, "generous")
+    return model.with_margin(trips.where(~earlier)).selectExpr(
+        *TRIP_KEY_COLUMNS, "generous", "1 / (1 + exp(-margin)) AS probability"
     )
-    return hasher.transform(rows)
