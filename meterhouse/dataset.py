@@ -10,6 +10,7 @@ from meterhouse.plans.landing import IN_FILE_MONTH, landed_rows
 from meterhouse.plans.staging import stage, unify
 from meterhouse.plans.trips import corrected_fact_rows, fact_rows
 from meterhouse.schemas import TAXI_TYPES, TRIP_KEY_COLUMNS, ddl, raw_table_types
+from meterhouse.session import tuned
 from meterhouse.sources.lookups import CSV_LINES_SCHEMA, Lookups
 from meterhouse.sources.raw import RawTables, union_by_name
 
@@ -44,7 +45,7 @@ class Dataset:
     """The input tables in a folder, each a Parquet file or data set named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.folder = folder
         self.first_issues = Issue(lambda t: self._table(f"{t}_trips", ddl(raw_table_types(t))))
         # The types of reissued files drift, so they are taken from the files.

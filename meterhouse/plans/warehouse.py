@@ -19,7 +19,7 @@ from meterhouse.schemas import (
     TAXI_TYPES,
     quoted,
 )
-from meterhouse.session import map_concurrently
+from meterhouse.session import map_concurrently, tuned
 from meterhouse.sources import storage
 from meterhouse.sources.lookups import Lookups
 from meterhouse.sources.raw import RawSource, union_by_name
@@ -44,7 +44,7 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, lookups: Lookups, namespace: str = "meterhouse"
     ):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.root = root
         self.lookups = lookups
         self.namespace = namespace

@@ -7,16 +7,21 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings: every job also runs on a session made elsewhere.
-SETTINGS = {
+# No result depends on any of these settings: every job also runs on a session made elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+TUNING = {
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task meets few months, so it can keep a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # Trip records compress so well that even a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -28,8 +33,17 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` unset under spark-submit."""
-    builder = SparkSession.builder.appName("meterhouse").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("meterhouse").config(map=chosen)
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The same session, given those ``TUNING`` settings for which it has no value of its own."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

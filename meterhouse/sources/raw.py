@@ -37,6 +37,11 @@ def source_file_name() -> Column:
     return F.expr(f"concat(taxi_type, '{NAME_INFIX}', {month}, '.parquet')")
 
 
+def file_month_sql(taxi_type: str) -> str:
+    """SQL for the month that ``source_file`` names, for a file of the given taxi type."""
+    return f"CAST(substring(source_file, {len(taxi_type + NAME_INFIX) + 1}, 7) AS DATE)"
+
+
 def conform(raw: DataFrame, taxi_type: str) -> DataFrame:
     """Give raw rows with a ``source_file`` column the landed names and types.
 
@@ -55,11 +60,10 @@ def conform(raw: DataFrame, taxi_type: str) -> DataFrame:
         numeric = isinstance(field.dataType, NumericType)
         types.setdefault(name, "double" if numeric else field.dataType.simpleString())
     values = {name: quoted(field.name) for name, field in fields.items()}
-    month_position = len(taxi_type + NAME_INFIX) + 1
     return raw.selectExpr(
         *(f"CAST({values.get(n, 'NULL')} AS {t}) AS {quoted(n)}" for n, t in types.items()),
         f"substring_index(source_file, '{NAME_INFIX}', 1) AS taxi_type",
-        f"CAST(substring(source_file, {month_position}, 7) AS DATE) AS file_month",
+        f"{file_month_sql(taxi_type)} AS file_month",
     )
 
 

@@ -1,6 +1,5 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="meterhouse-")
     if context.getCheckpointDir() is None:

@@ -16,9 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.dedup import keep_first
-from meterhouse.schemas import ddl, quoted
+from meterhouse.schemas import TIME_COLUMNS, ddl, quoted
 from meterhouse.sources import storage
 
+# Beyond this many writing tasks, rows of several months are gathered by month before a write.
+MAX_FILES_PER_MONTH = 256
+
+# Dictionaries cannot shrink nearly unique columns, and Spark never reads size statistics.
+PARQUET_OPTIONS = {
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("trip_id", *TIME_COLUMNS)},
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def months_in(rows: DataFrame, column: str) -> list[date]:
     """The different values of a month column, oldest first."""
@@ -128,7 +137,7 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by).parquet(self.path)
 
 
 class MonthlyTable(PartitionedTable):
@@ -203,5 +212,13 @@ class MonthlyTable(PartitionedTable):
         self.overwrite_months(kept.drop("_stored"), months)
 
     def _gathered_by_month(self, rows: DataFrame) -> DataFrame:
-        """Keep each task from writing a sliver of every month; large months are still split."""
+        """Keep a wide job from writing a sliver of every month in every task.
+
+        Rows arrive from a shuffle, so each month gets at most one file per shuffle partition.
+        Another shuffle pays only where those are many. It still splits large months.
+        """
+        conf = self.spark.conf
+        tasks = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        if int(tasks or conf.get("spark.sql.shuffle.partitions")) <= MAX_FILES_PER_MONTH:
+            return rows
         return rows.hint("rebalance", self.month_column)

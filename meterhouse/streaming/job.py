@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterhouse.dataset import Issue
 from meterhouse.schemas import RECORD_TYPES, TAXI_TYPES, ddl, raw_table_types
+from meterhouse.session import tuned
 from meterhouse.sources import storage
 from meterhouse.sources.lookups import Lookups
 from meterhouse.sources.tables import MonthlyTable
@@ -35,7 +36,7 @@ class StreamJob(ABC):
         lookups: Lookups,
         max_batch_bytes: int | None = None,
     ):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.inbox = inbox
         self.folder = folder
         self.lookups = lookups

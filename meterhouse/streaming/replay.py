@@ -5,11 +5,14 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.dataset import Dataset
+from meterhouse.dataset import DEFAULT_MONTH, Dataset
 from meterhouse.functions.numbers import money_sum
+from meterhouse.months import month_range
+from meterhouse.plans.loads import find_files, months_of
 from meterhouse.schemas import landed_name
 from meterhouse.session import map_concurrently
 from meterhouse.sources import storage
+from meterhouse.sources.raw import file_month_sql
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.streaming.job import StreamJob
 from meterhouse.streaming.landing import LandingStream
@@ -22,18 +25,22 @@ DELIVERIES = 3
 def replay(data: Dataset, job_type: type[StreamJob], deliveries: int = DELIVERIES) -> DataFrame:
     """Feed every first-issue row, unchanged, to a new job in scratch space; return its result.
 
-    The rows are dealt at random over the deliveries, so they arrive out of order and a trip's
-    versions arrive apart. The job runs after each delivery, stops, and resumes from its saved
-    progress for the next.
+    The files are delivered oldest first, but half of each file's rows come with the next file.
+    So rows arrive out of order and a trip's versions arrive apart. The job runs after each
+    delivery, stops, and resumes from its saved progress for the next.
     """
     spark, folder = data.spark, scratch_folder(data.spark)
     job = job_type(spark, join(folder, "inbox"), join(folder, "job"), data.lookups)
     pending = join(folder, "pending")
+    months = months_of(find_files(spark, data.first_issues, None, job.taxi_types))
+    calendar = month_range(months[0], months[-1]) if months else [DEFAULT_MONTH]
 
     def deal(taxi_type: str) -> None:
         raw = data.first_issues.table(taxi_type)
         columns = [name for name in raw.columns if landed_name(name) in job.columns]
-        delivery = f"pmod(hash(_metadata.row_index), {deliveries}) AS delivery"
+        position = f"int(months_between({file_month_sql(taxi_type)}, DATE '{calendar[0]}'))"
+        arrival = f"{position} + pmod(hash(_metadata.row_index), 2)"
+        delivery = f"({arrival}) * {deliveries} DIV {len(calendar) + 1} AS delivery"
         dealt = raw.selectExpr("source_file", *columns, delivery)
         dealt.write.partitionBy("delivery").parquet(join(pending, taxi_type))
         storage.make_folder(spark, join(job.inbox, taxi_type))

@@ -33,11 +33,16 @@ def layer_rows(data_dir: str, statement: str) -> list[dict]:
     return run_sql(data_dir, with_layers(statement)).to_pylist()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or sorted tuples of several. Nulls come first."""
+    found = [tuple(row) for row in rows.selectExpr(*columns).collect()]
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
+def assert_same_rows(result: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Same column names, types and rows in any order; doubles may differ by summation order."""
-    actual = result.toArrow()
-    if isinstance(expected, DataFrame):
-        expected = expected.toArrow()
+    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (result, expected))
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert actual.num_rows == expected.num_rows
 
