@@ -1,7 +1,7 @@
 """A monthly taxi-trip warehouse and its analytics, on PySpark."""
 
 from meterhouse.dataset import Dataset
-from meterhouse.plans.loads import LoadOptions, backfill, full_refresh, run_month
+from meterhouse.plans.loads import LoadOptions, backfill, full_refresh, restate, run_month
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.session import build_session
 from meterhouse.sources.lookups import Lookups
@@ -17,5 +17,6 @@ __all__ = [
     "backfill",
     "build_session",
     "full_refresh",
+    "restate",
     "run_month",
 ]

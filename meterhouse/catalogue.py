@@ -1,13 +1,26 @@
-"""Every query of the library by name."""
+"""Every query and streaming job of the library by name."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import estimates, jobs, learning, network, quality, reports, streaming
+from meterhouse.streaming.job import StreamJob
+from meterhouse.streaming.landing import LandingStream
+from meterhouse.streaming.trips import FactStream, HourlyDemandStream, MonthlySummaryStream
+from meterhouse.streaming.windows import AirportRevenueStream, BusySpellStream
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: getattr(package, name)
     for package in (jobs, quality, reports, streaming, estimates, network, learning)
     for name in package.__all__
 }
+
+STREAMS: dict[str, type[StreamJob]] = {
+    "landing": LandingStream,
+    "fact": FactStream,
+    "monthly-summary": MonthlySummaryStream,
+    "hourly-demand": HourlyDemandStream,
+    "airport-revenue": AirportRevenueStream,
+    "busy-spells": BusySpellStream,
+}

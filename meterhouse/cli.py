@@ -1,112 +1,186 @@
-"""The command line: loads for a scheduler to call, and single queries for people."""
+"""The command line: loads and streams for a scheduler to call, and queries for people."""
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.catalogue import QUERIES
+from meterhouse.catalogue import QUERIES, STREAMS
 from meterhouse.months import month_range, parse_month
-from meterhouse.plans.loads import LoadOptions, backfill, full_refresh, run_month
+from meterhouse.operators.reconciliation import reconcile
+from meterhouse.plans.loads import LoadOptions, backfill, full_refresh, restate, run_month
 from meterhouse.plans.warehouse import Warehouse
-from meterhouse.schemas import TAXI_TYPES
+from meterhouse.plans.zone_edition import apply_zone_edition
+from meterhouse.schemas import TAXI_TYPES, quoted
 from meterhouse.session import build_session
 from meterhouse.sources.lookups import Lookups
 from meterhouse.sources.raw import RawFolder
 
+SHOWN_ROWS = 50
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, on the given session or on a new one."""
-    arguments = _parser().parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
-    if arguments.command == "list":
+    if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:32}{query.__doc__.splitlines()[0]}")
     else:
-        arguments.action(spark or build_session(), arguments)
+        args.action(spark or build_session(), args)
+
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="meterhouse", description="A monthly taxi-trip warehouse.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-def _parser() -> argparse.ArgumentParser:
-    storage = argparse.ArgumentParser(add_help=False)
+    def command(name: str, action: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        own = commands.add_parser(name, parents=shared, help=action.__doc__)
+        own.set_defaults(action=action)
+        return own
+
+    storage = ArgumentParser(add_help=False)
     storage.add_argument("--warehouse", required=True, help="folder that holds all layers")
-    storage.add_argument("--zones", required=True, help="zone lookup, as CSV or Parquet")
-    storage.add_argument("--payment-types", required=True, help="payment lookup, as CSV or Parquet")
-    storage.add_argument("--namespace", default="meterhouse", help="catalog namespace to publish in")
+    storage.add_argument("--namespace", default="meterhouse", help="catalog namespace to use")
 
-    loading = argparse.ArgumentParser(add_help=False, parents=[storage])
+    loading = ArgumentParser(add_help=False, parents=[storage])
     loading.add_argument("--raw", required=True, help="folder of raw monthly files")
     loading.add_argument("--taxi-types", nargs="+", choices=TAXI_TYPES, default=TAXI_TYPES)
     loading.add_argument("--load-id", help="name under which an interrupted load can be resumed")
     loading.add_argument("--new-columns", nargs="+", default=(), help="columns to add to the fact")
 
-    period = argparse.ArgumentParser(add_help=False)
+    period = ArgumentParser(add_help=False)
     period.add_argument(
         "--months", nargs=2, type=parse_month, metavar=("FIRST", "LAST"), help="default: all months"
     )
 
-    parser = argparse.ArgumentParser(prog="meterhouse", description="A monthly taxi-trip warehouse.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result; default: show its first rows")
+
+    seed = command("seed", _seed, storage)
+    seed.add_argument("--zones", required=True, help="zone lookup, as CSV or Parquet")
+    seed.add_argument("--payment-types", required=True, help="payment lookup, as CSV or Parquet")
 
-    run = commands.add_parser("run", parents=[loading], help="load one month")
+    run = command("run", _run, loading)
     run.add_argument("month", type=parse_month, metavar="YYYY-MM")
-    run.set_defaults(action=_run)
 
-    history = commands.add_parser("backfill", parents=[loading, period], help="load many months")
+    history = command("backfill", _backfill, loading, period)
     history.add_argument("--months-per-step", type=int, default=1, help="months modelled per job")
-    history.set_defaults(action=_backfill)
 
-    refresh = commands.add_parser(
-        "full-refresh", parents=[storage, period], help="rebuild the models from landed months"
-    )
-    refresh.set_defaults(action=_full_refresh)
+    command("restate", _restate, storage, period)
+    command("full-refresh", _full_refresh, storage, period)
+    command("audit", _audit, storage)
+
+    rename = command("rename-zones", _rename_zones, storage)
+    rename.add_argument("--log", required=True, help="new folder for the list of renamed trips")
+
+    sql = command("sql", _sql, storage, period, output)
+    sql.add_argument("statement")
 
-    query = commands.add_parser("query", help="run a query on a folder of input tables")
+    query = command("query", _query, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of input tables")
-    query.add_argument("--output", help="new folder for the result; default: show its first rows")
-    query.set_defaults(action=_query)
+    query.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
 
-    commands.add_parser("list", help="list the queries")
+    stream = command("stream", _stream, output)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which raw rows arrive")
+    stream.add_argument("--state", required=True, help="folder for the job's tables and progress")
+    stream.add_argument("--lookups", required=True, help="folder or warehouse with the lookups")
+    stream.add_argument("--every", help="keep running, with a batch every such as '15 minutes'")
+
+    commands.add_parser("list", help="List the queries.")
     return parser
 
 
-def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    lookups = Lookups(spark, arguments.zones, arguments.payment_types)
-    return Warehouse(spark, arguments.warehouse, lookups, arguments.namespace)
+def _seed(spark: SparkSession, args: Namespace) -> None:
+    """Store the zone and payment lookups."""
+    _warehouse(spark, args).seed(Lookups(spark, args.zones, args.payment_types))
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run_month(
-        _warehouse(spark, arguments),
-        RawFolder(spark, arguments.raw),
-        arguments.month.year,
-        arguments.month.month,
-        arguments.taxi_types,
-        LoadOptions(arguments.load_id, new_columns=arguments.new_columns),
-    )
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Load one month."""
+    warehouse, source = _warehouse(spark, args), RawFolder(spark, args.raw)
+    options = LoadOptions(args.load_id, new_columns=args.new_columns)
+    run_month(warehouse, source, args.month.year, args.month.month, args.taxi_types, options)
 
 
-def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    backfill(
-        _warehouse(spark, arguments),
-        RawFolder(spark, arguments.raw),
-        month_range(*arguments.months) if arguments.months else None,
-        arguments.taxi_types,
-        LoadOptions(arguments.load_id, arguments.months_per_step, arguments.new_columns),
-    )
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Load many months."""
+    months = month_range(*args.months) if args.months else None
+    options = LoadOptions(args.load_id, args.months_per_step, args.new_columns)
+    backfill(_warehouse(spark, args), RawFolder(spark, args.raw), months, args.taxi_types, options)
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild some months from what is landed and keep the others."""
+    warehouse = _warehouse(spark, args)
+    restate(warehouse, _chosen_months(warehouse, args))
+
+
+def _full_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Replace the fact and the summaries by those of the chosen landed months."""
+    warehouse = _warehouse(spark, args)
+    full_refresh(warehouse, _chosen_months(warehouse, args))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Fail if a stored summary disagrees with the fact."""
+    warehouse, stale = _warehouse(spark, args), []
+    for name, (table, summarise) in warehouse.summaries.items():
+        key = [table.month_column, *table.key]
+        findings = reconcile(table.read(), summarise(warehouse.fact.read()), key)
+        stale += [f"{name}: {row.asDict()}" for row in findings.sort(key).take(SHOWN_ROWS)]
+    if stale:
+        raise SystemExit("\n".join(stale))
+
+
+def _rename_zones(spark: SparkSession, args: Namespace) -> None:
+    """Give all stored trips the place names of the zone list seeded last."""
+    warehouse = _warehouse(spark, args)
+    apply_zone_edition(warehouse.fact, warehouse.lookups.zones, args.log)
+    warehouse.refresh_summaries()
+    warehouse.publish()
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL on the warehouse's tables and views."""
+    warehouse = _warehouse(spark, args)
+    warehouse.register_landed()
+    warehouse.publish()
+    warehouse.create_session_views(_chosen_months(warehouse, args))
+    spark.catalog.setCurrentDatabase(quoted(args.namespace))
+    _deliver(spark.sql(args.statement), args)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the listed queries."""
+    _deliver(QUERIES[args.name](spark, args.data), args)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Process the rows that have arrived in an inbox."""
+    job = STREAMS[args.name](spark, args.inbox, args.state, Lookups.in_folder(spark, args.lookups))
+    if args.every:
+        job.start(processingTime=args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()
+        _deliver(job.result(), args)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, namespace=args.namespace)
 
 
-def _full_refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    warehouse = _warehouse(spark, arguments)
-    months = month_range(*arguments.months) if arguments.months else warehouse.landed_months()
-    full_refresh(warehouse, months)
+def _chosen_months(warehouse: Warehouse, args: Namespace) -> list[date]:
+    return month_range(*args.months) if args.months else warehouse.landed_months()
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
     else:
-        result.show()
+        result.show(SHOWN_ROWS)

@@ -1,16 +1,20 @@
-"""A folder of input tables, and the warehouse's layers computed from it without storing them."""
+"""What queries read: a folder of input tables, or a loaded warehouse."""
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.plans.landing import IN_FILE_MONTH, landed_rows
 from meterhouse.plans.staging import stage, unify
 from meterhouse.plans.trips import corrected_fact_rows, fact_rows
+from meterhouse.plans.warehouse import FACT_TABLE, Warehouse
 from meterhouse.schemas import TAXI_TYPES, TRIP_KEY_COLUMNS, ddl, raw_table_types
 from meterhouse.session import tuned
+from meterhouse.sources import storage
 from meterhouse.sources.lookups import CSV_LINES_SCHEMA, Lookups
 from meterhouse.sources.raw import RawTables, union_by_name
 
@@ -42,7 +46,12 @@ class Issue(RawTables):
 
 
 class Dataset:
-    """The input tables in a folder, each a Parquet file or data set named ``<table>.parquet``."""
+    """The input tables in a folder, each a Parquet file or data set named ``<table>.parquet``.
+
+    Records and trips are derived from those tables without being stored. The folder may instead
+    be the root of a seeded and loaded warehouse. It has no raw tables, but its trips are read
+    from the stored fact, which spares a report its only large shuffle.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tuned(spark)
@@ -50,7 +59,14 @@ class Dataset:
         self.first_issues = Issue(lambda t: self._table(f"{t}_trips", ddl(raw_table_types(t))))
         # The types of reissued files drift, so they are taken from the files.
         self.reissues = Issue(lambda t: spark.read.parquet(self._path(f"{t}_reissues")))
-        self.lookups = Lookups(spark, self._path("zone_lookup"), self._path("payment_lookup"))
+        self.lookups = Lookups.in_folder(spark, folder)
+
+    @cached_property
+    def warehouse(self) -> Warehouse | None:
+        """The warehouse whose root the folder is, if it is one."""
+        if storage.exists(self.spark, join(self.folder, FACT_TABLE)):
+            return Warehouse(self.spark, self.folder, self.lookups)
+        return None
 
     def zones(self) -> DataFrame:
         """The zone dimension."""
@@ -65,13 +81,15 @@ class Dataset:
         return self._table("run_requests", RUN_REQUESTS_SCHEMA)
 
     def records(self) -> DataFrame:
-        """First-issue rows picked up in their file's month, repeats included."""
-        return self.first_issues.records()
+        """The rows that land or have landed, repeats included."""
+        return self.warehouse.read_landed() if self.warehouse else self.first_issues.records()
 
     def trips(self, *columns: str, taxi_types: Sequence[str] = TAXI_TYPES) -> DataFrame:
-        """The trip fact of the first issues: its key, ``pickup_month`` and the given columns."""
-        staged = self.first_issues.staged(taxi_types=taxi_types)
-        return fact_rows(staged, self.lookups, [*TRIP_KEY_COLUMNS, "pickup_month", *columns])
+        """The trip fact: its key, ``pickup_month`` and the given columns."""
+        wanted = [*TRIP_KEY_COLUMNS, "pickup_month", *columns]
+        if self.warehouse:
+            return self.warehouse.trips(wanted).where(F.col("taxi_type").isin(*taxi_types))
+        return fact_rows(self.first_issues.staged(taxi_types=taxi_types), self.lookups, wanted)
 
     def corrected_trips(self, *columns: str) -> DataFrame:
         """Like ``trips``, with the reissues' trips replacing those of the same key or added."""

@@ -8,6 +8,8 @@ a correction before running the same steps on a lasting ``Warehouse``.
 from meterhouse.jobs.corrections import (
     borough_summary_incremental,
     monthly_summary_incremental,
+    restate_reissued_months,
+    stale_summary_rows,
     trip_fact_full_refresh,
     trip_fact_new_column,
     trip_fact_upsert_reissues,
@@ -58,9 +60,11 @@ __all__ = [
     "reland_reissued_files",
     "replay_run_requests",
     "restart_interrupted_run",
+    "restate_reissued_months",
     "selective_backfill",
     "stage_green_month",
     "stage_yellow_month",
+    "stale_summary_rows",
     "trip_fact_build",
     "trip_fact_full_refresh",
     "trip_fact_new_column",

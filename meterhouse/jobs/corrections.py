@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
 from meterhouse.jobs.landing import load_zone_csv
 from meterhouse.jobs.models import warehouse_with_fact
+from meterhouse.operators.reconciliation import reconcile
+from meterhouse.plans.loads import backfill, restate
 from meterhouse.plans.summaries import (
     BOROUGH_INPUTS,
     MONTHLY_INPUTS,
     refresh_calendar_month,
     refresh_from_newest_month,
+    summarise_boroughs,
 )
 from meterhouse.plans.trips import fact_rows
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.plans.zone_edition import apply_zone_edition
-from meterhouse.schemas import FACT_COLUMNS
+from meterhouse.schemas import BOROUGH_SUMMARY_KEY, FACT_COLUMNS
 from meterhouse.sources.lookups import as_zone_dimension
 from meterhouse.sources.tables import months_in
 
@@ -71,6 +74,19 @@ def trip_fact_full_refresh(
     return warehouse.fact.read()
 
 
+def restate_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the corrected files, rebuild just their months and return the monthly summary.
+
+    The figures are those of a full refresh, but no other month of the fact is read or written.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, data.lookups)
+    backfill(warehouse, data.first_issues)
+    landings = warehouse.land_all(data.reissues).values()
+    restate(warehouse, [month for landing in landings for month in landing.months])
+    return warehouse.monthly_summary.read()
+
+
 def monthly_summary_incremental(
     spark: SparkSession, data_dir: str, target: date = DEFAULT_MONTH
 ) -> DataFrame:
@@ -107,6 +123,12 @@ def borough_summary_incremental(
     return table.read()
 
 
+def stale_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that an incremental refresh leaves missing or outdated in the borough summary."""
+    fresh = summarise_boroughs(Dataset(spark, data_dir).corrected_trips(*BOROUGH_INPUTS))
+    return reconcile(borough_summary_incremental(spark, data_dir), fresh, BOROUGH_SUMMARY_KEY)
+
+
 def zone_edition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the CSV edition of the zone list to the stored fact and list the renamed trips."""
     warehouse = warehouse_with_fact(Dataset(spark, data_dir))

@@ -32,8 +32,6 @@ from meterhouse.schemas import TAXI_TYPES
 from meterhouse.sources.raw import LatestIssue, union_by_name
 from meterhouse.sources.scratch import checkpoint
 
-_LANDED_MONTH = "make_date(year, month, 1)"
-
 
 class LoadStopped(Exception):
     """Raised by the restart drill to end a load before one of its steps."""
@@ -72,7 +70,7 @@ def history_backfill(
     raw = union_by_name(source.read(taxi_type, files[taxi_type]) for taxi_type in files)
     layers = [
         _count_per_month(raw, "raw_rows", "file_month"),
-        _count_per_month(warehouse.read_landed(), "landed_rows", _LANDED_MONTH),
+        _count_per_month(warehouse.read_landed(), "landed_rows", "file_month"),
         _count_per_month(warehouse.staged(months_of(files)), "staged_rows"),
         _count_per_month(warehouse.fact.read(), "fact_rows"),
         _stored_summary(warehouse, "total_trips AS summary_trips"),
@@ -93,7 +91,7 @@ def selective_backfill(
     backfill(warehouse, LatestIssue(data.first_issues, data.reissues), months, taxi_types)
 
     layers = [
-        _count_per_month(warehouse.read_landed(), "landed_rows", _LANDED_MONTH),
+        _count_per_month(warehouse.read_landed(), "landed_rows", "file_month"),
         _count_per_month(warehouse.fact.read(), "fact_rows"),
         _stored_summary(warehouse, "total_trips", "total_monthly_revenue"),
     ]

@@ -17,6 +17,8 @@ def add_months(month: date, count: int) -> date:
 
 def month_range(first: date, last: date) -> list[date]:
     """Every month from ``first`` through ``last``."""
+    if last < first:
+        raise ValueError(f"{last:%Y-%m} comes before {first:%Y-%m}")
     length = (last.year - first.year) * 12 + last.month - first.month + 1
     return [add_months(first, offset) for offset in range(length)]
 

@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 # True for a row picked up in its file's month; null if it has no pickup.
 IN_FILE_MONTH = f"{month_of_sql('pickup_datetime')} = file_month"
 
+# A landed row's month, from its two partition columns.
+LANDED_MONTH = "make_date(year, month, 1)"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -52,7 +55,7 @@ def land(conformed: DataFrame, table: PartitionedTable) -> Landing:
     rows = landed_rows(conformed).observe(
         observation,
         F.expr("count(*) AS row_count"),
-        F.expr("collect_set(make_date(year, month, 1)) AS months"),
+        F.expr(f"collect_set({LANDED_MONTH}) AS months"),
     )
     table.overwrite_partitions(rows)
     landing = Landing(observation.get["row_count"], sorted(observation.get["months"]))

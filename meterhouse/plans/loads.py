@@ -16,6 +16,7 @@ from meterhouse.schemas import TAXI_TYPES
 from meterhouse.session import map_concurrently
 from meterhouse.sources import storage
 from meterhouse.sources.raw import RawSource, file_name
+from meterhouse.sources.tables import months_in
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +140,23 @@ def full_refresh(warehouse: Warehouse, months: Iterable[date]) -> None:
     warehouse.publish()
 
 
+def restate(warehouse: Warehouse, months: Iterable[date]) -> None:
+    """Rebuild some months of the fact and the summaries from what is landed; others stay.
+
+    This drops the trips that corrected files withdrew, at the cost of those months only. A month
+    that is left without any trip cannot be overwritten on its own and takes a full refresh.
+    """
+    months, stored = distinct_months(months), warehouse.fact.months()
+    warehouse.register_landed()
+    with_trips = months_in(warehouse.staged(months), "pickup_month")
+    if emptied := [month for month in months if month in stored and month not in with_trips]:
+        log.warning("no trips are left in %s, so all months are rebuilt", emptied)
+        full_refresh(warehouse, [*stored, *months])
+    else:
+        warehouse.rebuild_months(with_trips)
+        warehouse.publish()
+
+
 def _step_runner(
     warehouse: Warehouse, files: Mapping[str, Sequence[date]], options: LoadOptions
 ) -> Callable[..., None]:

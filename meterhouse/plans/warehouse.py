@@ -4,26 +4,32 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from posixpath import basename, join
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.months import distinct_months
-from meterhouse.plans.landing import Landing, land, landed_table
+from meterhouse.plans.landing import LANDED_MONTH, Landing, land, landed_table
 from meterhouse.plans.staging import in_months, stage, unify
 from meterhouse.plans.summaries import AIRPORT_VIEW, summarise_boroughs, summarise_months
 from meterhouse.plans.trips import fact_rows
 from meterhouse.schemas import (
+    BOROUGH_SUMMARY_KEY,
     BOROUGH_SUMMARY_TYPES,
     FACT_TYPES,
+    KEYED_COLUMNS,
+    MONTHLY_SUMMARY_KEY,
     MONTHLY_SUMMARY_TYPES,
+    STAGED_COLUMNS,
     TAXI_TYPES,
+    UNIFIED_COLUMNS,
     quoted,
 )
 from meterhouse.session import map_concurrently, tuned
 from meterhouse.sources import storage
 from meterhouse.sources.lookups import Lookups
 from meterhouse.sources.raw import RawSource, union_by_name
-from meterhouse.sources.scratch import scratch_folder
+from meterhouse.sources.scratch import checkpoint, scratch_folder
 from meterhouse.sources.tables import MonthlyTable, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -35,37 +41,44 @@ BOROUGH_SUMMARY_TABLE = "borough_summary"
 AIRPORT_SUMMARY_VIEW = "airport_summary"
 
 
+class Summary(NamedTuple):
+    """A stored summary and the function that derives its rows from the fact's."""
+
+    table: MonthlyTable
+    summarise: Callable[[DataFrame], DataFrame]
+
+
 class Warehouse:
     """Landed folders, trip fact and summaries under ``root``, published in ``namespace``.
 
     Everything it knows is in storage, and every step can be repeated without harm.
+
+    :param lookups: lookups kept elsewhere; by default those that ``seed`` has stored.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, lookups: Lookups, namespace: str = "meterhouse"
+        self,
+        spark: SparkSession,
+        root: str,
+        lookups: Lookups | None = None,
+        namespace: str = "meterhouse",
     ):
         self.spark = tuned(spark)
         self.root = root
-        self.lookups = lookups
+        self.lookups = lookups or Lookups.in_folder(spark, root)
         self.namespace = namespace
         self.landed = {t: landed_table(spark, join(root, "landed"), t) for t in TAXI_TYPES}
-        self.fact = MonthlyTable(
-            spark, join(root, FACT_TABLE), FACT_TYPES, "pickup_month", key=["trip_id"]
+        self.fact = self._table(FACT_TABLE, FACT_TYPES, "pickup_month", "trip_id")
+        self.monthly_summary = self._table(
+            MONTHLY_SUMMARY_TABLE, MONTHLY_SUMMARY_TYPES, *MONTHLY_SUMMARY_KEY
         )
-        self.monthly_summary = MonthlyTable(
-            spark,
-            join(root, MONTHLY_SUMMARY_TABLE),
-            MONTHLY_SUMMARY_TYPES,
-            "report_month",
-            key=["taxi_type"],
-        )
-        self.borough_summary = MonthlyTable(
-            spark,
-            join(root, BOROUGH_SUMMARY_TABLE),
-            BOROUGH_SUMMARY_TYPES,
-            "report_month",
-            key=["pickup_borough", "trip_category"],
+        self.borough_summary = self._table(
+            BOROUGH_SUMMARY_TABLE, BOROUGH_SUMMARY_TYPES, *BOROUGH_SUMMARY_KEY
         )
+        self.summaries = {
+            MONTHLY_SUMMARY_TABLE: Summary(self.monthly_summary, summarise_months),
+            BOROUGH_SUMMARY_TABLE: Summary(self.borough_summary, summarise_boroughs),
+        }
 
     @classmethod
     def temporary(cls, spark: SparkSession, lookups: Lookups) -> "Warehouse":
@@ -73,9 +86,11 @@ class Warehouse:
         root = scratch_folder(spark)
         return cls(spark, root, lookups, namespace=basename(root))
 
-    def table_name(self, name: str) -> str:
-        """The full catalog name of one of the warehouse's tables or views."""
-        return f"{quoted(self.namespace)}.{name}"
+    # --- Landing -------------------------------------------------------------------------------
+
+    def seed(self, lookups: Lookups) -> None:
+        """Store the lookups with which trips are described from now on."""
+        self.lookups = lookups.store(self.root)
 
     def land(
         self, source: RawSource, taxi_type: str, months: Sequence[date] | None = None
@@ -94,28 +109,25 @@ class Warehouse:
         return distinct_months(date(int(year), int(month), 1) for year, month in partitions)
 
     def read_landed(self) -> DataFrame:
-        """The landed rows of both taxi types."""
-        return union_by_name(table.read() for table in self.landed.values())
-
-    def register_landed(
-        self, taxi_types: Sequence[str] = TAXI_TYPES
-    ) -> dict[str, list[tuple[str, str]]]:
-        """Publish landed folders as tables and return each table's column names and types.
+        """The landed rows of both taxi types, each with its ``file_month``."""
+        landed = union_by_name(table.read() for table in self.landed.values())
+        return landed.selectExpr("*", f"{LANDED_MONTH} AS file_month")
 
-        A type that the catalog does not know yet is registered too, as staging reads both.
-        """
-        self._ensure_namespace()
-        due = {
-            name: self.landed[taxi_type]
-            for taxi_type, name in LANDED_TABLES.items()
-            if taxi_type in taxi_types or not self.spark.catalog.tableExists(self.table_name(name))
-        }
-        return self._register(due)
+    # --- Modelling -----------------------------------------------------------------------------
 
     def staged(self, months: Sequence[date]) -> DataFrame:
         """The staged records of some months, from both registered landed tables."""
-        tables = {t: self.spark.table(self.table_name(n)) for t, n in LANDED_TABLES.items()}
-        return unify({t: stage(in_months(landed, months)) for t, landed in tables.items()})
+        return unify({taxi_type: self._stage(taxi_type, months) for taxi_type in TAXI_TYPES})
+
+    def trips(self, columns: Sequence[str]) -> DataFrame:
+        """Columns of all trips, straight from the stored fact.
+
+        If one of them is not a standard fact column, the trips are made from the landed rows.
+        """
+        if set(columns) <= set(FACT_TYPES):
+            return self.fact.read().select(*columns)
+        staged = unify({t: stage(table.read()) for t, table in self.landed.items()})
+        return fact_rows(staged, self.lookups, columns)
 
     def upsert_fact(self, months: Sequence[date], new_columns: Sequence[str] = ()) -> None:
         """Model landed months and merge their trips into the fact. No trip is deleted.
@@ -123,12 +135,22 @@ class Warehouse:
         :param new_columns: landed columns to append to the fact. Months that are not loaded
             again hold nulls there; all later loads fill them.
         """
-        columns = list(dict.fromkeys([*self.fact.types, *new_columns]))
-        self.fact.upsert(fact_rows(self.staged(months), self.lookups, columns), months)
+        self.fact.upsert(self._model(months, new_columns), months)
 
     def rebuild_fact(self, months: Sequence[date]) -> None:
         """Replace the whole fact by the trips of the given landed months."""
-        self.fact.overwrite(fact_rows(self.staged(months), self.lookups, list(self.fact.types)))
+        self.fact.overwrite(self._model(months))
+
+    def rebuild_months(self, months: Sequence[date]) -> None:
+        """Replace months that have staged records, in the fact and in both summaries."""
+        self.fact.overwrite_months(self._model(months), months)
+
+        def rebuild(summary: Summary) -> None:
+            table, summarise = summary
+            others = table.read_months([month for month in table.months() if month not in months])
+            table.overwrite(checkpoint(others.unionByName(summarise(self.fact.read_months(months)))))
+
+        map_concurrently(self.spark, rebuild, self.summaries.values())
 
     def refresh_summaries(self, months: Sequence[date] | None = None) -> None:
         """Upsert some months of both stored summaries from the stored fact.
@@ -136,32 +158,67 @@ class Warehouse:
         A summary is built whole if it does not exist yet or if no months are given.
         """
 
-        def refresh(summary: tuple[MonthlyTable, Callable[[DataFrame], DataFrame]]) -> None:
+        def refresh(summary: Summary) -> None:
             table, summarise = summary
             if months is not None and table.exists():
                 table.upsert(summarise(self.fact.read_months(months)), months)
             else:
                 table.overwrite(summarise(self.fact.read()))
 
-        summaries = [
-            (self.monthly_summary, summarise_months),
-            (self.borough_summary, summarise_boroughs),
-        ]
-        map_concurrently(self.spark, refresh, summaries)
+        map_concurrently(self.spark, refresh, self.summaries.values())
+
+    # --- Publishing ----------------------------------------------------------------------------
+
+    def table_name(self, name: str) -> str:
+        """The full catalog name of one of the warehouse's tables or views."""
+        return f"{quoted(self.namespace)}.{name}"
+
+    def register_landed(
+        self, taxi_types: Sequence[str] = TAXI_TYPES
+    ) -> dict[str, list[tuple[str, str]]]:
+        """Publish landed folders as tables and return each table's column names and types.
+
+        A type that the catalog does not know yet is registered too, as staging reads both.
+        """
+        self._ensure_namespace()
+        due = {
+            name: self.landed[taxi_type]
+            for taxi_type, name in LANDED_TABLES.items()
+            if taxi_type in taxi_types or not self.spark.catalog.tableExists(self.table_name(name))
+        }
+        return self._register(due)
 
     def publish(self) -> None:
-        """Publish the fact and the stored summaries as tables, and the airport summary as a view."""
+        """Publish the fact and the stored summaries as tables and the airport summary as a view."""
         self._ensure_namespace()
-        self._register(
-            {
-                FACT_TABLE: self.fact,
-                MONTHLY_SUMMARY_TABLE: self.monthly_summary,
-                BOROUGH_SUMMARY_TABLE: self.borough_summary,
-            }
-        )
+        summaries = {name: summary.table for name, summary in self.summaries.items()}
+        self._register({FACT_TABLE: self.fact, **summaries})
         query = AIRPORT_VIEW.format(fact=self.table_name(FACT_TABLE))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(AIRPORT_SUMMARY_VIEW)} AS {query}")
 
+    def create_session_views(self, months: Sequence[date]) -> None:
+        """Expose the lookups, and some months of the layers before the fact, to this session."""
+        views = {f"staged_{t}": self._stage(t, months).select(STAGED_COLUMNS[t]) for t in TAXI_TYPES}
+        views |= {
+            "unified_trips": self.staged(months).select(UNIFIED_COLUMNS),
+            "keyed_trips": fact_rows(self.staged(months), self.lookups, KEYED_COLUMNS),
+            "zone_dimension": self.lookups.zones,
+            "payment_types": self.lookups.payment_types,
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
+    def _table(self, name: str, types: Mapping[str, str], month: str, *key: str) -> MonthlyTable:
+        return MonthlyTable(self.spark, join(self.root, name), types, month, key)
+
+    def _stage(self, taxi_type: str, months: Sequence[date]) -> DataFrame:
+        landed = self.spark.table(self.table_name(LANDED_TABLES[taxi_type]))
+        return stage(in_months(landed, months))
+
+    def _model(self, months: Sequence[date], new_columns: Sequence[str] = ()) -> DataFrame:
+        columns = list(dict.fromkeys([*self.fact.types, *new_columns]))
+        return fact_rows(self.staged(months), self.lookups, columns)
+
     def _ensure_namespace(self) -> None:
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION :path",

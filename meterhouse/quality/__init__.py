@@ -15,6 +15,7 @@ from meterhouse.quality.records import (
     duplicate_key_audit,
     revenue_bridge,
     reversal_matching,
+    rides_lost_to_shared_keys,
     total_amount_mismatch,
 )
 from meterhouse.quality.reissues import reissue_change_log, summary_restatement
@@ -31,6 +32,7 @@ __all__ = [
     "reissue_change_log",
     "revenue_bridge",
     "reversal_matching",
+    "rides_lost_to_shared_keys",
     "summary_restatement",
     "total_amount_mismatch",
     "unmatched_lookup_codes",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.dataset import Dataset
 from meterhouse.functions.numbers import cents, cents_sql, money_sum, sum_or_zero
+from meterhouse.functions.times import month_of
 from meterhouse.plans.landing import IN_FILE_MONTH
 from meterhouse.plans.staging import with_whole_codes
 from meterhouse.plans.summaries import is_reportable
@@ -110,6 +111,39 @@ def find_repeated_keys(records: DataFrame) -> DataFrame:
     )
 
 
+def rides_lost_to_shared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and taxi type, the real rides that are dropped for sharing another's trip key."""
+    return count_shared_keys(Dataset(spark, data_dir).records())
+
+
+def count_shared_keys(records: DataFrame) -> DataFrame:
+    """Two cabs of one vendor can leave a zone in the same second, and only one trip is kept.
+
+    Charged records of a key are different rides if they differ in destination or distance. The
+    lost amount is a lower bound: each ride counts with its lowest total, and the dearest is
+    assumed to be the one kept. A rising ``lost_share`` means the key has become too coarse.
+    """
+    rides = (
+        records.where("vendor_id IS NOT NULL AND total_amount > 0")
+        .dropna(subset=["dropoff_location_id", "trip_distance"])
+        .groupBy(*TRIP_KEY, "dropoff_location_id", "trip_distance")
+        .agg(F.min("total_amount").alias("amount"))
+    )
+    keys = rides.groupBy(*TRIP_KEY).agg(
+        F.count("*").alias("rides"), (F.sum("amount") - F.max("amount")).alias("lost_amount")
+    )
+    return (
+        keys.groupBy(month_of("pickup_datetime").alias("pickup_month"), "taxi_type")
+        .agg(
+            F.sum("rides").alias("rides"),
+            F.count_if(F.col("rides") > 1).alias("shared_keys"),
+            F.sum(F.col("rides") - 1).alias("lost_rides"),
+            money_sum("lost_amount").alias("lost_amount"),
+        )
+        .withColumn("lost_share", F.col("lost_rides") / F.col("rides"))
+    )
+
+
 def total_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and vendor, how often and by how much totals differ from their components."""
     return measure_total_gaps(Dataset(spark, data_dir).records())

@@ -127,6 +127,7 @@ FACT_TYPES = {name: TRIP_TYPES[name] for name in FACT_COLUMNS}
 
 # --- Summaries ---------------------------------------------------------------------------------
 
+MONTHLY_SUMMARY_KEY = ("report_month", "taxi_type")
 MONTHLY_SUMMARY_TYPES = {
     "report_month": "date",
     "taxi_type": "string",
@@ -141,6 +142,7 @@ MONTHLY_SUMMARY_TYPES = {
     "avg_revenue_per_trip": "double",
 }
 
+BOROUGH_SUMMARY_KEY = ("report_month", "pickup_borough", "trip_category")
 BOROUGH_SUMMARY_TYPES = {
     "report_month": "date",
     "pickup_borough": "string",

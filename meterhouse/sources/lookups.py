@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from posixpath import join
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.dedup import keep_first
+from meterhouse.sources.scratch import checkpoint
 
 ZONE_SCHEMA = "locationid bigint, borough string, zone string, service_zone string"
 PAYMENT_SCHEMA = "payment_type bigint, description string"
@@ -65,6 +67,12 @@ class Lookups:
     zones_path: str
     payment_types_path: str
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "Lookups":
+        """The lookups kept under their standard names in a warehouse or a folder of tables."""
+        names = ("zone_lookup.parquet", "payment_lookup.parquet")
+        return cls(spark, *(join(folder, name) for name in names))
+
     @cached_property
     def zones(self) -> DataFrame:
         """``location_id``, ``borough``, ``zone`` and ``service_zone``."""
@@ -74,3 +82,22 @@ class Lookups:
     def payment_types(self) -> DataFrame:
         """``payment_type`` and ``description``."""
         return read_lookup(self.spark, self.payment_types_path, PAYMENT_SCHEMA)
+
+    def store(self, folder: str) -> "Lookups":
+        """Write both lookups to a folder as Parquet, replacing an earlier edition.
+
+        A missing or repeated id is refused before anything is written, as joins to such a lookup
+        would multiply trips.
+        """
+        stored = Lookups.in_folder(self.spark, folder)
+        editions = {
+            stored.zones_path: checkpoint(self.zones.withColumnRenamed("location_id", "locationid")),
+            stored.payment_types_path: checkpoint(self.payment_types),
+        }
+        for rows in editions.values():
+            key = rows.columns[0]
+            if rows.selectExpr(f"count(DISTINCT {key}) < count(*)").first()[0]:
+                raise ValueError(f"{key} must be unique and never null in its lookup")
+        for path, rows in editions.items():
+            rows.write.parquet(path, mode="overwrite")
+        return stored

@@ -20,7 +20,7 @@ from meterhouse.schemas import TIME_COLUMNS, ddl, quoted
 from meterhouse.sources import storage
 
 # Beyond this many writing tasks, rows of several months are gathered by month before a write.
-MAX_FILES_PER_MONTH = 256
+MAX_FILES_PER_MONTH = 64
 
 # Dictionaries cannot shrink nearly unique columns, and Spark never reads size statistics.
 PARQUET_OPTIONS = {
@@ -92,7 +92,10 @@ class PartitionedTable:
         return self._scan([self.path] if self.exists() else [])
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content.
+
+        Spark clears the table first, so a failed call must be repeated before the table is read.
+        """
         self._write(rows, "static")
         self.types = self.declared_types | dict(rows.dtypes)
 

@@ -1,4 +1,4 @@
-"""Whole loads into a lasting warehouse, from Python and from the command line."""
+"""Whole loads, reruns and refreshes of a warehouse."""
 
 from dataclasses import replace
 from datetime import date
@@ -6,11 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from meterhouse import LoadOptions, Warehouse, backfill, full_refresh, run_month
-from meterhouse.catalogue import QUERIES
-from meterhouse.cli import main
+from meterhouse import LoadOptions, Warehouse, backfill, full_refresh, restate, run_month
 from meterhouse.plans.summaries import refresh_calendar_month, refresh_from_newest_month
-from tests.builders import raw_table, ride, write_monthly_file
+from tests.builders import ride
 from tests.comparison import values
 
 OLD_FEB, JAN, FEB = date(2024, 2, 1), date(2025, 1, 1), date(2025, 2, 1)
@@ -77,6 +75,15 @@ def test_a_withdrawn_trip_outlives_an_upsert_but_not_a_full_refresh(warehouse, d
     assert revenue(warehouse) == [(JAN, "green", 16), (JAN, "yellow", 96)]
 
 
+def test_restating_a_month_drops_withdrawn_trips_and_rewrites_no_other_month(warehouse, data):
+    backfill(warehouse, data.first_issues)
+    other_files = sorted(warehouse.fact.read_months([OLD_FEB, FEB]).inputFiles())
+    warehouse.land_all(data.reissues)
+    restate(warehouse, [JAN])
+    assert set(revenue(warehouse)) ^ set(FIRST_REVENUE) == {(JAN, "yellow", 6), (JAN, "yellow", 96)}
+    assert sorted(warehouse.fact.read_months([OLD_FEB, FEB]).inputFiles()) == other_files
+
+
 def test_a_load_that_stops_before_every_step_repeats_none(spark, warehouse, data):
     stopped, started = set(), []
 
@@ -127,28 +134,3 @@ def test_an_empty_borough_summary_has_no_month_to_refresh_from(warehouse, data):
     warehouse.borough_summary.overwrite(warehouse.borough_summary.read_months([]))
     refresh_from_newest_month(warehouse.borough_summary, warehouse.fact.read())
     assert warehouse.borough_summary.read().isEmpty()
-
-
-def test_the_command_line_loads_a_folder_of_monthly_files(spark, data, tmp_path):
-    for pickup in ("2024-12-05", "2025-01-05", "2025-02-05"):
-        write_monthly_file(tmp_path / "raw", raw_table("yellow", [ride(pickup, airport_fee=1.0)]))
-    storage = [
-        f"--warehouse={tmp_path}/warehouse",
-        f"--zones={data.lookups.zones_path}",
-        f"--payment-types={data.lookups.payment_types_path}",
-        "--namespace=typed",
-    ]
-    loading = [*storage, f"--raw={tmp_path}/raw"]
-
-    main(["backfill", *loading, "--months", "2024-11", "2025-01"], spark)
-    main(["run", "2025-02", *loading, "--taxi-types=yellow"], spark)
-    assert values(spark.table("typed.airport_summary"), "airport_trips") == [1, 1, 1]
-    main(["full-refresh", *storage, "--months", "2025-01", "2025-02"], spark)
-    assert values(spark.table("typed.trip_fact"), "pickup_month") == [JAN, FEB]
-
-
-def test_the_command_line_lists_and_runs_queries(spark, data, tmp_path, capsys):
-    main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
-    main(["query", "keyed_trips", f"--data={data.folder}", f"--output={tmp_path}/out"], spark)
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 5

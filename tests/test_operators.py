@@ -13,6 +13,7 @@ from meterhouse.operators.asof import with_next_event
 from meterhouse.operators.dedup import keep_first
 from meterhouse.operators.intervals import daily_peak_overlap, merge_close_spans
 from meterhouse.operators.percentiles import exact_percentiles
+from meterhouse.operators.reconciliation import reconcile
 from meterhouse.operators.sampling import stratified_sample
 from tests.comparison import values
 
@@ -111,6 +112,19 @@ def test_samples_have_exact_sizes_and_ignore_partitioning(spark):
     assert counted(stratified_sample(rows, ["stratum"], ["id"], 100, seed=1)) != counted(sample)
 
 
+def test_reconciling_overlooks_only_the_order_of_summation(spark):
+    schema = "k int, a double, b bigint"
+    stored = [(None, 0.1 + 0.2, None), (1, 1.0, 1), (2, None, 1), (3, 1.0, 1)]
+    fresh = [(None, 0.3, None), (1, 1.01, 1), (2, 0.0, 2), (4, 1.0, 1)]
+    found = reconcile(*(spark.createDataFrame(rows, schema) for rows in (stored, fresh)), ["k"])
+    assert values(found, *found.columns) == [
+        (1, "outdated", "a"),
+        (2, "outdated", "a,b"),
+        (3, "orphaned", None),
+        (4, "missing", None),
+    ]
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(dataset, spark, monkeypatch):
     zones = dataset().zones()
     assert joins.broadcast_if_small(zones) is not zones
