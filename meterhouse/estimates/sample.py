@@ -9,5 +9,6 @@ from meterhouse.schemas import TRIP_KEY_COLUMNS
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
     """One percent of each month's trips per taxi type, weighted to stand for all of them."""
-    trips = Dataset(spark, data_dir).trips("trip_distance", "total_amount")
-    return stratified_sample(trips, ["pickup_month", "taxi_type"], TRIP_KEY_COLUMNS, one_in)
+    data, strata = Dataset(spark, data_dir), ["pickup_month", "taxi_type"]
+    trips = data.trips("trip_distance", "total_amount")
+    return stratified_sample(trips, strata, TRIP_KEY_COLUMNS, one_in, census=data.trips())

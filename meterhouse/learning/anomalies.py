@@ -117,7 +117,11 @@ def _peer_group_ids(check: str) -> list[str]:
 
 def _peer_norms(measured: DataFrame) -> DataFrame:
     """The ``centre`` and ``spread`` of every large enough peer group, from one pass."""
-    pairs = [f"{group}, {CHECKS[name].measure}" for name in CHECKS for group in _peer_group_ids(name)]
+    pairs = [
+        f"{group}, {check.measure}"
+        for name, check in CHECKS.items()
+        for group in _peer_group_ids(name)
+    ]
     values = measured.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (peer_group, value)")
     quartiles = exact_percentiles(values, ["peer_group"], "value", {"q1": 25, "q2": 50, "q3": 75})
     return quartiles.where(F.col("row_count") >= MIN_PEERS).selectExpr(

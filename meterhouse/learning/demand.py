@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
@@ -57,9 +57,9 @@ def forecast_month(records: DataFrame, month: date) -> DataFrame:
     )
 
     last_day = add_months(month, 1) - timedelta(days=1)
-    share = (
-        f"(weighted + {CITY_PATTERN_RECORDS} * city_share) / (zone_weighted + {CITY_PATTERN_RECORDS})"
-    )
+    prior = CITY_PATTERN_RECORDS
+    weekday_share = F.expr(f"(weighted + {prior} * city_share) / (zone_weighted + {prior})")
+    expected = F.try_divide("zone_weighted", "exposure") * weekday_share
     return (
         zones.selectExpr("*", f"explode(sequence(DATE '{month}', DATE '{last_day}')) AS day")
         .withColumn("weekday", F.weekday("day"))
@@ -67,17 +67,22 @@ def forecast_month(records: DataFrame, month: date) -> DataFrame:
         .join(city, "weekday", "left")
         .join(days, [zone, "day"], "left")
         .fillna(0)
-        .withColumn("mean", F.expr(f"try_divide(zone_weighted * {share}, exposure)"))
-        .selectExpr(
+        .select(
             zone,
-            "day AS forecast_date",
-            "n AS actual_rows",
+            F.col("day").alias("forecast_date"),
+            F.col("n").alias("actual_rows"),
             "naive_rows",
-            "CAST(greatest(floor(mean + 1 / 3 - try_divide(0.02, mean)), 0) AS DOUBLE) AS forecast_rows",
+            _poisson_median(expected).alias("forecast_rows"),
         )
     )
 
 
+def _poisson_median(mean: Column) -> Column:
+    """The usual closed-form approximation; 0 where the mean is 0 or unknown."""
+    median = F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean))
+    return F.greatest(median, F.lit(0)).cast("double")
+
+
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones grouped by their daily rhythm of pickups, such as commuter and night-life zones."""
     return cluster_profiles(Dataset(spark, data_dir).records())

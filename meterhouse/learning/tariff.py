@@ -37,10 +37,11 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
         F.col("fare_amount").alias("fare"),
     )
     variables = ("miles", "minutes", "fare")
+    pairs = combinations_with_replacement(variables, 2)
     moments = metered.groupBy("taxi_type").agg(
         F.count("*").alias("trips"),
         *(F.avg(name).alias(f"mean_{name}") for name in variables),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs),
         F.expr("min(miles) < max(miles) AND min(minutes) < max(minutes) AS both_vary"),
     )
     spread = "miles_miles * minutes_minutes"

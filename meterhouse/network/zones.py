@@ -102,7 +102,7 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_districts(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """The search starts from the boroughs and only improves. A district is named by its lowest id."""
+    """The search improves on the boroughs. A district is named by its lowest id."""
     edges = checkpoint(
         count_flows(records, zones)
         .where("source <> target")

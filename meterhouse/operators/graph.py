@@ -7,7 +7,7 @@ which keeps plans short and lets a job go on after losing an executor.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import broadcast_if_few
@@ -96,9 +96,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .agg(F.min("length").alias("length"), F.min("known").alias("known"))
         )
         improved = best.where("length IS DISTINCT FROM known")
-    return best.selectExpr(
-        "source", "target", f"length DIV {scale} AS cost", f"CAST(mod(length, {scale}) AS INT) AS legs"
-    )
+    unpacked = [f"length DIV {scale} AS cost", f"CAST(mod(length, {scale}) AS INT) AS legs"]
+    return best.selectExpr("source", "target", *unpacked)
 
 
 def successor_components(nodes: DataFrame) -> DataFrame:

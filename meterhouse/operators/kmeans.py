@@ -80,7 +80,7 @@ def _move_centres(points: DataFrame, centres: Centres) -> tuple[Centres, dict[in
 
 
 def _with_nearest(points: DataFrame, vector: str, centres: Centres) -> DataFrame:
-    """One row per point and ``start``, with its nearest ``cluster`` and the ``squared`` distance."""
+    """One row per point and ``start``, with its nearest ``cluster`` and ``squared`` distance."""
     starts = json.dumps([{"start": start, "centres": found} for start, found in centres.items()])
     schema = "array<struct<start: int, centres: array<array<double>>>>"
     gaps = f"zip_with({vector}, centre, (a, b) -> (a - b) * (a - b))"

@@ -58,9 +58,8 @@ class LinearModel:
         """Add ``margin``: the prediction of a regression, or the log odds of a classifier."""
         coefficients = F.from_json(F.lit(json.dumps(self.coefficients)), "array<double>")
         vector = F.unwrap_udt("features")
-        terms = F.zip_with(
-            vector["indices"], vector["values"], lambda i, x: F.zeroifnull(F.get(coefficients, i)) * x
-        )
+        weights = F.transform(vector["indices"], lambda i: F.zeroifnull(F.get(coefficients, i)))
+        terms = F.zip_with(weights, vector["values"], lambda weight, value: weight * value)
         margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
         hashed = self.features.hashed(self.features.computed(rows))
         return hashed.select(*rows.columns, margin.alias("margin"))
@@ -90,7 +89,10 @@ def fit_logistic(rows: DataFrame, features: Features, label: str) -> LinearModel
 
 
 def _fit(
-    solver: LinearRegression | LogisticRegression, cells: DataFrame, features: Features, prior: float
+    solver: LinearRegression | LogisticRegression,
+    cells: DataFrame,
+    features: Features,
+    prior: float,
 ) -> LinearModel:
     training = checkpoint(features.hashed(cells).select("features", "weight", solver.getLabelCol()))
     if training.isEmpty():

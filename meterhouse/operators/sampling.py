@@ -13,22 +13,32 @@ WINNING_RANGES = 512
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], key: Sequence[str], one_in: int, seed: int = 0
+    rows: DataFrame,
+    strata: Sequence[str],
+    key: Sequence[str],
+    one_in: int,
+    seed: int = 0,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one in ``one_in`` rows of each stratum, rounded up, with their ``weight``.
 
     A hash of its unique ``key`` is each row's lottery ticket and the lowest tickets win, so the
     sample depends on neither order nor partitioning. No stratum is sorted: a histogram of ticket
-    ranges shows which ranges hold winners, and only their rows are shuffled and ranked.
+    ranges shows which ranges hold winners, and only their rows get past the scan to be ranked.
+
+    :param census: just the keys and strata of ``rows``, where those can be had more cheaply.
     """
     range_width = 2**63 // (one_in * WINNING_RANGES)
-    entered = rows.withColumn(
-        "_ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
-    ).withColumn("_range", F.expr(f"least(_ticket DIV {range_width}, {2 * WINNING_RANGES})"))
+
+    def with_tickets(entrants: DataFrame) -> DataFrame:
+        ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1)
+        ticket_range = F.expr(f"least(_ticket DIV {range_width}, {2 * WINNING_RANGES})")
+        return entrants.withColumn("_ticket", ticket).withColumn("_range", ticket_range)
 
     stratum = Window.partitionBy(*strata)
     winning_ranges = checkpoint(
-        entered.groupBy(*strata, "_range")
+        with_tickets(rows if census is None else census)
+        .groupBy(*strata, "_range")
         .agg(F.count("*").alias("_n"))
         .select(
             *strata,
@@ -39,11 +49,13 @@ def stratified_sample(
         .withColumn("_quota", F.expr(f"(_size + {one_in - 1}) DIV {one_in}"))
         .where("_before < _quota")
     )
+    range_count, last_range = winning_ranges.agg(F.count("*"), F.max("_range")).first()
 
-    ranges = broadcast_if_few(winning_ranges, winning_ranges.count())
+    hopefuls = with_tickets(rows).where(F.col("_range") <= F.lit(last_range))
+    ranges = broadcast_if_few(winning_ranges, range_count)
     in_range = Window.partitionBy("_range", *strata).orderBy("_ticket", *key)
     return (
-        join_nulls_equal(entered, ranges, [*strata, "_range"])
+        join_nulls_equal(hopefuls, ranges, [*strata, "_range"])
         .withColumn("_place", F.row_number().over(in_range))
         .where("_before + _place <= _quota")
         .select(*rows.columns, F.expr("_size / _quota AS weight"))

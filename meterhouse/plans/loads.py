@@ -162,18 +162,18 @@ def _step_runner(
 ) -> Callable[..., None]:
     """A function that runs a named step unless the same load has finished it before."""
     names = sorted(file_name(t, month) for t, months in files.items() for month in months)
-    parameters = hashlib.sha256(" ".join([*names, *options.new_columns]).encode()).hexdigest()
+    digest = hashlib.sha256(" ".join([*names, *options.new_columns]).encode()).hexdigest()
+    journal = join(warehouse.root, "loads", options.load_id, digest) if options.load_id else None
 
     def run_step(step: str, action: Callable[..., object], *arguments: object) -> None:
-        marker = options.load_id and join(warehouse.root, "loads", options.load_id, parameters, step)
-        if marker and storage.exists(warehouse.spark, marker):
+        if journal and storage.exists(warehouse.spark, join(journal, step)):
             log.info("step %s was finished earlier", step)
             return
         if options.before_step:
             options.before_step(step)
         log.info("step %s", step)
         action(*arguments)
-        if marker:
-            storage.touch(warehouse.spark, marker)
+        if journal:
+            storage.touch(warehouse.spark, join(journal, step))
 
     return run_step

@@ -16,6 +16,7 @@ from meterhouse.plans.trips import fact_rows
 from meterhouse.schemas import (
     BOROUGH_SUMMARY_KEY,
     BOROUGH_SUMMARY_TYPES,
+    FACT_KEY,
     FACT_TYPES,
     KEYED_COLUMNS,
     MONTHLY_SUMMARY_KEY,
@@ -68,7 +69,7 @@ class Warehouse:
         self.lookups = lookups or Lookups.in_folder(spark, root)
         self.namespace = namespace
         self.landed = {t: landed_table(spark, join(root, "landed"), t) for t in TAXI_TYPES}
-        self.fact = self._table(FACT_TABLE, FACT_TYPES, "pickup_month", "trip_id")
+        self.fact = self._table(FACT_TABLE, FACT_TYPES, *FACT_KEY)
         self.monthly_summary = self._table(
             MONTHLY_SUMMARY_TABLE, MONTHLY_SUMMARY_TYPES, *MONTHLY_SUMMARY_KEY
         )
@@ -148,7 +149,8 @@ class Warehouse:
         def rebuild(summary: Summary) -> None:
             table, summarise = summary
             others = table.read_months([month for month in table.months() if month not in months])
-            table.overwrite(checkpoint(others.unionByName(summarise(self.fact.read_months(months)))))
+            rebuilt = summarise(self.fact.read_months(months))
+            table.overwrite(checkpoint(others.unionByName(rebuilt)))
 
         map_concurrently(self.spark, rebuild, self.summaries.values())
 
@@ -198,8 +200,8 @@ class Warehouse:
 
     def create_session_views(self, months: Sequence[date]) -> None:
         """Expose the lookups, and some months of the layers before the fact, to this session."""
-        views = {f"staged_{t}": self._stage(t, months).select(STAGED_COLUMNS[t]) for t in TAXI_TYPES}
-        views |= {
+        views = {
+            **{f"staged_{t}": self._stage(t, months).select(STAGED_COLUMNS[t]) for t in TAXI_TYPES},
             "unified_trips": self.staged(months).select(UNIFIED_COLUMNS),
             "keyed_trips": fact_rows(self.staged(months), self.lookups, KEYED_COLUMNS),
             "zone_dimension": self.lookups.zones,

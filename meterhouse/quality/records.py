@@ -153,8 +153,11 @@ def measure_total_gaps(records: DataFrame) -> DataFrame:
     """Gaps are taken in whole cents. The usual gap tends to name a fee that a vendor leaves out."""
     components = " + ".join(f"coalesce({cents_sql(name)}, 0)" for name in TOTAL_COMPONENTS)
     gap = F.expr(f"{cents_sql('total_amount')} - ({components}) AS gap")
-    group = [F.expr("file_month AS pickup_month"), "taxi_type", "vendor_id"]
-    gaps = records.where("total_amount IS NOT NULL").groupBy(*group, gap).agg(F.count("*").alias("n"))
+    gaps = (
+        records.where("total_amount IS NOT NULL")
+        .groupBy(F.col("file_month").alias("pickup_month"), "taxi_type", "vendor_id", gap)
+        .agg(F.count("*").alias("n"))
+    )
     return gaps.groupBy("pickup_month", "taxi_type", "vendor_id").agg(
         F.expr("sum(n) AS checked_rows"),
         F.expr("sum(if(gap <> 0, n, 0)) AS mismatched_rows"),

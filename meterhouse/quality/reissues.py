@@ -20,7 +20,10 @@ def reissue_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that corrected files add, withdraw or change, with the raw columns that differ."""
 
     def changed_names(taxi_type: str) -> str:
-        names = (f"if(old.{c} <=> new.{c}, NULL, '{raw_name(c, taxi_type)}')" for c in VERSION_ORDER)
+        names = [
+            f"if(old.{column} <=> new.{column}, NULL, '{raw_name(column, taxi_type)}')"
+            for column in VERSION_ORDER
+        ]
         return f"WHEN '{taxi_type}' THEN concat_ws(',', {', '.join(names)})"
 
     changed = f"CASE taxi_type {' '.join(map(changed_names, TAXI_TYPES))} END"

@@ -48,7 +48,8 @@ def run_trip_tests(trips: DataFrame, lookups: Lookups) -> DataFrame:
     tests = ["key_unique", *FAILURES]
     totals = keys.selectExpr(*(f"zeroifnull(sum({c})) AS {c}" for c in ["tested_rows", *tests]))
     results = totals.unpivot("tested_rows", tests, "test_name", "failed_rows")
-    return results.selectExpr("test_name", "tested_rows", "failed_rows", "failed_rows = 0 AS passed")
+    passed = F.col("failed_rows") == 0
+    return results.select("test_name", "tested_rows", "failed_rows", passed.alias("passed"))
 
 
 def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:

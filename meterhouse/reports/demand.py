@@ -67,7 +67,8 @@ def balance_zones(trips: DataFrame) -> DataFrame:
     """Both ends of a trip come from one pass, and a running balance spans at most 24 rows."""
     ends = trips.selectExpr(
         """stack(2, pickup_location_id, pickup_datetime, false,
-                    dropoff_location_id, dropoff_datetime, true) AS (location_id, instant, arrives)"""
+                    dropoff_location_id, dropoff_datetime, true)
+           AS (location_id, instant, arrives)"""
     )
     hours = (
         ends.where("location_id IS NOT NULL AND instant IS NOT NULL")

@@ -125,6 +125,9 @@ TRIP_TYPES = {
 }
 FACT_TYPES = {name: TRIP_TYPES[name] for name in FACT_COLUMNS}
 
+# The id alone identifies a trip. The pickup before it keeps upserted months in order of time.
+FACT_KEY = ("pickup_month", "pickup_datetime", "trip_id")
+
 # --- Summaries ---------------------------------------------------------------------------------
 
 MONTHLY_SUMMARY_KEY = ("report_month", "taxi_type")

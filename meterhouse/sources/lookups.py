@@ -90,8 +90,9 @@ class Lookups:
         would multiply trips.
         """
         stored = Lookups.in_folder(self.spark, folder)
+        zone_lookup = self.zones.withColumnRenamed("location_id", "locationid")
         editions = {
-            stored.zones_path: checkpoint(self.zones.withColumnRenamed("location_id", "locationid")),
+            stored.zones_path: checkpoint(zone_lookup),
             stored.payment_types_path: checkpoint(self.payment_types),
         }
         for rows in editions.values():

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cache, reduce
-from posixpath import join
+from posixpath import basename, join
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,13 +127,23 @@ class RawFolder:
         for path, schema in zip(paths, schemas):
             alike[schema].append(path)
 
-        name = F.regexp_extract("_metadata.file_path", f".*/({FILE_NAME.pattern})", 1)
         scans = [
-            self.spark.read.schema(schema).parquet(*group).withColumn("source_file", name)
+            self.spark.read.schema(schema).parquet(*group).select("*", self._source_file(group))
             for schema, group in alike.items()
         ] or [self.spark.createDataFrame([], ddl(raw_table_types(taxi_type)))]
         return union_by_name(conform(scan, taxi_type) for scan in scans)
 
+    def _source_file(self, paths: Sequence[str]) -> Column:
+        """The name of each row's monthly file. This runs per row, so it avoids a regex."""
+        name = basename(paths[0])
+        if len(paths) == 1:
+            return F.lit(name).alias("source_file")
+        # A month follows the first infix that is not part of the folder's own path.
+        infixes = storage.qualified(self.spark, self.folder).count(NAME_INFIX) + 1
+        head = F.substring_index("_metadata.file_path", NAME_INFIX, infixes)
+        start = F.length(head) - name.index(NAME_INFIX) + 1
+        return F.substring("_metadata.file_path", start, len(name)).alias("source_file")
+
 
 class LatestIssue:
     """Each monthly file in its newest form: the reissue if there is one, else the first issue."""

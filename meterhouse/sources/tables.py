@@ -101,9 +101,9 @@ class PartitionedTable:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has rows and leave all others alone."""
-        types = self._types_with(rows)
+        self._refuse_changed_types(rows)
         self._write(rows, "dynamic")
-        self.types = types
+        self.types = self.types | dict(rows.dtypes)
 
     def register(self, namespace: str, name: str) -> list[tuple[str, str]]:
         """Publish the folder as an external table and return its column names and types.
@@ -125,12 +125,11 @@ class PartitionedTable:
         catalog.recoverPartitions(table)
         return self.spark.table(table).dtypes
 
-    def _types_with(self, rows: DataFrame) -> dict[str, str]:
+    def _refuse_changed_types(self, rows: DataFrame) -> None:
         offered = dict(rows.dtypes)
         for name, stored in self.types.items():
             if offered.get(name, stored) != stored:
                 raise TypeError(f"{name} is {stored} in {self.path}, not {offered[name]}")
-        return self.types | offered
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -200,28 +199,25 @@ class MonthlyTable(PartitionedTable):
         elif set(months).isdisjoint(self.months()):
             self.overwrite_months(batch, months)
         else:
-            self.merge(batch, months, order_by=["_stored"])
+            self.overwrite_months(self._merged(batch, months), months)
 
-    def merge(self, batch: DataFrame, months: Sequence[date], order_by: Sequence[str]) -> None:
-        """Of the stored rows and the batch's, keep the first of each key, in a single shuffle.
-
-        The batch may repeat keys. ``order_by`` may use ``_stored``, which is false for its rows.
-        """
-        self._types_with(batch)
+    def _merged(self, batch: DataFrame, months: Sequence[date]) -> DataFrame:
+        """The batch and the stored rows it does not replace. Unlike a join, this reads it once."""
+        self._refuse_changed_types(batch)
         stored = self.read_months(months).selectExpr("*", "true AS _stored")
         offered = batch.selectExpr("*", "false AS _stored")
         both = stored.unionByName(offered, allowMissingColumns=True)
-        kept = keep_first(both, [*self.key, self.month_column], order_by)
-        self.overwrite_months(kept.drop("_stored"), months)
+        return keep_first(both, [*self.key, self.month_column], ["_stored"]).drop("_stored")
 
     def _gathered_by_month(self, rows: DataFrame) -> DataFrame:
         """Keep a wide job from writing a sliver of every month in every task.
 
         Rows arrive from a shuffle, so each month gets at most one file per shuffle partition.
-        Another shuffle pays only where those are many. It still splits large months.
+        Another shuffle pays only where those are many. Where they are few they may be large, and
+        a sort, which can spill, keeps a task from buffering all of its months at once.
         """
         conf = self.spark.conf
         tasks = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         if int(tasks or conf.get("spark.sql.shuffle.partitions")) <= MAX_FILES_PER_MONTH:
-            return rows
+            return rows.sortWithinPartitions(self.month_column)
         return rows.hint("rebalance", self.month_column)

@@ -21,6 +21,9 @@ from meterhouse.streaming.windows import AirportRevenueStream, BusySpellStream
 
 DELIVERIES = 3
 
+# Small row groups let every delivery be read by many tasks.
+ROW_GROUP_ROWS = 100_000
+
 
 def replay(data: Dataset, job_type: type[StreamJob], deliveries: int = DELIVERIES) -> DataFrame:
     """Feed every first-issue row, unchanged, to a new job in scratch space; return its result.
@@ -41,8 +44,9 @@ def replay(data: Dataset, job_type: type[StreamJob], deliveries: int = DELIVERIE
         position = f"int(months_between({file_month_sql(taxi_type)}, DATE '{calendar[0]}'))"
         arrival = f"{position} + pmod(hash(_metadata.row_index), 2)"
         delivery = f"({arrival}) * {deliveries} DIV {len(calendar) + 1} AS delivery"
-        dealt = raw.selectExpr("source_file", *columns, delivery)
-        dealt.write.partitionBy("delivery").parquet(join(pending, taxi_type))
+        writer = raw.selectExpr("source_file", *columns, delivery).write.partitionBy("delivery")
+        writer.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+        writer.parquet(join(pending, taxi_type))
         storage.make_folder(spark, join(job.inbox, taxi_type))
 
     map_concurrently(spark, deal, job.taxi_types)

@@ -17,7 +17,7 @@ from meterhouse.dataset import Issue
 from meterhouse.functions.numbers import money_sum
 from meterhouse.functions.times import hour_start
 from meterhouse.plans.summaries import is_reportable, report_month
-from meterhouse.plans.trips import deciding_columns, describe, with_places
+from meterhouse.plans.trips import deciding_columns, describe, one_per_trip, with_places
 from meterhouse.schemas import FACT_COLUMNS, FACT_TYPES, MONTHLY_SUMMARY_TYPES, TRIP_KEY, TRIP_TYPES
 from meterhouse.sources.tables import MonthlyTable, months_in
 from meterhouse.streaming.job import StreamJob
@@ -39,12 +39,18 @@ class FactStream(StreamJob):
         return {"fact": arriving.staged().writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, staged: DataFrame, batch_id: int) -> None:
-        """Merge one batch of staged records into the fact."""
-        order = deciding_columns(FACT_COLUMNS)
-        order.insert(order.index("payment_type"), "payment_recorded")
-        flagged = staged.withColumn("payment_recorded", F.isnotnull("payment_type"))
-        versions = describe(flagged, self.lookups, list(self.fact.declared_types))
-        self.fact.merge(versions, months_in(staged, "pickup_month"), order)
+        """Merge one batch of staged records into the fact.
+
+        Stored trips compete as bare versions, so ids and names stay out of the shuffle.
+        """
+        months = months_in(staged, "pickup_month")
+        recorded = F.when(F.col("payment_recorded"), F.col("payment_type"))
+        stored = self.fact.read_months(months).withColumn("payment_type", recorded)
+        version = [*TRIP_KEY, *deciding_columns(FACT_COLUMNS)]
+        trips = one_per_trip(stored.select(version).union(staged.select(version)), FACT_COLUMNS)
+        flagged = trips.withColumn("payment_recorded", F.isnotnull("payment_type"))
+        described = describe(flagged, self.lookups, list(self.fact.declared_types))
+        self.fact.overwrite_months(described, months)
 
     def result(self) -> DataFrame:
         return self.fact.read().drop("payment_recorded")
@@ -73,7 +79,8 @@ class TripTotalsStream(StreamJob):
     def apply_batch(self, versions: DataFrame, batch_id: int) -> None:
         """Merge one batch of trip versions and recompute the totals of its months."""
         months = months_in(versions, "pickup_month")
-        self.seen.merge(versions, months, deciding_columns(self.trip_columns))
+        known = self.seen.read_months(months).unionByName(versions)
+        self.seen.overwrite_months(one_per_trip(known, self.trip_columns), months)
         self.totals.overwrite_months(self.total(self.seen.read_months(months)), months)
 
 

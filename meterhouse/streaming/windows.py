@@ -122,4 +122,6 @@ class BusySpellStream(StreamJob):
 
 
 def _merge_spells(spans: DataFrame, by: list[str]) -> DataFrame:
-    return merge_close_spans(spans, by, "first_pickup", "last_pickup", "row_count", SPELL_GAP_SECONDS)
+    return merge_close_spans(
+        spans, by, "first_pickup", "last_pickup", "row_count", gap_seconds=SPELL_GAP_SECONDS
+    )

@@ -127,7 +127,8 @@ def awkward_file(rng: random.Random, file: str, rides: int) -> list[dict]:
     start = datetime.fromisoformat(f"{file}-01")
     end = (start + timedelta(days=31)).replace(day=1)
     tick = timedelta(microseconds=1)
-    anchors = [start, start - tick, end, end - tick, start - timedelta(days=70), datetime(1969, 7, 1)]
+    anchors = [start, start - tick, end, end - tick]
+    anchors += [start - timedelta(days=70), datetime(1969, 7, 1)]
     anchors += [start + timedelta(hours=rng.randrange(27 * 24)) for _ in range(6)] * 3
     anchors += [CLOCK_CHANGES.get(file, start)] * 3
 

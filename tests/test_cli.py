@@ -22,7 +22,8 @@ def run(spark, tmp_path):
         main([command, *place, *arguments], spark.newSession())
 
     for pickup in PICKUPS:
-        write_monthly_file(tmp_path / "raw", raw_table("yellow", [ride(pickup, airport_fee=1.0)] * 2))
+        sent_twice = [ride(pickup, airport_fee=1.0)] * 2
+        write_monthly_file(tmp_path / "raw", raw_table("yellow", sent_twice))
     seed(run, tmp_path, "1,North,Docks,Core")
     return run
 
@@ -33,7 +34,8 @@ def published(spark, tmp_path):
 
 
 def seed(run, folder, *zone_lines):
-    (folder / "zones.csv").write_text("\n".join(["locationid,borough,zone,service_zone", *zone_lines]))
+    header = "locationid,borough,zone,service_zone"
+    (folder / "zones.csv").write_text("\n".join([header, *zone_lines]))
     (folder / "payments.csv").write_text("payment_type,description\n1,Card\n")
     run("seed", f"--zones={folder}/zones.csv", f"--payment-types={folder}/payments.csv")
 

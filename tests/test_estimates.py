@@ -17,7 +17,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = layer_rows(
         data_dir,
         """SELECT grain, period_start, count(*) AS row_count,
-                  count(DISTINCT (taxi_type, vendor_id, pickup_datetime, pickup_location_id)) AS trips,
+                  count(DISTINCT (taxi_type, vendor_id, pickup_datetime, pickup_location_id))
+                      AS trips,
                   count(DISTINCT pickup_location_id || '>' || dropoff_location_id) AS routes
            FROM (SELECT *, unnest(['day', 'month', 'all']) AS grain,
                         unnest([pickup_datetime::DATE, pickup_month, NULL]) AS period_start
@@ -76,8 +77,10 @@ def test_the_sample_is_a_fair_percent_of_each_stratum(spark, data_dir):
     assert len(drawn) == len(sample) and drawn <= {tuple(trip.values()) for trip in trips}
 
     sizes = Counter((trip["pickup_month"], trip["taxi_type"]) for trip in trips)
-    quotas = {(*stratum, n / math.ceil(n / 100)): math.ceil(n / 100) for stratum, n in sizes.items()}
-    assert Counter((row.pickup_month, row.taxi_type, row.weight) for row in sample) == quotas
+    quotas = {stratum: math.ceil(size / 100) for stratum, size in sizes.items()}
+    assert Counter((row.pickup_month, row.taxi_type, row.weight) for row in sample) == {
+        (*stratum, sizes[stratum] / quota): quota for stratum, quota in quotas.items()
+    }
 
     for has_trait in (lambda t: t["pickup_datetime"].day <= 15, lambda t: t["vendor_id"] == 2):
         error = sum(row.weight for row in sample if has_trait(row)) - sum(map(has_trait, trips))

@@ -19,7 +19,8 @@ from meterhouse.months import add_months, distinct_months, month_range, parse_mo
 
 
 def test_codes_round_half_away_from_zero(spark):
-    cases = {2.5: 3, 1.5: 2, -0.5: -1, -2.49: -2, 0.49999999999999994: 0, 4e18: 4 * 10**18, None: None}
+    cases = {2.5: 3, 1.5: 2, -0.5: -1, -2.49: -2, None: None}
+    cases |= {0.49999999999999994: 0, 4e18: 4 * 10**18}
     codes = spark.createDataFrame([(code,) for code in cases], "code double")
     assert dict(codes.selectExpr("code", nearest_whole_sql("code")).collect()) == cases
 

@@ -79,13 +79,15 @@ def test_tip_probabilities_rank_and_average_well(spark, data_dir, large_dir):
 
 
 @pytest.mark.parametrize(
-    "query, prediction, outcome",
+    "query, prediction",
     [
-        (learning.trip_duration_model, "predicted_minutes", {"dropoff_datetime": datetime(2025, 7, 10, 10)}),
-        (learning.generous_tip_model, "probability", {"tip_amount": 50.0, "total_amount": 70.0}),
+        (learning.trip_duration_model, "predicted_minutes"),
+        (learning.generous_tip_model, "probability"),
     ],
 )
-def test_the_outcomes_of_later_trips_do_not_move_predictions(spark, dataset, query, prediction, outcome):
+def test_the_outcomes_of_later_trips_do_not_move_predictions(spark, dataset, query, prediction):
+    outcome = {"dropoff_datetime": datetime(2025, 7, 10, 10), "tip_amount": 50, "total_amount": 70}
+
     def predictions(**changes):
         rides = metered_rides("2025-06", 60) + metered_rides("2025-07", 20, **changes)
         return values(query(spark, dataset(yellow=rides).folder), prediction)

@@ -12,7 +12,6 @@ from tests.builders import ride
 from tests.comparison import values
 
 OLD_FEB, JAN, FEB = date(2024, 2, 1), date(2025, 1, 1), date(2025, 2, 1)
-FIRST_REVENUE = [(OLD_FEB, "yellow", 1), (JAN, "green", 16), (JAN, "yellow", 6), (FEB, "yellow", 8)]
 
 
 @pytest.fixture
@@ -26,7 +25,10 @@ def data(dataset):
             ride("2025-02-05", total_amount=8.0, cbd_congestion_fee=1.5),
         ],
         green=[ride("2025-01-05", total_amount=16.0)] * 2,
-        yellow_reissues=[ride("2025-01-05", total_amount=32.0), ride("2025-01-07", total_amount=64.0)],
+        yellow_reissues=[
+            ride("2025-01-05", total_amount=32.0),
+            ride("2025-01-07", total_amount=64.0),
+        ],
     )
 
 
@@ -39,6 +41,11 @@ def published(warehouse, name):
     return warehouse.spark.table(warehouse.table_name(name))
 
 
+def expected_revenue(yellow_january=6):
+    january = [(JAN, "green", 16), (JAN, "yellow", yellow_january)]
+    return [(OLD_FEB, "yellow", 1), *january, (FEB, "yellow", 8)]
+
+
 def revenue(warehouse):
     summary = published(warehouse, "monthly_summary")
     return values(summary, "report_month", "taxi_type", "total_monthly_revenue")
@@ -58,7 +65,7 @@ def test_months_can_be_run_in_any_order_and_again(warehouse, data):
     run_month(warehouse, data.first_issues, 2025, 2, ["yellow"])
     run_month(warehouse, data.first_issues, 2025, 1)
     run_month(warehouse, data.first_issues, 2025, 1, ["green"])
-    assert revenue(warehouse) == FIRST_REVENUE[1:]
+    assert revenue(warehouse) == expected_revenue()[1:]
     boroughs = published(warehouse, "borough_summary")
     assert values(boroughs, "report_month", "pickup_count") == [(JAN, 3), (FEB, 1)]
     assert published(warehouse, "trip_fact").count() == 4
@@ -69,7 +76,7 @@ def test_months_can_be_run_in_any_order_and_again(warehouse, data):
 def test_a_withdrawn_trip_outlives_an_upsert_but_not_a_full_refresh(warehouse, data):
     backfill(warehouse, data.first_issues)
     assert backfill(warehouse, data.reissues, [JAN, FEB], ["yellow"]) == {"yellow": [JAN]}
-    assert set(revenue(warehouse)) ^ set(FIRST_REVENUE) == {(JAN, "yellow", 6), (JAN, "yellow", 100)}
+    assert revenue(warehouse) == expected_revenue(yellow_january=100)
 
     full_refresh(warehouse, [JAN])
     assert revenue(warehouse) == [(JAN, "green", 16), (JAN, "yellow", 96)]
@@ -80,7 +87,7 @@ def test_restating_a_month_drops_withdrawn_trips_and_rewrites_no_other_month(war
     other_files = sorted(warehouse.fact.read_months([OLD_FEB, FEB]).inputFiles())
     warehouse.land_all(data.reissues)
     restate(warehouse, [JAN])
-    assert set(revenue(warehouse)) ^ set(FIRST_REVENUE) == {(JAN, "yellow", 6), (JAN, "yellow", 96)}
+    assert revenue(warehouse) == expected_revenue(yellow_january=96)
     assert sorted(warehouse.fact.read_months([OLD_FEB, FEB]).inputFiles()) == other_files
 
 
@@ -101,7 +108,7 @@ def test_a_load_that_stops_before_every_step_repeats_none(spark, warehouse, data
         except InterruptedError as stop:
             assert not (str(stop).startswith("land") and reopened.fact.exists())
     assert sorted(started) == sorted(stopped) and len(started) == 5
-    assert revenue(warehouse) == FIRST_REVENUE
+    assert revenue(warehouse) == expected_revenue()
 
     backfill(reopened, data.reissues, options=replace(options, before_step=None))
     assert (JAN, "yellow", 100) in revenue(warehouse)

@@ -1,6 +1,6 @@
 """Staging, the trip fact and the summaries on rows whose results are worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -68,7 +68,10 @@ def test_lookups_describe_trips_without_dropping_any(fact):
         ]
     )
     shown = ("payment_type", "payment_type_description", "pickup_zone", "dropoff_borough")
-    assert values(trips, *shown) == [(5, "Not known", "Runway", None), (7, "Unknown", None, "South")]
+    assert values(trips, *shown) == [
+        (5, "Not known", "Runway", None),
+        (7, "Unknown", None, "South"),
+    ]
 
 
 @pytest.fixture
@@ -97,4 +100,5 @@ def test_borough_summary_cuts_minutes_and_rates_only_card_tips(five_trips):
 
 
 def test_airport_summary_keeps_disputed_trips_and_groups_by_zone_name(five_trips):
-    assert summarise_airport_trips(five_trips).collect() == [(JAN, "Market", 100.0, 20.0, 2, 2.0, 2.0)]
+    (row,) = summarise_airport_trips(five_trips).collect()
+    assert row == (JAN, "Market", 100.0, 20.0, 2, 2.0, 2.0)

@@ -18,7 +18,8 @@ def flow_matrix(data_dir):
     zones = sorted(layer_rows(data_dir, "FROM zone_lookup"), key=lambda zone: zone["locationid"])
     index = {zone["locationid"]: position for position, zone in enumerate(zones)}
     flows = np.zeros((len(zones), len(zones)))
-    for route in layer_rows(data_dir, "SELECT pickup_location_id, dropoff_location_id FROM records"):
+    routes = "SELECT pickup_location_id, dropoff_location_id FROM records"
+    for route in layer_rows(data_dir, routes):
         source, target = route.values()
         if source in index and target in index:
             flows[index[source], index[target]] += 1

@@ -35,7 +35,8 @@ def counted(rows):
 
 
 def test_keep_first_groups_null_keys_and_puts_nulls_first(spark):
-    rows = spark.createDataFrame([(None, 2), (None, 1), (1, 5), (1, None), (2, 7), (2, 7)], "k int, v int")
+    pairs = [(None, 2), (None, 1), (1, 5), (1, None), (2, 7), (2, 7)]
+    rows = spark.createDataFrame(pairs, "k int, v int")
     assert values(keep_first(rows, ["k"], ["v"]), "k", "v") == [(None, 1), (1, None), (2, 7)]
     assert values(keep_first(rows, ["k"], []), "k") == [None, 1, 2]
 
@@ -63,8 +64,8 @@ def test_next_event_is_strictly_later_and_within_the_tolerance(spark, rng):
     events = [(rng.choice(GROUPS), instant(rng)) for _ in range(200)] + [(1, None)]
 
     def next_event(key, at):
-        later = [t for k, t in events if k == key and at and t and at < t <= at + timedelta(hours=1)]
-        return min(later, default=None)
+        own = [t for k, t in events if k == key and t and at]
+        return min((t for t in own if at < t <= at + timedelta(hours=1)), default=None)
 
     found = with_next_event(
         spark.createDataFrame(rows, "k int, asked timestamp_ntz"),
@@ -108,7 +109,8 @@ def test_samples_have_exact_sizes_and_ignore_partitioning(spark):
     rows = spark.range(20102).selectExpr("id", stratum)
     sample = stratified_sample(rows, ["stratum"], ["id"], one_in=100)
     assert counted(sample.drop("id")) == {("one", 1.0): 1, (None, 50.5): 2, ("many", 100.0): 200}
-    assert counted(stratified_sample(rows.repartition(3), ["stratum"], ["id"], 100)) == counted(sample)
+    shuffled = rows.repartition(3)
+    assert counted(stratified_sample(shuffled, ["stratum"], ["id"], 100)) == counted(sample)
     assert counted(stratified_sample(rows, ["stratum"], ["id"], 100, seed=1)) != counted(sample)
 
 

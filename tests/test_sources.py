@@ -20,13 +20,14 @@ DEC, JAN, FEB = date(2024, 12, 1), date(2025, 1, 1), date(2025, 2, 1)
 
 
 def test_landing_keeps_exactly_the_files_own_month(spark, dataset, tmp_path):
-    pickups = ["2024-11-30 23:59:59.999999", "2024-12-01", "2024-12-31 23:59:59.999999", "2025-01-01"]
-    rows = [ride(pickup, file="2024-12") for pickup in pickups]
+    inside = ["2024-12-01", "2024-12-31 23:59:59.999999"]
+    outside = ["2024-11-30 23:59:59.999999", "2025-01-01"]
+    rows = [ride(pickup, file="2024-12") for pickup in inside + outside]
     data = dataset(green=[*rows, ride(file="2024-12", pickup_datetime=None)])
     table = landed_table(spark, str(tmp_path), "green")
 
     assert land(data.first_issues.read("green"), table) == Landing(2, [DEC])
-    assert values(table.read(), "pickup_datetime") == list(map(datetime.fromisoformat, pickups[1:3]))
+    assert values(table.read(), "pickup_datetime") == list(map(datetime.fromisoformat, inside))
     assert (tmp_path / "green" / "year=2024" / "month=12").is_dir()
 
 
@@ -65,6 +66,17 @@ def test_files_that_drift_in_names_types_and_columns_land_as_one_table(spark, tm
     assert values(landed, *columns) == [(1, 1.0, 0.0, 0.75, 3.0), (1, 1.5, 1.25, None, None)]
 
 
+def test_rows_are_dated_by_their_monthly_file_whatever_else_its_path_holds(spark, tmp_path):
+    folder = tmp_path / "all green_tripdata_1999-01.parquet"
+    write_monthly_file(folder, raw_table("green", [ride(f"{JAN}", vendorid=1)]))
+    part = raw_table("green", [ride(f"{FEB}", vendorid=2, file="part-0")])
+    write_monthly_file(folder / "green_tripdata_2025-02.parquet", part)
+    assert values(RawFolder(spark, str(folder)).read("green"), "vendor_id", "source_file") == [
+        (1, "green_tripdata_2025-01.parquet"),
+        (2, "green_tripdata_2025-02.parquet"),
+    ]
+
+
 @pytest.mark.parametrize(
     "times", ["lpep_dropoff_datetime date", "lpep_pickup_datetime date, tpep_pickup_datetime date"]
 )
@@ -92,9 +104,10 @@ def test_csv_lookups_keep_text_that_looks_like_null(spark, tmp_path):
 
 
 def test_zone_lines_are_parsed_strictly_and_the_last_one_wins(spark, dataset):
-    # Made-up lines; all but the second and third are deliberately broken or superseded.
-    lines = ["1,a,b,c", '"01","x,""y""",NULL,""', "2, b ,\\,", '1,a"b,c,d', "3,a,b", "x,a,b,c", "", None]
-    zones = load_zone_csv(spark, dataset(csv_lines=lines).folder)
+    # Made-up lines, of which the second list is deliberately broken.
+    valid = ["1,a,b,c", '"01","x,""y""",NULL,""', "2, b ,\\,"]
+    broken = ['1,a"b,c,d', "3,a,b", "x,a,b,c", "", None]
+    zones = load_zone_csv(spark, dataset(csv_lines=valid + broken).folder)
     assert values(zones, *zones.columns) == [(1, 'x,"y"', "NULL", None), (2, " b ", "\\", None)]
 
 

@@ -69,8 +69,8 @@ def test_overwrite_drops_months_that_the_new_rows_lack(table, rows):
 
 def test_a_new_column_is_null_in_older_rows(spark, table, rows):
     table.upsert(rows((JAN, "a", 2)).withColumn("note", F.lit("new")))
-    reopened = open_table(spark, table.path)
-    assert values(reopened.read(), "amount", "note") == [(1, None), (2, "new"), (3, None), (4, None)]
+    reopened = open_table(spark, table.path).read()
+    assert values(reopened, "amount", "note") == [(1, None), (2, "new"), (3, None), (4, None)]
 
 
 def test_a_changed_column_type_is_refused(table, rows):
