@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.catalogue import QUERIES, STREAMS
 from meterhouse.months import month_range, parse_month
 from meterhouse.operators.reconciliation import reconcile
-from meterhouse.plans.loads import LoadOptions, backfill, full_refresh, restate, run_month
+from meterhouse.plans import loads
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.plans.zone_edition import apply_zone_edition
 from meterhouse.schemas import TAXI_TYPES, quoted
 from meterhouse.session import build_session
 from meterhouse.sources.lookups import Lookups
 from meterhouse.sources.raw import RawFolder
+from meterhouse.sources.storage import exists
 
 SHOWN_ROWS = 50
 
@@ -62,7 +63,7 @@ def _parser() -> ArgumentParser:
 
     seed = command("seed", _seed, storage)
     seed.add_argument("--zones", required=True, help="zone lookup, as CSV or Parquet")
-    seed.add_argument("--payment-types", required=True, help="payment lookup, as CSV or Parquet")
+    seed.add_argument("--payment-types", help="payment lookup; default: the standard codes")
 
     run = command("run", _run, loading)
     run.add_argument("month", type=parse_month, metavar="YYYY-MM")
@@ -97,33 +98,36 @@ def _parser() -> ArgumentParser:
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
     """Store the zone and payment lookups."""
-    _warehouse(spark, args).seed(Lookups(spark, args.zones, args.payment_types))
+    Warehouse(spark, args.warehouse).seed(Lookups(spark, args.zones, args.payment_types))
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Load one month."""
     warehouse, source = _warehouse(spark, args), RawFolder(spark, args.raw)
-    options = LoadOptions(args.load_id, new_columns=args.new_columns)
-    run_month(warehouse, source, args.month.year, args.month.month, args.taxi_types, options)
+    options = loads.LoadOptions(args.load_id, new_columns=args.new_columns)
+    loads.run_month(warehouse, source, args.month.year, args.month.month, args.taxi_types, options)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load many months."""
-    months = month_range(*args.months) if args.months else None
-    options = LoadOptions(args.load_id, args.months_per_step, args.new_columns)
-    backfill(_warehouse(spark, args), RawFolder(spark, args.raw), months, args.taxi_types, options)
+    source, months = RawFolder(spark, args.raw), args.months and month_range(*args.months)
+    files = loads.find_files(spark, source, months, args.taxi_types)
+    if not any(files.values()):
+        raise SystemExit(f"{args.raw} has no monthly file for the chosen months and taxi types")
+    options = loads.LoadOptions(args.load_id, args.months_per_step, args.new_columns)
+    loads.load(_warehouse(spark, args), source, files, options)
 
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Rebuild some months from what is landed and keep the others."""
     warehouse = _warehouse(spark, args)
-    restate(warehouse, _chosen_months(warehouse, args))
+    loads.restate(warehouse, _chosen_months(warehouse, args))
 
 
 def _full_refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace the fact and the summaries by those of the chosen landed months."""
     warehouse = _warehouse(spark, args)
-    full_refresh(warehouse, _chosen_months(warehouse, args))
+    loads.full_refresh(warehouse, _chosen_months(warehouse, args))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -172,7 +176,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, namespace=args.namespace)
+    warehouse = Warehouse(spark, args.warehouse, namespace=args.namespace)
+    if not exists(spark, warehouse.lookups.zones_path):
+        raise SystemExit(f"{args.warehouse} is not a warehouse yet; start with the seed command")
+    return warehouse
 
 
 def _chosen_months(warehouse: Warehouse, args: Namespace) -> list[date]:

@@ -18,12 +18,19 @@ from meterhouse.sources.scratch import scratch_folder
 
 
 def land_yellow_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every yellow file under the standard column names and return the landed folder."""
+    """Land every yellow file under the standard column names and return the landed folder.
+
+    Only rows picked up in their file's month are kept. Their values stay untouched, repeats
+    included.
+    """
     return _land_files(Dataset(spark, data_dir), "yellow")
 
 
 def land_green_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every green file under the standard column names and return the landed folder."""
+    """Land every green file under the standard column names and return the landed folder.
+
+    The rules are those for yellow files. ``ehail_fee`` becomes a double whatever its raw type.
+    """
     return _land_files(Dataset(spark, data_dir), "green")
 
 

@@ -44,7 +44,11 @@ def monthly_run(
     month: int = DEFAULT_MONTH.month,
     taxi_types: Sequence[str] = TAXI_TYPES,
 ) -> DataFrame:
-    """Run one month on top of all earlier ones and return the stored monthly summary."""
+    """Run one month on top of all earlier ones and return the stored monthly summary.
+
+    The earlier files are loaded first to stand for the stored history; later ones stay unread. The
+    run itself is ``run_month``, which a lasting warehouse calls every month.
+    """
     data = Dataset(spark, data_dir)
     source, warehouse = data.first_issues, Warehouse.temporary(spark, data.lookups)
     history = {
@@ -62,7 +66,11 @@ def history_backfill(
     months: Sequence[date] | None = None,
     taxi_types: Sequence[str] = TAXI_TYPES,
 ) -> DataFrame:
-    """Load the chosen files, or all, into empty storage and count each file's rows per layer."""
+    """Load the chosen files, or all, into empty storage and count each file's rows per layer.
+
+    The counts go from the raw file through landing, staging and the fact to the monthly summary.
+    They can only fall, so a rise exposes rows that were loaded twice.
+    """
     data = Dataset(spark, data_dir)
     source, warehouse = data.first_issues, Warehouse.temporary(spark, data.lookups)
     files = backfill(warehouse, source, months, taxi_types)
@@ -84,7 +92,11 @@ def selective_backfill(
     months: Sequence[date] = (date(2025, 5, 1),),
     taxi_types: Sequence[str] = ("yellow",),
 ) -> DataFrame:
-    """Load all files, rerun the chosen ones from their newest issue and report every month."""
+    """Load all files, rerun the chosen ones from their newest issue and report every month.
+
+    The report shows landed rows, fact rows and the stored summary per taxi type and month. Only
+    those that were rerun can differ from the first load.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.lookups)
     backfill(warehouse, data.first_issues)
@@ -145,7 +157,11 @@ def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out the valid run requests on empty storage and report each month that was run."""
+    """Carry out the valid run requests on empty storage and report each month that was run.
+
+    Refused requests write nothing. Each taxi type and month comes with its number of runs, the last
+    of them, and the trips and total that the fact holds in the end.
+    """
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.temporary(spark, data.lookups)
     files = count_per_file(data.first_issues.rows())

@@ -29,10 +29,11 @@ def zone_demand_forecast(
 
 
 def forecast_month(records: DataFrame, month: date) -> DataFrame:
-    """Forecast from earlier records only; the naive count repeats the last week before the month.
+    """One row per known zone and day of the month, forecast from earlier records only.
 
     A zone's expected count is its smoothed weekly volume times its share for that weekday. The
     forecast is the median of a Poisson count with that mean, which has the least absolute error.
+    ``naive_rows`` repeats the last week before the month, as the mark to beat.
     """
     zone = "pickup_location_id"
     days = checkpoint(
@@ -89,7 +90,11 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_profiles(records: DataFrame, clusters: int = PROFILE_CLUSTERS) -> DataFrame:
-    """A zone's profile is its 24 hourly shares. A cluster is named by its lowest location id."""
+    """One row per zone with enough records, with its cluster and its distance from the centre.
+
+    A zone's profile is its 24 hourly shares, so size plays no part. A cluster is named by its
+    lowest location id.
+    """
     zone = "pickup_location_id"
     hours = (
         records.where(F.isnotnull(zone))

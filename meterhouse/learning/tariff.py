@@ -23,9 +23,10 @@ def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_tariffs(trips: DataFrame) -> DataFrame:
-    """Ordinary least squares in closed form, from means and covariances taken in one pass.
+    """One row per taxi type: the least-squares fit of fare on miles and minutes, and its ``rmse``.
 
-    The coefficients are null where miles or minutes are constant or the two are collinear.
+    It is solved in closed form from means and covariances taken in one pass. The results are null
+    where miles or minutes are constant or the two are collinear.
     """
     metered = trips.where(
         f"{IS_PLAUSIBLE_RIDE} AND rate_code_id = {METERED_RATE_CODE} "

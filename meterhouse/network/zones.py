@@ -40,7 +40,10 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_by_flow(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every listed zone gets a score, and trips within a zone count as a loop."""
+    """One row per listed zone. Its ``score`` is its share of a roaming taxi's stops.
+
+    Trips within a zone count as a loop, and zones without trips still get a score.
+    """
     flows = checkpoint(count_flows(records, zones))
     weights = (
         flows.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, ins, outs)")
@@ -59,7 +62,12 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_routes(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """A leg costs the median of its plausible durations and needs a few records to count."""
+    """One row per ordered pair of zones that some chain of legs connects.
+
+    A leg is a route with enough plausible records, and costs their median duration. Of equally fast
+    chains the one with the fewest ``legs`` counts. ``direct_seconds`` is null if the pair is no leg
+    itself.
+    """
     timed = (
         between_zones(records, zones)
         .withColumn("seconds", whole_seconds())
@@ -82,7 +90,11 @@ def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_catchments(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """Equally strong flows go to the lower id, and a catchment is named by its lowest id."""
+    """One row per listed zone, with the other zone that most of its records go to.
+
+    Zones linked by these main destinations form a catchment, named by its lowest id. Equally strong
+    flows go to the lower id.
+    """
     flows = count_flows(records, zones).where("source <> target")
     strongest = keep_first(flows, ["source"], ["weight DESC", "target"])
     links = checkpoint(
@@ -102,7 +114,11 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_districts(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """The search improves on the boroughs. A district is named by its lowest id."""
+    """One row per zone that exchanges records with another; ``strength`` is their number.
+
+    The search starts from the boroughs and only raises modularity. A district is named by its
+    lowest id.
+    """
     edges = checkpoint(
         count_flows(records, zones)
         .where("source <> target")

@@ -14,7 +14,11 @@ DISTANCE_LIMITS = (0, 1, 2, 5, 10, 20)
 
 
 def landing_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each first issue and reissue, how many rows would land and why the others would not."""
+    """For each first issue and reissue, how many rows would land and why the others would not.
+
+    A row has no pickup, one before or after its file's month, or lands. A file that ``would_write``
+    nothing has probably been misnamed.
+    """
     data = Dataset(spark, data_dir)
     issues = {"first": data.first_issues, "reissue": data.reissues}
     rows = union_by_name(
@@ -40,7 +44,11 @@ def recover_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_late_trips(rows: DataFrame) -> DataFrame:
-    """Trip keys with rows in later files but none in the existing file of their own month."""
+    """Trip keys with rows in later files but none in the existing file of their own month.
+
+    Each comes with its number of ``late_rows``, the ``first_file`` that holds one, and how many
+    months late that file is.
+    """
     published = rows.selectExpr("taxi_type", "file_month AS pickup_month").distinct()
     pickup_month = month_of("pickup_datetime")
     # With early rows left out, a key's oldest file is its own month's unless the trip is lost.
@@ -60,7 +68,11 @@ def find_late_trips(rows: DataFrame) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, zeros, negatives, distinct values and extremes of each file's numeric columns."""
+    """Nulls, zeros, negatives, distinct values and extremes of each file's numeric columns.
+
+    All rows count, under their raw column names and with unrounded codes. Values are counted on the
+    map side first, so the exact distinct counts cost little.
+    """
     source = Dataset(spark, data_dir).first_issues
     return union_by_name(
         _profile_columns(source.read(taxi_type), taxi_type, data_type)
@@ -98,10 +110,11 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_silent_days(records: DataFrame) -> DataFrame:
-    """Gaps between each vendor's active dates.
+    """One row per taxi type, vendor and run of silent dates between two of its active ones.
 
-    All records dated inside a gap are other vendors', so their number is a difference of two
-    running totals and needs no range join.
+    ``other_vendor_rows`` tells a vendor's outage from a missing file, where it is 0. All records
+    dated inside a gap are other vendors', so their number is a difference of two running totals and
+    needs no range join.
     """
     active = checkpoint(
         records.where("vendor_id IS NOT NULL")
@@ -134,7 +147,8 @@ def monthly_distance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_stability(records: DataFrame) -> DataFrame:
     """The population stability index between consecutive months of each taxi type.
 
-    Every bucket counts one extra record, so that an empty bucket keeps the logarithm finite.
+    It is 0 for equal distributions and null without a month before. Every bucket counts one extra
+    record, so that an empty bucket keeps the logarithm finite.
     """
     buckets = len(DISTANCE_LIMITS) + 2
     exceeded = " + ".join(f"CAST(trip_distance > {limit} AS INT)" for limit in DISTANCE_LIMITS)

@@ -35,6 +35,9 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_to_reported(rows: DataFrame) -> DataFrame:
     """Rows and amounts per file and outcome, from conformed rows.
 
+    A row's outcome is the first rule that removes it: 'outside_month', 'no_vendor', 'duplicate' or
+    'disputed_or_voided'. What is left is 'reported' and equals the monthly summary.
+
     Versions of a trip are folded into their count, their sum and the one that is kept, so the
     duplicates are a difference and no key's rows are ever ranked in one task.
     """
@@ -79,7 +82,10 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_repeated_keys(records: DataFrame) -> DataFrame:
-    """Class each repeated key as 'identical', 'tied' on the earliest dropoff, or 'decided'.
+    """One row per repeated trip key, with its records, different versions and range of totals.
+
+    Its ``kind`` is 'identical' if the records are mere copies, 'tied' if different versions share
+    the earliest dropoff, and 'decided' if that dropoff picks one.
 
     Records are folded into versions, versions into dropoffs and dropoffs into keys. Each step
     combines on the map side, so a key may have any number of copies or versions.
@@ -150,7 +156,11 @@ def total_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_total_gaps(records: DataFrame) -> DataFrame:
-    """Gaps are taken in whole cents. The usual gap tends to name a fee that a vendor leaves out."""
+    """One row per month, taxi type and vendor, over the records that have a total.
+
+    A gap is the total less its components, in whole cents. ``usual_gap_cents`` is the most frequent
+    one besides zero, and tends to name a fee that the vendor leaves out.
+    """
     components = " + ".join(f"coalesce({cents_sql(name)}, 0)" for name in TOTAL_COMPONENTS)
     gap = F.expr(f"{cents_sql('total_amount')} - ({components}) AS gap")
     gaps = (
@@ -172,7 +182,11 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_reversals(records: DataFrame) -> DataFrame:
-    """Records that could cancel each other are interchangeable, so counting replaces pairing."""
+    """One row per ride and absolute amount that has a negative record.
+
+    A reversal cancels one charge with the same key, dropoff, destination and amount. Such records
+    are interchangeable, so counting replaces pairing; reversals beyond the charges are unmatched.
+    """
     ride = [*TRIP_KEY_COLUMNS, "dropoff_datetime", "dropoff_location_id"]
     return (
         records.withColumn("signed", cents("total_amount"))

@@ -17,7 +17,11 @@ from meterhouse.schemas import TAXI_TYPES, TRIP_KEY, TRIP_KEY_COLUMNS, VERSION_O
 
 
 def reissue_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that corrected files add, withdraw or change, with the raw columns that differ."""
+    """The trips that corrected files add, withdraw or change, with the raw columns that differ.
+
+    Both issues are modelled by the same rules, so a drifted column type is no change. Only the
+    reissued files are read, and a reissue with nothing for its month withdraws nothing.
+    """
 
     def changed_names(taxi_type: str) -> str:
         names = [

@@ -37,7 +37,10 @@ def model_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trip_tests(trips: DataFrame, lookups: Lookups) -> DataFrame:
-    """All tests in one pass over the trips. Failures are reported, not raised."""
+    """One row per test: 'key_unique' and those in ``FAILURES``.
+
+    All tests share one pass over the trips. Failures are reported, not raised.
+    """
     for column, (lookup, key) in _foreign_keys(lookups).items():
         trips = with_lookup(trips, column, lookup, key, {f"{column}_listed": "true"})
     keys = trips.groupBy(*TRIP_KEY).agg(
@@ -59,7 +62,11 @@ def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_unlisted_codes(trips: DataFrame, lookups: Lookups) -> DataFrame:
-    """Trips are counted per code first, so only the codes meet the lookups. Null is unlisted."""
+    """One row per taxi type, column and unlisted code, with its trips and when it was in use.
+
+    A null location is reported too. Trips are counted per code first, so only the codes meet the
+    lookups.
+    """
     foreign_keys = _foreign_keys(lookups)
     used = (
         trips.unpivot(["taxi_type", "pickup_datetime"], list(foreign_keys), "column_name", "code")

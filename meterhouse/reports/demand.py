@@ -18,7 +18,11 @@ def hour_of_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_week(trips: DataFrame) -> DataFrame:
-    """Averages divide by all such weekdays between the first and last pickup, even empty ones."""
+    """One row per borough, ``weekday`` (Monday is 1) and hour that has pickups.
+
+    ``avg_trips`` spreads them over all such weekdays between the first and the last pickup, even
+    empty ones. ``week_share`` is the hour's part of the borough's trips.
+    """
     day = date_of("pickup_datetime")
     hours = checkpoint(
         trips.groupBy(
@@ -47,7 +51,11 @@ def green_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_zone_pickups(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickups are counted per zone and day before they meet the zone list."""
+    """One row per listed zone, with each type's pickups and the number of days it was served.
+
+    An unserved zone has zero counts and a null ``green_share``. Pickups outside the list are
+    ignored. Trips are counted first, so only one row per zone meets the list.
+    """
     served = trips.groupBy(F.expr("pickup_location_id AS location_id")).agg(
         F.expr("count_if(taxi_type = 'yellow') AS yellow_pickups"),
         F.expr("count_if(taxi_type = 'green') AS green_pickups"),
@@ -64,7 +72,11 @@ def zone_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_zones(trips: DataFrame) -> DataFrame:
-    """Both ends of a trip come from one pass, and a running balance spans at most 24 rows."""
+    """One row per location and clock hour in which a trip starts or ends there.
+
+    ``running_balance`` is arrivals less departures since midnight: empty taxis pile up where it is
+    positive. Both ends of a trip come from one pass, and an end without a place or time is skipped.
+    """
     ends = trips.selectExpr(
         """stack(2, pickup_location_id, pickup_datetime, false,
                     dropoff_location_id, dropoff_datetime, true)
@@ -85,7 +97,12 @@ def zone_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_spikes(trips: DataFrame) -> DataFrame:
-    """The score is the excess over the baseline in standard deviations of a Poisson count."""
+    """The zones and dates whose ``score`` reaches ``SPIKE_SCORE``.
+
+    The ``baseline`` is the zone's mean count on that weekday in the preceding weeks, so the first
+    weeks of the data cannot be judged. The score is the excess over it in standard deviations of a
+    Poisson count.
+    """
     history_days = 7 * BASELINE_WEEKS
     days = checkpoint(
         trips.groupBy("pickup_location_id", date_of("pickup_datetime").alias("pickup_date")).agg(

@@ -25,7 +25,11 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def share_payments(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """Codes that the lookup lacks keep rows of their own."""
+    """Trips, ``amount`` charged and ``trip_share`` per month, taxi type, vendor and payment code.
+
+    A vendor's shares in a month add up to 1. Codes that the lookup lacks keep rows of their own,
+    which is how a new or faulty code is noticed.
+    """
     payments = trips.groupBy(report_month(), "taxi_type", "vendor_id", "payment_type").agg(
         F.count("*").alias("trips"), money_sum("total_amount").alias("amount")
     )
@@ -47,7 +51,11 @@ def card_tip_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_tips(trips: DataFrame) -> DataFrame:
-    """Bands come from whole cents, so a tip of exactly 20 percent cannot slip into a lower one."""
+    """Card trips per borough and band of tip percentage; the top band is open-ended.
+
+    Only trips with a positive fare and a tip of zero or more count. Bands come from whole cents, so
+    a tip of exactly 20 percent cannot slip into a lower one.
+    """
     band = f"least(tip * 100 DIV (fare * {TIP_BAND_PERCENT}) * {TIP_BAND_PERCENT}, {TOP_TIP_BAND})"
     return (
         trips.withColumns({"fare": cents("fare_amount"), "tip": cents("creditcard_tip_amount")})
@@ -65,7 +73,11 @@ def fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_fares(trips: DataFrame) -> DataFrame:
-    """Fares need not be whole cents, so they are ranked in bands of one currency unit."""
+    """Nearest-rank percentiles of the reportable trips' fares, which wild values cannot move.
+
+    Each percentile is a fare that was charged. Fares need not be whole cents, so they are ranked in
+    bands of one currency unit.
+    """
     fares = trips.where(is_reportable()).select(
         report_month(), "taxi_type", trip_category(), "fare_amount"
     )
@@ -81,7 +93,11 @@ def airport_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_airport_fees(yellow_trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """A pickup in a null or unlisted zone counts as not being at an airport."""
+    """One row per month and vendor that sets fees against actual airport pickups.
+
+    A fee is missed where an airport pickup has no positive fee, and misplaced where any other
+    pickup has one. A null or unlisted zone is not an airport.
+    """
     at_airport = F.col("pickup_service_zone").eqNullSafe(AIRPORT_SERVICE_ZONE)
     charged = F.expr(f"({IS_AIRPORT_TRIP}) IS TRUE")
     misplaced = charged & ~at_airport
@@ -106,7 +122,11 @@ def congestion_fee_before_after(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def compare_fee_periods(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The fee's first day is found in daily totals, so the trips are read only once."""
+    """One row per pickup service zone and ``period``, which is 'before' or 'after'.
+
+    The fee began on the first day that any trip paid it. That day is found in daily totals, so the
+    trips are read only once. Speed is total miles over total hours of the plausible rides.
+    """
     charged, timed = F.expr("cbd_congestion_fee > 0"), F.expr(IS_PLAUSIBLE_RIDE)
     days = checkpoint(
         with_places(trips, zones, "pickup_service_zone")

@@ -21,7 +21,11 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_daily_peaks(trips: DataFrame) -> DataFrame:
-    """Trips that end before they start or last over a day are meter faults and are left out."""
+    """Per taxi type and date, the most trips under way and the first instant with that many.
+
+    A ride across midnight counts on both dates. Trips that do not end after they start, or that
+    last over a day, are meter faults and are left out.
+    """
     rides = trips.where(
         "dropoff_datetime > pickup_datetime "
         "AND dropoff_datetime - pickup_datetime <= INTERVAL 24 HOURS"
@@ -36,10 +40,11 @@ def zone_pickup_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_headways(trips: DataFrame) -> DataFrame:
-    """A gap belongs to the month of the pickup that ends it.
+    """Per zone and month, the count, mean and maximum of the gaps, and how many were long.
 
-    Pickups are ordered only within each zone and hour. The one gap that leads into an hour is
-    then taken from the hours' first and last pickups, so a busy zone is spread over many tasks.
+    A gap belongs to the month of the pickup that ends it. Pickups are ordered only within each zone
+    and hour. The one gap that leads into an hour is then taken from the hours' first and last
+    pickups, so a busy zone is spread over many tasks.
     """
     zone, pickup = "pickup_location_id", "pickup_datetime"
     in_hour = Window.partitionBy("slot", zone).orderBy(pickup)
@@ -81,7 +86,11 @@ def dropoff_to_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_return_fares(trips: DataFrame) -> DataFrame:
-    """One pickup may follow many dropoffs: it measures a chance, not an assignment."""
+    """Every trip with a known end, beside the ``next_pickup`` there and the wait for it.
+
+    Both are null if nobody is picked up in time. One pickup may follow many dropoffs: this measures
+    a chance, not an assignment.
+    """
     shown = [*TRIP_KEY_COLUMNS, "dropoff_datetime", "dropoff_location_id"]
     arrivals = trips.where("dropoff_datetime IS NOT NULL AND dropoff_location_id IS NOT NULL")
     pickups = trips.selectExpr(

@@ -27,7 +27,11 @@ def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_months(trips: DataFrame) -> DataFrame:
-    """Months are compared by calendar distance, so a missing month gives a null ratio."""
+    """One row per month and taxi type, with ``month_ratio``, ``year_ratio`` and the year to date.
+
+    The ratios divide by the revenue one and twelve calendar months earlier. They are null if that
+    month is missing or earned nothing.
+    """
     by_month = Window.partitionBy("taxi_type").orderBy(month_number("report_month"))
     this_year = Window.partitionBy("taxi_type", F.year("report_month")).orderBy("report_month")
 
@@ -51,11 +55,14 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_revenue_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """``rollup_level`` adds 4 where the month is left out, 2 for the type and 1 for the borough.
+    """One row per group and subtotal, with the exact number of different ``routes``.
+
+    A column that is summed over is null. ``rollup_level`` tells that from an unknown borough: it
+    adds 4 where the month is summed over, 2 for the type and 1 for the borough.
 
     Trips are reduced to one bitmap of destinations per month, type and pickup zone before any
     subtotal multiplies rows. Bitmaps merge over months and types, and the routes of different
-    pickup zones simply add up, so the route counts are exact.
+    pickup zones simply add up.
     """
     zone = ["pickup_location_id", "destination_range"]
     destination = "if(pickup_location_id IS NULL, NULL, dropoff_location_id)"
@@ -99,7 +106,11 @@ def zone_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Shares are added up in whole cents, so a month that nets to zero is recognised exactly."""
+    """One row per month and pickup zone, ranked from the highest revenue down.
+
+    Tied zones share a rank and a ``cumulative_share``. Shares are added up in whole cents, so a
+    month that nets to zero is recognised exactly and gets nulls.
+    """
     located = trips.where("pickup_location_id IS NOT NULL")
     revenue = revenue_by(located, report_month(), "pickup_location_id")
     ranked = Window.partitionBy("report_month").orderBy(F.desc("revenue"))
@@ -122,7 +133,11 @@ def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_by_day(trips: DataFrame) -> DataFrame:
-    """Each day with trips also emits the empty days after it, which closes the calendar."""
+    """One row per taxi type and date between its first and last trip, with zeros on empty days.
+
+    ``avg_trips_7d`` covers the week that ends on the date, or as much of it as there is. Each day
+    with trips also emits the empty days after it, which closes the calendar without a join.
+    """
     busy_days = revenue_by(trips, "taxi_type", date_of("pickup_datetime").alias("day"))
     next_day = F.lead("day").over(Window.partitionBy("taxi_type").orderBy("day"))
     calendar = (

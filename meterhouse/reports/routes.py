@@ -25,7 +25,11 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_borough_flows(trips: DataFrame) -> DataFrame:
-    """An unknown borough is a borough of its own."""
+    """One row per month and ordered pair of boroughs; null is a borough of its own.
+
+    ``origin_share`` is the pair's part of all trips from its pickup borough, and ``reverse_trips``
+    counts the trips that go the other way.
+    """
     flows = trips.groupBy(report_month(), "pickup_borough", "dropoff_borough").agg(
         F.count("*").alias("trips"), F.avg("trip_distance").alias("avg_distance")
     )
@@ -47,7 +51,7 @@ def top_routes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_routes(trips: DataFrame, zones: DataFrame, top: int = TOP_ROUTES) -> DataFrame:
-    """Equally busy routes are ordered by their ids."""
+    """The ``top`` routes by trips, with their zone names. Ties go to the lower ids."""
     busiest = Window.partitionBy("report_month", "taxi_type").orderBy(F.desc("trips"), *ROUTE)
     leaders = (
         trips.where(HAS_ROUTE)
@@ -68,7 +72,11 @@ def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_routes(trips: DataFrame) -> DataFrame:
-    """Implausible durations and rarely travelled routes are left out."""
+    """One row per route and ``day_block``, the hour at which that quarter of the day begins.
+
+    The percentiles are exact nearest ranks. Implausible durations are left out, and so are blocks
+    with too few trips to plan by.
+    """
     block = F.expr(f"hour(pickup_datetime) DIV {DAY_BLOCK_HOURS} * {DAY_BLOCK_HOURS}").cast("int")
     timed = (
         trips.where(HAS_ROUTE)
@@ -89,7 +97,12 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_fare_outliers(trips: DataFrame) -> DataFrame:
-    """An outlier is more than three interquartile ranges beyond its route's quartiles."""
+    """The trips that lie over ``FENCE_WIDTH`` interquartile ranges beyond their route's quartiles.
+
+    Fares are compared in whole cents, and rarely travelled routes are not judged. Both sides of the
+    join read the same shuffle of trips. Adaptive execution broadcasts the quartiles if they turn
+    out small, and otherwise splits a busy route.
+    """
     fares = trips.where(f"{HAS_ROUTE} AND fare_amount IS NOT NULL").select(
         *TRIP_KEY_COLUMNS, "dropoff_location_id", cents("fare_amount").alias("fare_cents")
     )

@@ -14,6 +14,17 @@ ZONE_SCHEMA = "locationid bigint, borough string, zone string, service_zone stri
 PAYMENT_SCHEMA = "payment_type bigint, description string"
 CSV_LINES_SCHEMA = "line_no bigint, csv_line string"
 
+# The payment codes that taxi meters record, with their standard descriptions.
+STANDARD_PAYMENT_TYPES = {
+    0: "Flex Fare trip",
+    1: "Credit card",
+    2: "Cash",
+    3: "No charge",
+    4: "Dispute",
+    5: "Unknown",
+    6: "Voided trip",
+}
+
 # A field is wholly quoted, with inner quotes doubled, or holds neither comma nor quote. The
 # quantifiers are possessive so that long fields cannot cause backtracking.
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
@@ -65,7 +76,7 @@ class Lookups:
 
     spark: SparkSession
     zones_path: str
-    payment_types_path: str
+    payment_types_path: str | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Lookups":
@@ -80,7 +91,9 @@ class Lookups:
 
     @cached_property
     def payment_types(self) -> DataFrame:
-        """``payment_type`` and ``description``."""
+        """``payment_type`` and ``description``; the standard ones unless a path is given."""
+        if self.payment_types_path is None:
+            return self.spark.createDataFrame(STANDARD_PAYMENT_TYPES.items(), PAYMENT_SCHEMA)
         return read_lookup(self.spark, self.payment_types_path, PAYMENT_SCHEMA)
 
     def store(self, folder: str) -> "Lookups":

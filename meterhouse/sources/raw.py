@@ -14,7 +14,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NullType, NumericType
 
 from meterhouse.months import parse_month
 from meterhouse.schemas import ddl, landed_name, quoted, raw_table_types, record_types
@@ -47,7 +47,7 @@ def conform(raw: DataFrame, taxi_type: str) -> DataFrame:
 
     Raw types drift from month to month, and Parquet files that disagree on a type cannot be read
     as one table. So known columns are cast to their declared type, or filled with nulls where a
-    file lacks them. Unknown columns are passed on, numeric ones as doubles.
+    file lacks them. Unknown columns are passed on once they have a type, numeric ones as doubles.
     """
     fields = {landed_name(field.name): field for field in raw.schema}
     if len(fields) < len(raw.columns):
@@ -57,8 +57,10 @@ def conform(raw: DataFrame, taxi_type: str) -> DataFrame:
 
     types = record_types(taxi_type)
     for name, field in fields.items():
-        numeric = isinstance(field.dataType, NumericType)
-        types.setdefault(name, "double" if numeric else field.dataType.simpleString())
+        if isinstance(field.dataType, NumericType):
+            types.setdefault(name, "double")
+        elif not isinstance(field.dataType, NullType):
+            types.setdefault(name, field.dataType.simpleString())
     values = {name: quoted(field.name) for name, field in fields.items()}
     return raw.selectExpr(
         *(f"CAST({values.get(n, 'NULL')} AS {t}) AS {quoted(n)}" for n, t in types.items()),

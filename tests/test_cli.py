@@ -36,18 +36,25 @@ def published(spark, tmp_path):
 def seed(run, folder, *zone_lines):
     header = "locationid,borough,zone,service_zone"
     (folder / "zones.csv").write_text("\n".join([header, *zone_lines]))
-    (folder / "payments.csv").write_text("payment_type,description\n1,Card\n")
-    run("seed", f"--zones={folder}/zones.csv", f"--payment-types={folder}/payments.csv")
+    run("seed", f"--zones={folder}/zones.csv")
 
 
 def test_monthly_files_are_loaded_and_refreshed(run, published, tmp_path):
     run("backfill", f"--raw={tmp_path}/raw", "--months", "2024-11", "2025-01")
     run("run", "2025-02", f"--raw={tmp_path}/raw", "--taxi-types=yellow")
     assert values(published("airport_summary"), "airport_trips") == [1, 1, 1]
+    assert values(published("trip_fact"), "payment_type_description") == ["Credit card"] * 3
     run("full-refresh", "--months", "2025-01", "2025-02")
     assert values(published("trip_fact"), "pickup_month") == [date(2025, 1, 1), date(2025, 2, 1)]
 
 
+def test_mistyped_folders_are_refused(run, tmp_path):
+    with pytest.raises(SystemExit, match="no monthly file"):
+        run("backfill", f"--raw={tmp_path}/elsewhere")
+    with pytest.raises(SystemExit, match="not a warehouse"):
+        run("full-refresh", f"--warehouse={tmp_path}/raw")
+
+
 def test_sql_sees_every_layer(spark, run, tmp_path):
     run("backfill", f"--raw={tmp_path}/raw")
     sizes = {

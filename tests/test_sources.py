@@ -49,6 +49,7 @@ def test_files_that_drift_in_names_types_and_columns_land_as_one_table(spark, tm
     older = older.drop_columns("cbd_congestion_fee").rename_columns(
         {"vendorid": "VendorID", "airport_fee": "Airport_fee"}
     )
+    older = older.append_column("Night fee", pa.nulls(1))
     newer = raw_table("yellow", [ride(f"{JAN}", cbd_congestion_fee=0.75)], reissued=True)
     newer = newer.append_column("Night fee", pa.array([3], pa.int32())).rename_columns(
         {"tpep_pickup_datetime": "lpep_pickup_datetime"}
