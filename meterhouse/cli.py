@@ -11,6 +11,7 @@ from meterhouse.catalogue import QUERIES, STREAMS
 from meterhouse.months import month_range, parse_month
 from meterhouse.operators.reconciliation import reconcile
 from meterhouse.plans import loads
+from meterhouse.plans.late_trips import add_late_trips
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.plans.zone_edition import apply_zone_edition
 from meterhouse.schemas import TAXI_TYPES, quoted
@@ -75,6 +76,9 @@ def _parser() -> ArgumentParser:
     command("full-refresh", _full_refresh, storage, period)
     command("audit", _audit, storage)
 
+    late = command("add-late-trips", _add_late_trips, storage)
+    late.add_argument("--raw", required=True, help="folder of raw monthly files")
+
     rename = command("rename-zones", _rename_zones, storage)
     rename.add_argument("--log", required=True, help="new folder for the list of renamed trips")
 
@@ -141,6 +145,14 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit("\n".join(stale))
 
 
+def _add_late_trips(spark: SparkSession, args: Namespace) -> None:
+    """Add the trips that appear only in the files of later months."""
+    warehouse = _warehouse(spark, args)
+    add_late_trips(warehouse, RawFolder(spark, args.raw))
+    warehouse.refresh_summaries()
+    warehouse.publish()
+
+
 def _rename_zones(spark: SparkSession, args: Namespace) -> None:
     """Give all stored trips the place names of the zone list seeded last."""
     warehouse = _warehouse(spark, args)

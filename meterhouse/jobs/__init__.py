@@ -7,6 +7,7 @@ a correction before running the same steps on a lasting ``Warehouse``.
 
 from meterhouse.jobs.corrections import (
     borough_summary_incremental,
+    merge_late_rows,
     monthly_summary_incremental,
     restate_reissued_months,
     stale_summary_rows,
@@ -52,6 +53,7 @@ __all__ = [
     "land_green_files",
     "land_yellow_files",
     "load_zone_csv",
+    "merge_late_rows",
     "monthly_run",
     "monthly_summary",
     "monthly_summary_incremental",

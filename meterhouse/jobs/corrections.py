@@ -11,6 +11,7 @@ from meterhouse.dataset import DEFAULT_MONTH, Dataset
 from meterhouse.jobs.landing import load_zone_csv
 from meterhouse.jobs.models import warehouse_with_fact
 from meterhouse.operators.reconciliation import reconcile
+from meterhouse.plans.late_trips import add_late_trips
 from meterhouse.plans.loads import backfill, restate
 from meterhouse.plans.summaries import (
     BOROUGH_INPUTS,
@@ -18,6 +19,7 @@ from meterhouse.plans.summaries import (
     refresh_calendar_month,
     refresh_from_newest_month,
     summarise_boroughs,
+    summarise_months,
 )
 from meterhouse.plans.trips import fact_rows
 from meterhouse.plans.warehouse import Warehouse
@@ -39,6 +41,14 @@ def trip_fact_upsert_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def merge_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the trips that came only in later files to the stored fact, and summarise its months."""
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_with_fact(data)
+    add_late_trips(warehouse, data.first_issues)
+    return summarise_months(warehouse.fact.read())
+
+
 def trip_fact_new_column(
     spark: SparkSession,
     data_dir: str,

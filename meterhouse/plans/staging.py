@@ -33,7 +33,7 @@ def stage(landed: DataFrame) -> DataFrame:
     """
     pickup_month = f"{month_of_sql('pickup_datetime')} AS pickup_month"
     records = with_whole_codes(landed.where("vendor_id IS NOT NULL"))
-    return records.selectExpr("* EXCEPT (year, month)", pickup_month)
+    return records.selectExpr("*", pickup_month).drop("year", "month")
 
 
 def unify(staged: Mapping[str, DataFrame]) -> DataFrame:

@@ -193,21 +193,26 @@ class MonthlyTable(PartitionedTable):
         :param months: the batch's months if the caller knows them; otherwise the batch is cached
             and scanned for them.
         """
+        self._merge(batch, months, replace=True)
+
+    def insert_missing(self, batch: DataFrame, months: Sequence[date] | None = None) -> None:
+        """Like ``upsert``, but a stored row prevails over the batch's."""
+        self._merge(batch, months, replace=False)
+
+    def _merge(self, batch: DataFrame, months: Sequence[date] | None, replace: bool) -> None:
+        """Rank stored and offered rows per key. Unlike a join, this computes the batch once."""
+        self._refuse_changed_types(batch)
         if months is None:
             with cached(batch):
-                self.upsert(batch, months_in(batch, self.month_column))
+                self._merge(batch, months_in(batch, self.month_column), replace)
         elif set(months).isdisjoint(self.months()):
             self.overwrite_months(batch, months)
         else:
-            self.overwrite_months(self._merged(batch, months), months)
-
-    def _merged(self, batch: DataFrame, months: Sequence[date]) -> DataFrame:
-        """The batch and the stored rows it does not replace. Unlike a join, this reads it once."""
-        self._refuse_changed_types(batch)
-        stored = self.read_months(months).selectExpr("*", "true AS _stored")
-        offered = batch.selectExpr("*", "false AS _stored")
-        both = stored.unionByName(offered, allowMissingColumns=True)
-        return keep_first(both, [*self.key, self.month_column], ["_stored"]).drop("_stored")
+            stored = self.read_months(months).withColumn("_yields", F.lit(replace))
+            offered = batch.withColumn("_yields", F.lit(not replace))
+            both = stored.unionByName(offered, allowMissingColumns=True)
+            kept = keep_first(both, [*self.key, self.month_column], ["_yields"])
+            self.overwrite_months(kept.drop("_yields"), months)
 
     def _gathered_by_month(self, rows: DataFrame) -> DataFrame:
         """Keep a wide job from writing a sliver of every month in every task.

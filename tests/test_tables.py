@@ -50,6 +50,11 @@ def test_upsert_replaces_adds_and_never_deletes(table, rows):
         ]
 
 
+def test_inserting_missing_rows_changes_no_stored_one(table, rows):
+    table.insert_missing(rows((JAN, None, 10), (FEB, "a", 40), (FEB, "b", 5)))
+    assert content(table) == [*STORED, (FEB, "b", 5)]
+
+
 def test_upsert_leaves_the_files_of_other_months_alone(table, rows):
     before = table.read_months([FEB]).inputFiles()
     table.upsert(rows((JAN, "a", 0)))
