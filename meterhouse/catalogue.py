@@ -1,10 +1,13 @@
 """Every query and streaming job of the library by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import estimates, jobs, learning, network, quality, reports, streaming
+from meterhouse.months import parse_month
 from meterhouse.streaming.job import StreamJob
 from meterhouse.streaming.landing import LandingStream
 from meterhouse.streaming.trips import FactStream, HourlyDemandStream, MonthlySummaryStream
@@ -24,3 +27,34 @@ STREAMS: dict[str, type[StreamJob]] = {
     "airport-revenue": AirportRevenueStream,
     "busy-spells": BusySpellStream,
 }
+
+
+def _parse_months(text: str) -> list[date]:
+    return [parse_month(month) for month in text.split(",")]
+
+
+# How a parameter is read from text, by its annotation.
+_PARSERS = {
+    int: int,
+    str: str,
+    date: parse_month,
+    Sequence[str]: lambda text: text.split(","),
+    Sequence[date]: _parse_months,
+    Sequence[date] | None: _parse_months,
+}
+
+
+def parameters(query: Callable) -> dict[str, Callable[[str], object]]:
+    """A query's parameters after ``spark`` and ``data_dir``, each with its parser."""
+    optional = list(signature(query).parameters.values())[2:]
+    return {parameter.name: _PARSERS[parameter.annotation] for parameter in optional}
+
+
+def parse_parameters(query: Callable, assignments: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments from texts like ``months=2025-01,2025-02``."""
+    parsers, arguments = parameters(query), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in parsers:
+            raise ValueError(f"{query.__name__} takes {list(parsers)}, not {name!r}")
+        arguments[name] = parsers[name](text)
+    return arguments

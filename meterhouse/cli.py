@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.catalogue import QUERIES, STREAMS
+from meterhouse.catalogue import QUERIES, STREAMS, parameters, parse_parameters
 from meterhouse.months import month_range, parse_month
 from meterhouse.operators.reconciliation import reconcile
 from meterhouse.plans import loads
@@ -30,7 +30,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("meterhouse").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:32}{query.__doc__.splitlines()[0]}")
+            settable = "".join(f" [{parameter}]" for parameter in parameters(query))
+            print(f"{name:32}{query.__doc__.splitlines()[0]}{settable}")
     else:
         args.action(spark or build_session(), args)
 
@@ -88,13 +89,14 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, output)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
+    query.add_argument("--set", nargs="+", default=(), metavar="NAME=VALUE", help="its parameters")
 
     stream = command("stream", _stream, output)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which raw rows arrive")
     stream.add_argument("--state", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--lookups", required=True, help="folder or warehouse with the lookups")
-    stream.add_argument("--every", help="keep running, with a batch every such as '15 minutes'")
+    stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")
 
     commands.add_parser("list", help="List the queries.")
     return parser
@@ -173,7 +175,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed queries."""
-    _deliver(QUERIES[args.name](spark, args.data), args)
+    query = QUERIES[args.name]
+    _deliver(query(spark, args.data, **parse_parameters(query, args.set)), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

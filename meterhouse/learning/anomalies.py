@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from meterhouse.dataset import Dataset
 from meterhouse.functions.times import whole_seconds
-from meterhouse.operators.joins import broadcast_if_few
+from meterhouse.operators.joins import checkpoint_for_join
 from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.schemas import TRIP_KEY_COLUMNS
-from meterhouse.sources.scratch import checkpoint
 
 ANOMALY_INPUTS = (
     "dropoff_datetime",
@@ -76,8 +75,7 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         f"{_steps('duration_minutes')} AS minutes",
         f"{_steps('fare_amount')} AS fare",
     )
-    norms = checkpoint(_peer_norms(measured))
-    norms = broadcast_if_few(norms, norms.count())
+    norms = checkpoint_for_join(_peer_norms(measured))
 
     scored = measured
     for name, check in CHECKS.items():

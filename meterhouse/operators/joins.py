@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.sources import storage
+from meterhouse.sources.scratch import checkpoint
 
 MAX_BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_FILES = 16
@@ -29,6 +30,12 @@ def broadcast_if_few(rows: DataFrame, row_bound: int) -> DataFrame:
     return F.broadcast(rows) if row_bound <= MAX_BROADCAST_ROWS else rows
 
 
+def checkpoint_for_join(side: DataFrame) -> DataFrame:
+    """Compute a narrow aggregate once, count it, and mark it for broadcast if its rows are few."""
+    stored = checkpoint(side)
+    return broadcast_if_few(stored, stored.count())
+
+
 def with_lookup(
     rows: DataFrame, on: str, lookup: DataFrame, lookup_key: str, columns: Mapping[str, str]
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.dataset import Dataset
 from meterhouse.functions.times import date_of, month_number, month_of
+from meterhouse.operators.joins import checkpoint_for_join
 from meterhouse.schemas import TAXI_TYPES, TRIP_KEY_COLUMNS, raw_name, record_types
 from meterhouse.sources.raw import source_file_name, union_by_name
 from meterhouse.sources.scratch import checkpoint
@@ -49,7 +50,8 @@ def find_late_trips(rows: DataFrame) -> DataFrame:
     Each comes with its number of ``late_rows``, the ``first_file`` that holds one, and how many
     months late that file is.
     """
-    published = rows.selectExpr("taxi_type", "file_month AS pickup_month").distinct()
+    files = rows.selectExpr("taxi_type", "file_month AS pickup_month").distinct()
+    published = checkpoint_for_join(files)
     pickup_month = month_of("pickup_datetime")
     # With early rows left out, a key's oldest file is its own month's unless the trip is lost.
     lost = (

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from meterhouse.dataset import Dataset
 from meterhouse.functions.numbers import cents, share_of
 from meterhouse.functions.times import whole_seconds
+from meterhouse.operators.joins import checkpoint_for_join
 from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.plans.summaries import report_month
 from meterhouse.plans.trips import HAS_ROUTE, PLAUSIBLE_SECONDS, with_places
 from meterhouse.schemas import ROUTE, TRIP_KEY_COLUMNS
+from meterhouse.sources.scratch import cached, checkpoint
 
 TOP_ROUTES = 10
 DAY_BLOCK_HOURS = 6
 MIN_TIMED_TRIPS = 5
 MIN_PRICED_TRIPS = 20
 FENCE_WIDTH = 3
+QUARTILES = {"q1_cents": 25, "q3_cents": 75}
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,17 +102,18 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_fare_outliers(trips: DataFrame) -> DataFrame:
     """The trips that lie over ``FENCE_WIDTH`` interquartile ranges beyond their route's quartiles.
 
-    Fares are compared in whole cents, and rarely travelled routes are not judged. Both sides of the
-    join read the same shuffle of trips. Adaptive execution broadcasts the quartiles if they turn
-    out small, and otherwise splits a busy route.
+    Fares are compared in whole cents, and rarely travelled routes are not judged. The quartiles
+    come from counts per fare and are sent to the trips, so a busy route's trips stay spread out.
     """
     fares = trips.where(f"{HAS_ROUTE} AND fare_amount IS NOT NULL").select(
         *TRIP_KEY_COLUMNS, "dropoff_location_id", cents("fare_amount").alias("fare_cents")
     )
-    quartiles = exact_percentiles(fares, ROUTE, "fare_cents", {"q1_cents": 25, "q3_cents": 75})
     margin = f"{FENCE_WIDTH} * (q3_cents - q1_cents)"
-    return (
-        fares.join(quartiles.where(F.col("row_count") >= MIN_PRICED_TRIPS), list(ROUTE))
-        .where(f"fare_cents NOT BETWEEN q1_cents - {margin} AND q3_cents + {margin}")
-        .select(*fares.columns, "q1_cents", "q3_cents")
-    )
+    with cached(fares):
+        quartiles = exact_percentiles(fares, ROUTE, "fare_cents", QUARTILES)
+        judged = quartiles.where(F.col("row_count") >= MIN_PRICED_TRIPS).select(*ROUTE, *QUARTILES)
+        return checkpoint(
+            fares.join(checkpoint_for_join(judged), list(ROUTE))
+            .where(f"fare_cents NOT BETWEEN q1_cents - {margin} AND q3_cents + {margin}")
+            .select(*fares.columns, *QUARTILES)
+        )

@@ -6,8 +6,7 @@ stay readable, so lost executors and failed jobs leave the table as it was. A ta
 one writer at a time.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
 from posixpath import join
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.dedup import keep_first
 from meterhouse.schemas import TIME_COLUMNS, ddl, quoted
 from meterhouse.sources import storage
+from meterhouse.sources.scratch import cached
 
 # Beyond this many writing tasks, rows of several months are gathered by month before a write.
 MAX_FILES_PER_MONTH = 64
@@ -34,16 +34,6 @@ def months_in(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that a block reads more than once. Lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class PartitionedTable:
     """A folder of Parquet files split by ``partition_by``, to which columns can be added."""
 

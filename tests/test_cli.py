@@ -5,8 +5,9 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from meterhouse.catalogue import QUERIES
+from meterhouse.catalogue import QUERIES, parse_parameters
 from meterhouse.cli import main
+from meterhouse.jobs import history_backfill
 from tests.builders import raw_table, ride, write_monthly_file
 from tests.comparison import values
 
@@ -104,8 +105,16 @@ def test_queries_are_listed_and_run(spark, dataset, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     data = dataset(green=[ride(pickup) for pickup in PICKUPS])
-    main(["query", "keyed_trips", f"--data={data.folder}", f"--output={tmp_path}/out"], spark)
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+    command = ["query", "stage_green_month", f"--data={data.folder}", f"--output={tmp_path}/out"]
+    with pytest.raises(ValueError, match="'day'"):
+        main([*command, "--set", "day=5"], spark)
+    main([*command, "--set", "year=2024", "month=12"], spark)
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "pickup_month") == [date(2024, 12, 1)]
+
+
+def test_lists_of_months_and_types_are_parsed():
+    arguments = parse_parameters(history_backfill, ["months=2024-12,2025-02", "taxi_types=green"])
+    assert arguments == {"months": [date(2024, 12, 1), date(2025, 2, 1)], "taxi_types": ["green"]}
 
 
 def test_a_stream_catches_up_with_its_inbox(spark, dataset, tmp_path):

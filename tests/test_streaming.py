@@ -27,7 +27,8 @@ class Feed:
     def deliver(self, taxi_type, table):
         inbox = self.folder / "inbox" / taxi_type
         inbox.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        pq.write_table(table, self.folder / "upload")
+        (self.folder / "upload").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
     def catch_up(self, *yellow_rows):
         if yellow_rows:
@@ -82,6 +83,19 @@ def test_a_backlog_is_worked_off_in_bounded_batches(dataset, tmp_path):
     assert (tmp_path / "job" / "progress" / "yellow" / "commits" / "1").exists()
 
 
+def test_a_running_job_picks_up_new_deliveries(dataset, tmp_path):
+    feed = Feed(dataset(), MonthlySummaryStream, tmp_path)
+    job = feed.job()
+    (query,) = job.start(processingTime="100 milliseconds")
+    try:
+        for vendor in (1, 2):
+            feed.deliver("green", raw_table("green", [ride(vendorid=vendor)]))
+            query.processAllAvailable()
+            assert values(job.result(), "total_trips") == [vendor]
+    finally:
+        query.stop()
+
+
 def test_a_stored_trip_without_payment_type_still_comes_first(dataset, tmp_path):
     feed = Feed(dataset(), FactStream, tmp_path)
     feed.catch_up(ride(payment_type=None))
