@@ -71,7 +71,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("month", type=parse_month, metavar="YYYY-MM")
 
     history = command("backfill", _backfill, loading, period)
-    history.add_argument("--months-per-step", type=int, default=1, help="months modelled per job")
+    history.add_argument("--months-per-step", type=int, help="months per job; default: by size")
 
     command("restate", _restate, storage, period)
     command("full-refresh", _full_refresh, storage, period)

@@ -28,8 +28,8 @@ class LoadOptions:
     :param load_id: makes the load resumable. Finished steps are noted in storage under this
         name, and a restart with the same name and parameters skips them. Use a new name to load
         corrected files.
-    :param months_per_step: how many months are modelled in one Spark job; all by default. It
-        bounds both the size of a shuffle and the work lost to an interruption.
+    :param months_per_step: how many months are modelled in one Spark job, and so how much work an
+        interruption can cost. By default it follows from the size of the landed months.
     :param new_columns: landed columns to append to the fact.
     :param before_step: called with each step's name before it runs; raising stops the load.
     """
@@ -122,8 +122,11 @@ def load(
 
     map_concurrently(warehouse.spark, land, [t for t in files if files[t]])
     warehouse.register_landed(list(files))
-    size = options.months_per_step or len(months) or 1
-    for part in (months[start : start + size] for start in range(0, len(months), size)):
+    if size := options.months_per_step:
+        parts = [months[start : start + size] for start in range(0, len(months), size)]
+    else:
+        parts = warehouse.steps(months)
+    for part in parts:
         run_step(modelling_step(part), warehouse.upsert_fact, part, options.new_columns)
     run_step("summarise", warehouse.refresh_summaries, months)
     warehouse.publish()

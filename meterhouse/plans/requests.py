@@ -129,4 +129,5 @@ def _load_into_fact(
     landings = map_concurrently(spark, lambda t: warehouse.land(source, t, files[t]), files)
     if months := distinct_months(chain(*(landing.months for landing in landings))):
         warehouse.register_landed(list(files))
-        warehouse.upsert_fact(months)
+        for step in warehouse.steps(months):
+            warehouse.upsert_fact(step)

@@ -1,6 +1,7 @@
 """The warehouse's stored layers and the steps that move data from one to the next."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from posixpath import basename, join
@@ -41,6 +42,9 @@ MONTHLY_SUMMARY_TABLE = "monthly_summary"
 BOROUGH_SUMMARY_TABLE = "borough_summary"
 AIRPORT_SUMMARY_VIEW = "airport_summary"
 
+# Months are modelled together only while their landed files stay within this size.
+STEP_BYTES = 32 * 1024**3
+
 
 class Summary(NamedTuple):
     """A stored summary and the function that derives its rows from the fact's."""
@@ -106,8 +110,7 @@ class Warehouse:
 
     def landed_months(self) -> list[date]:
         """The months in which either taxi type has landed rows, oldest first."""
-        partitions = (values for table in self.landed.values() for values in table.partitions())
-        return distinct_months(date(int(year), int(month), 1) for year, month in partitions)
+        return distinct_months(month for month, _ in self._landed_folders())
 
     def read_landed(self) -> DataFrame:
         """The landed rows of both taxi types, each with its ``file_month``."""
@@ -130,8 +133,26 @@ class Warehouse:
         staged = unify({t: stage(table.read()) for t, table in self.landed.items()})
         return fact_rows(staged, self.lookups, columns)
 
+    def steps(self, months: Sequence[date]) -> list[list[date]]:
+        """Cut months into runs that are modelled by one job each.
+
+        Small months share a job. A large month gets its own, which bounds the shuffle and needs
+        no second one to gather the rows by month.
+        """
+        sizes = Counter()
+        for month, folder in self._landed_folders() if len(months) > 1 else []:
+            if month in months:
+                sizes[month] += storage.folder_size(self.spark, folder)
+        steps = []
+        for month in months:
+            if steps and sum(sizes[member] for member in (*steps[-1], month)) <= STEP_BYTES:
+                steps[-1].append(month)
+            else:
+                steps.append([month])
+        return steps
+
     def upsert_fact(self, months: Sequence[date], new_columns: Sequence[str] = ()) -> None:
-        """Model landed months and merge their trips into the fact. No trip is deleted.
+        """Model landed months in one job and merge them into the fact. No trip is deleted.
 
         :param new_columns: landed columns to append to the fact. Months that are not loaded
             again hold nulls there; all later loads fill them.
@@ -140,11 +161,15 @@ class Warehouse:
 
     def rebuild_fact(self, months: Sequence[date]) -> None:
         """Replace the whole fact by the trips of the given landed months."""
-        self.fact.overwrite(self._model(months))
+        first, *later = self.steps(months) or [[]]
+        self.fact.overwrite(self._model(first))
+        for step in later:
+            self.fact.overwrite_months(self._model(step), step)
 
     def rebuild_months(self, months: Sequence[date]) -> None:
         """Replace months that have staged records, in the fact and in both summaries."""
-        self.fact.overwrite_months(self._model(months), months)
+        for step in self.steps(months):
+            self.fact.overwrite_months(self._model(step), step)
 
         def rebuild(summary: Summary) -> None:
             table, summarise = summary
@@ -213,6 +238,13 @@ class Warehouse:
     def _table(self, name: str, types: Mapping[str, str], month: str, *key: str) -> MonthlyTable:
         return MonthlyTable(self.spark, join(self.root, name), types, month, key)
 
+    def _landed_folders(self) -> list[tuple[date, str]]:
+        return [
+            (date(int(year), int(month), 1), folder)
+            for table in self.landed.values()
+            for (year, month), folder in table.partitions().items()
+        ]
+
     def _stage(self, taxi_type: str, months: Sequence[date]) -> DataFrame:
         landed = self.spark.table(self.table_name(LANDED_TABLES[taxi_type]))
         return stage(in_months(landed, months))

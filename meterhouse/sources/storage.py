@@ -31,6 +31,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(path).getLen()
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """Bytes in all files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries directly in a folder; none if the folder is missing."""
     file_system, path = _resolve(spark, folder)

@@ -85,7 +85,7 @@ def test_the_audit_fails_until_a_lost_summary_month_is_restated(run, tmp_path):
 
 def test_a_late_trip_reaches_the_summary_of_its_own_month(run, published, tmp_path):
     write_monthly_file(tmp_path / "raw", raw_table("yellow", [ride("2025-01-31", file="2025-03")]))
-    run("backfill", f"--raw={tmp_path}/raw", "--months-per-step=4")
+    run("backfill", f"--raw={tmp_path}/raw", "--months-per-step=2")
     run("add-late-trips", f"--raw={tmp_path}/raw")
     trips = values(published("monthly_summary"), "month(report_month)", "total_trips")
     assert trips == [(1, 2), (2, 1), (12, 1)]

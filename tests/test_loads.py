@@ -114,6 +114,19 @@ def test_a_load_that_stops_before_every_step_repeats_none(spark, warehouse, data
     assert (JAN, "yellow", 100) in revenue(warehouse)
 
 
+def test_large_months_are_modelled_one_at_a_time(warehouse, data, monkeypatch):
+    months = [OLD_FEB, JAN, FEB]
+    warehouse.land_all(data.first_issues)
+    assert warehouse.steps(months) == [months]
+
+    monkeypatch.setattr("meterhouse.plans.warehouse.STEP_BYTES", 1)
+    assert warehouse.steps(months) == [[OLD_FEB], [JAN], [FEB]]
+    backfill(warehouse, data.first_issues)
+    assert revenue(warehouse) == expected_revenue()
+    full_refresh(warehouse, [JAN, FEB])
+    assert revenue(warehouse) == expected_revenue()[1:]
+
+
 def test_later_loads_keep_filling_a_new_column(spark, warehouse, data):
     source, widened = data.first_issues, LoadOptions(new_columns=["cbd_congestion_fee"])
     run_month(warehouse, source, 2024, 2, ["yellow"])
