@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, NumericType
 
 from meterhouse.months import parse_month
-from meterhouse.schemas import ddl, landed_name, quoted, raw_table_types, record_types
+from meterhouse.schemas import landed_name, quoted, raw_table_types, record_types
 from meterhouse.session import map_concurrently
 from meterhouse.sources import storage
+from meterhouse.sources.tables import no_rows
 
 # A monthly file is named after its taxi type and month, as in green_tripdata_2025-07.parquet.
 NAME_INFIX = "_tripdata_"
@@ -132,7 +133,7 @@ class RawFolder:
         scans = [
             self.spark.read.schema(schema).parquet(*group).select("*", self._source_file(group))
             for schema, group in alike.items()
-        ] or [self.spark.createDataFrame([], ddl(raw_table_types(taxi_type)))]
+        ] or [no_rows(self.spark, raw_table_types(taxi_type))]
         return union_by_name(conform(scan, taxi_type) for scan in scans)
 
     def _source_file(self, paths: Sequence[str]) -> Column:

@@ -34,6 +34,12 @@ def months_in(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """An empty DataFrame that the optimizer can drop from a union, unlike one made from a list."""
+    columns = [f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name, data_type in types.items()]
+    return spark.range(0).selectExpr(*columns).limit(0)
+
+
 class PartitionedTable:
     """A folder of Parquet files split by ``partition_by``, to which columns can be added."""
 
@@ -98,7 +104,8 @@ class PartitionedTable:
     def register(self, namespace: str, name: str) -> list[tuple[str, str]]:
         """Publish the folder as an external table and return its column names and types.
 
-        An earlier definition is replaced, so new partitions and columns become visible.
+        An earlier definition is replaced, so new partitions and columns become visible. Partitions
+        are added by name, because recovering them would list every file of the table's history.
         """
         table = f"{quoted(namespace)}.{quoted(name)}"
         catalog = self.spark.catalog
@@ -112,9 +119,14 @@ class PartitionedTable:
             f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION :path",
             {"path": storage.qualified(self.spark, self.path)},
         )
-        catalog.recoverPartitions(table)
+        if specs := " ".join(map(self._partition_spec, self.partitions())):
+            self.spark.sql(f"ALTER TABLE {table} ADD {specs}")
         return self.spark.table(table).dtypes
 
+    def _partition_spec(self, values: Sequence[str]) -> str:
+        pairs = (f"{column} = {value!r}" for column, value in zip(self.partition_by, values))
+        return f"PARTITION ({', '.join(pairs)})"
+
     def _refuse_changed_types(self, rows: DataFrame) -> None:
         offered = dict(rows.dtypes)
         for name, stored in self.types.items():
@@ -123,7 +135,7 @@ class PartitionedTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], ddl(self.types))
+            return no_rows(self.spark, self.types)
         reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*map(quoted, self.types))
 

@@ -67,6 +67,12 @@ def test_files_that_drift_in_names_types_and_columns_land_as_one_table(spark, tm
     assert values(landed, *columns) == [(1, 1.0, 0.0, 0.75, 3.0), (1, 1.5, 1.25, None, None)]
 
 
+def test_a_type_without_files_lands_nothing(spark, tmp_path):
+    table = landed_table(spark, str(tmp_path / "landed"), "green")
+    assert land(RawFolder(spark, str(tmp_path)).read("green"), table) == Landing(0, [])
+    assert table.read().isEmpty()
+
+
 def test_rows_are_dated_by_their_monthly_file_whatever_else_its_path_holds(spark, tmp_path):
     folder = tmp_path / "all green_tripdata_1999-01.parquet"
     write_monthly_file(folder, raw_table("green", [ride(f"{JAN}", vendorid=1)]))
