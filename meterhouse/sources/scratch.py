@@ -1,14 +1,20 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from posixpath import join
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.session import setting
 from meterhouse.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +41,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once into a Parquet table in ``folder``, or in a new scratch folder.
+
+    Unlike a checkpoint, the table can be read column by column and Spark knows its size. The
+    shuffle files that led to it are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    table = join(folder or scratch_folder(spark), uuid4().hex)
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(table, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``stored`` whose tables are removed when the block ends."""
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: stored(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that a block reads more than once. Lost partitions are computed again."""

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from posixpath import join
 from uuid import uuid4
 
@@ -83,3 +85,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that is removed when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
