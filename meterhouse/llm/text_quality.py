@@ -40,13 +40,21 @@ CLASS_OF_CATEGORY = {
     "S": "symbol",
     "C": "control",
 }
-MARKS_OF_CLASS = {"space": string.whitespace, "stop": ".,;:", "exclamation": "!?", "symbol": "#*%&@\\"}
+MARKS_OF_CLASS = {
+    "space": string.whitespace,
+    "stop": ".,;:",
+    "exclamation": "!?",
+    "symbol": "#*%&@\\",
+}
 CHARACTER_CLASSES = list(dict.fromkeys([*CLASS_OF_CATEGORY.values(), *MARKS_OF_CLASS]))
 
 COMMON_WORD_SHARE = 0.002
+WORD_BIN_SHARE = 0.04
+SHARE_STEPS = 1000
 MIN_REFERENCE_WORDS = 2000
 MAX_LANGUAGES = 2000
 
+TALLY_SCHEMA = "lang string, item string, share long, n long"
 RESULT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, nearest_lang string, char_distance double, "
@@ -55,26 +63,28 @@ RESULT_SCHEMA = (
 
 
 class Reference(NamedTuple):
-    """A language's shares of each character class, and of each common word and then all others."""
+    """A language's shares of each character class and of each bin of words.
+
+    Common words of about the same frequency share a bin, so that a short text fills every bin.
+    The last bin is for all other words.
+    """
 
     lang: str
     class_shares: np.ndarray
-    common_words: list[str]
-    word_shares: np.ndarray
+    bin_of_word: dict[str, int]
+    bin_shares: np.ndarray
 
 
 class Limits(NamedTuple):
-    """The greatest distances of a kept text, and the sizes below which each is not held against it.
+    """The greatest distances of a kept text, and the words below which none is held against it.
 
-    A short sample differs from its source by chance, so a limit is widened by ``noise_allowance``
-    times the divergence that is to be expected at the text's size.
+    A short sample differs from its source by chance, so each limit is widened by the divergence
+    that is to be expected from so few words.
     """
 
-    char_distance: float = 0.2
-    word_distance: float = 0.35
-    min_characters: int = 100
-    min_words: int = 50
-    noise_allowance: float = 1.0
+    char_distance: float = 0.22
+    word_distance: float = 0.25
+    min_words: int = 20
 
 
 def language_references(
@@ -82,29 +92,31 @@ def language_references(
 ) -> list[Reference]:
     """The reference of each language, counted over all the given documents.
 
-    A common word has at least ``COMMON_WORD_SHARE`` of its language's words, which bounds their
-    number. Null is no language, and one with under ``MIN_REFERENCE_WORDS`` gets no reference.
+    A character class gets its median share among the documents, which a minority of junk cannot
+    move. A common word has at least ``COMMON_WORD_SHARE`` of all words, which bounds their number.
+    Null is no language, and one with under ``MIN_REFERENCE_WORDS`` gets no reference.
     """
     texts = docs.select(F.col(lang_col).cast("string"), whole_text(text_col)).toDF("lang", "text")
-    tallies = texts.dropna().mapInArrow(_tally, "lang string, is_word boolean, item string, n long")
+    tallies = texts.where("lang IS NOT NULL").mapInArrow(_tally, TALLY_SCHEMA)
     with working_tables(docs.sparkSession) as store:
-        counts = store(tallies.groupBy("lang", "is_word", "item").agg(F.sum("n").alias("n")))
-        totals = counts.where("is_word").groupBy("lang").agg(F.sum("n").alias("words"))
+        counts = store(tallies.groupBy("lang", "item", "share").agg(F.sum("n").alias("n")))
+        words, classes = counts.where("share IS NULL"), counts.where("share IS NOT NULL")
+        totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
         totals = store(totals.where(F.col("words") >= MIN_REFERENCE_WORDS))
         if totals.count() > MAX_LANGUAGES:
             raise ValueError(f"{lang_col} has over {MAX_LANGUAGES} values; is it a language tag?")
-        wanted = f"NOT is_word OR (item <> '' AND n >= {COMMON_WORD_SHARE} * words)"
-        rows = counts.join(F.broadcast(totals), "lang").where(wanted).collect()
-
-    classes, words = defaultdict(dict), defaultdict(dict)
-    for lang, is_word, item, count, total in sorted(rows):
-        (words if is_word else classes)[lang][item] = count / total
-    references = []
-    for lang, amounts in classes.items():
-        by_class = np.array([amounts.get(name, 0) for name in CHARACTER_CLASSES])
-        by_word = np.array([*words[lang].values(), max(1 - sum(words[lang].values()), 0)])
-        references.append(Reference(lang, by_class / by_class.sum(), list(words[lang]), by_word))
-    return references
+        medians = (
+            classes.join(F.broadcast(totals), "lang")
+            .groupBy("lang", "item")
+            .agg(F.percentile("share", 0.5, F.col("n")))
+        )
+        common = (
+            words.join(F.broadcast(totals), "lang")
+            .where(f"item <> '' AND n >= {COMMON_WORD_SHARE} * words")
+            .selectExpr("lang", "item", "n / words")
+        )
+        class_shares, word_shares = _by_language(medians), _by_language(common)
+    return [_reference(lang, shares, word_shares[lang]) for lang, shares in class_shares.items()]
 
 
 def judge_quality(
@@ -131,7 +143,8 @@ def judge_quality(
         repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words.per_text
         failed = (words.per_text < MIN_WORDS) | repetitive
         divergent, distances = _compare(texts, words, references, limits)
-        return batches.struct_of(**counts, base_failed=failed, kept=~(failed | divergent), **distances)
+        kept = ~(failed | divergent)
+        return batches.struct_of(**counts, base_failed=failed, kept=kept, **distances)
 
     return with_fields(docs, batches.map_texts(text_col, lambda: judge, RESULT_SCHEMA))
 
@@ -173,23 +186,44 @@ def _plain_spellings(words: Words) -> pa.Array:
 
 
 def _tally(texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per language of a batch, how often each character class and each word occurs."""
+    """Per language, how often each word occurs and how many texts have each share of a class."""
     for batch in texts:
         for lang in batch["lang"].unique():
             in_language = batch["text"].filter(pc.equal(batch["lang"], lang))
             for part in batches.text_slices(in_language):
-                words = index_words(pc.ascii_split_whitespace(in_language[part]))
-                items = pa.concat_arrays([pa.array(CHARACTER_CLASSES), _plain_spellings(words)])
-                by_class = _class_counts(in_language[part]).sum(axis=0)
-                by_word = np.bincount(words.codes, minlength=len(words.spellings))
-                yield pa.record_batch(
-                    {
-                        "lang": pa.repeat(lang, len(items)),
-                        "is_word": np.arange(len(items)) >= len(CHARACTER_CLASSES),
-                        "item": items,
-                        "n": np.concatenate([by_class, by_word]),
-                    }
-                )
+                for items, shares, counts in _count_items(in_language[part]):
+                    columns = [pa.repeat(lang, len(items)), items, shares, counts]
+                    yield pa.record_batch(columns, names=["lang", "item", "share", "n"])
+
+
+def _count_items(texts: pa.Array) -> Iterator[tuple]:
+    words = index_words(pc.ascii_split_whitespace(texts))
+    uses = np.bincount(words.codes, minlength=len(words.spellings))
+    yield _plain_spellings(words), pa.nulls(len(uses), pa.int64()), uses
+    by_class = _class_counts(texts)[words.per_text > 0]
+    steps = np.rint(SHARE_STEPS * by_class / by_class.sum(axis=1, keepdims=True)).astype(np.int64)
+    for name, of_each_text in zip(CHARACTER_CLASSES, steps.T):
+        shares, counts = np.unique(of_each_text, return_counts=True)
+        yield pa.repeat(name, len(shares)), shares, counts
+
+
+def _by_language(shares: DataFrame) -> dict[str, dict[str, float]]:
+    nested = defaultdict(dict)
+    for lang, item, share in sorted(shares.collect()):
+        nested[lang][item] = share
+    return nested
+
+
+def _reference(lang: str, classes: dict[str, float], words: dict[str, float]) -> Reference:
+    bin_of_word, bins = {}, []
+    for word in sorted(words, key=words.get, reverse=True):
+        if not bins or bins[-1] >= WORD_BIN_SHARE:
+            bins.append(0)
+        bins[-1] += words[word]
+        bin_of_word[word] = len(bins) - 1
+    by_class = np.array([classes[name] for name in CHARACTER_CLASSES])
+    by_bin = np.array([*bins, max(1 - sum(bins), 0)])
+    return Reference(lang, by_class / max(by_class.sum(), 1), bin_of_word, by_bin)
 
 
 def _defect_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
@@ -213,23 +247,23 @@ def _compare(
 ) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """Whether each text is too far from its nearest reference, and the columns that say how far."""
 
-    def measure(counts: np.ndarray, shares: np.ndarray, limit: float, least: int) -> tuple:
-        sizes, distance = counts.sum(axis=1), jensen_shannon_distance(counts, shares)
-        noise = (np.count_nonzero(shares) - 1) / (8 * math.log(2) * np.maximum(sizes, 1))
-        beyond = distance**2 > limit**2 + limits.noise_allowance * noise
-        return distance, beyond & (sizes >= least)
+    def measure(counts: np.ndarray, shares: np.ndarray, limit: float) -> tuple:
+        distance = jensen_shannon_distance(counts, shares)
+        by_chance = (len(shares) - 1) / (8 * math.log(2) * np.maximum(words.per_text, 1))
+        return distance, (distance**2 > limit**2 + by_chance) & (words.per_text >= limits.min_words)
 
     by_class, spellings = _class_counts(texts), _plain_spellings(words)
     nearest = np.full(len(texts), None)
     distances = np.full((2, len(texts)), np.inf)
     divergent = np.zeros(len(texts), bool)
-    for lang, class_shares, common_words, word_shares in references:
-        bins = pc.index_in(spellings, pa.array(common_words, pa.string()))
-        bins = bins.fill_null(len(common_words)).to_numpy()[words.codes]
-        by_word = _histograms(words.texts, bins, len(texts), len(word_shares))
+    for lang, class_shares, bin_of_word, bin_shares in references:
+        listed = pc.index_in(spellings, pa.array(bin_of_word.keys(), pa.string()))
+        bins = pa.array(bin_of_word.values(), pa.int64()).take(listed)
+        bins = bins.fill_null(len(bin_shares) - 1).to_numpy()[words.codes]
+        by_bin = _histograms(words.texts, bins, len(texts), len(bin_shares))
         own, beyond = zip(
-            measure(by_class, class_shares, limits.char_distance, limits.min_characters),
-            measure(by_word, word_shares, limits.word_distance, limits.min_words),
+            measure(by_class, class_shares, limits.char_distance),
+            measure(by_bin, bin_shares, limits.word_distance),
         )
         nearer = (sum(own) < distances.sum(axis=0)) & (words.per_text > 0)
         nearest[nearer] = lang
