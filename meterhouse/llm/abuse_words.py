@@ -44,7 +44,7 @@ WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?"
 
 # A lexicon entry that ends in the wildcard stands for all words that begin like it.
 WILDCARD = "*"
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 
 MIN_TOXIC_DOCUMENTS = 3
 MIN_CONTEXTS = 8
