@@ -19,6 +19,7 @@ def sql_definition(query: Callable) -> str | None:
 
     Queries whose result is open, such as estimates and models, have none.
     """
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return with_layers(statement.read_text(encoding="utf-8")) if statement.is_file() else None
