@@ -79,9 +79,7 @@ class Wave:
         return {"sketch": pa.array(sketches, pa.binary()), "paths": pa.array(list(paths))}
 
 
-def search(
-    sets: DataFrame, wave: Wave, store: Store, bucket_size: int = BRUTE_FORCE_SETS
-) -> tuple[DataFrame, float]:
+def search(sets: DataFrame, wave: Wave, store: Store) -> tuple[DataFrame, float]:
     """Links from ``node`` to ``other`` that connect the sets that may be similar.
 
     ``sets`` has a unique whole ``node`` and the columns of ``Wave.sketch``. A bucket gives at most
@@ -90,14 +88,14 @@ def search(
     roots = sets.select("node", F.explode("paths").alias("path"))
     members = store(_in_company(roots, store).join(sets.select("node", "sketch"), "node"))
     levels, links = [members], []
-    while not (large := members.where(F.col("size") > bucket_size)).isEmpty():
+    while not (large := members.where(F.col("size") > BRUTE_FORCE_SETS)).isEmpty():
         hubs = store(_hubs_of_dense_buckets(large, wave.least_agreement))
         links.append(large.join(hubs, "path").select("node", "other"))
         children = _split(large.join(hubs, "path", "left_anti"), wave.threshold)
         members = store(_in_company(children, store))
         levels.append(members)
 
-    small = reduce(DataFrame.unionByName, levels).where(F.col("size") <= bucket_size)
+    small = reduce(DataFrame.unionByName, levels).where(F.col("size") <= BRUTE_FORCE_SETS)
     found = (
         small.select("path", "node", "sketch")
         .repartition("path")
