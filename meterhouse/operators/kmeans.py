@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 Centres = dict[int, list[list[float]]]
 
 STARTS = 12
-PASSES_FOR_ALL_STARTS = 3
 MAX_PASSES = 500
 
 # Sums are rounded to this many places, which hides the order in which tasks added them up.
@@ -25,19 +24,19 @@ def kmeans(points: DataFrame, key: str, vector: str, k: int) -> DataFrame:
     """Add each point's ``cluster`` number and its ``distance`` from that cluster's mean.
 
     There are ``k`` non-empty clusters unless there are fewer different points, and no point is
-    nearer to another centre. ``points`` are read once per pass, so pass them checkpointed.
+    nearer to another centre. Every start runs until it has settled, and the cheapest one wins.
+    ``points`` are read once per pass, so pass them checkpointed.
     """
     plain = points.selectExpr(f"{key} AS id", f"{vector} AS point")
-    centres = _seeds(plain, k)
-    for finished in range(1, MAX_PASSES + 1):
-        moved, costs = _move_centres(plain, centres)
-        if finished >= PASSES_FOR_ALL_STARTS or moved == centres:
-            best = sorted(costs, key=lambda start: (costs[start], start))[:1]
-            centres, moved = ({start: found[start] for start in best} for found in (centres, moved))
-        if moved == centres:
-            nearest = _with_nearest(points, vector, centres)
+    moving, settled = _seeds(plain, k), []
+    for _ in range(MAX_PASSES):
+        moved, costs = _move_centres(plain, moving)
+        settled += [(costs[start], start, at) for start, at in moved.items() if at == moving[start]]
+        moving = {start: at for start, at in moved.items() if at != moving[start]}
+        if not moving:
+            best = {start: centres for _, start, centres in sorted(settled)[:1]}
+            nearest = _with_nearest(points, vector, best)
             return nearest.selectExpr(*points.columns, "cluster", "sqrt(squared) AS distance")
-        centres = moved
     raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
 

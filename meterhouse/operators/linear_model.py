@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterhouse.sources.scratch import checkpoint
 
 HASHED_FEATURES = 2**15
-SOLVER_SETTINGS = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 20, "tol": 1e-4}
+SOLVER_SETTINGS = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 1000, "tol": 1e-4}
 
 
 @dataclass(frozen=True)
@@ -68,22 +68,33 @@ class LinearModel:
 def fit_least_squares(rows: DataFrame, features: Features, label: str, prior: float) -> LinearModel:
     """Fit the numeric column ``label``. Without any rows, the model predicts ``prior``.
 
-    Rows that agree on all categories are trained on as one weighted cell of their means, so the
-    solver's passes read a table whose size is bounded by the categories, not by the rows.
+    Rows that agree on all inputs but the last number form a cell. It is trained on as two rows of
+    half its weight, one standard deviation to either side along its own regression line. These have
+    the same means, variance and covariance and so give the normal equations of all its rows, while
+    the solver's passes read a table whose size is bounded by the categories.
     """
-    groups = features.computed(rows).groupBy(*features.categories)
-    means = [F.avg(name).alias(name) for name in (*features.numbers, label)]
-    cells = groups.agg(F.count("*").alias("weight"), *means)
+    exact, spread = list(features.numbers)[:-1], list(features.numbers)[-1:]
+    moments = [f"avg({label}) AS {label}", "count(*) AS weight"]
+    for name in spread:
+        moments += [
+            f"avg({name}) AS {name}",
+            f"stddev_pop({name}) AS step",
+            f"zeroifnull(regr_slope({label}, {name})) AS slope",
+        ]
+    cells = features.computed(rows).groupBy(*features.categories, *exact).agg(*map(F.expr, moments))
+    for name in spread:
+        halves = {name: f"{name} + step", label: f"{label} + step * slope", "weight": "weight / 2"}
+        cells = cells.withColumn("step", F.expr("explode(array(-step, step))"))
+        cells = cells.withColumns({column: F.expr(value) for column, value in halves.items()})
     solver = LinearRegression(labelCol=label, solver="l-bfgs", **SOLVER_SETTINGS)
     return _fit(solver, cells, features, prior)
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: str) -> LinearModel:
-    """Fit the log odds of the boolean column ``label``, likewise on weighted cells."""
+    """Fit the log odds of the boolean column ``label``. Equal rows become one weighted row."""
     outcome = F.col(label).cast("double").alias(label)
-    groups = features.computed(rows).groupBy(*features.categories, outcome)
-    means = [F.avg(name).alias(name) for name in features.numbers]
-    cells = groups.agg(F.count("*").alias("weight"), *means)
+    groups = features.computed(rows).groupBy(*features.categories, *features.numbers, outcome)
+    cells = groups.agg(F.count("*").alias("weight"))
     solver = LogisticRegression(labelCol=label, family="binomial", **SOLVER_SETTINGS)
     return _fit(solver, cells, features, prior=0.0)
 
@@ -98,4 +109,6 @@ def _fit(
     if training.isEmpty():
         return LinearModel(features, prior)
     fitted = solver.fit(training)
+    if fitted.summary.totalIterations >= solver.getMaxIter():
+        raise RuntimeError(f"the fit did not converge in {solver.getMaxIter()} iterations")
     return LinearModel(features, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
