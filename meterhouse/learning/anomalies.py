@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.dataset import Dataset
 from meterhouse.functions.times import whole_seconds
-from meterhouse.operators.joins import checkpoint_for_join
+from meterhouse.operators.joins import broadcast_if_few
 from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.schemas import TRIP_KEY_COLUMNS
+from meterhouse.sources.scratch import checkpoint, stored
 
 ANOMALY_INPUTS = (
     "dropoff_datetime",
@@ -22,6 +23,7 @@ ANOMALY_INPUTS = (
 )
 
 # Values are compared on a signed logarithmic scale, in steps of about two percent.
+MEASURES = {"miles": "trip_distance", "minutes": "duration_minutes", "fare": "fare_amount"}
 STEPS_PER_LOG_UNIT = 50
 
 # Peers that all agree, as on a flat fare, are still allowed this much spread, in steps.
@@ -34,7 +36,7 @@ NORMAL_IQR = 1.349
 
 
 class Check(NamedTuple):
-    """A measured column and its peer groups, from the most to the least specific."""
+    """A measured column and its two peer groups, the narrow one first."""
 
     measure: str
     peer_groups: list[list[str]]
@@ -69,21 +71,24 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     last resort, so an absurd value cannot hide in a group of its own. Medians and quartiles are
     not moved by the faults being looked for. A missing value gives a null deviation.
     """
-    measured = trips.withColumn("duration_minutes", whole_seconds() / 60).selectExpr(
-        "*",
-        f"{_steps('trip_distance')} AS miles",
-        f"{_steps('duration_minutes')} AS minutes",
-        f"{_steps('fare_amount')} AS fare",
-    )
-    norms = checkpoint_for_join(_peer_norms(measured))
+    timed = trips.withColumn("duration_minutes", whole_seconds() / 60).drop("dropoff_datetime")
+    steps = (f"{_steps(value)} AS {measure}" for measure, value in MEASURES.items())
+    measured = stored(timed.selectExpr("*", *steps))
+    norms = checkpoint(_peer_norms(measured))
+    of_all_trips = {row.check: row for row in norms.where("peer_group IS NULL").collect()}
+    of_peers = norms.where(f"row_count >= {MIN_PEERS}").select("peer_group", "centre", "spread")
+    of_peers = broadcast_if_few(of_peers, of_peers.count())
 
     scored = measured
     for name, check in CHECKS.items():
-        scored = scored.withColumn(name, F.lit(None).cast("double"))
-        for group in _peer_group_ids(name):
-            deviation = F.expr(f"coalesce({name}, ({check.measure} - centre) / spread)")
-            scored = scored.join(norms, F.expr(f"peer_group = {group}"), "left")
-            scored = scored.withColumn(name, deviation).drop(*norms.columns)
+        deviation = F.lit(None).cast("double")
+        if overall := of_all_trips.get(name):
+            deviation = (F.col(check.measure) - overall.centre) / overall.spread
+        scored = scored.withColumn(name, deviation)
+        for group in reversed(_peer_group_ids(name)):
+            deviation = F.expr(f"coalesce(({check.measure} - centre) / spread, {name})")
+            scored = scored.join(of_peers, F.expr(f"peer_group = {group}"), "left")
+            scored = scored.withColumn(name, deviation).drop(*of_peers.columns)
 
     squares = " + ".join(f"zeroifnull({name} * {name})" for name in CHECKS)
     strongest = ", ".join(f"struct(abs({name}) AS size, '{name}' AS name)" for name in CHECKS)
@@ -108,20 +113,24 @@ def _peer_group_ids(check: str) -> list[str]:
     """SQL for the ids of a trip's peer groups. Nulls are flagged, since hashing skips them."""
     groups = [
         "".join(f", {part}, isnull({part})" for part in group)
-        for group in (*CHECKS[check].peer_groups, ())
+        for group in CHECKS[check].peer_groups
     ]
     return [f"xxhash64('{check}', {level}{group})" for level, group in enumerate(groups)]
 
 
 def _peer_norms(measured: DataFrame) -> DataFrame:
-    """The ``centre`` and ``spread`` of every large enough peer group, from one pass."""
-    pairs = [
-        f"{group}, {check.measure}"
+    """The ``centre`` and ``spread`` of each check's peer groups. The null group is all trips.
+
+    Trips are counted once per check, and only those counts are copied to the groups they belong to.
+    """
+    cases = ", ".join(
+        f"'{name}', {', '.join(_peer_group_ids(name))}, {check.measure}"
         for name, check in CHECKS.items()
-        for group in _peer_group_ids(name)
-    ]
-    values = measured.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (peer_group, value)")
-    quartiles = exact_percentiles(values, ["peer_group"], "value", {"q1": 25, "q2": 50, "q3": 75})
-    return quartiles.where(F.col("row_count") >= MIN_PEERS).selectExpr(
-        "peer_group", "q2 AS centre", f"greatest((q3 - q1) / {NORMAL_IQR}D, {MIN_SPREAD}) AS spread"
+    )
+    values = measured.selectExpr(f"stack({len(CHECKS)}, {cases}) AS (check, narrow, wide, value)")
+    counts = values.groupBy(values.columns).count()
+    grouped = counts.withColumn("peer_group", F.expr("explode(array(narrow, wide, NULL))"))
+    keys, quartiles = ["check", "peer_group"], {"q1": 25, "centre": 50, "q3": 75}
+    return exact_percentiles(grouped, keys, "value", quartiles, weight="count").selectExpr(
+        *keys, "row_count", "centre", f"greatest((q3 - q1) / {NORMAL_IQR}D, {MIN_SPREAD}) AS spread"
     )

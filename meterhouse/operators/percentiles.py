@@ -14,6 +14,7 @@ def exact_percentiles(
     value: str,
     percents: Mapping[str, int],
     band: Column | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Nearest-rank percentiles of ``value`` per group, with its ``row_count`` and ``mean``.
 
@@ -23,8 +24,10 @@ def exact_percentiles(
     :param percents: result column names and their whole percentages.
     :param band: a coarser form of ``value`` that keeps its order. Give one when the distinct
         values have no natural bound; the histogram is then ranked band by band across tasks.
+    :param weight: a column that says how many rows each one stands for.
     """
-    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    count = F.sum(weight) if weight else F.count("*")
+    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(count.alias("_n"))
     if band is None:
         ranked = _with_running_count(histogram, keys, value)
     else:

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from meterhouse import learning
-from meterhouse.operators.kmeans import kmeans
+from meterhouse.operators import linear_model
+from meterhouse.operators.kmeans import _seeds, kmeans
 from meterhouse.schemas import TRIP_KEY_COLUMNS
 from tests.builders import ride
 from tests.comparison import layer_rows, values
@@ -162,3 +163,38 @@ def test_every_trip_gets_one_finite_anomaly_score(spark, awkward_dir):
     found = learning.trip_anomaly_scores(spark, awkward_dir).collect()
     assert Counter(row[:4] for row in found) == Counter(tuple(trip.values()) for trip in trips)
     assert np.isfinite([row.anomaly_score for row in found]).all()
+
+
+def test_durations_follow_the_distance_within_one_route_and_hour(spark, dataset):
+    rng = random.Random(1)
+    times = [f"2025-0{month}-02 08:00:{n:02d}" for month in (6, 7) for n in range(50)]
+    miles = {time: rng.uniform(0.5, 12) for time in times}
+    yellow = [ride(time, 360 * far**0.6, trip_distance=far) for time, far in miles.items()]
+    rows = learning.trip_duration_model(spark, dataset(yellow=yellow).folder).collect()
+    actual = [row.actual_minutes for row in rows]
+    assert [row.predicted_minutes for row in rows] == pytest.approx(actual, rel=0.02)
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, small_dir, monkeypatch):
+    monkeypatch.setitem(linear_model.SOLVER_SETTINGS, "maxIter", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learning.trip_duration_model(spark, small_dir)
+
+
+def test_the_start_that_is_best_after_settling_wins(spark):
+    places = np.random.default_rng(2).random((150, 2))
+    points = spark.createDataFrame(list(enumerate(places.tolist())), "id long, point array<double>")
+    costs = []
+    for centres in map(np.array, _seeds(points, 5).values()):
+        for _ in range(100):
+            squared = ((places[:, None] - centres) ** 2).sum(axis=2)
+            centres = np.array([places[squared.argmin(axis=1) == n].mean(axis=0) for n in range(5)])
+        costs.append(squared.min(axis=1).sum())
+    found = values(kmeans(points.coalesce(1).cache(), "id", "point", 5), "distance * distance")
+    assert sum(found) == pytest.approx(min(costs))
+
+
+def test_a_handful_of_trips_is_scored_against_all_of_them(spark, dataset):
+    yellow = [*metered_rides("2025-01", 8), ride("2025-02-01", fare_amount=900.0)]
+    scores = learning.trip_anomaly_scores(spark, dataset(yellow=yellow).folder)
+    assert values(scores.where("needs_review"), "fare_amount") == [900.0]
