@@ -1,8 +1,29 @@
-"""Rounding of codes and money, sums and shares."""
+"""Exact casts, rounding of codes and money, sums and shares.
+
+Money is rounded as it is written in decimal, halves away from zero: 1.005 is 101 cents, although
+the double nearest to it lies a little below the half.
+"""
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+FIT_IN_DOUBLE = ("tinyint", "smallint", "int", "float", "double")
+
+
+def is_number(data_type: str) -> bool:
+    """Whether a type, by its SQL name, is numeric."""
+    return data_type in (*FIT_IN_DOUBLE, "bigint") or data_type.startswith("decimal")
+
+
+def exact_cast_sql(value: str, source: str, target: str) -> str:
+    """SQL that casts a value from one type to another, and fails rather than alter a number."""
+    cast = f"CAST({value} AS {target})"
+    always_exact = source == target or (source in FIT_IN_DOUBLE and target == "double")
+    if always_exact or not (is_number(source) and is_number(target)):
+        return cast
+    refusal = f"raise_error(concat(to_json(struct({value})), ' does not fit in a {target}'))"
+    return f"if(try_cast({cast} AS {source}) <=> {value}, {cast}, {refusal})"
+
 
 def nearest_whole_sql(value: str) -> str:
     """SQL for the whole number nearest to ``value``, halves away from zero.
@@ -14,16 +35,31 @@ def nearest_whole_sql(value: str) -> str:
     return f"({whole} + CAST((({value}) - {whole}) * 2 AS BIGINT))"
 
 
+def wide_cents_sql(amount: str) -> str:
+    """SQL for an amount in whole cents as a double, which no amount overflows.
+
+    Only an amount near half a cent needs the slow decimal rounding.
+    """
+    nearest = f"rint(({amount}) * 100)"
+    near_half = f"abs(({amount}) * 100 - {nearest}) > 0.49D"
+    return f"if({near_half}, rint(round({amount}, 2) * 100), {nearest})"
+
+
 def cents_sql(amount: str) -> str:
-    """SQL for an amount in whole cents, halves away from zero."""
-    return nearest_whole_sql(f"({amount}) * 100")
+    """SQL for an amount in whole cents."""
+    return f"CAST({wide_cents_sql(amount)} AS BIGINT)"
 
 
 def cents(amount: str) -> Column:
-    """An amount in whole cents, halves away from zero."""
+    """An amount in whole cents."""
     return F.expr(cents_sql(amount))
 
 
+def wide_cents(amount: str) -> Column:
+    """An amount in whole cents as a double, for comparisons that must take any amount."""
+    return F.expr(wide_cents_sql(amount))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of a group, 0 where it has no values."""
     return F.zeroifnull(F.sum(value))

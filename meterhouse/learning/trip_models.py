@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
-from meterhouse.functions.numbers import cents
+from meterhouse.functions.numbers import wide_cents
 from meterhouse.functions.times import exact_minutes, is_before
 from meterhouse.operators.linear_model import Features, LinearModel, fit_least_squares, fit_logistic
 from meterhouse.plans.trips import IS_PLAUSIBLE_RIDE, PLAUSIBLE_SECONDS
@@ -66,12 +66,13 @@ def generous_tip_model(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_MONTH
 ) -> DataFrame:
     """Learn which card trips before ``cutoff`` tip a fifth of the fare, and score later ones."""
+    generous = 5 * wide_cents("creditcard_tip_amount") >= wide_cents("fare_amount")
     trips = (
         Dataset(spark, data_dir)
         .trips("fare_amount", "creditcard_tip_amount", "payment_type")
         .where(f"payment_type = {CARD_PAYMENT} AND fare_amount > 0")
         .where("creditcard_tip_amount IS NOT NULL")
-        .withColumn("generous", 5 * cents("creditcard_tip_amount") >= cents("fare_amount"))
+        .withColumn("generous", generous)
     )
     earlier = is_before("pickup_datetime", cutoff)
     model = fit_logistic(trips.where(earlier), TIP_FEATURES, "generous")

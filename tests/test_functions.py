@@ -36,6 +36,14 @@ def test_amounts_become_whole_cents(spark):
     assert dict(amounts.select("amount", cents("amount")).collect()) == cases
 
 
+def test_half_cents_round_away_from_zero_as_they_are_written(spark):
+    cases = {1.005: 101, 0.285: 29, 1.115: 112, -1.005: -101, 1.0049999: 100}
+    amounts = spark.createDataFrame([(amount,) for amount in cases], "amount double")
+    assert dict(amounts.select("amount", cents("amount")).collect()) == cases
+    summed = amounts.groupBy("amount").agg(money_sum("amount")).collect()
+    assert {amount: round(total * 100) for amount, total in summed} == cases
+
+
 def test_money_is_summed_to_the_cent_with_nulls_as_zero(spark):
     amounts = spark.createDataFrame([(1, 0.1), (1, 0.2), (2, None)], "id int, amount double")
     assert dict(amounts.groupBy("id").agg(money_sum("amount")).collect()) == {1: 0.3, 2: 0.0}
