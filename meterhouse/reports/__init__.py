@@ -13,6 +13,7 @@ from meterhouse.reports.demand import (
 )
 from meterhouse.reports.fares import (
     airport_fee_audit,
+    airport_ground_traffic,
     card_tip_bands,
     congestion_fee_before_after,
     fare_percentiles,
@@ -38,6 +39,7 @@ from meterhouse.reports.routes import (
 
 __all__ = [
     "airport_fee_audit",
+    "airport_ground_traffic",
     "borough_flow_matrix",
     "card_tip_bands",
     "congestion_fee_before_after",

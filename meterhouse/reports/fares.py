@@ -1,18 +1,23 @@
 """Fares, tips, payment types and fees."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dataset import Dataset
-from meterhouse.functions.numbers import cents, money_sum, share_of, sum_or_zero
+from meterhouse.functions.numbers import money_sum, share_of, sum_or_zero, wide_cents
 from meterhouse.functions.times import date_of, exact_minutes
 from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.plans.summaries import IS_AIRPORT_TRIP, is_reportable, report_month, trip_category
 from meterhouse.plans.trips import IS_PLAUSIBLE_RIDE, with_payment_description, with_places
-from meterhouse.schemas import CARD_PAYMENT
+from meterhouse.schemas import CARD_PAYMENT, PLACE_COLUMNS, ROUTE
 from meterhouse.sources.scratch import checkpoint
 
-AIRPORT_SERVICE_ZONE = "Airfield"
+# The service zones by which the city's own zone list marks airports, and any list in use does.
+AIRPORT_SERVICE_ZONES = ("Airfield",)
+ANY_AIRPORT_SERVICE_ZONES = ("Airfield", "Airports", "EWR")
+
 TIP_BAND_PERCENT = 5
 TOP_TIP_BAND = 50
 FARE_PERCENTILES = {"fare_p25": 25, "fare_p50": 50, "fare_p75": 75, "fare_p99": 99}
@@ -56,9 +61,11 @@ def band_tips(trips: DataFrame) -> DataFrame:
     Only trips with a positive fare and a tip of zero or more count. Bands come from whole cents, so
     a tip of exactly 20 percent cannot slip into a lower one.
     """
-    band = f"least(tip * 100 DIV (fare * {TIP_BAND_PERCENT}) * {TIP_BAND_PERCENT}, {TOP_TIP_BAND})"
+    percent = f"least(100 * tip / fare, {TOP_TIP_BAND})"
+    band = f"int({percent}) DIV {TIP_BAND_PERCENT} * {TIP_BAND_PERCENT}"
+    amounts = {"fare": wide_cents("fare_amount"), "tip": wide_cents("creditcard_tip_amount")}
     return (
-        trips.withColumns({"fare": cents("fare_amount"), "tip": cents("creditcard_tip_amount")})
+        trips.withColumns(amounts)
         .where(f"payment_type = {CARD_PAYMENT} AND fare > 0 AND tip >= 0")
         .groupBy("pickup_borough", F.expr(f"CAST({band} AS INT) AS band_start"))
         .agg(F.count("*").alias("trips"), F.expr("count_if(tip = 0) AS untipped_trips"))
@@ -86,19 +93,26 @@ def rank_fares(trips: DataFrame) -> DataFrame:
     return ranked.selectExpr(*keys, "row_count AS trips", *FARE_PERCENTILES)
 
 
-def airport_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_fee_audit(
+    spark: SparkSession, data_dir: str, airport_zones: Sequence[str] = AIRPORT_SERVICE_ZONES
+) -> DataFrame:
     """Airport fees that yellow taxis missed at airports or charged elsewhere, per vendor."""
     data = Dataset(spark, data_dir)
-    return audit_airport_fees(data.trips("airport_fee", taxi_types=["yellow"]), data.zones())
+    trips = data.trips("airport_fee", taxi_types=["yellow"])
+    return audit_airport_fees(trips, data.zones(), airport_zones)
 
 
-def audit_airport_fees(yellow_trips: DataFrame, zones: DataFrame) -> DataFrame:
+def audit_airport_fees(
+    yellow_trips: DataFrame, zones: DataFrame, airport_zones: Sequence[str] = AIRPORT_SERVICE_ZONES
+) -> DataFrame:
     """One row per month and vendor that sets fees against actual airport pickups.
 
     A fee is missed where an airport pickup has no positive fee, and misplaced where any other
     pickup has one. A null or unlisted zone is not an airport.
+
+    :param airport_zones: the values of ``service_zone`` by which the zone list marks airports.
     """
-    at_airport = F.col("pickup_service_zone").eqNullSafe(AIRPORT_SERVICE_ZONE)
+    at_airport = F.col("pickup_service_zone").isin(list(airport_zones)).eqNullSafe(True)
     charged = F.expr(f"({IS_AIRPORT_TRIP}) IS TRUE")
     misplaced = charged & ~at_airport
     return (
@@ -114,6 +128,47 @@ def audit_airport_fees(yellow_trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def airport_ground_traffic(
+    spark: SparkSession, data_dir: str, airport_zones: Sequence[str] = ANY_AIRPORT_SERVICE_ZONES
+) -> DataFrame:
+    """Monthly trips to and from each airport per borough, whether or not they paid its fee."""
+    data = Dataset(spark, data_dir)
+    trips = data.trips("dropoff_location_id", "fare_amount", "total_amount", "airport_fee")
+    return count_airport_traffic(trips, data.zones(), airport_zones)
+
+
+def count_airport_traffic(
+    trips: DataFrame, zones: DataFrame, airport_zones: Sequence[str] = ANY_AIRPORT_SERVICE_ZONES
+) -> DataFrame:
+    """One row per month, airport, ``direction`` and borough of the trip's other end.
+
+    A trip between airports counts at both. Trips are totalled per route first, so only routes are
+    turned round and meet the zones.
+    """
+    routes = trips.groupBy(report_month(), *ROUTE).agg(
+        F.count("*").alias("trips"),
+        F.expr(f"count_if({IS_AIRPORT_TRIP}) AS fee_trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("fare_amount").alias("fares"),
+        F.count("fare_amount").alias("priced"),
+    )
+    ends = """stack(
+        2,
+        'from', pickup_location_id, pickup_zone, pickup_service_zone, dropoff_borough,
+        'to', dropoff_location_id, dropoff_zone, dropoff_service_zone, pickup_borough
+    ) AS (direction, airport_id, airport_zone, service_zone, other_borough)"""
+    return (
+        with_places(routes, zones, *PLACE_COLUMNS, "pickup_service_zone", "dropoff_service_zone")
+        .selectExpr("*", ends)
+        .where(F.col("service_zone").isin(list(airport_zones)))
+        .groupBy("report_month", "airport_id", "airport_zone", "direction", "other_borough")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("trips", "fee_trips", "revenue")),
+            F.expr("try_divide(sum(fares), sum(priced)) AS avg_fare"),
+        )
+    )
+
+
 def congestion_fee_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, fee income and speed per service zone, before and after the newer fee began."""
     data = Dataset(spark, data_dir)

@@ -11,7 +11,7 @@ from meterhouse.operators.percentiles import exact_percentiles
 from meterhouse.plans.summaries import report_month
 from meterhouse.plans.trips import HAS_ROUTE, PLAUSIBLE_SECONDS, with_places
 from meterhouse.schemas import ROUTE, TRIP_KEY_COLUMNS
-from meterhouse.sources.scratch import cached, checkpoint
+from meterhouse.sources.scratch import checkpoint, working_tables
 
 TOP_ROUTES = 10
 DAY_BLOCK_HOURS = 6
@@ -109,7 +109,8 @@ def find_fare_outliers(trips: DataFrame) -> DataFrame:
         *TRIP_KEY_COLUMNS, "dropoff_location_id", cents("fare_amount").alias("fare_cents")
     )
     margin = f"{FENCE_WIDTH} * (q3_cents - q1_cents)"
-    with cached(fares):
+    with working_tables(trips.sparkSession) as store:
+        fares = store(fares)
         quartiles = exact_percentiles(fares, ROUTE, "fare_cents", QUARTILES)
         judged = quartiles.where(F.col("row_count") >= MIN_PRICED_TRIPS).select(*ROUTE, *QUARTILES)
         return checkpoint(
