@@ -36,6 +36,7 @@ def _parse_months(text: str) -> list[date]:
 # How a parameter is read from text, by its annotation.
 _PARSERS = {
     int: int,
+    float: float,
     str: str,
     date: parse_month,
     Sequence[str]: lambda text: text.split(","),

@@ -11,13 +11,17 @@ from meterhouse.catalogue import QUERIES, STREAMS, parameters, parse_parameters
 from meterhouse.months import month_range, parse_month
 from meterhouse.operators.reconciliation import reconcile
 from meterhouse.plans import loads
+from meterhouse.plans.arrivals import load_arrived
+from meterhouse.plans.catalog import publish_models
 from meterhouse.plans.late_trips import add_late_trips
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.plans.zone_edition import apply_zone_edition
+from meterhouse.quality.gate import TOLERATED_SHARE, gate_results, gated_load
 from meterhouse.schemas import TAXI_TYPES, quoted
 from meterhouse.session import build_session
 from meterhouse.sources.lookups import Lookups
 from meterhouse.sources.raw import RawFolder
+from meterhouse.sources.scratch import checkpoint
 from meterhouse.sources.storage import exists
 
 SHOWN_ROWS = 50
@@ -69,6 +73,7 @@ def _parser() -> ArgumentParser:
 
     run = command("run", _run, loading)
     run.add_argument("month", type=parse_month, metavar="YYYY-MM")
+    run.add_argument("--incremental-summaries", action="store_true", help="use their own rules")
 
     history = command("backfill", _backfill, loading, period)
     history.add_argument("--months-per-step", type=int, help="months per job; default: by size")
@@ -77,6 +82,13 @@ def _parser() -> ArgumentParser:
     command("full-refresh", _full_refresh, storage, period)
     command("audit", _audit, storage)
 
+    gated = command("gated-load", _gated_load, storage, period)
+    gated.add_argument("--raw", required=True, help="folder of raw monthly files")
+    gated.add_argument("--tolerated-share", type=float, default=TOLERATED_SHARE)
+
+    arrived = command("load-arrived", _load_arrived, storage)
+    arrived.add_argument("--raw", required=True, help="folder of raw monthly files")
+
     late = command("add-late-trips", _add_late_trips, storage)
     late.add_argument("--raw", required=True, help="folder of raw monthly files")
 
@@ -108,10 +120,13 @@ def _seed(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Load one month."""
+    """Load one month and publish every layer of it."""
     warehouse, source = _warehouse(spark, args), RawFolder(spark, args.raw)
-    options = loads.LoadOptions(args.load_id, new_columns=args.new_columns)
+    options = loads.LoadOptions(
+        args.load_id, new_columns=args.new_columns, incremental_summaries=args.incremental_summaries
+    )
     loads.run_month(warehouse, source, args.month.year, args.month.month, args.taxi_types, options)
+    publish_models(warehouse, args.month.year, args.month.month)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +139,22 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     loads.load(_warehouse(spark, args), source, files, options)
 
 
+def _gated_load(spark: SparkSession, args: Namespace) -> None:
+    """Load those files whose trips pass the quality tests, and fail if any is blocked."""
+    warehouse, source = _warehouse(spark, args), RawFolder(spark, args.raw)
+    files = loads.find_files(spark, source, args.months and month_range(*args.months))
+    gated_load(warehouse, source, files, args.tolerated_share)
+    results = gate_results(warehouse).read_months(loads.months_of(files))
+    if blocking := sorted(results.where("blocks").collect()):
+        raise SystemExit("\n".join(f"blocked: {row.asDict()}" for row in blocking))
+
+
+def _load_arrived(spark: SparkSession, args: Namespace) -> None:
+    """Load the files that are new or were published again since the last such run."""
+    for name in load_arrived(_warehouse(spark, args), args.raw):
+        print(f"loaded {name}")
+
+
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Rebuild some months from what is landed and keep the others."""
     warehouse = _warehouse(spark, args)
@@ -141,8 +172,10 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     warehouse, stale = _warehouse(spark, args), []
     for name, (table, summarise) in warehouse.summaries.items():
         key = [table.month_column, *table.key]
-        findings = reconcile(table.read(), summarise(warehouse.fact.read()), key)
-        stale += [f"{name}: {row.asDict()}" for row in findings.sort(key).take(SHOWN_ROWS)]
+        findings = checkpoint(reconcile(table.read(), summarise(warehouse.fact.read()), key))
+        if total := findings.count():
+            stale.append(f"{name}: {total} rows disagree, of which {min(total, SHOWN_ROWS)} follow")
+            stale += [f"{name}: {row.asDict()}" for row in findings.sort(key).take(SHOWN_ROWS)]
     if stale:
         raise SystemExit("\n".join(stale))
 

@@ -1,6 +1,6 @@
 """What queries read: a folder of input tables, or a loaded warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 from posixpath import join
@@ -16,7 +16,7 @@ from meterhouse.schemas import TAXI_TYPES, TRIP_KEY_COLUMNS, ddl, raw_table_type
 from meterhouse.session import tuned
 from meterhouse.sources import storage
 from meterhouse.sources.lookups import CSV_LINES_SCHEMA, Lookups
-from meterhouse.sources.raw import RawTables, union_by_name
+from meterhouse.sources.raw import FileChoice, RawTables, union_by_name
 
 RUN_REQUESTS_SCHEMA = (
     "request_id bigint, requested_at timestamp_ntz, run_type string, "
@@ -51,14 +51,19 @@ class Dataset:
     Records and trips are derived from those tables without being stored. The folder may instead
     be the root of a seeded and loaded warehouse. It has no raw tables, but its trips are read
     from the stored fact, which spares a report its only large shuffle.
+
+    :param files: restricts the raw tables to some monthly files, so that no others are scanned.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, files: FileChoice | None = None):
+        def issue(table: Callable[[str], DataFrame]) -> Issue:
+            return Issue(lambda t: table(t).where(files(t))) if files else Issue(table)
+
         self.spark = tuned(spark)
         self.folder = folder
-        self.first_issues = Issue(lambda t: self._table(f"{t}_trips", ddl(raw_table_types(t))))
+        self.first_issues = issue(lambda t: self._table(f"{t}_trips", ddl(raw_table_types(t))))
         # The types of reissued files drift, so they are taken from the files.
-        self.reissues = Issue(lambda t: spark.read.parquet(self._path(f"{t}_reissues")))
+        self.reissues = issue(lambda t: spark.read.parquet(self._path(f"{t}_reissues")))
         self.lookups = Lookups.in_folder(spark, folder)
 
     @cached_property
@@ -68,6 +73,10 @@ class Dataset:
             return Warehouse(self.spark, self.folder, self.lookups)
         return None
 
+    def first_issue_bytes(self) -> int:
+        """The stored size of the first issues of both taxi types."""
+        return sum(storage.folder_size(self.spark, self._path(f"{t}_trips")) for t in TAXI_TYPES)
+
     def zones(self) -> DataFrame:
         """The zone dimension."""
         return self.lookups.zones

@@ -7,10 +7,15 @@ NULL_SPELLING = "<null>"
 
 
 def surrogate_key(*columns: str) -> Column:
-    """Hexadecimal MD5 of the columns' text joined by hyphens.
+    """Hexadecimal MD5 of the columns' text joined by hyphens."""
+    return F.expr(surrogate_key_sql(*columns))
+
+
+def surrogate_key_sql(*columns: str) -> str:
+    """SQL for ``surrogate_key``.
 
     Nulls are spelled out, because ``concat_ws`` would skip them and let different keys collide.
     Times keep their fraction of a second.
     """
     parts = ", ".join(f"coalesce(CAST({name} AS STRING), '{NULL_SPELLING}')" for name in columns)
-    return F.expr(f"md5(concat_ws('-', {parts}))")
+    return f"md5(concat_ws('-', {parts}))"

@@ -36,8 +36,11 @@ from meterhouse.jobs.models import (
 )
 from meterhouse.jobs.runs import (
     history_backfill,
+    incremental_mart_runs,
     monthly_run,
     months_to_backfill,
+    publish_model_catalog,
+    recover_failed_fact_replacement,
     replay_run_requests,
     restart_interrupted_run,
     selective_backfill,
@@ -49,6 +52,7 @@ __all__ = [
     "borough_summary",
     "borough_summary_incremental",
     "history_backfill",
+    "incremental_mart_runs",
     "keyed_trips",
     "land_green_files",
     "land_yellow_files",
@@ -58,6 +62,8 @@ __all__ = [
     "monthly_summary",
     "monthly_summary_incremental",
     "months_to_backfill",
+    "publish_model_catalog",
+    "recover_failed_fact_replacement",
     "register_landed_tables",
     "reland_reissued_files",
     "replay_run_requests",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
 from meterhouse.jobs.landing import load_zone_csv
 from meterhouse.jobs.models import warehouse_with_fact
+from meterhouse.months import add_months
 from meterhouse.operators.reconciliation import reconcile
 from meterhouse.plans.late_trips import add_late_trips
 from meterhouse.plans.loads import backfill, restate
@@ -26,7 +27,11 @@ from meterhouse.plans.warehouse import Warehouse
 from meterhouse.plans.zone_edition import apply_zone_edition
 from meterhouse.schemas import BOROUGH_SUMMARY_KEY, FACT_COLUMNS
 from meterhouse.sources.lookups import as_zone_dimension
-from meterhouse.sources.tables import months_in
+from meterhouse.sources.raw import FileChoice, from_month, in_calendar_month, up_to_month
+from meterhouse.sources.tables import MonthlyTable, months_in
+
+REPORTED_THROUGH = date(2025, 5, 1)
+LATE_MONTH = date(2025, 3, 1)
 
 
 def trip_fact_upsert_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +41,7 @@ def trip_fact_upsert_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     fact = warehouse_with_fact(data).fact
-    corrections = data.reissues.staged()
-    fact.upsert(fact_rows(corrections, data.lookups), months_in(corrections, "pickup_month"))
+    _upsert_reissues(fact, data)
     return fact.read()
 
 
@@ -60,9 +64,7 @@ def trip_fact_new_column(
     Earlier months are not rewritten and read as null in that column.
     """
     data = Dataset(spark, data_dir)
-    fact = Warehouse.temporary(spark, data.lookups).fact
-    history = data.first_issues.staged().where(F.col("pickup_month") < month)
-    fact.overwrite(fact_rows(history, data.lookups))
+    fact = warehouse_with_fact(Dataset(spark, data_dir, _before(month))).fact
     batch = fact_rows(data.first_issues.staged([month]), data.lookups, [*FACT_COLUMNS, column])
     fact.upsert(batch, [month])
     return fact.read()
@@ -105,38 +107,53 @@ def monthly_summary_incremental(
     The summary starts with the months before ``target`` as first issued. After the corrections,
     that calendar month is recomputed in every year and all other months keep their values.
     """
-    data = Dataset(spark, data_dir)
-    table = Warehouse.temporary(spark, data.lookups).monthly_summary
-    history = data.trips(*MONTHLY_INPUTS).where(F.col("pickup_month") < target)
-    refresh_calendar_month(table, history, target.month)
-    refresh_calendar_month(table, data.corrected_trips(*MONTHLY_INPUTS), target.month)
+    history = Dataset(spark, data_dir, _before(target))
+    table = Warehouse.temporary(spark, history.lookups).monthly_summary
+    refresh_calendar_month(table, history.trips(*MONTHLY_INPUTS), target.month)
+    due = Dataset(spark, data_dir, in_calendar_month(target.month))
+    refresh_calendar_month(table, due.corrected_trips(*MONTHLY_INPUTS), target.month)
     return table.read()
 
 
 def borough_summary_incremental(
     spark: SparkSession,
     data_dir: str,
-    reported_through: date = date(2025, 5, 1),
-    late_month: date = date(2025, 3, 1),
+    reported_through: date = REPORTED_THROUGH,
+    late_month: date = LATE_MONTH,
 ) -> DataFrame:
     """Refresh the stored borough summary from its newest month onward and return it.
 
     The summary starts with the months up to ``reported_through``, except ``late_month``. The
     result shows the limit of this refresh: a month that arrives late needs a backfill.
     """
-    data = Dataset(spark, data_dir)
-    table = Warehouse.temporary(spark, data.lookups).borough_summary
-    month = F.col("pickup_month")
-    history = data.trips(*BOROUGH_INPUTS).where((month <= reported_through) & (month != late_month))
-    refresh_from_newest_month(table, history)
-    refresh_from_newest_month(table, data.corrected_trips(*BOROUGH_INPUTS))
+    history = Dataset(spark, data_dir, up_to_month(reported_through))
+    table = Warehouse.temporary(spark, history.lookups).borough_summary
+    on_time = F.col("pickup_month") != late_month
+    refresh_from_newest_month(table, history.trips(*BOROUGH_INPUTS).where(on_time))
+    due = Dataset(spark, data_dir, from_month(max(table.months(), default=date.max)))
+    refresh_from_newest_month(table, due.corrected_trips(*BOROUGH_INPUTS))
     return table.read()
 
 
-def stale_summary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that an incremental refresh leaves missing or outdated in the borough summary."""
-    fresh = summarise_boroughs(Dataset(spark, data_dir).corrected_trips(*BOROUGH_INPUTS))
-    return reconcile(borough_summary_incremental(spark, data_dir), fresh, BOROUGH_SUMMARY_KEY)
+def stale_summary_rows(
+    spark: SparkSession,
+    data_dir: str,
+    reported_through: date = REPORTED_THROUGH,
+    late_month: date = LATE_MONTH,
+) -> DataFrame:
+    """The rows that an incremental refresh leaves missing or outdated in the borough summary.
+
+    The summary has the history of ``borough_summary_incremental`` and is held against the stored,
+    corrected fact.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_with_fact(data)
+    fact, summary, month = warehouse.fact, warehouse.borough_summary, F.col("pickup_month")
+    reported = (month <= reported_through) & (month != late_month)
+    refresh_from_newest_month(summary, fact.read().where(reported))
+    _upsert_reissues(fact, data)
+    refresh_from_newest_month(summary, fact.read())
+    return reconcile(summary.read(), summarise_boroughs(fact.read()), BOROUGH_SUMMARY_KEY)
 
 
 def zone_edition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +161,12 @@ def zone_edition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_fact(Dataset(spark, data_dir))
     edition = as_zone_dimension(load_zone_csv(spark, data_dir))
     return apply_zone_edition(warehouse.fact, edition, join(warehouse.root, "renamed_trips"))
+
+
+def _before(month: date) -> FileChoice:
+    return up_to_month(add_months(month, -1))
+
+
+def _upsert_reissues(fact: MonthlyTable, data: Dataset) -> None:
+    corrections = data.reissues.staged()
+    fact.upsert(fact_rows(corrections, data.lookups), months_in(corrections, "pickup_month"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
 from meterhouse.plans.landing import landed_rows
+from meterhouse.plans.loads import find_files, months_of
 from meterhouse.plans.staging import stage
 from meterhouse.plans.summaries import (
     AIRPORT_INPUTS,
@@ -16,7 +17,12 @@ from meterhouse.plans.summaries import (
     summarise_months,
 )
 from meterhouse.plans.trips import fact_rows
-from meterhouse.plans.warehouse import AIRPORT_SUMMARY_VIEW, Warehouse
+from meterhouse.plans.warehouse import (
+    AIRPORT_SUMMARY_VIEW,
+    Warehouse,
+    cut_into_steps,
+    fits_one_step,
+)
 from meterhouse.schemas import KEYED_COLUMNS, STAGED_COLUMNS, UNIFIED_COLUMNS
 
 
@@ -87,9 +93,18 @@ def airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_with_fact(data: Dataset) -> Warehouse:
-    """A temporary warehouse whose fact holds the trips of all first issues."""
-    warehouse = Warehouse.temporary(data.spark, data.lookups)
-    warehouse.fact.overwrite(fact_rows(data.first_issues.staged(), data.lookups))
+    """A temporary warehouse whose fact holds the trips of all first issues.
+
+    Like a load, it models a large history in steps. A table does not tell the size of each month,
+    so they are taken to be equal.
+    """
+    warehouse, size = Warehouse.temporary(data.spark, data.lookups), data.first_issue_bytes()
+    if fits_one_step(size):
+        warehouse.fact.overwrite(fact_rows(data.first_issues.staged(), data.lookups))
+        return warehouse
+    months = months_of(find_files(data.spark, data.first_issues))
+    for step in cut_into_steps({month: size / len(months) for month in months}):
+        warehouse.fact.replace_months(fact_rows(data.first_issues.staged(step), data.lookups), step)
     return warehouse
 
 

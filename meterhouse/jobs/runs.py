@@ -1,6 +1,6 @@
 """Jobs that run whole loads, and jobs that read the log of run requests."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
+from meterhouse.jobs.corrections import LATE_MONTH, REPORTED_THROUGH
+from meterhouse.jobs.models import warehouse_with_fact
+from meterhouse.plans.catalog import publish_models
 from meterhouse.plans.loads import (
     LoadOptions,
     backfill,
+    checked_types,
     find_files,
     landing_step,
     load,
     modelling_step,
     months_of,
+    require_month,
     run_month,
 )
 from meterhouse.plans.requests import (
@@ -29,12 +34,25 @@ from meterhouse.plans.requests import (
 )
 from meterhouse.plans.warehouse import Warehouse
 from meterhouse.schemas import TAXI_TYPES
-from meterhouse.sources.raw import LatestIssue, union_by_name
+from meterhouse.sources.raw import LatestIssue, union_by_name, up_to_month
 from meterhouse.sources.scratch import checkpoint
 
+# For the job that returns the same rows: a model's name in the catalog, and its amount.
+PUBLISHED_MODELS = {
+    "stage_yellow_month": ("staged_yellow", "total_amount"),
+    "stage_green_month": ("staged_green", "total_amount"),
+    "unify_trips": ("unified_trips", "total_amount"),
+    "keyed_trips": ("keyed_trips", "total_amount"),
+    "zone_dimension": ("zone_dimension", "NULL"),
+    "airport_summary": ("airport_summary", "airport_total_amount"),
+    "trip_fact_build": ("trip_fact", "total_amount"),
+    "monthly_summary": ("monthly_summary", "total_monthly_revenue"),
+    "borough_summary": ("borough_summary", "total_airport_revenue"),
+}
+
 
 class LoadStopped(Exception):
-    """Raised by the restart drill to end a load before one of its steps."""
+    """Raised by a drill to end a load before one of its steps."""
 
 
 def monthly_run(
@@ -49,13 +67,12 @@ def monthly_run(
     The earlier files are loaded first to stand for the stored history; later ones stay unread. The
     run itself is ``run_month``, which a lasting warehouse calls every month.
     """
-    data = Dataset(spark, data_dir)
+    target, taxi_types = date(year, month, 1), checked_types(taxi_types)
+    data = Dataset(spark, data_dir, up_to_month(target))
     source, warehouse = data.first_issues, Warehouse.temporary(spark, data.lookups)
-    history = {
-        taxi_type: [earlier for earlier in months if earlier < date(year, month, 1)]
-        for taxi_type, months in find_files(spark, source).items()
-    }
-    load(warehouse, source, history)
+    files = find_files(spark, source)
+    require_month({taxi_type: files[taxi_type] for taxi_type in taxi_types}, target)
+    load(warehouse, source, {t: [m for m in months if m < target] for t, months in files.items()})
     run_month(warehouse, source, year, month, taxi_types)
     return warehouse.monthly_summary.read()
 
@@ -127,7 +144,7 @@ def restart_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
             if step == stop_before:
                 raise LoadStopped(step)
 
-        reopened = Warehouse(spark, first.root, data.lookups, first.namespace)
+        reopened = first.reopened()
         with suppress(LoadStopped):
             load(reopened, data.first_issues, files, replace(options, before_step=check))
         return reopened
@@ -149,6 +166,98 @@ def restart_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return _side_by_side([fact, summary]).fillna({"summary_trips": 0})
 
 
+def recover_failed_fact_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A crash drill: stop a full refresh twice and total the reopened fact after each attempt.
+
+    The first attempt stops with only the oldest month written, which leaves the old fact. The
+    second stops between recording and swapping, from when on readers see the new one. The third
+    finishes and removes what the others left.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_with_fact(data)
+    warehouse.land_all(data.first_issues)
+    warehouse.land_all(data.reissues)
+    warehouse.register_landed()
+    months = warehouse.landed_months()
+
+    def stop() -> None:
+        raise LoadStopped("full refresh")
+
+    def oldest_month_only() -> Iterator[Sequence[date]]:
+        yield months[:1]
+        stop()
+
+    def attempt(name: str, steps: Iterable, before_swap: Callable | None = None) -> DataFrame:
+        with suppress(LoadStopped):
+            warehouse.reopened().rebuild_fact_in(steps, before_swap)
+        by_month = warehouse.reopened().fact.read().groupBy("taxi_type", "pickup_month")
+        totals = F.count("*").alias(f"{name}_rows"), F.sum("total_amount").alias(f"{name}_total")
+        return checkpoint(by_month.agg(*totals))
+
+    reads = [
+        attempt("first", oldest_month_only()),
+        attempt("second", warehouse.steps(months), before_swap=stop),
+        attempt("final", warehouse.steps(months)),
+    ]
+    return _side_by_side(reads).fillna(0)
+
+
+def incremental_mart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a late, a new and two corrected months on a history; show the summaries after each.
+
+    The summaries follow their own incremental rules, so the result shows which of their months
+    such runs reach and which they leave absent or outdated.
+    """
+    data = Dataset(spark, data_dir)
+    first_issues, reissues = data.first_issues, data.reissues
+    runs = [
+        (first_issues, LATE_MONTH),
+        (first_issues, DEFAULT_MONTH),
+        (reissues, REPORTED_THROUGH),
+        (reissues, DEFAULT_MONTH),
+    ]
+    history = {
+        taxi_type: [month for month in months if month < DEFAULT_MONTH and month != LATE_MONTH]
+        for taxi_type, months in find_files(spark, first_issues).items()
+    }
+    warehouse = Warehouse.temporary(spark, data.lookups)
+    load(warehouse, first_issues, history)
+
+    snapshots = []
+    for run_no, (source, month) in enumerate(runs, 1):
+        warehouse, files = warehouse.reopened(), find_files(spark, source, [month])
+        if any(files.values()):
+            load(warehouse, source, files, LoadOptions(incremental_summaries=True))
+        else:
+            warehouse.refresh_due_summaries(month.month)
+        snapshots.append(checkpoint(_both_summaries(warehouse, run_no)))
+    return union_by_name(snapshots)
+
+
+def publish_model_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_MONTH.year,
+    month: int = DEFAULT_MONTH.month,
+) -> DataFrame:
+    """Load all files, publish every model, and count each by its name from a second session."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.temporary(spark, data.lookups)
+    warehouse.seed(data.lookups)
+    backfill(warehouse, data.first_issues)
+    publish_models(warehouse, year, month)
+
+    reader = spark.newSession()
+
+    def described(model: str, name: str, amount: str) -> DataFrame:
+        table = warehouse.table_name(name)
+        kind = "view" if reader.catalog.getTable(table).tableType == "VIEW" else "table"
+        totals = ("count(*) AS row_count", f"double(sum({amount})) AS amount")
+        return reader.table(table).selectExpr(f"'{model}' AS model", f"'{kind}' AS kind", *totals)
+
+    return union_by_name(described(model, *entry) for model, entry in PUBLISHED_MODELS.items())
+
+
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each run request, and count the files and rows that it would load."""
     data = Dataset(spark, data_dir)
@@ -196,6 +305,21 @@ def _stored_summary(warehouse: Warehouse, *measures: str) -> DataFrame:
     return summary.selectExpr("taxi_type", "report_month AS pickup_month", *measures)
 
 
+def _both_summaries(warehouse: Warehouse, run_no: int) -> DataFrame:
+    monthly = warehouse.monthly_summary.read().selectExpr(
+        "*",
+        "'monthly' AS summary_name",
+        "total_trips AS trips",
+        "avg_revenue_per_trip AS avg_total",
+    )
+    borough = warehouse.borough_summary.read().selectExpr(
+        "*", "'borough' AS summary_name", "pickup_count AS trips", "avg_total_per_trip AS avg_total"
+    )
+    key = ["summary_name", "report_month", "taxi_type", "pickup_borough", "trip_category"]
+    both = union_by_name([monthly, borough])
+    return both.selectExpr(f"{run_no} AS run_no", *key, "trips", "avg_total")
+
+
 def _side_by_side(layers: Sequence[DataFrame]) -> DataFrame:
     """Line up layers that each have at most one row per taxi type and month."""
     rows = union_by_name(layers)

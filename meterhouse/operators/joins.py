@@ -51,7 +51,7 @@ def with_lookup(
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on same-named columns in which null matches null."""
+    """An inner, left, semi or anti join on same-named columns in which null matches null."""
     renamed = {name: f"_right_{name}" for name in on}
     condition = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)

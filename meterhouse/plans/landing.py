@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.times import month_of_sql
 from meterhouse.schemas import landed_types
+from meterhouse.sources.raw import with_number_types
 from meterhouse.sources.tables import PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -50,9 +51,10 @@ def land(conformed: DataFrame, table: PartitionedTable) -> Landing:
     """Replace the landed months of the given files in one pass, without a shuffle.
 
     A file with no row in its own month writes nothing, so a misnamed file cannot wipe a month.
+    Numbers get the types that the table has for them, and one that does not fit fails the landing.
     """
     observation = Observation()
-    rows = landed_rows(conformed).observe(
+    rows = with_number_types(landed_rows(conformed), table.types).observe(
         observation,
         F.expr("count(*) AS row_count"),
         F.expr(f"collect_set({LANDED_MONTH}) AS months"),

@@ -16,7 +16,6 @@ from meterhouse.schemas import TAXI_TYPES
 from meterhouse.session import map_concurrently
 from meterhouse.sources import storage
 from meterhouse.sources.raw import RawSource, file_name
-from meterhouse.sources.tables import months_in
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +31,29 @@ class LoadOptions:
         interruption can cost. By default it follows from the size of the landed months.
     :param new_columns: landed columns to append to the fact.
     :param before_step: called with each step's name before it runs; raising stops the load.
+    :param incremental_summaries: refresh the summaries by their own incremental rules instead of
+        for exactly the loaded months.
     """
 
     load_id: str | None = None
     months_per_step: int | None = None
     new_columns: Sequence[str] = ()
     before_step: Callable[[str], None] | None = None
+    incremental_summaries: bool = False
+
+
+def checked_types(taxi_types: Iterable[str]) -> list[str]:
+    """The chosen taxi types, each once. An unknown type or an empty choice is refused."""
+    chosen = list(dict.fromkeys(taxi_types))
+    if not chosen or not set(chosen) <= set(TAXI_TYPES):
+        raise ValueError(f"taxi types must be one or more of {TAXI_TYPES}, not {chosen}")
+    return chosen
+
+
+def require_month(files: Mapping[str, Sequence[date]], month: date) -> None:
+    """Fail unless each of the taxi types in ``files`` has a file for the month."""
+    if missing := [file_name(t, month) for t, months in files.items() if month not in months]:
+        raise FileNotFoundError(f"missing monthly files: {', '.join(missing)}")
 
 
 def find_files(
@@ -46,13 +62,8 @@ def find_files(
     months: Iterable[date] | None = None,
     taxi_types: Iterable[str] = TAXI_TYPES,
 ) -> dict[str, list[date]]:
-    """For each chosen taxi type, those of the given months (default: all) that have a file.
-
-    An unknown taxi type or an empty choice is refused.
-    """
-    chosen = list(dict.fromkeys(taxi_types))
-    if not chosen or not set(chosen) <= set(TAXI_TYPES):
-        raise ValueError(f"taxi types must be one or more of {TAXI_TYPES}, not {chosen}")
+    """For each chosen taxi type, those of the given months (default: all) that have a file."""
+    chosen = checked_types(taxi_types)
     wanted = None if months is None else distinct_months(months)
     return dict(zip(chosen, map_concurrently(spark, lambda t: source.months(t, wanted), chosen)))
 
@@ -86,8 +97,7 @@ def run_month(
     """
     target = date(year, month, 1)
     files = find_files(warehouse.spark, source, [target], taxi_types)
-    if missing := [file_name(t, target) for t, months in files.items() if not months]:
-        raise FileNotFoundError(f"missing monthly files: {', '.join(missing)}")
+    require_month(files, target)
     load(warehouse, source, files, options)
 
 
@@ -128,7 +138,11 @@ def load(
         parts = warehouse.steps(months)
     for part in parts:
         run_step(modelling_step(part), warehouse.upsert_fact, part, options.new_columns)
-    run_step("summarise", warehouse.refresh_summaries, months)
+    if options.incremental_summaries:
+        for month in sorted({month.month for month in months}):
+            run_step(f"summarise-{month}", warehouse.refresh_due_summaries, month)
+    else:
+        run_step("summarise", warehouse.refresh_summaries, months)
     warehouse.publish()
 
 
@@ -147,17 +161,11 @@ def restate(warehouse: Warehouse, months: Iterable[date]) -> None:
     """Rebuild some months of the fact and the summaries from what is landed; others stay.
 
     This drops the trips that corrected files withdrew, at the cost of those months only. A month
-    that is left without any trip cannot be overwritten on its own and takes a full refresh.
+    that is left without any trip is emptied.
     """
-    months, stored = distinct_months(months), warehouse.fact.months()
     warehouse.register_landed()
-    with_trips = months_in(warehouse.staged(months), "pickup_month")
-    if emptied := [month for month in months if month in stored and month not in with_trips]:
-        log.warning("no trips are left in %s, so all months are rebuilt", emptied)
-        full_refresh(warehouse, [*stored, *months])
-    else:
-        warehouse.rebuild_months(with_trips)
-        warehouse.publish()
+    warehouse.rebuild_months(distinct_months(months))
+    warehouse.publish()
 
 
 def _step_runner(

@@ -13,11 +13,16 @@ from meterhouse.sources.raw import union_by_name
 
 def in_months(landed: DataFrame, months: Sequence[date]) -> DataFrame:
     """The landed rows of some months, chosen by partition so that no other file is opened."""
+    return landed.where(in_months_sql(months))
+
+
+def in_months_sql(months: Sequence[date]) -> str:
+    """SQL for whether a landed row's partition is that of one of the months."""
     by_year = [
         f"year = {year} AND month IN ({', '.join(str(m.month) for m in months if m.year == year)})"
         for year in sorted({month.year for month in months})
     ]
-    return landed.where(" OR ".join(by_year) or "false")
+    return " OR ".join(by_year) or "false"
 
 
 def with_whole_codes(rows: DataFrame) -> DataFrame:

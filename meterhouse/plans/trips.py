@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.keys import surrogate_key
+from meterhouse.functions.keys import surrogate_key_sql
 from meterhouse.functions.times import month_of
 from meterhouse.operators.dedup import keep_first
 from meterhouse.operators.joins import with_lookup
 from meterhouse.schemas import FACT_COLUMNS, PLACE_COLUMNS, TRIP_KEY, UNKNOWN_PAYMENT, VERSION_ORDER
 from meterhouse.sources.lookups import Lookups
 
+TRIP_ID = surrogate_key_sql("vendor_id", "pickup_datetime", "pickup_location_id", "taxi_type")
 HAS_ROUTE = "pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL"
 
 # The fact keeps every trip. Measures of time and speed use only rides within these bounds.
@@ -41,15 +42,20 @@ def deciding_columns(columns: Sequence[str]) -> list[str]:
 
 
 def one_per_trip(
-    staged: DataFrame, columns: Sequence[str], prefer: Sequence[str] = ()
+    staged: DataFrame,
+    columns: Sequence[str],
+    prefer: Sequence[str] = (),
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """The version of each trip that counts, with its key and at least the staged ``columns``.
 
     :param prefer: columns that outrank the version order, lowest value first.
+    :param tie_breakers: columns that decide between otherwise equal versions.
     """
     known = {*TRIP_KEY, *VERSION_ORDER, "pickup_month"}
     undeclared = [name for name in columns if name in staged.columns and name not in known]
-    order = [*prefer, *(VERSION_ORDER if undeclared else deciding_columns(columns)), *undeclared]
+    deciding = VERSION_ORDER if undeclared else deciding_columns(columns)
+    order = [*prefer, *deciding, *undeclared, *tie_breakers]
     trips = keep_first(staged.selectExpr(*TRIP_KEY, *order), TRIP_KEY, order)
     return trips.withColumn("pickup_month", month_of("pickup_datetime"))
 
@@ -73,8 +79,7 @@ def with_payment_description(rows: DataFrame, payment_types: DataFrame) -> DataF
 def describe(trips: DataFrame, lookups: Lookups, columns: Sequence[str]) -> DataFrame:
     """The given fact columns of deduplicated trips. Only the lookups they need are joined."""
     if "trip_id" in columns:
-        key = surrogate_key("vendor_id", "pickup_datetime", "pickup_location_id", "taxi_type")
-        trips = trips.withColumn("trip_id", key)
+        trips = trips.withColumn("trip_id", F.expr(TRIP_ID))
     if "payment_type" in trips.columns:
         payment_type = F.expr(f"coalesce(payment_type, {UNKNOWN_PAYMENT})")
         trips = trips.withColumn("payment_type", payment_type)

@@ -1,18 +1,26 @@
 """The warehouse's stored layers and the steps that move data from one to the next."""
 
+import atexit
 import logging
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from posixpath import basename, join
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse.months import distinct_months
+from meterhouse.operators.joins import join_nulls_equal
 from meterhouse.plans.landing import LANDED_MONTH, Landing, land, landed_table
 from meterhouse.plans.staging import in_months, stage, unify
-from meterhouse.plans.summaries import AIRPORT_VIEW, summarise_boroughs, summarise_months
+from meterhouse.plans.summaries import (
+    AIRPORT_VIEW,
+    refresh_calendar_month,
+    refresh_from_newest_month,
+    summarise_boroughs,
+    summarise_months,
+)
 from meterhouse.plans.trips import fact_rows
 from meterhouse.schemas import (
     BOROUGH_SUMMARY_KEY,
@@ -24,14 +32,15 @@ from meterhouse.schemas import (
     MONTHLY_SUMMARY_TYPES,
     STAGED_COLUMNS,
     TAXI_TYPES,
+    TRIP_KEY,
     UNIFIED_COLUMNS,
     quoted,
 )
-from meterhouse.session import map_concurrently, tuned
+from meterhouse.session import is_stopped, map_concurrently, tuned
 from meterhouse.sources import storage
 from meterhouse.sources.lookups import Lookups
 from meterhouse.sources.raw import RawSource, union_by_name
-from meterhouse.sources.scratch import checkpoint, scratch_folder
+from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.tables import MonthlyTable, PartitionedTable
 
 log = logging.getLogger(__name__)
@@ -46,6 +55,26 @@ AIRPORT_SUMMARY_VIEW = "airport_summary"
 STEP_BYTES = 32 * 1024**3
 
 
+def cut_into_steps(sizes: Mapping[date, float]) -> list[list[date]]:
+    """Runs of months, given with their bytes, that are modelled by one job each.
+
+    Small months share a job. A large month gets its own, which bounds the shuffle and needs no
+    second one to gather the rows by month.
+    """
+    steps = []
+    for month in sizes:
+        if steps and fits_one_step(sum(sizes[member] for member in (*steps[-1], month))):
+            steps[-1].append(month)
+        else:
+            steps.append([month])
+    return steps
+
+
+def fits_one_step(size: float) -> bool:
+    """Whether months of so many bytes together are modelled by one job."""
+    return size <= STEP_BYTES
+
+
 class Summary(NamedTuple):
     """A stored summary and the function that derives its rows from the fact's."""
 
@@ -87,9 +116,15 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, lookups: Lookups) -> "Warehouse":
-        """An empty warehouse in shared scratch space, with a namespace of its own."""
+        """An empty warehouse whose folder and namespace last until the application ends."""
         root = scratch_folder(spark)
-        return cls(spark, root, lookups, namespace=basename(root))
+        warehouse = cls(spark, root, lookups, namespace=basename(root))
+        atexit.register(warehouse._drop_namespace)
+        return warehouse
+
+    def reopened(self) -> "Warehouse":
+        """The same warehouse as a new run would see it, knowing only what is in storage."""
+        return Warehouse(self.spark, self.root, self.lookups, self.namespace)
 
     # --- Landing -------------------------------------------------------------------------------
 
@@ -123,33 +158,35 @@ class Warehouse:
         """The staged records of some months, from both registered landed tables."""
         return unify({taxi_type: self._stage(taxi_type, months) for taxi_type in TAXI_TYPES})
 
+    def model(self, months: Sequence[date], new_columns: Sequence[str] = ()) -> DataFrame:
+        """The fact's rows for some landed months, unstored."""
+        columns = list(dict.fromkeys([*self.fact.types, *new_columns]))
+        return fact_rows(self.staged(months), self.lookups, columns)
+
     def trips(self, columns: Sequence[str]) -> DataFrame:
-        """Columns of all trips, straight from the stored fact.
+        """Columns of all trips in the stored fact.
 
-        If one of them is not a standard fact column, the trips are made from the landed rows.
+        A column that is not a standard one of the fact is fetched from the trip's landed record
+        wherever the fact does not hold it.
         """
-        if set(columns) <= set(FACT_TYPES):
-            return self.fact.read().select(*columns)
-        staged = unify({t: stage(table.read()) for t, table in self.landed.items()})
-        return fact_rows(staged, self.lookups, columns)
+        trips = self.fact.read()
+        if extras := [name for name in columns if name not in FACT_TYPES]:
+            staged = unify({t: stage(table.read()) for t, table in self.landed.items()})
+            landed = fact_rows(staged, self.lookups, [*TRIP_KEY, *extras])
+            landed = landed.select(*TRIP_KEY, F.struct(*extras).alias("_landed"))
+            trips = join_nulls_equal(trips, landed, TRIP_KEY, "left")
+            for name in extras:
+                held = [name] if name in self.fact.types else []
+                trips = trips.withColumn(name, F.coalesce(*held, F.col("_landed")[name]))
+        return trips.select(*columns)
 
     def steps(self, months: Sequence[date]) -> list[list[date]]:
-        """Cut months into runs that are modelled by one job each.
-
-        Small months share a job. A large month gets its own, which bounds the shuffle and needs
-        no second one to gather the rows by month.
-        """
-        sizes = Counter()
+        """Cut months into runs that are modelled by one job each, by their landed size."""
+        sizes = dict.fromkeys(months, 0)
         for month, folder in self._landed_folders() if len(months) > 1 else []:
-            if month in months:
+            if month in sizes:
                 sizes[month] += storage.folder_size(self.spark, folder)
-        steps = []
-        for month in months:
-            if steps and sum(sizes[member] for member in (*steps[-1], month)) <= STEP_BYTES:
-                steps[-1].append(month)
-            else:
-                steps.append([month])
-        return steps
+        return cut_into_steps(sizes)
 
     def upsert_fact(self, months: Sequence[date], new_columns: Sequence[str] = ()) -> None:
         """Model landed months in one job and merge them into the fact. No trip is deleted.
@@ -157,25 +194,27 @@ class Warehouse:
         :param new_columns: landed columns to append to the fact. Months that are not loaded
             again hold nulls there; all later loads fill them.
         """
-        self.fact.upsert(self._model(months, new_columns), months)
+        self.fact.upsert(self.model(months, new_columns), months)
 
     def rebuild_fact(self, months: Sequence[date]) -> None:
-        """Replace the whole fact by the trips of the given landed months."""
-        first, *later = self.steps(months) or [[]]
-        self.fact.overwrite(self._model(first))
-        for step in later:
-            self.fact.overwrite_months(self._model(step), step)
+        """Replace the whole fact by the trips of the given landed months, all or nothing."""
+        self.rebuild_fact_in(self.steps(months))
+
+    def rebuild_fact_in(
+        self, steps: Iterable[Sequence[date]], before_swap: Callable[[], None] | None = None
+    ) -> None:
+        """Like ``rebuild_fact``, with one job for each given run of months."""
+        parts = (self.fact.only_in(step, self.model(step)) for step in steps)
+        self.fact.overwrite_in_parts(parts, before_swap)
 
     def rebuild_months(self, months: Sequence[date]) -> None:
-        """Replace months that have staged records, in the fact and in both summaries."""
+        """Replace some months by what is landed of them, in the fact and in both summaries."""
         for step in self.steps(months):
-            self.fact.overwrite_months(self._model(step), step)
+            self.fact.replace_months(self.model(step), step)
 
         def rebuild(summary: Summary) -> None:
             table, summarise = summary
-            others = table.read_months([month for month in table.months() if month not in months])
-            rebuilt = summarise(self.fact.read_months(months))
-            table.overwrite(checkpoint(others.unionByName(rebuilt)))
+            table.replace_months(summarise(self.fact.read_months(months)), months)
 
         map_concurrently(self.spark, rebuild, self.summaries.values())
 
@@ -194,6 +233,18 @@ class Warehouse:
 
         map_concurrently(self.spark, refresh, self.summaries.values())
 
+    def refresh_due_summaries(self, calendar_month: int) -> None:
+        """Upsert from the stored fact what each summary's own incremental rule makes due.
+
+        That is one calendar month of every year for the monthly summary, and the months from its
+        newest on for the borough summary, which therefore misses a month that is loaded late.
+        """
+        refreshes = [
+            lambda: refresh_calendar_month(self.monthly_summary, self.fact.read(), calendar_month),
+            lambda: refresh_from_newest_month(self.borough_summary, self.fact.read()),
+        ]
+        map_concurrently(self.spark, lambda refresh: refresh(), refreshes)
+
     # --- Publishing ----------------------------------------------------------------------------
 
     def table_name(self, name: str) -> str:
@@ -249,9 +300,9 @@ class Warehouse:
         landed = self.spark.table(self.table_name(LANDED_TABLES[taxi_type]))
         return stage(in_months(landed, months))
 
-    def _model(self, months: Sequence[date], new_columns: Sequence[str] = ()) -> DataFrame:
-        columns = list(dict.fromkeys([*self.fact.types, *new_columns]))
-        return fact_rows(self.staged(months), self.lookups, columns)
+    def _drop_namespace(self) -> None:
+        if not is_stopped(self.spark):
+            self.spark.sql(f"DROP NAMESPACE IF EXISTS {quoted(self.namespace)} CASCADE")
 
     def _ensure_namespace(self) -> None:
         self.spark.sql(

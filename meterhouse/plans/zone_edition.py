@@ -39,5 +39,5 @@ def apply_zone_edition(fact: MonthlyTable, zones: DataFrame, log_path: str) -> D
     change_log = fact.spark.read.schema(changes.schema).parquet(log_path)
 
     unnamed = fact.read_months(months_in(change_log, "pickup_month")).drop(*PLACE_COLUMNS)
-    fact.overwrite_partitions(with_places(unnamed, zones, *PLACE_COLUMNS).select(*fact.types))
+    fact.rewrite_partitions(with_places(unnamed, zones, *PLACE_COLUMNS).select(*fact.types))
     return change_log.drop("pickup_month")

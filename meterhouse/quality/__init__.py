@@ -10,6 +10,7 @@ from meterhouse.quality.files import (
     recover_late_rows,
     vendor_reporting_gaps,
 )
+from meterhouse.quality.gate import quality_gated_load
 from meterhouse.quality.quarantine import quarantine_invalid_records
 from meterhouse.quality.records import (
     duplicate_key_audit,
@@ -26,6 +27,7 @@ __all__ = [
     "landing_row_counts",
     "model_quality_tests",
     "monthly_distance_drift",
+    "quality_gated_load",
     "quarantine_invalid_records",
     "raw_column_profile",
     "recover_late_rows",

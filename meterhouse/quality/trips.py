@@ -1,5 +1,7 @@
 """Tests on the modelled trips."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,23 +38,24 @@ def model_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_trip_tests(data.trips(*TESTED_COLUMNS), data.lookups)
 
 
-def run_trip_tests(trips: DataFrame, lookups: Lookups) -> DataFrame:
-    """One row per test: 'key_unique' and those in ``FAILURES``.
+def run_trip_tests(trips: DataFrame, lookups: Lookups, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group of the columns ``by`` and test: 'key_unique' and those in ``FAILURES``.
 
     All tests share one pass over the trips. Failures are reported, not raised.
     """
     for column, (lookup, key) in _foreign_keys(lookups).items():
         trips = with_lookup(trips, column, lookup, key, {f"{column}_listed": "true"})
-    keys = trips.groupBy(*TRIP_KEY).agg(
+    keys = trips.groupBy(*dict.fromkeys([*TRIP_KEY, *by])).agg(
         F.expr("count(*) AS tested_rows"),
         F.expr("if(count(*) > 1, count(*), 0) AS key_unique"),
         *(F.expr(f"count_if({failure}) AS {name}") for name, failure in FAILURES.items()),
     )
     tests = ["key_unique", *FAILURES]
-    totals = keys.selectExpr(*(f"zeroifnull(sum({c})) AS {c}" for c in ["tested_rows", *tests]))
-    results = totals.unpivot("tested_rows", tests, "test_name", "failed_rows")
+    sums = (F.expr(f"zeroifnull(sum({name})) AS {name}") for name in ["tested_rows", *tests])
+    totals = keys.groupBy(*by).agg(*sums)
+    results = totals.unpivot([*by, "tested_rows"], tests, "test_name", "failed_rows")
     passed = F.col("failed_rows") == 0
-    return results.select("test_name", "tested_rows", "failed_rows", passed.alias("passed"))
+    return results.select(*by, "test_name", "tested_rows", "failed_rows", passed.alias("passed"))
 
 
 def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:

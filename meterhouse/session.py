@@ -49,6 +49,11 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_stopped(spark: SparkSession) -> bool:
+    """Whether the session can no longer run anything."""
+    return spark.sparkContext._jsc is None
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting a value for the length of a block."""

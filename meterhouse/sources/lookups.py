@@ -13,6 +13,7 @@ from meterhouse.sources.scratch import checkpoint
 ZONE_SCHEMA = "locationid bigint, borough string, zone string, service_zone string"
 PAYMENT_SCHEMA = "payment_type bigint, description string"
 CSV_LINES_SCHEMA = "line_no bigint, csv_line string"
+ZONE_DIMENSION = ("locationid AS location_id", "borough", "zone", "service_zone")
 
 # The payment codes that taxi meters record, with their standard descriptions.
 STANDARD_PAYMENT_TYPES = {
@@ -44,7 +45,7 @@ def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def as_zone_dimension(zone_lookup: DataFrame) -> DataFrame:
     """The zone lookup under the column names that the fact and the reports join to."""
-    return zone_lookup.selectExpr("locationid AS location_id", "borough", "zone", "service_zone")
+    return zone_lookup.selectExpr(*ZONE_DIMENSION)
 
 
 def parse_zone_lines(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ column names and types, plus ``source_file``, ``taxi_type`` and ``file_month``.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cache, reduce
 from posixpath import basename, join
@@ -14,17 +14,22 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, NumericType
+from pyspark.sql.types import LongType, NullType
 
+from meterhouse.functions.numbers import FIT_IN_DOUBLE, exact_cast_sql, is_number
 from meterhouse.months import parse_month
-from meterhouse.schemas import landed_name, quoted, raw_table_types, record_types
+from meterhouse.schemas import CODE_COLUMNS, landed_name, quoted, raw_table_types, record_types
 from meterhouse.session import map_concurrently
 from meterhouse.sources import storage
 from meterhouse.sources.tables import no_rows
 
 # A monthly file is named after its taxi type and month, as in green_tripdata_2025-07.parquet.
 NAME_INFIX = "_tripdata_"
-FILE_NAME = re.compile(rf"([^/]+){NAME_INFIX}(\d{{4}}-(?:0[1-9]|1[0-2]))\.parquet")
+NAME_ENDING = r"(\d{4}-(?:0[1-9]|1[0-2]))\.parquet"
+FILE_NAME = re.compile(f"([^/]+){NAME_INFIX}{NAME_ENDING}")
+
+# For a taxi type, a condition on ``source_file`` that Spark pushes into the scan.
+FileChoice = Callable[[str], Column]
 
 
 def file_name(taxi_type: str, month: date) -> str:
@@ -32,6 +37,29 @@ def file_name(taxi_type: str, month: date) -> str:
     return f"{taxi_type}{NAME_INFIX}{month.year:04d}-{month.month:02d}.parquet"
 
 
+def up_to_month(last: date) -> FileChoice:
+    """The files of a month and of all earlier ones."""
+    return lambda taxi_type: F.col("source_file") <= file_name(taxi_type, last)
+
+
+def from_month(first: date) -> FileChoice:
+    """The files of a month and of all later ones."""
+    return lambda taxi_type: F.col("source_file") >= file_name(taxi_type, first)
+
+
+def in_calendar_month(month: int) -> FileChoice:
+    """The files of one calendar month, 1 to 12, of every year."""
+    return lambda taxi_type: F.col("source_file").endswith(f"-{month:02d}.parquet")
+
+
+def with_source_file(raw: DataFrame, taxi_type: str) -> DataFrame:
+    """Name rows without a ``source_file`` after the monthly file they were read from, or fail."""
+    in_path = F.regexp_substr("_metadata.file_path", F.lit(taxi_type + NAME_INFIX + NAME_ENDING))
+    problem = F.lit(f"has no source_file and is not named as a {taxi_type} monthly file")
+    refusal = F.raise_error(F.concat_ws(" ", "_metadata.file_path", problem))
+    return raw.withColumn("source_file", F.coalesce("source_file", in_path, refusal))
+
+
 def source_file_name() -> Column:
     """The same name from the columns ``taxi_type`` and ``file_month``."""
     month = "substring(CAST(file_month AS STRING), 1, 7)"
@@ -48,7 +76,9 @@ def conform(raw: DataFrame, taxi_type: str) -> DataFrame:
 
     Raw types drift from month to month, and Parquet files that disagree on a type cannot be read
     as one table. So known columns are cast to their declared type, or filled with nulls where a
-    file lacks them. Unknown columns are passed on once they have a type, numeric ones as doubles.
+    file lacks them. Unknown columns are passed on once they have a type, as doubles if every
+    number of that type is one. Codes of 64 bits stay whole until they are landed. A cast that would
+    alter a number fails the job.
     """
     fields = {landed_name(field.name): field for field in raw.schema}
     if len(fields) < len(raw.columns):
@@ -58,13 +88,21 @@ def conform(raw: DataFrame, taxi_type: str) -> DataFrame:
 
     types = record_types(taxi_type)
     for name, field in fields.items():
-        if isinstance(field.dataType, NumericType):
+        if name in CODE_COLUMNS and isinstance(field.dataType, LongType):
+            types[name] = "bigint"
+        elif field.dataType.simpleString() in FIT_IN_DOUBLE:
             types.setdefault(name, "double")
         elif not isinstance(field.dataType, NullType):
             types.setdefault(name, field.dataType.simpleString())
-    values = {name: quoted(field.name) for name, field in fields.items()}
+
+    def cast(name: str) -> str:
+        if name not in fields:
+            return f"CAST(NULL AS {types[name]})"
+        field = fields[name]
+        return exact_cast_sql(quoted(field.name), field.dataType.simpleString(), types[name])
+
     return raw.selectExpr(
-        *(f"CAST({values.get(n, 'NULL')} AS {t}) AS {quoted(n)}" for n, t in types.items()),
+        *(f"{cast(name)} AS {quoted(name)}" for name in types),
         f"substring_index(source_file, '{NAME_INFIX}', 1) AS taxi_type",
         f"{file_month_sql(taxi_type)} AS file_month",
     )
@@ -75,7 +113,25 @@ def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _months_named(names: Iterable[str], taxi_type: str) -> list[date]:
+def with_number_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give numeric columns the numeric ``types`` named for them, without altering a value."""
+    casts = {
+        name: F.expr(exact_cast_sql(quoted(name), own, types[name]))
+        for name, own in rows.dtypes
+        if types.get(name, own) != own and is_number(own) and is_number(types[name])
+    }
+    return rows.withColumns(casts) if casts else rows
+
+
+def _union_of_files(parts: Sequence[DataFrame]) -> DataFrame:
+    """All conformed rows. A number whose type differs between the parts becomes a double."""
+    variants = Counter(name for name, _ in {column for part in parts for column in part.dtypes})
+    drifting = {name: "double" for name, count in variants.items() if count > 1}
+    return union_by_name(with_number_types(part, drifting) for part in parts)
+
+
+def months_named(names: Iterable[str], taxi_type: str) -> list[date]:
+    """The months of those names that are monthly files of the taxi type, oldest first."""
     matches = filter(None, map(FILE_NAME.fullmatch, names))
     return sorted(parse_month(match[2]) for match in matches if match[1] == taxi_type)
 
@@ -98,7 +154,7 @@ class RawTables:
 
     def months(self, taxi_type: str, among: Sequence[date] | None = None) -> list[date]:
         files = self._rows(taxi_type, among).select("source_file").distinct()
-        return _months_named((row.source_file for row in files.collect()), taxi_type)
+        return months_named((row.source_file for row in files.collect()), taxi_type)
 
     def read(self, taxi_type: str, months: Sequence[date] | None = None) -> DataFrame:
         return conform(self._rows(taxi_type, months), taxi_type)
@@ -118,7 +174,7 @@ class RawFolder:
         self.folder = folder
 
     def months(self, taxi_type: str, among: Sequence[date] | None = None) -> list[date]:
-        found = _months_named(storage.list_names(self.spark, self.folder), taxi_type)
+        found = months_named(storage.list_names(self.spark, self.folder), taxi_type)
         return [month for month in found if among is None or month in among]
 
     def read(self, taxi_type: str, months: Sequence[date] | None = None) -> DataFrame:
@@ -134,7 +190,7 @@ class RawFolder:
             self.spark.read.schema(schema).parquet(*group).select("*", self._source_file(group))
             for schema, group in alike.items()
         ] or [no_rows(self.spark, raw_table_types(taxi_type))]
-        return union_by_name(conform(scan, taxi_type) for scan in scans)
+        return _union_of_files([conform(scan, taxi_type) for scan in scans])
 
     def _source_file(self, paths: Sequence[str]) -> Column:
         """The name of each row's monthly file. This runs per row, so it avoids a regex."""
@@ -163,6 +219,6 @@ class LatestIssue:
         months = self.months(taxi_type) if months is None else months
         reissued = self.reissues.months(taxi_type, months)
         unchanged = [month for month in months if month not in reissued]
-        return union_by_name(
+        return _union_of_files(
             [self.first_issues.read(taxi_type, unchanged), self.reissues.read(taxi_type, reissued)]
         )

@@ -57,8 +57,11 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like ``stored`` whose tables are removed when the block ends."""
-    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield lambda rows: stored(rows, folder)
+    folder = storage.OwnFolder(spark, shared_folder(spark))
+    try:
+        yield lambda rows: stored(rows, folder.location)
+    finally:
+        folder.remove()
 
 
 @contextmanager

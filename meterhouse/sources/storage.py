@@ -1,7 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from hashlib import sha256
 from posixpath import join
 from uuid import uuid4
 
@@ -48,13 +47,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A digest of the names, sizes and times of a file, or of all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    files, facts = file_system.listFiles(path, True), []
+    while files.hasNext():
+        file = files.next()
+        facts.append((file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return sha256(repr(sorted(facts)).encode()).hexdigest()
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """One data file directly in a folder, found without listing all of them."""
     file_system, path = _resolve(spark, folder)
     entries = file_system.listStatusIterator(path)
     while entries.hasNext():
         name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        if not is_hidden(name):
             return join(folder, name)
     return None
 
@@ -78,22 +92,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+class OwnFolder:
+    """A new, uniquely named folder in ``parent``. Nothing else is ever removed from here."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = join(parent, f"meterhouse_{uuid4().hex}")
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and all in it."""
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
-    folder = join(parent, f"meterhouse_{uuid4().hex}")
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new, uniquely named folder in ``parent`` that is removed when the block ends."""
-    folder = make_temporary_folder(spark, parent)
-    try:
-        yield folder
-    finally:
-        file_system, path = _resolve(spark, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+    folder = OwnFolder(spark, parent)
+    folder.remove_at_exit()
+    return folder.location

@@ -2,22 +2,42 @@
 
 The folder is the table; the catalog only publishes it. Partitions are replaced through Spark's
 dynamic overwrite, which swaps them in after every task has succeeded. Until then the old files
-stay readable, so lost executors and failed jobs leave the table as it was. A table must have
-one writer at a time.
+stay readable, so lost executors and failed jobs leave the table as it was.
+
+The swap itself is not atomic. So a table's whole new content, and rows that were made from the
+very partitions they replace, are first staged beside it and recorded. If the swap is cut short,
+readers are served from the staged copy, and the next write finishes it. A table must have one
+writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
-from functools import cached_property
-from posixpath import join
+from functools import cached_property, reduce
+from posixpath import join, split
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.operators.dedup import keep_first
+from meterhouse.operators.joins import join_nulls_equal
 from meterhouse.schemas import TIME_COLUMNS, ddl, quoted
 from meterhouse.sources import storage
-from meterhouse.sources.scratch import cached
+from meterhouse.sources.scratch import cached, working_tables
+
+log = logging.getLogger(__name__)
+
+# The values of a partition's columns, as its folder names spell them.
+Partition = tuple[str, ...]
+
+STAGING_FOLDER = "_staged"
+PENDING_MARKER = "_PENDING"
+APPLIED_MARKER = "_APPLIED"
+WHOLE_TABLE_MARKER = "_WHOLE_TABLE"
+
+# The staged copies that this application has made, by table. It removes no others.
+_own_copies: dict[str, list[storage.OwnFolder]] = defaultdict(list)
 
 # Beyond this many writing tasks, rows of several months are gathered by month before a write.
 MAX_FILES_PER_MONTH = 64
@@ -30,7 +50,7 @@ PARQUET_OPTIONS = {
 
 
 def months_in(rows: DataFrame, column: str) -> list[date]:
-    """The different values of a month column, oldest first."""
+    """The different values of a month or day column, oldest first."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
@@ -40,6 +60,21 @@ def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
+def define_external_table(
+    spark: SparkSession, table: str, schema: str, path: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Give Parquet files a name in the catalog, in place of an earlier external table."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table; replacing it could lose data")
+        spark.sql(f"DROP TABLE {table}")
+    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE {table} ({schema}) USING parquet {partitioning} LOCATION :path",
+        {"path": storage.qualified(spark, path)},
+    )
+
+
 class PartitionedTable:
     """A folder of Parquet files split by ``partition_by``, to which columns can be added."""
 
@@ -54,28 +89,38 @@ class PartitionedTable:
         self.path = path
         self.declared_types = dict(declared_types)
         self.partition_by = list(partition_by)
+        parent, name = split(path.rstrip("/"))
+        self._staging = join(parent, STAGING_FOLDER, name)
 
     def exists(self) -> bool:
         """Whether the table holds rows or was built empty."""
         return storage.exists(self.spark, join(self.path, "_SUCCESS")) or bool(self.partitions())
 
-    def partitions(self) -> dict[tuple[str, ...], str]:
-        """The folder of each partition, by the values of its partition columns."""
-        folders = {(): self.path}
-        for prefix in (f"{column}=" for column in self.partition_by):
-            folders = {
-                (*values, name.removeprefix(prefix)): join(folder, name)
-                for values, folder in folders.items()
-                for name in storage.list_names(self.spark, folder)
-                if name.startswith(prefix)
-            }
-        return folders
+    def partitions(self, among: Collection[Partition] | None = None) -> dict[Partition, str]:
+        """The folder with the rows of each partition, or of those ``among`` some, in order."""
+        found = {}
+        for root in (self.path, *self._pending()):
+            if root != self.path and self._is_whole_table(root):
+                found.clear()
+            folders = {(): root}
+            for depth, column in enumerate(self.partition_by, 1):
+                folders = {
+                    (*values, name.partition("=")[2]): join(folder, name)
+                    for values, folder in folders.items()
+                    for name in storage.list_names(self.spark, folder)
+                    if name.startswith(f"{column}=")
+                }
+                if among is not None:
+                    wanted = {values[:depth] for values in among}
+                    folders = {values: folders[values] for values in folders.keys() & wanted}
+            found |= folders
+        return dict(sorted(found.items()))
 
     @cached_property
     def types(self) -> dict[str, str]:
         """Column names and types: the declared ones, followed by those found only in the files.
 
-        A partition is always written whole, so one footer per partition tells all there is.
+        A column is added only by writing a partition whole, so one footer of each tells all.
         """
         files = [storage.any_data_file(self.spark, path) for path in self.partitions().values()]
         if not any(files):
@@ -85,22 +130,59 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows. A column is null in the partitions written before it was added."""
-        return self._scan([self.path] if self.exists() else [])
+        if self._pending():
+            return self._read_partitions()
+        return self._scan({self.path: [self.path]} if self.exists() else {})
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content.
+        """Make ``rows`` the table's whole content, all or nothing."""
+        if self.exists():
+            self.overwrite_in_parts([rows])
+        else:
+            self._write(rows, self.path, "append")
+            self.types = self.declared_types | dict(rows.dtypes)
+
+    def overwrite_in_parts(
+        self, parts: Iterable[DataFrame], before_swap: Callable[[], None] | None = None
+    ) -> None:
+        """Like ``overwrite``, for rows that are written by one job per part.
 
-        Spark clears the table first, so a failed call must be repeated before the table is read.
+        :param before_swap: called once the new content is recorded; raising stops the write there.
         """
-        self._write(rows, "static")
-        self.types = self.declared_types | dict(rows.dtypes)
+        self._finish_pending()
+        staged, types = self._new_copy(), dict(self.declared_types)
+        for rows in parts:
+            self._write(rows, staged, "append")
+            types |= dict(rows.dtypes)
+        storage.touch(self.spark, join(staged, WHOLE_TABLE_MARKER))
+        storage.touch(self.spark, join(staged, PENDING_MARKER))
+        self.types = types
+        if before_swap:
+            before_swap()
+        self._finish_pending()
+        self._remove_own_copies()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` has rows and leave all others alone."""
+        """Replace the partitions in which ``rows`` has rows and leave all others alone.
+
+        This is for rows that can be made again from elsewhere if the swap is cut short.
+        """
         self._refuse_changed_types(rows)
-        self._write(rows, "dynamic")
+        self._finish_pending()
+        self._write(rows, self.path)
         self.types = self.types | dict(rows.dtypes)
 
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """Like ``overwrite_partitions``, for rows that the table itself is the only source of."""
+        self._refuse_changed_types(rows)
+        self._finish_pending()
+        staged = self._new_copy()
+        self._write(rows, staged, "append")
+        storage.touch(self.spark, join(staged, PENDING_MARKER))
+        self.types = self.types | dict(rows.dtypes)
+        self._finish_pending()
+        self._remove_own_copies()
+
     def register(self, namespace: str, name: str) -> list[tuple[str, str]]:
         """Publish the folder as an external table and return its column names and types.
 
@@ -108,19 +190,15 @@ class PartitionedTable:
         are added by name, because recovering them would list every file of the table's history.
         """
         table = f"{quoted(namespace)}.{quoted(name)}"
-        catalog = self.spark.catalog
-        if catalog.tableExists(table):
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table; replacing it could lose data")
-            self.spark.sql(f"DROP TABLE {table}")
         storage.make_folder(self.spark, self.path)
-        self.spark.sql(
-            f"CREATE TABLE {table} ({ddl(self.types)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION :path",
-            {"path": storage.qualified(self.spark, self.path)},
-        )
-        if specs := " ".join(map(self._partition_spec, self.partitions())):
+        define_external_table(self.spark, table, ddl(self.types), self.path, self.partition_by)
+        partitions, pending = self.partitions(), tuple(self._pending())
+        if specs := " ".join(map(self._partition_spec, partitions)):
             self.spark.sql(f"ALTER TABLE {table} ADD {specs}")
+        for values, folder in partitions.items():
+            if folder.startswith(pending):
+                redirect = f"ALTER TABLE {table} {self._partition_spec(values)} SET LOCATION :path"
+                self.spark.sql(redirect, {"path": storage.qualified(self.spark, folder)})
         return self.spark.table(table).dtypes
 
     def _partition_spec(self, values: Sequence[str]) -> str:
@@ -133,15 +211,59 @@ class PartitionedTable:
             if offered.get(name, stored) != stored:
                 raise TypeError(f"{name} is {stored} in {self.path}, not {offered[name]}")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.types)
-        reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*map(quoted, self.types))
+    def _pending(self) -> list[str]:
+        """The staged copy whose swap has not finished, if there is one."""
+        names = storage.list_names(self.spark, self._staging)
+        copies = (join(self._staging, name) for name in names)
+        return [copy for copy in copies if storage.exists(self.spark, join(copy, PENDING_MARKER))]
+
+    def _is_whole_table(self, staged: str) -> bool:
+        return storage.exists(self.spark, join(staged, WHOLE_TABLE_MARKER))
+
+    def _new_copy(self) -> str:
+        copy = storage.OwnFolder(self.spark, self._staging)
+        _own_copies[self.path].append(copy)
+        return copy.location
+
+    def _finish_pending(self) -> None:
+        """Swap in a recorded copy. Until it is marked as applied, this can be done over again."""
+        for staged in self._pending():
+            how = "static" if self._is_whole_table(staged) else "dynamic"
+            self._write(self._scan({staged: [staged]}), self.path, overwrite_mode=how)
+            storage.move(self.spark, join(staged, PENDING_MARKER), join(staged, APPLIED_MARKER))
+
+    def _remove_own_copies(self) -> None:
+        for copy in _own_copies.pop(self.path):
+            copy.remove()
+        if storage.list_names(self.spark, self._staging):
+            log.warning("%s holds copies of earlier runs that are no longer needed", self._staging)
+
+    def _clear(self, partition: Partition) -> None:
+        """Overwrite one partition with no rows."""
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} {self._partition_spec(partition)} TABLE {{nothing}}",
+            table=self.spark.read.schema(ddl(self.types)).parquet(self.path),
+            nothing=no_rows(self.spark, self.types).drop(*self.partition_by),
+        )
+
+    def _read_partitions(self, among: Collection[Partition] | None = None) -> DataFrame:
+        by_root = defaultdict(list)
+        for folder in self.partitions(among).values():
+            by_root[folder.rsplit("/", len(self.partition_by))[0]].append(folder)
+        return self._scan(by_root)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by).parquet(self.path)
+    def _scan(self, folders_by_root: Mapping[str, Sequence[str]]) -> DataFrame:
+        scans = [
+            self.spark.read.schema(ddl(self.types)).option("basePath", root).parquet(*folders)
+            for root, folders in folders_by_root.items()
+        ] or [no_rows(self.spark, self.types)]
+        return reduce(DataFrame.unionByName, scans).selectExpr(*map(quoted, self.types))
+
+    def _write(
+        self, rows: DataFrame, folder: str, mode: str = "overwrite", overwrite_mode: str = "dynamic"
+    ) -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite_mode)
+        writer.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by).parquet(folder)
 
 
 class MonthlyTable(PartitionedTable):
@@ -169,22 +291,27 @@ class MonthlyTable(PartitionedTable):
 
     def read_months(self, months: Sequence[date]) -> DataFrame:
         """The rows of some months. The files of other months are not even listed."""
-        wanted = {(month.isoformat(),) for month in months}
-        return self._scan([path for values, path in self.partitions().items() if values in wanted])
+        return self._read_partitions(_month_partitions(months))
 
     def overwrite(self, rows: DataFrame) -> None:
         super().overwrite(self._gathered_by_month(rows))
 
-    def overwrite_months(self, rows: DataFrame, months: Sequence[date]) -> None:
-        """Replace those of ``months`` in which ``rows`` has rows.
+    def replace_months(self, rows: DataFrame, months: Sequence[date]) -> None:
+        """Make ``rows``, which come from elsewhere, the whole content of ``months``.
 
-        A row of any other month fails the job, as it would otherwise wipe that month.
+        A month that still has its old files after the write got no rows, and is emptied.
         """
-        listed = ", ".join(f"DATE '{month}'" for month in months) or "NULL"
-        column = self.month_column
-        refusal = f"raise_error(concat('row outside the months being written: ', {column}))"
-        rows = rows.withColumn(column, F.expr(f"if({column} IN ({listed}), {column}, {refusal})"))
-        self.overwrite_partitions(self._gathered_by_month(rows) if len(months) > 1 else rows)
+        self._finish_pending()
+        folders = self.partitions(_month_partitions(months)).items()
+        old_files = {month: storage.any_data_file(self.spark, folder) for month, folder in folders}
+        self.overwrite_partitions(self.only_in(months, rows))
+        for month, file in old_files.items():
+            if file and storage.exists(self.spark, file):
+                self._clear(month)
+
+    def rewrite_months(self, rows: DataFrame, months: Sequence[date]) -> None:
+        """Replace those of ``months`` in which ``rows``, made from their stored rows, has rows."""
+        self.rewrite_partitions(self.only_in(months, rows))
 
     def upsert(self, batch: DataFrame, months: Sequence[date] | None = None) -> None:
         """Add a batch that has one row per key, replacing stored rows with the same key.
@@ -195,26 +322,43 @@ class MonthlyTable(PartitionedTable):
         :param months: the batch's months if the caller knows them; otherwise the batch is cached
             and scanned for them.
         """
-        self._merge(batch, months, replace=True)
-
-    def insert_missing(self, batch: DataFrame, months: Sequence[date] | None = None) -> None:
-        """Like ``upsert``, but a stored row prevails over the batch's."""
-        self._merge(batch, months, replace=False)
-
-    def _merge(self, batch: DataFrame, months: Sequence[date] | None, replace: bool) -> None:
-        """Rank stored and offered rows per key. Unlike a join, this computes the batch once."""
         self._refuse_changed_types(batch)
         if months is None:
             with cached(batch):
-                self._merge(batch, months_in(batch, self.month_column), replace)
+                self.upsert(batch, months_in(batch, self.month_column))
         elif set(months).isdisjoint(self.months()):
-            self.overwrite_months(batch, months)
+            self.overwrite_partitions(self.only_in(months, batch))
         else:
-            stored = self.read_months(months).withColumn("_yields", F.lit(replace))
-            offered = batch.withColumn("_yields", F.lit(not replace))
-            both = stored.unionByName(offered, allowMissingColumns=True)
-            kept = keep_first(both, [*self.key, self.month_column], ["_yields"])
-            self.overwrite_months(kept.drop("_yields"), months)
+            # Ranking stored and offered rows per key computes the batch once, unlike a join.
+            stored = self.read_months(months).withColumn("_stored", F.lit(True))
+            both = stored.unionByName(batch, allowMissingColumns=True)
+            kept = keep_first(both, [*self.key, self.month_column], ["_stored"])
+            self.rewrite_months(kept.drop("_stored"), months)
+
+    def insert_missing(self, batch: DataFrame) -> None:
+        """Append those rows of a batch, which has one per key, whose key is not stored yet.
+
+        Only the keys of the batch's months are read, and every stored file stays. Repeating an
+        interrupted call adds the rest.
+        """
+        self._refuse_changed_types(batch)
+        self._finish_pending()
+        key = [*self.key, self.month_column]
+        with working_tables(self.spark) as store:
+            offered = store(batch.selectExpr(*map(quoted, self.types)))
+            stored_keys = self.read_months(months_in(offered, self.month_column)).select(key)
+            # In this order the batch is the side that Spark can broadcast if it is small.
+            taken = join_nulls_equal(stored_keys, offered.select(key), key, "left_semi")
+            missing = join_nulls_equal(offered, taken, key, "left_anti")
+            self._write(missing.hint("rebalance", self.month_column), self.path, "append")
+
+    def only_in(self, months: Sequence[date], rows: DataFrame) -> DataFrame:
+        """The rows, ready for writing. One of another month fails the job rather than wipe it."""
+        listed = ", ".join(f"DATE '{month}'" for month in months) or "NULL"
+        column = self.month_column
+        refusal = f"raise_error(concat('row outside the months being written: ', {column}))"
+        rows = rows.withColumn(column, F.expr(f"if({column} IN ({listed}), {column}, {refusal})"))
+        return self._gathered_by_month(rows) if len(months) > 1 else rows
 
     def _gathered_by_month(self, rows: DataFrame) -> DataFrame:
         """Keep a wide job from writing a sliver of every month in every task.
@@ -228,3 +372,19 @@ class MonthlyTable(PartitionedTable):
         if int(tasks or conf.get("spark.sql.shuffle.partitions")) <= MAX_FILES_PER_MONTH:
             return rows.sortWithinPartitions(self.month_column)
         return rows.hint("rebalance", self.month_column)
+
+
+class DailyTable(PartitionedTable):
+    """A table of fixed columns that is split by a month column and, within it, by a day column."""
+
+    @cached_property
+    def types(self) -> dict[str, str]:
+        return self.declared_types
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days. The files of other days are not even listed."""
+        return self._read_partitions({(str(day.replace(day=1)), str(day)) for day in days})
+
+
+def _month_partitions(months: Iterable[date]) -> set[Partition]:
+    return {(month.isoformat(),) for month in months}

@@ -12,12 +12,14 @@ from meterhouse.schemas import RECORD_TYPES, TAXI_TYPES, ddl, raw_table_types
 from meterhouse.session import tuned
 from meterhouse.sources import storage
 from meterhouse.sources.lookups import Lookups
+from meterhouse.sources.raw import with_source_file
 from meterhouse.sources.tables import MonthlyTable
 
 
 class StreamJob(ABC):
     """Reads Parquet files of raw rows from ``inbox/<taxi type>`` and keeps its state in ``folder``.
 
+    A file must be named as a monthly file or name each row's monthly file in ``source_file``.
     Rows may arrive in any order and however long after their pickup, so no job uses a watermark.
     Every job may be handed its last batch again after a failure without harm.
 
@@ -79,4 +81,4 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(ddl(raw_table_types(taxi_type)))
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.parquet(folder, recursiveFileLookup=True)
+        return with_source_file(reader.parquet(folder, recursiveFileLookup=True), taxi_type)

@@ -1,13 +1,15 @@
 """Streams that must remember every trip, since a repeat or a better version may come at any time.
 
-That memory grows without limit, so it is kept in a Parquet table split by month instead of in
-the executors' state stores. A batch touches only its own months. It keeps the first version of
-each trip and recomputes those months' totals, and both steps give the same result when repeated.
+That memory grows without limit, so it is kept in a Parquet table split by month and day instead of
+in the executors' state stores. All versions of a trip share their pickup, so a batch reads only its
+own days and rewrites only those in which it adds or displaces a trip. A batch may be repeated.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import cached_property
+from posixpath import join
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,73 +17,113 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse.dataset import Issue
 from meterhouse.functions.numbers import money_sum
-from meterhouse.functions.times import hour_start
+from meterhouse.functions.times import date_of, hour_start
+from meterhouse.months import distinct_months
 from meterhouse.plans.summaries import is_reportable, report_month
 from meterhouse.plans.trips import deciding_columns, describe, one_per_trip, with_places
-from meterhouse.schemas import FACT_COLUMNS, FACT_TYPES, MONTHLY_SUMMARY_TYPES, TRIP_KEY, TRIP_TYPES
-from meterhouse.sources.tables import MonthlyTable, months_in
+from meterhouse.schemas import FACT_COLUMNS, FACT_TYPES, TRIP_KEY, TRIP_TYPES
+from meterhouse.sources.scratch import cached
+from meterhouse.sources.tables import DailyTable, MonthlyTable, months_in
 from meterhouse.streaming.job import StreamJob
 
+PARTITION_TYPES = {"pickup_month": "date", "pickup_day": "date"}
 
-class FactStream(StreamJob):
+
+class TripStream(StreamJob):
+    """Keeps in ``trips`` the version that counts of each trip seen so far."""
+
+    # The names of the streaming query and of the table, and the columns that must be right in it.
+    query_name: str
+    table_name: str
+    trip_columns: Sequence[str] = ()
+
+    @cached_property
+    def trips(self) -> DailyTable:
+        path, types = join(self.folder, self.table_name), {**self.stored_types(), **PARTITION_TYPES}
+        return DailyTable(self.spark, path, types, list(PARTITION_TYPES))
+
+    @property
+    def version_columns(self) -> list[str]:
+        """A trip's key and the columns that decide between its versions."""
+        return [*TRIP_KEY, *deciding_columns(self.trip_columns)]
+
+    def stored_types(self) -> Mapping[str, str]:
+        """The columns of a stored trip."""
+        return {name: TRIP_TYPES[name] for name in self.version_columns}
+
+    def to_stored(self, versions: DataFrame) -> DataFrame:
+        """The rows of ``trips`` for the versions that count."""
+        return versions
+
+    def to_versions(self, stored: DataFrame) -> DataFrame:
+        """The versions that rows of ``trips`` were made from."""
+        return stored
+
+    def days_changed(self, days: Sequence[date]) -> None:
+        """Bring up to date whatever depends on the trips of these days."""
+
+    def writers(self, arriving: Issue) -> dict[str, DataStreamWriter]:
+        versions = arriving.staged().select(self.version_columns)
+        return {self.query_name: versions.writeStream.foreachBatch(self.apply_batch)}
+
+    def apply_batch(self, versions: DataFrame, batch_id: int) -> None:
+        """Merge one batch of trip versions into the stored trips. A mere repeat loses to them."""
+        day = date_of("pickup_datetime")
+        with cached(versions):
+            days = months_in(versions.withColumn("pickup_day", day), "pickup_day")
+            stored = self.to_versions(self.trips.read_days(days)).select(self.version_columns)
+            offered = versions.withColumn("offered", F.lit(True))
+            both = offered.unionByName(stored, allowMissingColumns=True)
+            best = one_per_trip(both, self.trip_columns, tie_breakers=["offered"])
+            with cached(best.withColumn("pickup_day", day)) as counting:
+                changed = months_in(counting.where("offered"), "pickup_day")
+                if changed:
+                    rows = counting.where(F.col("pickup_day").isin(changed)).drop("offered")
+                    gathered = rows.hint("rebalance", "pickup_day")
+                    self.trips.rewrite_partitions(self.to_stored(gathered))
+        # All days of the batch, as an earlier attempt may have stopped after storing its trips.
+        self.days_changed(days)
+
+
+class FactStream(TripStream):
     """Keeps a trip fact equal to the one built from all rows seen so far.
 
     The fact shows a missing payment type as 'unknown', but versions are ordered by the recorded
-    value. So the stored table has one more column, ``payment_recorded``.
+    value. So the stored table has one more column, ``payment_recorded``. Stored trips compete as
+    bare versions, which keeps ids and names out of the shuffle.
     """
 
-    @cached_property
-    def fact(self) -> MonthlyTable:
-        types = FACT_TYPES | {"payment_recorded": "boolean"}
-        return self.table("trip_fact", types, "pickup_month", key=["trip_id"])
+    query_name = "fact"
+    table_name = "trip_fact"
+    trip_columns = FACT_COLUMNS
 
-    def writers(self, arriving: Issue) -> dict[str, DataStreamWriter]:
-        return {"fact": arriving.staged().writeStream.foreachBatch(self.apply_batch)}
-
-    def apply_batch(self, staged: DataFrame, batch_id: int) -> None:
-        """Merge one batch of staged records into the fact.
-
-        Stored trips compete as bare versions, so ids and names stay out of the shuffle.
-        """
-        months = months_in(staged, "pickup_month")
-        recorded = F.when(F.col("payment_recorded"), F.col("payment_type"))
-        stored = self.fact.read_months(months).withColumn("payment_type", recorded)
-        version = [*TRIP_KEY, *deciding_columns(FACT_COLUMNS)]
-        trips = one_per_trip(stored.select(version).union(staged.select(version)), FACT_COLUMNS)
-        flagged = trips.withColumn("payment_recorded", F.isnotnull("payment_type"))
-        described = describe(flagged, self.lookups, list(self.fact.declared_types))
-        self.fact.overwrite_months(described, months)
+    def stored_types(self) -> Mapping[str, str]:
+        return FACT_TYPES | {"payment_recorded": "boolean"}
+
+    def to_stored(self, versions: DataFrame) -> DataFrame:
+        flagged = versions.withColumn("payment_recorded", F.isnotnull("payment_type"))
+        return describe(flagged, self.lookups, list(self.trips.types))
+
+    def to_versions(self, stored: DataFrame) -> DataFrame:
+        return stored.withColumn("payment_type", F.expr("if(payment_recorded, payment_type, NULL)"))
 
     def result(self) -> DataFrame:
-        return self.fact.read().drop("payment_recorded")
+        return self.trips.read().select(FACT_COLUMNS)
 
 
-class TripTotalsStream(StreamJob):
+class TripTotalsStream(TripStream):
     """Keeps ``totals`` of distinct trips, remembering only the columns that they depend on."""
 
-    trip_columns: Sequence[str] = ()
+    query_name = "totals"
+    table_name = "seen_trips"
     totals: MonthlyTable
 
-    @cached_property
-    def seen(self) -> MonthlyTable:
-        columns = [*TRIP_KEY, *deciding_columns(self.trip_columns), "pickup_month"]
-        types = {name: TRIP_TYPES[name] for name in columns}
-        return self.table("seen_trips", types, "pickup_month", key=TRIP_KEY)
-
     @abstractmethod
     def total(self, trips: DataFrame) -> DataFrame:
-        """The rows of ``totals`` for whole months of trips."""
-
-    def writers(self, arriving: Issue) -> dict[str, DataStreamWriter]:
-        versions = arriving.staged().selectExpr(*self.seen.declared_types)
-        return {"totals": versions.writeStream.foreachBatch(self.apply_batch)}
+        """The rows of ``totals`` for whole days of trips. More trips never make a row vanish."""
 
-    def apply_batch(self, versions: DataFrame, batch_id: int) -> None:
-        """Merge one batch of trip versions and recompute the totals of its months."""
-        months = months_in(versions, "pickup_month")
-        known = self.seen.read_months(months).unionByName(versions)
-        self.seen.overwrite_months(one_per_trip(known, self.trip_columns), months)
-        self.totals.overwrite_months(self.total(self.seen.read_months(months)), months)
+    def days_changed(self, days: Sequence[date]) -> None:
+        self.totals.upsert(self.total(self.trips.read_days(days)), distinct_months(days))
 
 
 class MonthlySummaryStream(TripTotalsStream):
@@ -91,22 +133,27 @@ class MonthlySummaryStream(TripTotalsStream):
 
     @cached_property
     def totals(self) -> MonthlyTable:
-        names = ("report_month", "taxi_type", "total_trips", "total_monthly_revenue", "net_fare")
-        types = {name: MONTHLY_SUMMARY_TYPES[name] for name in names}
-        return self.table("monthly_summary", types, "report_month", key=["taxi_type"])
+        types = {"taxi_type": "string", "trips": "bigint", "revenue": "double", "fares": "double"}
+        key = ["pickup_day", "taxi_type"]
+        return self.table("daily_totals", types | PARTITION_TYPES, "pickup_month", key)
 
     def total(self, trips: DataFrame) -> DataFrame:
-        """A month whose trips were all displaced by voided versions is stored with zeros."""
+        """A day whose trips were all displaced by voided versions is stored with no trips."""
         counts = is_reportable()
-        return trips.groupBy(report_month(), "taxi_type").agg(
-            F.count_if(counts).alias("total_trips"),
-            money_sum(F.when(counts, F.col("total_amount"))).alias("total_monthly_revenue"),
-            money_sum(F.when(counts, F.col("fare_amount"))).alias("net_fare"),
+        return trips.groupBy(*PARTITION_TYPES, "taxi_type").agg(
+            F.count_if(counts).alias("trips"),
+            F.sum(F.when(counts, F.col("total_amount"))).alias("revenue"),
+            F.sum(F.when(counts, F.col("fare_amount"))).alias("fares"),
         )
 
     def result(self) -> DataFrame:
-        stored = self.totals.read().where("total_trips > 0")
-        return stored.selectExpr("*", "total_monthly_revenue / total_trips AS avg_revenue_per_trip")
+        days = self.totals.read().where("trips > 0")
+        months = days.groupBy(report_month(), "taxi_type").agg(
+            F.sum("trips").alias("total_trips"),
+            money_sum("revenue").alias("total_monthly_revenue"),
+            money_sum("fares").alias("net_fare"),
+        )
+        return months.selectExpr("*", "total_monthly_revenue / total_trips AS avg_revenue_per_trip")
 
 
 class HourlyDemandStream(TripTotalsStream):

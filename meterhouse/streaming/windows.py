@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterhouse.dataset import Issue
 from meterhouse.functions.numbers import money_sum
@@ -12,16 +12,21 @@ from meterhouse.functions.times import month_of, time_slot
 from meterhouse.operators.intervals import merge_close_spans
 from meterhouse.plans.landing import IN_FILE_MONTH
 from meterhouse.plans.summaries import IS_AIRPORT_TRIP
+from meterhouse.session import setting
 from meterhouse.sources.tables import MonthlyTable, months_in
 from meterhouse.streaming.job import StreamJob
 
 SPELL_GAP_SECONDS = 600
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class AirportRevenueStream(StreamJob):
     """Airport takings per pickup zone over one-hour windows that start every quarter hour.
 
-    The sums live in Spark's state store, and each batch upserts the windows that it changed.
+    No window ever closes, so the sums live in Spark's RocksDB state store and not on the heap. Each
+    batch upserts the windows that it changed.
     """
 
     taxi_types = ("yellow",)
@@ -56,6 +61,10 @@ class AirportRevenueStream(StreamJob):
         )
         return {"windows": takings.writeStream.outputMode("update").foreachBatch(self.apply_batch)}
 
+    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        with setting(self.spark, STATE_STORE_SETTING, STATE_ON_DISK):
+            return super().start(**trigger)
+
     def apply_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Store the new totals of the windows that one batch changed."""
         self.windows.upsert(changed)
@@ -115,7 +124,7 @@ class BusySpellStream(StreamJob):
             .where(f"batch_id IS NOT NULL OR (applied >= {batch_id}) IS NOT TRUE")
         )
         merged = _merge_spells(spans, group).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.pieces.overwrite_months(merged, months)
+        self.pieces.rewrite_months(merged, months)
 
     def result(self) -> DataFrame:
         return _merge_spells(self.pieces.read(), ["pickup_location_id"])

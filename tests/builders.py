@@ -55,6 +55,11 @@ def ride(pickup: str = "2025-01-10 08:00", seconds: float | None = 600, **values
     return USUAL_VALUES | times | values
 
 
+def rides(*changes: dict) -> list[dict]:
+    """Separate trips, a minute apart, that each differ from the usual ride as given."""
+    return [ride(f"2025-01-10 08:{minute:02d}", **own) for minute, own in enumerate(changes)]
+
+
 def raw_table(taxi_type: str, rows: Sequence[dict], reissued: bool = False) -> pa.Table:
     """The rows under one taxi type's raw names, in the types of first issues or of reissues."""
     plain = {datetime: TIME, int: WHOLE, float: NUMBER, str: TEXT}

@@ -1,11 +1,15 @@
 import os
+import shutil
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from meterhouse import Dataset, build_session
+from meterhouse.sources.tables import PartitionedTable
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
+from tests.comparison import values
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +70,34 @@ def data_dir(request):
 def dataset(spark, tmp_path_factory):
     """Builds a Dataset from the keyword arguments of ``write_tables``."""
     return lambda **tables: Dataset(spark, write_tables(tmp_path_factory.mktemp("data"), **tables))
+
+
+@pytest.fixture
+def result_of(spark, dataset):
+    """Runs a query on the tables that keyword arguments give, and returns its rows in order."""
+
+    def run(query, *parameters, **tables):
+        result = query(spark, dataset(**tables).folder, *parameters)
+        return values(result, *result.columns)
+
+    return run
+
+
+@pytest.fixture
+def crash_in_swap(monkeypatch):
+    """Within the block, a write to a table dies with its oldest month gone and not yet replaced."""
+    write = PartitionedTable._write
+
+    @contextmanager
+    def crashing(path):
+        def write_or_crash(table, rows, folder, *arguments, **options):
+            if folder != path:
+                return write(table, rows, folder, *arguments, **options)
+            shutil.rmtree(min(Path(path).glob("*=*")))
+            raise OSError("the application died")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="application died"):
+            patch.setattr(PartitionedTable, "_write", write_or_crash)
+            yield
+
+    return crashing

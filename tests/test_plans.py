@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
-from meterhouse import Dataset, Warehouse, jobs, reports
+from meterhouse import Dataset, Warehouse, jobs, reports, streaming
 from meterhouse.catalogue import QUERIES
+from meterhouse.sources.tables import MonthlyTable
 
 
 @pytest.fixture
@@ -51,7 +52,22 @@ def test_modelling_a_month_opens_only_its_landed_partition(spark, small_dir, pla
     assert len(filters) == 2 and all("= 2025)" in text and "= 7)" in text for text in filters)
 
 
-@pytest.mark.parametrize("name", reports.__all__)
-def test_reports_use_neither_python_workers_nor_all_pairs_joins(spark, small_dir, plan, name):
+@pytest.mark.parametrize(
+    "job, pushed_filter",
+    [
+        (jobs.monthly_summary_incremental, r"StringEndsWith\(source_file,-07.parquet\)"),
+        (jobs.borough_summary_incremental, r"GreaterThanOrEqual\(source_file,\w+_2025-05.parquet"),
+    ],
+)
+def test_a_refresh_scans_only_due_files(spark, small_dir, plan, monkeypatch, job, pushed_filter):
+    batches = []
+    monkeypatch.setattr(MonthlyTable, "upsert", lambda table, batch: batches.append(batch))
+    job(spark, small_dir)
+    scans = re.findall(r"(?:trips|reissues).parquet\]\nPushedFilters: (.*)", plan(batches[0]))
+    assert len(scans) == 4 and all(re.search(pushed_filter, filters) for filters in scans)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in streaming.__all__])
+def test_batch_queries_use_neither_python_workers_nor_all_pairs_joins(spark, small_dir, plan, name):
     steps = " ".join(operators(plan(QUERIES[name](spark, small_dir))))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", steps)

@@ -11,7 +11,7 @@ from meterhouse.definitions import sql_definition
 from meterhouse.streaming.landing import LandingStream
 from meterhouse.streaming.trips import FactStream, HourlyDemandStream, MonthlySummaryStream
 from meterhouse.streaming.windows import AirportRevenueStream, BusySpellStream
-from tests.builders import raw_table, ride
+from tests.builders import raw_table, ride, write_monthly_file
 from tests.comparison import assert_same_rows, run_sql, values
 
 
@@ -114,3 +114,32 @@ def test_a_late_pickup_joins_spells_across_the_end_of_a_month(dataset, tmp_path)
     assert feed.catch_up(ride("2025-02-01 00:00")).collect() == [
         (1, datetime(2025, 1, 31, 23, 50), datetime(2025, 2, 1, 0, 10), 3)
     ]
+
+
+@pytest.mark.parametrize("job_type", [FactStream, MonthlySummaryStream, HourlyDemandStream])
+def test_a_late_trip_rewrites_its_day_and_a_repeat_rewrites_nothing(dataset, tmp_path, job_type):
+    feed = Feed(dataset(), job_type, tmp_path)
+    feed.catch_up(ride("2025-01-10"), ride("2025-01-11"), ride("2025-01-12"))
+    before = set(feed.job().trips.read().inputFiles())
+    feed.catch_up(ride("2025-01-10 23:59:59"), ride("2025-01-11"))
+    changed = before ^ set(feed.job().trips.read().inputFiles())
+    assert {Path(file).parent.name for file in changed} == {"pickup_day=2025-01-10"}
+
+
+def test_a_batch_that_dies_in_its_swap_is_retried_without_loss(dataset, tmp_path, crash_in_swap):
+    feed = Feed(dataset(), FactStream, tmp_path)
+    feed.catch_up(ride(vendorid=1), ride("2025-02-01", vendorid=2))
+    with crash_in_swap(feed.job().trips.path):
+        feed.catch_up(ride(vendorid=3))
+    assert values(feed.catch_up(), "vendor_id") == [1, 2, 3]
+    assert values(feed.catch_up(ride("2025-03-01", vendorid=4)), "vendor_id") == [1, 2, 3, 4]
+
+
+def test_a_plain_monthly_file_lands_and_one_without_a_month_fails(dataset, tmp_path):
+    feed = Feed(dataset(), LandingStream, tmp_path)
+    (tmp_path / "inbox").mkdir()
+    write_monthly_file(tmp_path / "inbox" / "yellow", raw_table("yellow", [ride()]))
+    assert values(feed.catch_up(), "taxi_type", "year", "month") == [("yellow", 2025, 1)]
+    feed.deliver("yellow", raw_table("yellow", [ride()]).drop_columns("source_file"))
+    with pytest.raises(Exception, match="not named as a yellow monthly file"):
+        feed.catch_up()
