@@ -83,5 +83,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Id and text beside the whole ``document``, whose columns no result column can then replace."""
+    """Id and text beside the whole ``document``, whose columns no result can then replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
