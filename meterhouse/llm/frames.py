@@ -43,6 +43,14 @@ def with_fields(rows: DataFrame, result: Column, fields: Sequence[str] = ()) ->
     return _unpacked(rows.withColumn(name, result), name, fields)
 
 
+def by_shuffle(side: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus for its join with the texts.
+
+    It never passes through the driver, however small it looks, and the texts need not be sorted.
+    """
+    return side.hint("shuffle_hash")
+
+
 def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """The rows with the columns of ``findings``, which has a unique ``key``; null without a match.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import batches, chosen_path
 from meterhouse.llm.chosen_path import Wave
 from meterhouse.llm.components import connected_components, lowest_connected
-from meterhouse.llm.frames import row_key, unused_name, whole_text, with_findings
+from meterhouse.llm.frames import by_shuffle, row_key, unused_name, whole_text, with_findings
 from meterhouse.llm.words import index_words, window_hashes
 from meterhouse.sources.scratch import Store, stored, working_tables
 
@@ -52,7 +52,7 @@ def jaccard_join(
     sort last. Rows with the same id and text are linked and get the same result.
     """
     classes = _classify(docs, threshold, shingle_words, recall, id_col, text_col)
-    return with_findings(docs, row_key(id_col, text_col), classes)
+    return with_findings(docs, row_key(id_col, text_col), by_shuffle(classes))
 
 
 def drop_near_duplicates(
@@ -76,7 +76,7 @@ def drop_near_duplicates(
         docs.withColumn(key, row_key(id_col, text_col))
         .withColumn(place, F.row_number().over(among_repeats))
         .where(F.col(place) == 1)
-        .join(leaders, key)
+        .join(by_shuffle(leaders), key)
         .drop(key, place)
     )
 
@@ -175,7 +175,7 @@ def _tiles(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
         "first.key", "node", "copies", "component", "coalesce(blocks, 1) AS blocks"
     )
     return (
-        texts.join(store(placed), "key")
+        texts.join(by_shuffle(store(placed)), "key")
         .selectExpr("*", "pmod(xxhash64(key), blocks) AS own")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
         .selectExpr(
