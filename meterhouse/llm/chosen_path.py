@@ -114,14 +114,20 @@ def _in_company(members: DataFrame, store: Store) -> DataFrame:
 def _hubs_of_dense_buckets(members: DataFrame, least_agreement: float) -> DataFrame:
     """A member, ``other``, of each bucket in which two sketches agree that much on average."""
     sample = members.where(f"pmod(xxhash64(path, node), size) < {DENSITY_SAMPLE_SETS}")
-    entries = sample.repartition("path").selectExpr("*", f"explode(sequence(1, {ORDERS})) AS place")
-    alike = entries.groupBy("path", "place", F.expr("substring(sketch, place, 1)")).agg(
-        F.count("*").alias("sets"), F.min("node").alias("other")
+    buckets = sample.groupBy("path").agg(
+        F.min("node").alias("other"), F.collect_list("sketch").alias("sketches")
     )
-    sampled = F.sum("sets") / ORDERS
-    agreement = F.try_divide(F.expr("sum(sets * (sets - 1))"), ORDERS * sampled * (sampled - 1))
-    buckets = alike.groupBy("path").agg(F.min("other").alias("other"), agreement.alias("agreement"))
-    return buckets.where(F.col("agreement") >= least_agreement).drop("agreement")
+    agreement = F.arrow_udf(_mean_agreement, "double")("sketches")
+    return buckets.where(agreement >= least_agreement).drop("sketches")
+
+
+def _mean_agreement(samples: pa.Array) -> pa.Array:
+    means = []
+    for sample in samples:
+        sketches = batches.raw_bytes(sample.values)[0].reshape(-1, ORDERS)
+        left, right = np.triu_indices(len(sketches), 1)
+        means.append(np.mean(sketches[left] == sketches[right]) if len(left) else 0.0)
+    return pa.array(means, pa.float64())
 
 
 def _split(members: DataFrame, threshold: float) -> DataFrame:
