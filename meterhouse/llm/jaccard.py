@@ -174,18 +174,16 @@ def _tiles(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     placed = members.join(store(cuts), "component", "left").selectExpr(
         "first.key", "node", "copies", "component", "coalesce(blocks, 1) AS blocks"
     )
+    # A group's tiles have consecutive numbers, so they are dealt to the tasks in turn.
+    later, earlier = "greatest(own, facing)", "least(own, facing)"
+    tile = f"shiftright(xxhash64(component), 1) + {later} * ({later} + 1) DIV 2 + {earlier}"
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         texts.join(by_shuffle(store(placed)), "key")
         .selectExpr("*", "pmod(xxhash64(key), blocks) AS own")
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
-        .selectExpr(
-            "xxhash64(component, least(own, facing), greatest(own, facing)) AS tile",
-            "int(sign(own - facing)) AS side",
-            "node",
-            "copies",
-            "text",
-        )
-        .repartition("tile")
+        .selectExpr(f"{tile} AS tile", "int(sign(own - facing)) AS side", "node", "copies", "text")
+        .repartitionById(tasks, F.expr(f"int(pmod(tile, {tasks}))"))
         .sortWithinPartitions("tile", "side")
     )
 
