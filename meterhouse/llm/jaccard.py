@@ -1,36 +1,29 @@
 """The self-join of documents on the Jaccard similarity of their word shingles.
 
 Documents with equal shingle sets become one node. The chosen-path search gathers nodes that may be
-similar into groups, working on small sketches. Only the texts in such groups meet again, in tiles
-of bounded size that compute exact similarities. A tile counts its links and reports what they
-connect, so pairs never become rows.
+similar into groups, working on small sketches (see ``chosen_path``). Only the texts in such groups
+meet again, to have their exact similarities computed (see ``tiles``).
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.llm import batches, chosen_path
 from meterhouse.llm.chosen_path import Wave
-from meterhouse.llm.components import connected_components, lowest_connected
+from meterhouse.llm.components import connected_components
 from meterhouse.llm.frames import by_shuffle, row_key, unused_name, whole_text, with_findings
-from meterhouse.llm.words import index_words, window_hashes
+from meterhouse.llm.shingles import shingle_sets
+from meterhouse.llm.tiles import Verifier
+from meterhouse.schemas import quoted
 from meterhouse.sources.scratch import Store, stored, working_tables
 
-BLOCK_SETS = 256
-BLOCK_SHINGLES = 500_000
-MATRIX_COLUMNS = 4096
-
 SET_SCHEMA = "digest binary, size long, sketch binary, paths array<long>"
 
-Batches = Iterable[pa.RecordBatch]
-
 
 def jaccard_join(
     docs: DataFrame,
@@ -51,7 +44,8 @@ def jaccard_join(
     shingle, so null, empty and blank texts are copies of each other. Ids may repeat, and null ids
     sort last. Rows with the same id and text are linked and get the same result.
     """
-    classes = _classify(docs, threshold, shingle_words, recall, id_col, text_col)
+    texts = _keyed_texts(docs, id_col, text_col)
+    classes = _classify(texts, threshold, shingle_words, recall, Verifier.all_links)
     return with_findings(docs, row_key(id_col, text_col), by_shuffle(classes))
 
 
@@ -65,12 +59,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of ``jaccard_join``: one with the lowest id, columns unchanged.
 
-    The other columns decide between rows that have the same id and text.
+    The other columns decide between rows that have the same id and text. Links are not counted, so
+    a large group of near copies costs in proportion to its size and not to its square.
     """
-    classes = _classify(docs, threshold, shingle_words, recall, id_col, text_col)
+    texts = _keyed_texts(docs, id_col, text_col)
+    classes = _classify(texts, threshold, shingle_words, recall, Verifier.connecting_links)
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
     leaders = classes.where("leads_class").select(F.col("key").alias(key))
-    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != text_col]
+    others = [quoted(name) for name in docs.columns if name != text_col]
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct(key, *others)))
     return (
         docs.withColumn(key, row_key(id_col, text_col))
@@ -81,30 +77,24 @@ def drop_near_duplicates(
     )
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles. No set is empty."""
-    words = index_words(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
-    spellings = batches.python_values(words.spellings.cast(pa.binary()))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
-    sizes = np.maximum(words.per_text, width)
-    owners, places = batches.owners_and_places(sizes)
-    padded = np.zeros(len(owners), np.uint64)
-    padded[places < words.per_text[owners]] = hashes[words.codes]
-    _, shingles = window_hashes(padded, owners, width)
-    return list(map(batches.distinct, np.split(shingles, np.cumsum(sizes - width + 1)[:-1])))
+def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    texts = docs.select(row_key(id_col, text_col), id_col, whole_text(text_col))
+    return texts.toDF("key", "id", "text")
 
 
 def _classify(
-    docs: DataFrame, threshold: float, width: int, recall: float, id_col: str, text_col: str
+    texts: DataFrame,
+    threshold: float,
+    width: int,
+    recall: float,
+    verify: Callable[[Verifier, DataFrame], DataFrame],
 ) -> DataFrame:
     """The result columns of ``jaccard_join`` for every row ``key``."""
     if not (0 < threshold <= 1 and 0 < recall < 1 and width >= 1):
         raise ValueError("needs 0 < threshold <= 1, 0 < recall < 1 and shingles of a word or more")
-    texts = docs.select(row_key(id_col, text_col), id_col, whole_text(text_col))
-    texts = texts.toDF("key", "id", "text")
     first_wave = Wave.planned(threshold, 1 - recall, seed=0)
 
-    with working_tables(docs.sparkSession) as store:
+    with working_tables(texts.sparkSession) as store:
         rows = store(_describe_sets(texts, width, first_wave))
         sets = store(_distinct_sets(rows))
         nodes = sets.select("digest", "node")
@@ -115,10 +105,9 @@ def _classify(
             again = _describe_sets(texts, width, wave).dropDuplicates(["digest"])
             return store(again.join(nodes, "digest"))
 
-        groups = store(_candidate_groups(sketched, first_wave, 1 - recall, store))
-        compare = partial(_compare_tiles, width=width, threshold=threshold)
-        tiles = _tiles(groups.join(sets, "node"), texts, store)
-        found = store(tiles.mapInArrow(compare, "node long, other long, links long"))
+        groups = _candidate_groups(sketched, first_wave, 1 - recall, store).toDF("node", "group")
+        members = store(groups.join(sets.select("node", "first.key", "size", "copies"), "node"))
+        found = verify(Verifier(texts, width, threshold, store), members)
         classes = store(_classes_of_sets(sets, found, store))
         return stored(
             rows.select("key", "digest")
@@ -164,70 +153,6 @@ def _candidate_groups(
         wave = Wave.planned(wave.threshold, allowed_miss, wave.seed + 1)
 
 
-def _tiles(members: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
-    """The members' texts, sorted by ``tile``: a pair of the blocks that their group is cut into.
-
-    ``side`` tells the two blocks apart as -1 and 1, and is 0 where a block meets itself.
-    """
-    needed = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES}))"
-    cuts = members.groupBy("component").agg(F.expr(needed).alias("blocks")).where("blocks > 1")
-    placed = members.join(store(cuts), "component", "left").selectExpr(
-        "first.key", "node", "copies", "component", "coalesce(blocks, 1) AS blocks"
-    )
-    # A group's tiles have consecutive numbers, so they are dealt to the tasks in turn.
-    later, earlier = "greatest(own, facing)", "least(own, facing)"
-    tile = f"shiftright(xxhash64(component), 1) + {later} * ({later} + 1) DIV 2 + {earlier}"
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        texts.join(by_shuffle(store(placed)), "key")
-        .selectExpr("*", "pmod(xxhash64(key), blocks) AS own")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
-        .selectExpr(f"{tile} AS tile", "int(sign(own - facing)) AS side", "node", "copies", "text")
-        .repartitionById(tasks, F.expr(f"int(pmod(tile, {tasks}))"))
-        .sortWithinPartitions("tile", "side")
-    )
-
-
-def _compare_tiles(members: Batches, width: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Per linked member of a tile: the rows it ``links`` to there and the lowest node it reaches."""
-    for batch in batches.whole_groups(batches.small_batches(members, "text"), "tile"):
-        sets = shingle_sets(batch["text"], width)
-        sides, nodes, copies = (batch[name].to_numpy() for name in ("side", "node", "copies"))
-        starts = batches.run_starts(batch["tile"].to_numpy())
-        pairs = [
-            start + _similar_pairs(sets[start:stop], sides[start:stop], threshold)
-            for start, stop in zip(starts, [*starts[1:], len(batch)])
-        ]
-        left, right = np.concatenate(pairs, axis=1)
-        links = np.zeros(len(batch), np.int64)
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        lowest = lowest_connected(nodes, left, right)
-        yield pa.record_batch({"node": nodes, "other": lowest, "links": links}).filter(links > 0)
-
-
-def _similar_pairs(sets: Sequence[np.ndarray], sides: np.ndarray, threshold: float) -> np.ndarray:
-    """The two rows of positions of a tile's similar pairs, from a product of incidence matrices."""
-    sizes = np.array(list(map(len, sets)))
-    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    holders = np.diff(batches.run_starts(shingles[order]), append=len(order))
-    owners = np.repeat(np.arange(len(sets)), sizes)[order[np.repeat(holders > 1, holders)]]
-    columns, _ = batches.owners_and_places(holders[holders > 1])
-
-    common = np.zeros((len(left), len(right)))
-    cuts = batches.run_starts(columns // MATRIX_COLUMNS)
-    for start, stop in zip(cuts, [*cuts[1:], len(columns)]):
-        places = columns[start:stop] % MATRIX_COLUMNS
-        holds = np.zeros((len(sets), places[-1] + 1), np.float32)
-        holds[owners[start:stop], places] = 1
-        common += holds[left] @ holds[right].T
-    similar = common / (sizes[left, None] + sizes[right] - common) >= threshold
-    in_left, in_right = np.nonzero(similar & (left[:, None] < right))
-    return np.stack([left[in_left], right[in_right]])
-
-
 def _classes_of_sets(sets: DataFrame, found: DataFrame, store: Store) -> DataFrame:
     """Per ``digest``: its ``n_links`` and the id, size and ``leader`` row of its class."""
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
