@@ -136,7 +136,7 @@ CASCADE = (
 
 
 def compile_grammar() -> list[list[tuple[int, tuple[int, ...]]]]:
-    """The composed cascade as a table: by state and symbol, the next state and the patterns written.
+    """The composed cascade as a table: by state and symbol, the next state and what is written.
 
     State 0 is the start, and patterns are positions in ``PATTERNS``.
     """

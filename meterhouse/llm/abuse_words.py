@@ -1,4 +1,4 @@
-"""The words that the abuse grammar knows: a small built-in list, and insults learned from labels."""
+"""The words that the abuse grammar knows: a built-in list, and insults learned from labels."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

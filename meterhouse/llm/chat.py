@@ -26,7 +26,8 @@ STATES = [(role, opens) for role in ROLES for opens in (True, False)]
 # A speaker marker as in "<|name|>", "[name]", "### Name:", "**Name:**" and "Name:".
 _NAME = r"([^\W\d_][\w .'-]{0,23})"
 MARKER = re.compile(
-    rf" {{0,3}}(?:<\|{_NAME}\|>|\[{_NAME}\]:?|#+ {_NAME}:|\*\*{_NAME}(?::\*\*|\*\*:)|{_NAME}:)(?: |$)"
+    rf" {{0,3}}(?:<\|{_NAME}\|>|\[{_NAME}\]:?|#+ {_NAME}:|\*\*{_NAME}(?::\*\*|\*\*:)|{_NAME}:)"
+    r"(?: |$)"
 )
 
 # What a line shows. The state before it is counted as one more feature, to give the transitions.
@@ -51,7 +52,7 @@ class Line(NamedTuple):
 
 
 class TranscriptModel(NamedTuple):
-    """Log-probabilities: of the first state, of each step, and of each feature's values by state."""
+    """Log-probabilities of the first state, of each step, and of the values of each feature."""
 
     start: np.ndarray
     steps: np.ndarray
@@ -84,7 +85,7 @@ def fit_transcript_model(
     steps = np.array([tables[PREVIOUS_STATE][str(state)] for state in (START, *range(len(STATES)))])
     # A line can continue only the role of the line before it.
     roles_before = [None, *(role for role, _ in STATES)]
-    possible = np.array([[opens or role == last for role, opens in STATES] for last in roles_before])
+    possible = [[opens or role == last for role, opens in STATES] for last in roles_before]
     steps = np.where(possible, np.log(steps / steps.sum(axis=1, keepdims=True)), -np.inf)
     emissions = []
     for feature in FEATURES:
@@ -115,11 +116,11 @@ def format_transcripts(
 
 
 def render_chat(turns_col: str) -> Column:
-    """An array of turns as ChatML. Delimiters within a content are broken, so it cannot end a turn."""
+    """An array of turns as ChatML. Delimiters in a content are broken, so it cannot end a turn."""
 
     def render(turn: Column) -> Column:
         content = F.regexp_replace(turn["content"], r"<\|(?=im_(?:start|end)\|>)", "< |")
-        return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), content, F.lit(f"{TURN_END}\n"))
+        return F.format_string(f"{TURN_START}%s\n%s{TURN_END}\n", turn["role"], content)
 
     return F.array_join(F.transform(turns_col, render), "")
 

@@ -59,8 +59,9 @@ def find_contamination(
         part_count = max(math.ceil((index_bytes or 0) / broadcast_bytes), 1)
         part = F.pmod(F.xxhash64("window"), F.lit(part_count))
         shingles = _corpus_shingles(corpus, widths or [shingle_words])
+        most_shingles = window_words - shingle_words + 1
         found = [
-            _occurrences(shingles, windows.where(part == n), window_words - shingle_words + 1, store)
+            _occurrences(shingles, windows.where(part == n), most_shingles, store)
             for n in range(part_count)
         ]
         findings = stored(_per_document(reduce(DataFrame.union, found), item_windows))
@@ -78,7 +79,7 @@ def _words(text: Column) -> Column:
 
 
 def _word_hashes(words_col: str) -> Column:
-    """Hashes that are equal for matching words. Folding every letter is cheaper than A to Z alone."""
+    """Hashes that are equal for matching words. Folding all letters is faster than only A to Z."""
     return F.transform(words_col, lambda word: F.xxhash64(F.lower(word)))
 
 
@@ -97,7 +98,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _shingle_sets(item_windows: DataFrame, shingle_words: int, containment: float) -> DataFrame:
-    """Each distinct window with its ``shingles``, how many are ``needed`` and its index ``bytes``."""
+    """Each distinct window with its ``shingles``, the number ``needed`` and its index ``bytes``."""
     prefix_size = "(size(shingles) - needed + 1)"
     entry_bytes = f"((width + 1) * octet_length(window) + size(shingles) * {INDEX_ENTRY_BYTES})"
     derived = {

@@ -30,7 +30,7 @@ FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-PARAGRAPH_TAGS = HEADING_TAGS | {"p", "pre", "li", "dd", "dt", "blockquote", "figcaption", "caption"}
+PARAGRAPH_TAGS = HEADING_TAGS | frozenset("p pre li dd dt blockquote figcaption caption".split())
 PART_OF_TEXT_TAGS = PARAGRAPH_TAGS | {"ul", "ol", "dl", "table", "thead", "tbody", "tr", "figure"}
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 COMMAS = re.compile("[,，、،]")
@@ -113,7 +113,7 @@ def _subtree_totals(page: Outline, amounts: Iterable[tuple[Element, int]]) -> Co
 def _furniture(page: Outline) -> set[Element]:
     """The elements that are, or lie in, something that surrounds the article.
 
-    An article's own header is not one, and neither is a wrapper such as ``<div class="has-sidebar">``
+    An article's own header is not one, and neither is a wrapper like ``<div class="has-sidebar">``
     that holds the main element, or the headline and most of the prose.
     """
     plain = ((t.element, len(t.characters.strip())) for t in page.texts if not t.element.linked)

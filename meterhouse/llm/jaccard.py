@@ -130,7 +130,7 @@ def _describe_sets(texts: DataFrame, width: int, wave: Wave) -> DataFrame:
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    """One ``node`` per set, with its ``first`` row and its ``copies``. Store it to fix the nodes."""
+    """One ``node`` per set, with its ``first`` row and ``copies``. Store it to fix the nodes."""
     sets = rows.groupBy("digest").agg(
         F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key")).alias("first"),
         F.count("*").alias("copies"),
@@ -142,7 +142,7 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _candidate_groups(
     sketched: Callable[[Wave], DataFrame], wave: Wave, allowed_miss: float, store: Store
 ) -> DataFrame:
-    """The ``component`` of each node that may have a link, after as many runs as the recall needs."""
+    """The ``component`` of each node that may have a link, after the runs that the recall needs."""
     links = []
     while True:
         found, miss_chance = chosen_path.search(sketched(wave), wave, store)

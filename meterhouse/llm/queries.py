@@ -85,7 +85,7 @@ def unigram_token_counts(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much of it lies in repeats of 200 bytes or more, and a digest of the rest."""
+    """Per document: how much lies in repeats of 200 bytes or more, and a digest of the rest."""
     return find_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.octet_length(whole_text("text")).cast("long").alias("n_bytes"),
@@ -133,7 +133,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its defect counts, its distance from the corpus's languages, and the verdict."""
+    """Per document: its defect counts, its distance from the nearest language, and the verdict."""
     docs = read_table(spark, data_dir, "documents")
     return judge_quality(docs.select("doc_id", "text"), language_references(docs)).drop("text")
 

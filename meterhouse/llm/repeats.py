@@ -97,7 +97,7 @@ def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _list_stretches(texts: Batches, length: int) -> Batches:
-    """The stretches of the texts. Of those with one fingerprint, a batch salts all but the first."""
+    """The stretches of the texts. Of those with one fingerprint, a batch salts all but one."""
     for batch in batches.small_batches(texts, "data"):
         chunks = list(find_stretches(*batches.raw_bytes(batch["data"]), length))
         if not chunks:
@@ -190,7 +190,7 @@ def _spans(suffixes: pa.RecordBatch, back, forth, open_windows: pa.Array) -> pa.
 
 
 def _compare_across_buckets(found: DataFrame) -> DataFrame:
-    """The settled spans, and the open ones that two buckets reported. Each reports a window once."""
+    """The settled spans, and the open ones that two buckets reported. None reports one twice."""
     buckets = F.count("*").over(Window.partitionBy("open_window"))
     crossing = found.where("open_window IS NOT NULL").withColumn("buckets", buckets)
     settled = found.where("open_window IS NULL").select("key", "start", "stop")

@@ -26,7 +26,7 @@ class SortedStrings:
         self._shared = np.append(width, differs.argmax(axis=1))
 
     def prefix_classes(self, rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per row, a number for its first ``length`` bytes and whether they open or end the order."""
+        """Per row, a number for its first ``length`` bytes, and whether they come first or last."""
         classes = np.cumsum(self._shared < length)
         chosen = classes[self._ranks[rows]]
         return chosen, (chosen == classes[0]) | (chosen == classes[-1])

@@ -61,7 +61,8 @@ class Verifier:
         largest = F.expr("max_by(component, struct(count, component)) AS largest")
         left_out = ~F.col("seeking") & F.expr("(component = largest) IS NOT TRUE")
         marked = large.join(self.store(counts.groupBy("group").agg(largest)), "group", "left")
-        return first.union(self._compare(marked.select(*members.columns, left_out.alias("seeking"))))
+        second = self._compare(marked.select(*members.columns, left_out.alias("seeking")))
+        return first.union(second)
 
     def _compare(self, members: DataFrame) -> DataFrame:
         """Compare each ``seeking`` member with all others of its group.

@@ -119,7 +119,8 @@ def _fit_weights(
 
     def loss(weights: np.ndarray) -> float:
         log_odds, shift = features @ weights, weights - prior
-        return counts @ (np.logaddexp(0, log_odds) - toxic * log_odds) + shift @ precision @ shift / 2
+        surprise = counts @ (np.logaddexp(0, log_odds) - toxic * log_odds)
+        return surprise + shift @ precision @ shift / 2
 
     weights = prior
     for _ in range(MAX_NEWTON_STEPS):

@@ -103,7 +103,8 @@ def _expressions(
     """The ``digest`` of each host suffix and path prefix of these lengths that a URL has."""
 
     def each_up_to(sizes: Sequence[int], limit: Column) -> Column:
-        return F.explode(F.filter(F.lit(list(sizes)).cast("array<int>"), lambda size: size <= limit))
+        listed = F.lit(list(sizes)).cast("array<int>")
+        return F.explode(F.filter(listed, lambda size: size <= limit))
 
     expanded = urls.withColumn("labels", each_up_to(label_counts, _label_count(F.col("host"))))
     expanded = expanded.withColumn("length", each_up_to(path_lengths, F.length("path")))
