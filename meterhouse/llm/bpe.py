@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm import batches
+from meterhouse.llm.frames import with_fields
 from meterhouse.llm.words import WordCache, index_words
 
 # The customary split of byte-level vocabularies: contractions, letters, digits, others, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-Database = duckdb.DuckDBPyConnection
-
 ROWS_PER_QUERY = 200_000
 WINDOW_BYTES = 192
 OVERLAP_BYTES = 64
@@ -119,30 +118,59 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     tokens = vocabulary.tokens
 
     def decode_ids(id_lists: pa.Array) -> pa.Array:
-        sizes = id_lists.value_lengths().fill_null(0).to_numpy()
-        with _connect() as database:
-            in_hex = database.from_arrow(pa.table(tokens)).select("token, hex(bytes) AS digits")
-            in_hex.create("token_digits")
-            parts = batches.bounded_slices(sizes, ROWS_PER_QUERY)
-            decoded = [_join_bytes(database, id_lists[part], sizes[part]) for part in parts]
-        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+        return _Decoder(tokens).decode_ids(id_lists)
 
     return docs.withColumn("decoded", F.arrow_udf(decode_ids, "binary")(ids_col))
 
 
-def _connect() -> Database:
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Like ``encode``, and add ``round_trips``: whether the ids decode to the text again.
+
+    Both are done in one step, so the ids do not travel to a second Python worker.
+    """
+
+    def start_task() -> batches.ArrayFunction:
+        encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary.tokens)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode_texts(texts)
+            same = pc.equal(decoder.decode_ids(ids), texts.cast(pa.binary()))
+            return batches.struct_of(token_ids=ids, round_trips=same)
+
+        return there_and_back
+
+    schema = "token_ids array<int>, round_trips boolean"
+    return with_fields(docs, batches.map_texts(text_col, start_task, schema))
+
+
+def _connect() -> duckdb.DuckDBPyConnection:
     """An in-memory database that keeps to the task's one core and never spills."""
     return duckdb.connect(config={"threads": 1, "temp_directory": ""})
 
 
-def _join_bytes(database: Database, lists: pa.Array, sizes: np.ndarray) -> pa.Array:
-    owners, places = np.array(batches.owners_and_places(sizes), np.int32)
-    database.register("ids", pa.table({"list": owners, "place": places, "token": lists.flatten()}))
-    decoded = [None if size else b"" for size in sizes]
-    for owner, joined, known in database.execute(JOIN_TOKEN_BYTES_SQL).fetchall():
-        if known == sizes[owner]:
-            decoded[owner] = joined
-    return pa.array(decoded, pa.binary())
+class _Decoder:
+    """A database with the bytes of every token."""
+
+    def __init__(self, tokens: pa.RecordBatch):
+        self._database = _connect()
+        in_hex = self._database.from_arrow(pa.table(tokens)).select("token, hex(bytes) AS digits")
+        in_hex.create("token_digits")
+
+    def decode_ids(self, id_lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        sizes = id_lists.value_lengths().fill_null(0).to_numpy()
+        parts = batches.bounded_slices(sizes, ROWS_PER_QUERY)
+        decoded = [self._join_bytes(id_lists[part].flatten(), sizes[part]) for part in parts]
+        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+
+    def _join_bytes(self, ids: pa.Array, sizes: np.ndarray) -> pa.Array:
+        owners, places = np.array(batches.owners_and_places(sizes), np.int32)
+        self._database.register("ids", pa.table({"list": owners, "place": places, "token": ids}))
+        decoded = [None if size else b"" for size in sizes]
+        for owner, joined, known in self._database.execute(JOIN_TOKEN_BYTES_SQL).fetchall():
+            if known == sizes[owner]:
+                decoded[owner] = joined
+        return pa.array(decoded, pa.binary())
 
 
 class _Encoder:
