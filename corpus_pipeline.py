@@ -54,14 +54,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its text again."""
-    vocabulary = byte_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.selectExpr(
-        "doc_id",
-        "token_ids",
-        "bigint(size(token_ids)) AS n_tokens",
-        "decoded = binary(coalesce(text, '')) AS round_trips",
-    )
+    encoded = bpe.encode_and_verify(docs.select("doc_id", "text"), byte_vocabulary())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trips")
 
 
 STAGES = [
