@@ -23,6 +23,7 @@ from meterhouse.sources.lookups import Lookups
 from meterhouse.sources.raw import RawFolder
 from meterhouse.sources.scratch import checkpoint
 from meterhouse.sources.storage import exists
+from meterhouse.streaming.landing import TARGET_FILE_BYTES, streamed_folders
 
 SHOWN_ROWS = 50
 
@@ -110,6 +111,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--lookups", required=True, help="folder or warehouse with the lookups")
     stream.add_argument("--every", help="keep running at this interval, such as '15 minutes'")
 
+    compact = command("compact", _compact, period)
+    compact.add_argument("--state", required=True, help="folder of the landing stream")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+
     commands.add_parser("list", help="List the queries.")
     return parser
 
@@ -223,6 +228,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         _deliver(job.result(), args)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the landing stream's small files, and list those that have been replaced."""
+    for folder in streamed_folders(spark, args.state).values():
+        folder.compact(args.months and month_range(*args.months), args.target_bytes)
+        for file in folder.replaced_files():
+            print(file)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.warehouse, namespace=args.namespace)
     if not exists(spark, warehouse.lookups.zones_path):

@@ -51,7 +51,7 @@ def load_arrived(warehouse: Warehouse, inbox: str) -> list[str]:
     neither hidden nor named as a monthly file fails the run before it writes.
     """
     spark = warehouse.spark
-    names = [name for name in storage.list_names(spark, inbox) if not storage.is_hidden(name)]
+    names = storage.visible_names(spark, inbox)
     monthly = {file_name(t, month) for t in TAXI_TYPES for month in months_named(names, t)}
     if strays := sorted(set(names) - monthly):
         raise ValueError(f"{strays} in {inbox} name no taxi type and month")

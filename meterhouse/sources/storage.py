@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can read."""
 
+from contextlib import closing
 from hashlib import sha256
 from posixpath import join
 from uuid import uuid4
@@ -7,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 HADOOP_PATH = "org.apache.hadoop.fs.Path"
+HIDDEN = ("_", ".")
 
 
 def _resolve(spark: SparkSession, location):
@@ -47,9 +49,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark passes over a file or folder of this name."""
-    return name.startswith(("_", "."))
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """Like ``list_names``, without those that Spark passes over."""
+    return [name for name in list_names(spark, folder) if not name.startswith(HIDDEN)]
 
 
 def fingerprint(spark: SparkSession, location: str) -> str:
@@ -68,7 +70,7 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     entries = file_system.listStatusIterator(path)
     while entries.hasNext():
         name = entries.next().getPath().getName()
-        if not is_hidden(name):
+        if not name.startswith(HIDDEN):
             return join(folder, name)
     return None
 
@@ -79,6 +81,22 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def add_text_file(spark: SparkSession, folder: str, text: str) -> None:
+    """Put a uniquely named file into a folder, where it becomes visible only when complete."""
+    name = uuid4().hex
+    file_system, path = _resolve(spark, join(folder, f"_{name}"))
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+    move(spark, join(folder, f"_{name}"), join(folder, name))
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The whole content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     file_system, path = _resolve(spark, folder)

@@ -6,6 +6,7 @@ and return its final result.
 """
 
 from meterhouse.streaming.replay import (
+    compact_streamed_months,
     stream_fact_upsert,
     stream_hourly_zone_demand,
     stream_land_files,
@@ -15,6 +16,7 @@ from meterhouse.streaming.replay import (
 )
 
 __all__ = [
+    "compact_streamed_months",
     "stream_fact_upsert",
     "stream_hourly_zone_demand",
     "stream_land_files",

@@ -1,37 +1,137 @@
-"""Continuous landing."""
+"""Continuous landing, and compaction of the small files that it leaves."""
 
-from posixpath import join
+import json
+import math
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from datetime import date
+from functools import cached_property
+from posixpath import dirname, join
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse.dataset import Issue
 from meterhouse.plans.landing import landed_rows
-from meterhouse.schemas import ddl, landed_types
+from meterhouse.schemas import TAXI_TYPES, ddl, landed_types
+from meterhouse.session import map_concurrently
+from meterhouse.sources import storage
 from meterhouse.sources.raw import union_by_name
+from meterhouse.sources.tables import no_rows
 from meterhouse.streaming.job import StreamJob
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+COMPACTIONS_FOLDER = "_compactions"
+FILE_IN_MONTH = re.compile(r"year=(\d+)/month=(\d+)/[^/]+$")
 
-class LandingStream(StreamJob):
-    """Appends rows picked up in their file's month to one folder per type, by year and month.
 
-    Spark's file sink logs the files of each batch, so readers see every row exactly once.
+class StreamedFolder:
+    """One taxi type's streamed rows, in files that are named by their path within the folder.
+
+    Spark's file sink logs the files of each batch. Each compaction adds a record of the files it
+    wrote and those they replace, and that one small file is all that makes it take effect. So
+    ``read`` sees every row once at any moment, and the stream can go on meanwhile.
     """
 
+    def __init__(self, spark: SparkSession, path: str, taxi_type: str):
+        self.spark = spark
+        self.path = path
+        self.types = landed_types(taxi_type)
+
+    def read(self) -> DataFrame:
+        """All rows, from the live files."""
+        return self._scan(file for files in self.live_files().values() for file in files)
+
+    def live_files(self) -> dict[date, list[str]]:
+        """The files that hold each month's rows, oldest month first."""
+        streamed = self.spark.read.schema(ddl(self.types)).parquet(self.path).inputFiles()
+        added, replaced = self._compacted()
+        by_month = defaultdict(list)
+        for match in map(FILE_IN_MONTH.search, [*streamed, *added]):
+            if match[0] not in replaced:
+                by_month[date(int(match[1]), int(match[2]), 1)].append(match[0])
+        return dict(sorted(by_month.items()))
+
+    def replaced_files(self) -> list[str]:
+        """The files that no new ``read`` uses. They are left in place for the reads under way."""
+        return [join(self.path, file) for file in sorted(self._compacted()[1])]
+
+    def size_of(self, files: Iterable[str]) -> int:
+        """The bytes in some of the files."""
+        return sum(storage.folder_size(self.spark, join(self.path, file)) for file in files)
+
+    def compact(
+        self,
+        months: Collection[date] | None = None,
+        target_bytes: int = TARGET_FILE_BYTES,
+        before_record: Callable[[], None] | None = None,
+    ) -> None:
+        """Rewrite those of the months (default: all) that have more files than their size needs.
+
+        :param before_record: called while old and new files both exist; raising stops it there.
+        """
+        due = [
+            (files, needed)
+            for month, files in self.live_files().items()
+            if months is None or month in months
+            if len(files) > (needed := math.ceil(self.size_of(files) / target_bytes))
+        ]
+        written = map_concurrently(self.spark, lambda month: self._rewrite(*month), due)
+        if before_record:
+            before_record()
+        if due:
+            added = [file for files in written for file in files]
+            replaced = [file for files, _ in due for file in files]
+            record = json.dumps({"added": added, "replaced": replaced})
+            storage.add_text_file(self.spark, join(self.path, COMPACTIONS_FOLDER), record)
+
+    def _rewrite(self, files: list[str], count: int) -> list[str]:
+        """Merge one month's files into at most ``count`` beside them, without a shuffle."""
+        work = storage.OwnFolder(self.spark, join(self.path, COMPACTIONS_FOLDER, "_work"))
+        rows = self._scan(files).drop("year", "month")
+        rows.coalesce(count).write.parquet(work.location, mode="append")
+        month, names = dirname(files[0]), storage.visible_names(self.spark, work.location)
+        for name in names:
+            storage.move(self.spark, join(work.location, name), join(self.path, month, name))
+        work.remove()
+        return [join(month, name) for name in names]
+
+    def _compacted(self) -> tuple[set[str], set[str]]:
+        """The files that compactions have added, and those that they have replaced."""
+        folder, added, replaced = join(self.path, COMPACTIONS_FOLDER), set(), set()
+        for name in storage.visible_names(self.spark, folder):
+            record = json.loads(storage.read_text(self.spark, join(folder, name)))
+            added.update(record["added"])
+            replaced.update(record["replaced"])
+        return added, replaced
+
+    def _scan(self, files: Iterable[str]) -> DataFrame:
+        if not (paths := [join(self.path, file) for file in files]):
+            return no_rows(self.spark, self.types)
+        return self.spark.read.schema(ddl(self.types)).option("basePath", self.path).parquet(*paths)
+
+
+def streamed_folders(spark: SparkSession, state: str) -> dict[str, StreamedFolder]:
+    """The landed folder of each taxi type within the folder of a ``LandingStream``."""
+    return {t: StreamedFolder(spark, join(state, "landed", t), t) for t in TAXI_TYPES}
+
+
+class LandingStream(StreamJob):
+    """Appends rows picked up in their file's month to one folder per type, by year and month."""
+
+    @cached_property
+    def landed(self) -> dict[str, StreamedFolder]:
+        return streamed_folders(self.spark, self.folder)
+
     def writers(self, arriving: Issue) -> dict[str, DataStreamWriter]:
         return {
             taxi_type: landed_rows(arriving.read(taxi_type))
             .writeStream.format("parquet")
             .partitionBy("year", "month")
-            .option("path", self._landed_path(taxi_type))
-            for taxi_type in self.taxi_types
+            .option("path", folder.path)
+            for taxi_type, folder in self.landed.items()
         }
 
     def result(self) -> DataFrame:
-        return union_by_name(
-            self.spark.read.schema(ddl(landed_types(t))).parquet(self._landed_path(t))
-            for t in self.taxi_types
-        )
-
-    def _landed_path(self, taxi_type: str) -> str:
-        return join(self.folder, "landed", taxi_type)
+        return union_by_name(folder.read() for folder in self.landed.values())

@@ -1,32 +1,38 @@
 """Replaying the stored raw tables through the streaming jobs."""
 
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from posixpath import join
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
 from meterhouse.functions.numbers import money_sum
 from meterhouse.months import month_range
+from meterhouse.plans.landing import LANDED_MONTH
 from meterhouse.plans.loads import find_files, months_of
 from meterhouse.schemas import landed_name
 from meterhouse.session import map_concurrently
 from meterhouse.sources import storage
-from meterhouse.sources.raw import file_month_sql
-from meterhouse.sources.scratch import scratch_folder
+from meterhouse.sources.raw import file_month_sql, union_by_name
+from meterhouse.sources.scratch import checkpoint, scratch_folder
 from meterhouse.streaming.job import StreamJob
-from meterhouse.streaming.landing import LandingStream
+from meterhouse.streaming.landing import TARGET_FILE_BYTES, LandingStream, StreamedFolder
 from meterhouse.streaming.trips import FactStream, HourlyDemandStream, MonthlySummaryStream
 from meterhouse.streaming.windows import AirportRevenueStream, BusySpellStream
 
+Job = TypeVar("Job", bound=StreamJob)
+
 DELIVERIES = 3
 
 # Small row groups let every delivery be read by many tasks.
 ROW_GROUP_ROWS = 100_000
 
 
-def replay(data: Dataset, job_type: type[StreamJob], deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed every first-issue row, unchanged, to a new job in scratch space; return its result.
+def replay(data: Dataset, job_type: type[Job], deliveries: int = DELIVERIES) -> Job:
+    """Feed every first-issue row, unchanged, to a new job in scratch space, and return the job.
 
     The files are delivered oldest first, but half of each file's rows come with the next file.
     So rows arrive out of order and a trip's versions arrive apart. The job runs after each
@@ -56,12 +62,12 @@ def replay(data: Dataset, job_type: type[StreamJob], deliveries: int = DELIVERIE
             if storage.exists(spark, join(pending, delivery)):
                 storage.move(spark, join(pending, delivery), join(job.inbox, delivery))
         job.catch_up()
-    return job.result()
+    return job
 
 
 def stream_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land rows as they arrive, exactly once, and return control totals per landed month."""
-    landed = replay(Dataset(spark, data_dir), LandingStream)
+    landed = replay(Dataset(spark, data_dir), LandingStream).result()
     return landed.groupBy("taxi_type", "year", "month").agg(
         F.count("*").alias("landed_rows"),
         money_sum("total_amount").alias("total_amount"),
@@ -69,26 +75,62 @@ def stream_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_streamed_months(
+    spark: SparkSession,
+    data_dir: str,
+    months: Sequence[date] | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Land by stream, compact, and count each month's rows and files before, during and after."""
+
+    def compacted(folder: StreamedFolder) -> DataFrame:
+        key, reads = ["taxi_type", "year", "month"], []
+
+        def count(name: str, *more: Column) -> None:
+            by_month = folder.read().groupBy(key)
+            reads.append(checkpoint(by_month.agg(F.count("*").alias(name), *more)))
+
+        def per_month(files: Mapping[date, list[str]], measure: Callable) -> Column:
+            entries = [F.lit(x) for month, own in files.items() for x in (str(month), measure(own))]
+            lookup = F.create_map(*entries).cast("map<string, bigint>")
+            return lookup[F.expr(LANDED_MONTH).cast("string")]
+
+        before = folder.live_files()
+        count("rows_before")
+        folder.compact(months, target_bytes, before_record=lambda: count("rows_during"))
+        last_pickup = F.max("pickup_datetime").alias("last_pickup")
+        count("rows_after", money_sum("total_amount").alias("total_amount"), last_pickup)
+        files = {
+            "files_before": per_month(before, len),
+            "bytes_before": per_month(before, folder.size_of),
+            "files_after": per_month(folder.live_files(), len),
+        }
+        return reads[0].join(reads[1], key).join(reads[2], key).withColumns(files)
+
+    landed = replay(Dataset(spark, data_dir), LandingStream).landed
+    return union_by_name(map_concurrently(spark, compacted, landed.values()))
+
+
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the trip fact current while repeats and better versions arrive, and return it."""
-    return replay(Dataset(spark, data_dir), FactStream)
+    return replay(Dataset(spark, data_dir), FactStream).result()
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running monthly trips and revenue per taxi type, counting each trip's best version once."""
-    return replay(Dataset(spark, data_dir), MonthlySummaryStream)
+    return replay(Dataset(spark, data_dir), MonthlySummaryStream).result()
 
 
 def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hourly pickups per zone, counting each trip once however often it arrives."""
-    return replay(Dataset(spark, data_dir), HourlyDemandStream)
+    return replay(Dataset(spark, data_dir), HourlyDemandStream).result()
 
 
 def stream_sliding_airport_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running airport takings per pickup zone over the last hour, every quarter of an hour."""
-    return replay(Dataset(spark, data_dir), AirportRevenueStream)
+    return replay(Dataset(spark, data_dir), AirportRevenueStream).result()
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken spells of pickups per zone, joined up when late rows bridge them."""
-    return replay(Dataset(spark, data_dir), BusySpellStream)
+    return replay(Dataset(spark, data_dir), BusySpellStream).result()

@@ -1,6 +1,6 @@
 """Streams give the batch result whatever the arrival order, across restarts and repeats."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -143,3 +143,31 @@ def test_a_plain_monthly_file_lands_and_one_without_a_month_fails(dataset, tmp_p
     feed.deliver("yellow", raw_table("yellow", [ride()]).drop_columns("source_file"))
     with pytest.raises(Exception, match="not named as a yellow monthly file"):
         feed.catch_up()
+
+
+def test_compaction_can_stop_be_repeated_and_have_its_old_files_deleted(dataset, tmp_path):
+    feed, january = Feed(dataset(), LandingStream, tmp_path), date(2025, 1, 1)
+    feed.catch_up(ride(), ride("2025-02-01"))
+    landed = feed.catch_up(ride(), ride("2025-02-01", vendorid=None)).toArrow()
+    folder = feed.job().landed["yellow"]
+    with pytest.raises(ZeroDivisionError):
+        folder.compact(before_record=lambda: 1 / 0)
+    assert_same_rows(feed.job().result(), landed)
+
+    for _ in range(2):
+        folder.compact([january])
+        assert list(map(len, folder.live_files().values())) == [1, 2]
+        assert len(folder.replaced_files()) == 2
+    for file in folder.replaced_files():
+        Path(file).unlink()
+    assert_same_rows(feed.job().result(), landed)
+    assert feed.catch_up(ride()).count() == 5
+
+
+def test_compacted_months_keep_their_rows_in_one_file(spark, awkward_dir):
+    report = streaming.compact_streamed_months(spark, awkward_dir)
+    expected = run_sql(awkward_dir, sql_definition(streaming.stream_land_files))
+    for read in ("rows_before", "rows_during", "rows_after"):
+        totals = report.withColumnRenamed(read, "landed_rows").select(expected.column_names)
+        assert_same_rows(totals, expected)
+    assert set(values(report, "files_after")) == {1} and max(values(report, "files_before")) > 1
