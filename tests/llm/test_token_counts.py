@@ -1,9 +1,11 @@
 """Token counts equal those of a full unigram tokenizer with the same pieces."""
 
 import random
+import struct
 from itertools import product
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from meterhouse.llm import queries
@@ -19,6 +21,19 @@ def tokenizer_counts(vocabulary, texts):
     return [len(model.tokenize(vocabulary.normalize(text or ""))) for text in texts]
 
 
+def sentencepiece_counts(scores, texts):
+    """Counts of a SentencePiece unigram model, whose file is put together here field by field."""
+
+    def piece(spelling, score, kind):
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(spelling), spelling, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    pieces = [piece(b"<unk>", 0, 2), *(piece(p.encode(), score, 1) for p, score in scores.items())]
+    keep_all_spaces = b"\x1a\x02\x20\x00"
+    model = SentencePieceProcessor(model_proto=b"".join(pieces) + keep_all_spaces)
+    return [len(model.encode(text)) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def stored_vocabulary():
     return read_unigram_vocabulary(tokenizer_file(queries.SCORED_PIECES_FILE))
@@ -46,6 +61,7 @@ def test_ties_and_unknown_characters_are_settled_alike(spark, alphabet, byte_fal
     texts = ["".join(rng.choices("aaaabbbb éx", k=rng.randint(1, 60))) for _ in range(400)]
     counts = in_order(count_tokens(documents(spark, texts), vocabulary), "n_tokens")
     assert counts == tokenizer_counts(vocabulary, texts)
+    assert byte_fallback or counts == sentencepiece_counts(vocabulary.scores, texts)
 
 
 def test_a_tie_goes_to_the_longest_last_piece_not_to_the_fewest_pieces(spark):
