@@ -1,26 +1,42 @@
 """Every query that SQL can state returns what DuckDB returns for that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
+from meterhouse import streaming
 from meterhouse.catalogue import QUERIES
 from meterhouse.definitions import sql_definition
 from tests.comparison import assert_same_rows, run_sql
 
 STATED = [name for name, query in QUERIES.items() if sql_definition(query)]
+BATCH = [name for name in QUERIES if name not in streaming.__all__]
+
+
+class Outcome(NamedTuple):
+    plan: str
+    rows: pa.Table
 
 
 def _run_side_by_side(spark, data_dir, names):
     """Small queries leave most cores idle, so several share the session at a time."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return Outcome(result._jdf.queryExecution().executedPlan().toString(), result.toArrow())
+
     pool = ThreadPoolExecutor(5)
-    yield {n: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), n) for n in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir):
-    yield from _run_side_by_side(spark, data_dir, STATED)
+def results(spark, data_dir, awkward_dir):
+    names = dict.fromkeys([*STATED, *BATCH]) if data_dir == awkward_dir else STATED
+    yield from _run_side_by_side(spark, data_dir, names)
 
 
 @pytest.fixture(scope="module")
@@ -33,12 +49,18 @@ def results_without_trips(spark, empty_dir):
 def test_query_matches_its_sql(results, data_dir, name):
     expected = run_sql(data_dir, sql_definition(QUERIES[name]))
     assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(results[name].result().rows, expected)
+
+
+@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("data_dir", ["awkward"], indirect=True)
+def test_query_uses_neither_python_workers_nor_all_pairs_joins(results, data_dir, name):
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", results[name].result().plan)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "monthly_run"])
 def test_query_copes_without_any_trips(results_without_trips, empty_dir, name):
-    result = results_without_trips[name].result()
+    result = results_without_trips[name].result().rows
     if name in STATED:
         assert_same_rows(result, run_sql(empty_dir, sql_definition(QUERIES[name])))
 
