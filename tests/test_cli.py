@@ -5,6 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from meterhouse import cli
 from meterhouse.catalogue import QUERIES, parse_parameters
 from meterhouse.cli import main
 from meterhouse.jobs import history_backfill
@@ -83,6 +84,32 @@ def test_the_audit_fails_until_a_lost_summary_month_is_restated(run, tmp_path):
     run("audit")
 
 
+def test_the_audit_gives_the_total_of_the_findings_it_cuts_short(run, tmp_path, monkeypatch):
+    run("backfill", f"--raw={tmp_path}/raw")
+    (tmp_path / "warehouse" / "borough_summary").rename(tmp_path / "mislaid")
+    monkeypatch.setattr(cli, "SHOWN_ROWS", 2)
+    with pytest.raises(SystemExit, match="borough_summary: 3 rows disagree, of which 2 follow"):
+        run("audit")
+
+
+def test_a_late_month_is_published_but_misses_the_incremental_borough_summary(
+    run, published, tmp_path
+):
+    for month in ("2025-02", "2025-01"):
+        run("run", month, f"--raw={tmp_path}/raw", "--taxi-types=yellow", "--incremental-summaries")
+    assert values(published("staged_yellow"), "month(pickup_month)") == [1, 1]
+    assert values(published("monthly_summary"), "month(report_month)") == [1, 2]
+    assert values(published("borough_summary"), "month(report_month)") == [2]
+
+
+def test_blocked_files_stay_out_until_they_are_loaded_without_the_gate(run, published, tmp_path):
+    with pytest.raises(SystemExit, match="blocked.*dropoff_zone_known"):
+        run("gated-load", f"--raw={tmp_path}/raw")
+    assert published("trip_fact").isEmpty()
+    run("load-arrived", f"--raw={tmp_path}/raw")
+    assert published("trip_fact").count() == 3
+
+
 def test_a_late_trip_reaches_the_summary_of_its_own_month(run, published, tmp_path):
     write_monthly_file(tmp_path / "raw", raw_table("yellow", [ride("2025-01-31", file="2025-03")]))
     run("backfill", f"--raw={tmp_path}/raw", "--months-per-step=2")
