@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm import batches
 from meterhouse.llm.anchors import MAX_WINDOW_BYTES, STRETCH, find_stretches
-from meterhouse.llm.frames import row_key, whole_text, with_findings
+from meterhouse.llm.frames import by_shuffle, row_key, whole_text, with_findings
 from meterhouse.llm.spans import covered_length, merged_spans
 from meterhouse.llm.suffix_sort import SortedStrings
-from meterhouse.llm.words import scramble
-from meterhouse.sources.scratch import stored, working_tables
+from meterhouse.sources.scratch import Store, stored, working_tables
 
 SUFFIXES_PER_BUCKET = 100_000
 
@@ -61,11 +60,11 @@ def find_repeats(
     texts = docs.select(key.alias("key"), data.alias("data"))
 
     with working_tables(spark) as store:
-        suspects = store(_suspect_stretches(texts, min_bytes))
+        suspects = store(_suspect_stretches(texts, min_bytes, store))
         suffix_count = suspects.agg(F.sum("occurrences")).first()[0] or 0
         tasks = spark.sparkContext.defaultParallelism
         found = store(
-            texts.join(suspects.drop("occurrences"), "key")
+            texts.join(by_shuffle(suspects.drop("occurrences")), "key")
             .mapInArrow(partial(_cut_suffixes, length=min_bytes), SUFFIX_SCHEMA)
             .repartitionByRange(
                 max(tasks, math.ceil(suffix_count / bucket_size)), "suffix", "key", "anchor"
@@ -74,7 +73,8 @@ def find_repeats(
         )
         spans = stored(merged_spans(_compare_across_buckets(found), "spans"))
 
-    marked = with_findings(docs, key, spans).withColumn("spans", F.coalesce("spans", F.array()))
+    marked = with_findings(docs, key, by_shuffle(spans))
+    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     return marked.withColumns(
         {
             "n_removed": covered_length("spans"),
@@ -84,12 +84,17 @@ def find_repeats(
     )
 
 
-def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """Per document, the stretches whose anchor has the same fingerprint as some other anchor."""
-    stretches = texts.mapInArrow(partial(_list_stretches, length=length), STRETCH_SCHEMA)
+def _suspect_stretches(texts: DataFrame, length: int, store: Store) -> DataFrame:
+    """Per document, the stretches whose anchor has the same fingerprint as some other anchor.
+
+    What a batch reports depends on which rows it got, so it is stored before it is shuffled: a task
+    that is run again then cannot send a stretch another way than the first time.
+    """
+    listed = store(texts.mapInArrow(partial(_list_stretches, length=length), STRETCH_SCHEMA))
     alike = F.count("*").over(Window.partitionBy("fingerprint"))
+    compared = listed.where("fingerprint IS NOT NULL").withColumn("alike", alike)
     return (
-        stretches.withColumn("alike", alike)
+        compared.unionByName(listed.where("fingerprint IS NULL"), allowMissingColumns=True)
         .where("seen_twice OR alike > 1")
         .groupBy("key")
         .agg(F.collect_set("stretch").alias("stretches"), F.count("*").alias("occurrences"))
@@ -97,23 +102,21 @@ def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _list_stretches(texts: Batches, length: int) -> Batches:
-    """The stretches of the texts. Of those with one fingerprint, a batch salts all but one."""
+    """The stretches of the texts. A batch names each fingerprint once, so none can become hot."""
     for batch in batches.small_batches(texts, "data"):
         chunks = list(find_stretches(*batches.raw_bytes(batch["data"]), length))
         if not chunks:
             continue
         owners, stretches, fingerprints = map(np.concatenate, zip(*chunks))
         _, firsts, counts = np.unique(fingerprints, return_index=True, return_counts=True)
-        salted = scramble(fingerprints + np.arange(len(owners), dtype=np.uint64))
-        salted[firsts] = fingerprints[firsts]
-        seen_twice = np.ones(len(owners), bool)
-        seen_twice[firsts] = counts > 1
+        named_before, seen_twice = np.ones((2, len(owners)), bool)
+        named_before[firsts], seen_twice[firsts] = False, counts > 1
         packed = pa.array(stretches.view(f"S{STRETCH.itemsize}"), pa.binary(STRETCH.itemsize))
         yield pa.record_batch(
             {
                 "key": batch["key"].take(owners),
                 "stretch": packed.cast(pa.binary()),
-                "fingerprint": salted.view(np.int64),
+                "fingerprint": pa.array(fingerprints.view(np.int64), mask=named_before),
                 "seen_twice": seen_twice,
             }
         )
