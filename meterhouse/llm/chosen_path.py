@@ -26,7 +26,8 @@ ORDERS = 128
 BRUTE_FORCE_SETS = 1024
 DENSITY_SAMPLE_SETS = 48
 SKETCH_MARGIN_DEVIATIONS = 4
-PLANNED_DEPTH = 12
+SPLITS_PER_SHUFFLE = 3
+PLANNED_DEPTH = 13
 MAX_RUNS_PER_WAVE = 32
 
 
@@ -91,7 +92,9 @@ def search(sets: DataFrame, wave: Wave, store: Store) -> tuple[DataFrame, float]
     while not (large := members.where(F.col("size") > BRUTE_FORCE_SETS)).isEmpty():
         hubs = store(_hubs_of_dense_buckets(large, wave.least_agreement))
         links.append(large.join(hubs, "path").select("node", "other"))
-        children = _split(large.join(hubs, "path", "left_anti"), wave.threshold)
+        children = large.join(hubs, "path", "left_anti")
+        for _ in range(SPLITS_PER_SHUFFLE):
+            children = _split(children, wave.threshold)
         members = store(_in_company(children, store))
         levels.append(members)
 
@@ -102,7 +105,8 @@ def search(sets: DataFrame, wave: Wave, store: Store) -> tuple[DataFrame, float]
         .sortWithinPartitions("path")
         .mapInArrow(partial(_brute_force, least=wave.least_agreement), "node long, other long")
     )
-    return reduce(DataFrame.unionByName, links, found), wave.miss_chance(len(levels))
+    depth = 1 + SPLITS_PER_SHUFFLE * (len(levels) - 1)
+    return reduce(DataFrame.unionByName, links, found), wave.miss_chance(depth)
 
 
 def _in_company(members: DataFrame, store: Store) -> DataFrame:

@@ -108,7 +108,7 @@ def _classify(
         groups = _candidate_groups(sketched, first_wave, 1 - recall, store).toDF("node", "group")
         members = store(groups.join(sets.select("node", "first.key", "size", "copies"), "node"))
         found = verify(Verifier(texts, width, threshold, store), members)
-        classes = store(_classes_of_sets(sets, found, store))
+        classes = _classes_of_sets(sets, found, store)
         return stored(
             rows.select("key", "digest")
             .distinct()
