@@ -77,9 +77,9 @@ def fit_toxicity(
         one_text_each = texts.join(chosen, "id").groupBy("id", "toxic").agg(F.max("text"))
         examples = store(
             one_text_each.toDF("id", "toxic", "text")
-            .repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"))
+            .repartition(docs.sparkSession.sparkContext.defaultParallelism)
         )
         if examples.select("toxic").distinct().count() < 2:
             return prior
