@@ -24,7 +24,7 @@ def lowest_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """The ``component``, named by its lowest node, of each ``node`` that is linked to an ``other``.
 
-    In each round a node takes its lowest neighbour as its parent. The link to the parent moves on
+    In each pass a node takes its lowest neighbour as its parent. The link to the parent moves on
     to the grandparent, and every other link moves to the parents of its ends. Links never multiply,
     chains halve, and no task sees all the neighbours of a node.
     """

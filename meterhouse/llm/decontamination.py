@@ -169,4 +169,4 @@ def _per_document(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    return merged_spans(occurrences.drop("window"), "hit_spans").join(items, "key")
+    return merged_spans(occurrences.drop("window").distinct(), "hit_spans").join(items, "key")

@@ -46,7 +46,7 @@ def with_fields(rows: DataFrame, result: Column, fields: Sequence[str] = ()) ->
 def by_shuffle(side: DataFrame) -> DataFrame:
     """Mark a narrow table that grows with the corpus for its join with the texts.
 
-    It never passes through the driver, however small it looks, and the texts need not be sorted.
+    It is never broadcast, however small it looks, and the texts need not be sorted.
     """
     return side.hint("shuffle_hash")
 

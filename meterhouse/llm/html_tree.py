@@ -55,7 +55,7 @@ class Text(NamedTuple):
 class Outline(HTMLParser):
     """The ``elements`` of a page, parents first, and its visible ``texts`` in page order.
 
-    Unclosed and stray tags are mended in linear time and without recursion, at any depth.
+    Unclosed and stray tags are mended without recursion, so elements may nest to any depth.
     """
 
     def __init__(self, html: str):

@@ -86,10 +86,11 @@ class Verifier:
         compare = partial(_compare_tiles, width=self.shingle_words, threshold=self.threshold)
         return self.store(
             self.texts.join(by_shuffle(self.store(placed)), "key")
+            .dropDuplicates(["key"])
             .selectExpr("*", "explode(sequence(0, faced - 1)) AS facing")
             .selectExpr(tile, "int(sign(own - facing)) AS side", "node", "copies", "text")
             .repartitionById(tasks, F.expr(f"int(pmod(tile, {tasks}))"))
-            .sortWithinPartitions("tile", "side", "node")
+            .sortWithinPartitions("tile", "side")
             .mapInArrow(compare, "node long, other long, links long")
         )
 
@@ -104,18 +105,8 @@ def _block(among: str) -> Column:
     return F.expr(f"pmod(xxhash64(key, {among}), {among})")
 
 
-def _once_each(members: Batches) -> Batches:
-    """The sorted members without the repeats that rows of the same id and text bring."""
-    last = None
-    for batch in batches.small_batches(members, "text"):
-        places = np.stack([batch["tile"].to_numpy(), batch["node"].to_numpy()], axis=1)
-        changes = (places[1:] != places[:-1]).any(axis=1)
-        yield batch.filter(np.append(not np.array_equal(places[0], last), changes))
-        last = places[-1]
-
-
 def _compare_tiles(members: Batches, width: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches.whole_groups(_once_each(members), "tile"):
+    for batch in batches.whole_groups(batches.small_batches(members, "text"), "tile"):
         sets = shingle_sets(batch["text"], width)
         sides, nodes, copies = (batch[name].to_numpy() for name in ("side", "node", "copies"))
         starts = batches.run_starts(batch["tile"].to_numpy())
