@@ -105,6 +105,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     """Add ``token_ids``: the ids of each whole text, without special tokens.
 
     Null and empty texts have no ids. The cost is linear in the text, even if it is one long word.
+    What is a letter or a digit follows the Unicode version of the installed ``regex`` package.
     """
     ids = batches.map_texts(text_col, lambda: _Encoder(vocabulary).encode_texts, "array<int>")
     return docs.withColumn("token_ids", ids)

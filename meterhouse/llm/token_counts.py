@@ -61,8 +61,9 @@ def count_tokens(
     """Add ``n_tokens``: the number of pieces in the best-scoring segmentation of each whole text.
 
     Of segmentations with equal scores, the one whose last piece is longest wins, and so on
-    backwards, as in the SentencePiece and Hugging Face unigram tokenizers. Scores are added in
-    double precision within each word. Null and empty texts have no tokens.
+    backwards, as in the SentencePiece and Hugging Face unigram tokenizers. Like the latter, this
+    adds scores in double precision; SentencePiece's single precision can lose small scores beside
+    huge ones. Null and empty texts have no tokens.
     """
     counts = batches.map_texts(text_col, lambda: _Counter(vocabulary).count_texts, "long")
     return docs.withColumn("n_tokens", counts)
