@@ -24,14 +24,16 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply share sharing sidebar
-    social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply share
+    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 PARAGRAPH_TAGS = HEADING_TAGS | frozenset("p pre li dd dt blockquote figcaption caption".split())
 PART_OF_TEXT_TAGS = PARAGRAPH_TAGS | {"ul", "ol", "dl", "table", "thead", "tbody", "tr", "figure"}
+# Classes such as "has-sidebar" and "tag-social" say something about an element, not what it is.
+REMARK_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 COMMAS = re.compile("[,，、،]")
 
@@ -40,6 +42,7 @@ CHARACTERS_PER_POINT = 100
 ARTICLE_TAG_POINTS = 25
 ARTICLE_NAME_POINTS = 10
 SIBLING_SHARE = 0.2
+SIBLING_SHARE_BESIDE_HEADLINE = 0.5
 PROSE_LINK_DENSITY = 0.5
 MENU_LINK_DENSITY = 0.8
 
@@ -79,7 +82,8 @@ def main_text(html: str) -> str:
     if not any(scores.values()):
         return ""
 
-    kept = _article_parts(scores, sizes, link_density)
+    headlines = _subtree_totals(page, ((p.box, 1) for p in paragraphs if p.box.tag == "h1"))
+    kept = _article_parts(scores, sizes, link_density, headlines)
     for element in page.elements:
         if element.parent in kept and not _is_menu(element, link_density):
             kept.add(element)
@@ -87,8 +91,11 @@ def main_text(html: str) -> str:
 
 
 def _name_words(element: Element) -> set[str]:
+    """The words that name an element. Those of headings and highlighted code echo their text."""
+    if element.tag in HEADING_TAGS or element.box.tag == "pre":
+        return set()
     names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "itemprop"))))
-    return {word.lower() for word in NAME_WORDS.findall(names)}
+    return {word.lower() for word in NAME_WORDS.findall(REMARK_CLASS.sub("", names))}
 
 
 def _is_main(element: Element) -> bool:
@@ -113,13 +120,14 @@ def _subtree_totals(page: Outline, amounts: Iterable[tuple[Element, int]]) -> Co
 def _furniture(page: Outline) -> set[Element]:
     """The elements that are, or lie in, something that surrounds the article.
 
-    An article's own header is not one, and neither is a wrapper like ``<div class="has-sidebar">``
+    An article's own header is not one, and neither is a wrapper such as a form around the page
     that holds the main element, or the headline and most of the prose.
     """
     plain = ((t.element, len(t.characters.strip())) for t in page.texts if not t.element.linked)
     prose = _subtree_totals(page, plain)
     mains = _subtree_totals(page, ((e, 1) for e in page.elements if _is_main(e)))
     headlines = _subtree_totals(page, ((e, 1) for e in page.elements if e.tag == "h1"))
+    headings = _subtree_totals(page, ((e, 1) for e in page.elements if e.tag in HEADING_TAGS))
     root = page.elements[0]
     furniture, in_article = set(), set()
     for element in page.elements[1:]:
@@ -129,7 +137,7 @@ def _furniture(page: Outline) -> set[Element]:
         if element.attributes:
             signs |= FURNITURE_WORDS & _name_words(element)
             signs |= FURNITURE_ROLES & {element.attributes.get("role")}
-        if element in in_article and headlines[element]:
+        if element in in_article and headings[element]:
             signs -= {"header"}
         holds_story = headlines[element] == headlines[root] > 0 and 2 * prose[element] > prose[root]
         wrapper = mains[element] or (holds_story and element.tag != "header")
@@ -176,15 +184,23 @@ def _scores(
 
 
 def _article_parts(
-    scores: dict[Element, float], sizes: Counter, link_density: dict[Element, float]
+    scores: dict[Element, float],
+    sizes: Counter,
+    link_density: dict[Element, float],
+    headlines: Counter,
 ) -> set[Element]:
-    """The best container, widened to the article that it is a part of, and its fitting siblings."""
-    best = ancestor = max(scores, key=scores.get)
-    least_score = SIBLING_SHARE * scores[best]
-    while ancestor and ancestor.tag != "article":
-        ancestor = _container(ancestor)
-    if ancestor:
-        return {ancestor}
+    """The best container, widened to the article that it is a part of, and its fitting siblings.
+
+    A container with a headline of its own is likely to be complete, so its siblings need more.
+    """
+    best = article = max(scores, key=scores.get)
+    share = SIBLING_SHARE_BESIDE_HEADLINE if headlines[best] else SIBLING_SHARE
+    least_score = share * scores[best]
+    while article and article.tag != "article":
+        article = _container(article)
+    if article:
+        beside = (e for e in headlines if e.tag == "h1" and e.parent is article.parent)
+        return {article} if headlines[article] else {article, *beside}
 
     while (outer := _container(best)) and not _is_main(best):
         if sizes[outer] > sizes[best] and best.tag not in PART_OF_TEXT_TAGS:

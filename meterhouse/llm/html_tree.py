@@ -1,9 +1,10 @@
 """A forgiving outline of an HTML page: its elements, and its text in blocks."""
 
+import re
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Element names by the part they play in the HTML standard.
@@ -15,9 +16,12 @@ BLOCK_TAGS = HEADING_TAGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 NO_TEXT_TAGS = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
+    "audio button canvas datalist iframe label noscript object select svg template video".split()
 )
+RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE)
+    for tag in ("noembed", "noframes", "script", "style", "textarea", "title")
+}
 FRAME_TAGS = frozenset({"html", "head", "body"})
 
 # Start tags that end an open sibling, each with the parents beyond which they do not look for one.
@@ -31,13 +35,23 @@ IMPLIED_ENDS = {
     "a": ({"a"}, BLOCK_TAGS),
 }
 
+# A tag, a comment or a declaration. Each may run to the end of a cut-off page, so a match that has
+# begun never fails, and reading takes linear time.
+MARKUP = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
+    r"|<!(?=--).*?(?:--!?>|\Z)|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*("[^"]*"|'[^']*'|\S*))?""")
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
     """An element. ``box`` is the nearest block element above it, or itself if it is one."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: "Element | None" = None
     box: "Element | None" = None
     invisible: bool = False
@@ -52,14 +66,13 @@ class Text(NamedTuple):
     characters: str
 
 
-class Outline(HTMLParser):
+class Outline:
     """The ``elements`` of a page, parents first, and its visible ``texts`` in page order.
 
     Unclosed and stray tags are mended without recursion, so elements may nest to any depth.
     """
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         root = Element("body", {})
         root.box = root
         self.elements = [root]
@@ -67,34 +80,46 @@ class Outline(HTMLParser):
         self._open = [root]
         self._open_tags = Counter()
         self._block = 0
-        self.feed(html)
-        self.close()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        place = 0
+        while markup := MARKUP.search(html, place):
+            self._add_text(html[place : markup.start()])
+            closing, name, rest = markup.groups("")
+            tag, place = name.lower(), markup.end()
+            if closing:
+                self._end(HEADING_TAGS if tag in HEADING_TAGS else {tag})
+            elif tag in RAW_TEXT_ENDS and not rest.endswith("/"):
+                place = RAW_TEXT_ENDS[tag].search(html, place).start()
+            elif tag:
+                self._start(tag, {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(rest)})
+                if rest.endswith("/") and tag != "a":
+                    self._end({tag})
+        self._add_text(html[place:])
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS and not self._open[-1].invisible:
             self._end({"p"})
             self._block += 1
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in VOID_TAGS or tag in FRAME_TAGS:
             return
         parent = self._open[-1]
-        element = Element(tag, dict(attrs), parent)
+        element = Element(tag, attributes, parent)
         element.box = element if tag in BLOCK_TAGS else parent.box
-        element.invisible = parent.invisible or tag in NO_TEXT_TAGS or _hidden(element.attributes)
-        element.linked = parent.linked or (tag == "a" and "href" in element.attributes)
+        element.invisible = parent.invisible or tag in NO_TEXT_TAGS or _hidden(attributes)
+        element.linked = parent.linked or (tag == "a" and "href" in attributes)
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        self._end(HEADING_TAGS if tag in HEADING_TAGS else {tag})
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].invisible:
-            self.texts.append(Text(self._block, self._open[-1], data))
+    def _add_text(self, source: str) -> None:
+        if source and not self._open[-1].invisible:
+            self.texts.append(Text(self._block, self._open[-1], _decoded(source)))
 
     def _end(self, tags: Collection[str], within: Collection[str] = ()) -> None:
         """Close the innermost element with one of the tags, and all that is open inside it."""
@@ -109,6 +134,12 @@ class Outline(HTMLParser):
                 break
 
 
-def _hidden(attributes: dict[str, str | None]) -> bool:
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
+def _hidden(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "").lower()
+    by_style = "display:none" in style or "visibility:hidden" in style
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
+def _decoded(source: str) -> str:
+    """The text with its character references decoded. Python refuses to read an endless number."""
+    return unescape(ENDLESS_REFERENCE.sub("\ufffd", source))
