@@ -30,6 +30,8 @@ LINKS = "".join(f'<li><a href="/{n}">Section number {n}, with news</a></li>' for
         f"<article><section><p>{FIRST}</section><ul>{LINKS}</ul><section><div><p>{SECOND}",
         f"<title>Tide</title><script>x='</p>{NOISE}'</script><!-- {NOISE} -->{STORY}<style>p{{}}",
         f"<div>{STORY}<p hidden>{NOISE}<p style='display: none'>{NOISE}</div></span></div><a hr",
+        f"<div class='page with-sidebar'><div>{STORY}</div><div class=sidebar>{NOISE}</div></div>",
+        f"<ARTICLE CLASS='tag-social'><![odd>{STORY}<LABEL>Name</LABEL><svg/><p title='a>b' id='",
     ],
 )
 def test_layouts(page):
@@ -42,6 +44,21 @@ def test_short_blocks_and_the_headline_belong_to_the_article():
     assert main_text(page) == "Thaw No. Later a b See the map. 1 2"
 
 
+def test_a_headline_beside_the_article_and_names_that_echo_the_text():
+    code = "<pre>x <span class=comment># note</span></pre>"
+    page = f"<main><h1>Thaw</h1><article><h2 id=social-life>Social life</h2>{code}</article></main>"
+    assert main_text(page) == "Thaw Social life x # note"
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "<![x", "<a b='", "</p>", "<script>"])
+def test_endless_broken_markup_is_read_once_and_dropped(opening):
+    assert main_text(f"<p>{FIRST}" + opening * 200_000) == FIRST
+
+
+def test_an_endless_reference_is_one_invalid_character():
+    assert main_text(f"a &#{'9' * 5000}; b") == "a \ufffd b"
+
+
 def test_references_are_decoded_once_and_inline_tags_do_not_split_words():
     page = "<p>  caf&eacute;&nbsp;&#x26;amp;\n\t<b>un</b><i>usual</i> &lt;p&gt; 1 < 2<br>end </p>"
     assert main_text(page) == "café &amp; unusual <p> 1 < 2 end"
