@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm import batches
@@ -86,17 +86,18 @@ def search(sets: DataFrame, wave: Wave, store: Store) -> tuple[DataFrame, float]
     ``sets`` has a unique whole ``node`` and the columns of ``Wave.sketch``. A bucket gives at most
     one link per member. Also returns a bound on the chance that a similar pair is not connected.
     """
-    roots = sets.select("node", F.explode("paths").alias("path"))
-    members = store(_in_company(roots, store).join(sets.select("node", "sketch"), "node"))
-    levels, links = [members], []
-    while not (large := members.where(F.col("size") > BRUTE_FORCE_SETS)).isEmpty():
+
+    def into_buckets(branching: DataFrame) -> DataFrame:
+        members = branching.select("node", F.explode("paths").alias("path"))
+        sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        return store(members.join(store(sizes), "path").join(sets.select("node", "sketch"), "node"))
+
+    levels, links = [into_buckets(sets)], []
+    while not (large := levels[-1].where(F.col("size") > BRUTE_FORCE_SETS)).isEmpty():
         hubs = store(_hubs_of_dense_buckets(large, wave.least_agreement))
         links.append(large.join(hubs, "path").select("node", "other"))
-        children = large.join(hubs, "path", "left_anti")
-        for _ in range(SPLITS_PER_SHUFFLE):
-            children = _split(children, wave.threshold)
-        members = store(_in_company(children, store))
-        levels.append(members)
+        sparse = large.join(hubs, "path", "left_anti")
+        levels.append(into_buckets(sparse.withColumn("paths", _descendants(wave.threshold))))
 
     small = reduce(DataFrame.unionByName, levels).where(F.col("size") <= BRUTE_FORCE_SETS)
     found = (
@@ -109,12 +110,6 @@ def search(sets: DataFrame, wave: Wave, store: Store) -> tuple[DataFrame, float]
     return reduce(DataFrame.unionByName, links, found), wave.miss_chance(depth)
 
 
-def _in_company(members: DataFrame, store: Store) -> DataFrame:
-    """The members that are not alone in their bucket, with its ``size``."""
-    sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(store(sizes), "path")
-
-
 def _hubs_of_dense_buckets(members: DataFrame, least_agreement: float) -> DataFrame:
     """A member, ``other``, of each bucket in which two sketches agree that much on average."""
     sample = members.where(f"pmod(xxhash64(path, node), size) < {DENSITY_SAMPLE_SETS}")
@@ -134,13 +129,22 @@ def _mean_agreement(samples: pa.Array) -> pa.Array:
     return pa.array(means, pa.float64())
 
 
-def _split(members: DataFrame, threshold: float) -> DataFrame:
-    """Each member in the children of its bucket. A bucket's path decides the orders it samples."""
-    chance = F.pmod(F.xxhash64("path"), F.lit(1 << 30)) / (1 << 30)
-    branches = F.sequence(F.lit(1), F.floor(1 / threshold + chance))
-    token = f"substring(sketch, int(pmod(xxhash64(path, branch), {ORDERS})) + 1, 1)"
-    branched = members.withColumn("branch", F.explode(branches))
-    return branched.selectExpr("node", f"xxhash64(path, branch, {token}) AS path", "sketch")
+def _descendants(threshold: float) -> Column:
+    """A member's paths a few splits further down. A bucket's path decides the orders it samples."""
+
+    def child(path: Column, branch: Column) -> Column:
+        order = F.pmod(F.xxhash64(path, branch), F.lit(ORDERS)).cast("int")
+        return F.xxhash64(path, branch, F.substring("sketch", order + 1, 1))
+
+    def children(path: Column) -> Column:
+        chance = F.pmod(F.xxhash64(path), F.lit(1 << 30)) / (1 << 30)
+        branches = F.sequence(F.lit(1), F.floor(1 / threshold + chance))
+        return F.transform(branches, lambda branch: child(path, branch))
+
+    paths = F.array("path")
+    for _ in range(SPLITS_PER_SHUFFLE):
+        paths = F.flatten(F.transform(paths, children))
+    return paths
 
 
 def _brute_force(members: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
