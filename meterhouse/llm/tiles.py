@@ -19,7 +19,8 @@ from meterhouse.llm.frames import by_shuffle
 from meterhouse.llm.shingles import shingle_sets
 from meterhouse.sources.scratch import Store
 
-BLOCK_SETS = 256
+MIN_BLOCK_SETS = 96
+MAX_BLOCK_SETS = 1024
 BLOCK_SHINGLES = 500_000
 MATRIX_COLUMNS = 4096
 
@@ -96,8 +97,13 @@ class Verifier:
 
 
 def _blocks(condition: str) -> Column:
-    """How many blocks those members of a group need that meet a condition."""
-    by_count = f"count_if({condition}) / {BLOCK_SETS}"
+    """How many blocks those members of a group need that meet a condition.
+
+    Blocks grow with the root of the group: a middling group still makes tiles for many tasks, and a
+    huge one sends each text to fewer of them.
+    """
+    count = f"count_if({condition})"
+    by_count = f"{count} / least(greatest(2 * sqrt({count}), {MIN_BLOCK_SETS}), {MAX_BLOCK_SETS})"
     return F.expr(f"ceil(greatest({by_count}, sum(if({condition}, size, 0)) / {BLOCK_SHINGLES}))")
 
 
