@@ -106,8 +106,9 @@ def _classify(
             return store(again.join(nodes, "digest"))
 
         groups = _candidate_groups(sketched, first_wave, 1 - recall, store).toDF("node", "group")
-        members = store(groups.join(sets.select("node", "first.key", "size", "copies"), "node"))
-        found = verify(Verifier(texts, width, threshold, store), members)
+        grouped = groups.join(sets.select("node", "first.key", "size", "copies"), "node")
+        members = texts.join(by_shuffle(grouped), "key").dropDuplicates(["key"]).drop("key", "id")
+        found = verify(Verifier(width, threshold, store), store(members))
         classes = _classes_of_sets(sets, found, store)
         return stored(
             rows.select("key", "digest")

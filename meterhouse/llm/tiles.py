@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm import batches
 from meterhouse.llm.components import connected_components, lowest_connected
-from meterhouse.llm.frames import by_shuffle
 from meterhouse.llm.shingles import shingle_sets
 from meterhouse.sources.scratch import Store
 
@@ -29,13 +28,12 @@ Batches = Iterable[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class Verifier:
-    """Compares members, each a ``node`` of a ``group`` with its ``key``, ``size`` and ``copies``.
+    """Compares members: each a ``node`` of a ``group``, with its ``text``, ``size`` and ``copies``.
 
-    ``texts`` has the ``text`` of each row ``key``. Results have, per tile and linked ``node``, the
-    rows that it ``links`` to there and the lowest node, ``other``, that it reaches there.
+    Results have, per tile and linked ``node``, the number of rows that it ``links`` to there and
+    the lowest node, ``other``, that it reaches there.
     """
 
-    texts: DataFrame
     shingle_words: int
     threshold: float
     store: Store
@@ -76,7 +74,7 @@ class Verifier:
         )
         own = F.when(F.col("seeking"), _block("first")).otherwise(F.col("first") + _block("rest"))
         placed = members.join(self.store(cuts.where("first > 0")), "group").select(
-            *("key", "node", "copies", "group"),
+            *("node", "group", "copies", "text"),
             own.alias("own"),
             F.expr("if(seeking, first + rest, first) AS faced"),
         )
@@ -86,9 +84,7 @@ class Verifier:
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         compare = partial(_compare_tiles, width=self.shingle_words, threshold=self.threshold)
         return self.store(
-            self.texts.join(by_shuffle(self.store(placed)), "key")
-            .dropDuplicates(["key"])
-            .selectExpr("*", "explode(sequence(0, faced - 1)) AS facing")
+            placed.selectExpr("*", "explode(sequence(0, faced - 1)) AS facing")
             .selectExpr(tile, "int(sign(own - facing)) AS side", "node", "copies", "text")
             .repartitionById(tasks, F.expr(f"int(pmod(tile, {tasks}))"))
             .sortWithinPartitions("tile", "side")
@@ -108,7 +104,7 @@ def _blocks(condition: str) -> Column:
 
 
 def _block(among: str) -> Column:
-    return F.expr(f"pmod(xxhash64(key, {among}), {among})")
+    return F.expr(f"pmod(xxhash64(node, {among}), {among})")
 
 
 def _compare_tiles(members: Batches, width: int, threshold: float) -> Iterator[pa.RecordBatch]:
