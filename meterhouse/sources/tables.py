@@ -383,7 +383,15 @@ class DailyTable(PartitionedTable):
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some days. The files of other days are not even listed."""
-        return self._read_partitions({(str(day.replace(day=1)), str(day)) for day in days})
+        return self._read_partitions(_day_partitions(days))
+
+    def stored_among(self, days: Iterable[date]) -> list[date]:
+        """Those of the days that hold rows, oldest first."""
+        return [date.fromisoformat(day) for _, day in self.partitions(_day_partitions(days))]
+
+
+def _day_partitions(days: Iterable[date]) -> set[Partition]:
+    return {(str(day.replace(day=1)), str(day)) for day in days}
 
 
 def _month_partitions(months: Iterable[date]) -> set[Partition]:

@@ -67,23 +67,37 @@ class TripStream(StreamJob):
         return {self.query_name: versions.writeStream.foreachBatch(self.apply_batch)}
 
     def apply_batch(self, versions: DataFrame, batch_id: int) -> None:
-        """Merge one batch of trip versions into the stored trips. A mere repeat loses to them."""
-        day = date_of("pickup_datetime")
-        with cached(versions):
-            days = months_in(versions.withColumn("pickup_day", day), "pickup_day")
-            stored = self.to_versions(self.trips.read_days(days)).select(self.version_columns)
-            offered = versions.withColumn("offered", F.lit(True))
-            both = offered.unionByName(stored, allowMissingColumns=True)
-            best = one_per_trip(both, self.trip_columns, tie_breakers=["offered"])
-            with cached(best.withColumn("pickup_day", day)) as counting:
-                changed = months_in(counting.where("offered"), "pickup_day")
-                if changed:
-                    rows = counting.where(F.col("pickup_day").isin(changed)).drop("offered")
-                    gathered = rows.hint("rebalance", "pickup_day")
-                    self.trips.rewrite_partitions(self.to_stored(gathered))
+        """Merge one batch of trip versions into the stored trips. New days are simply written."""
+        with cached(_with_day(versions)) as batch:
+            days = months_in(batch, "pickup_day")
+            known = self.trips.stored_among(days)
+            is_known = F.col("pickup_day").isin(known)
+            if known:
+                self._merge(batch.where(is_known), known)
+            if len(known) < len(days):
+                new = _with_day(one_per_trip(batch.where(~is_known), self.trip_columns))
+                self.trips.overwrite_partitions(self._by_day(new))
         # All days of the batch, as an earlier attempt may have stopped after storing its trips.
         self.days_changed(days)
 
+    def _merge(self, versions: DataFrame, days: Sequence[date]) -> None:
+        """Rewrite the days in which an offered version wins. A mere repeat does not."""
+        stored = self.to_versions(self.trips.read_days(days)).select(self.version_columns)
+        offered = versions.withColumn("offered", F.lit(True))
+        both = offered.unionByName(stored, allowMissingColumns=True)
+        best = _with_day(one_per_trip(both, self.trip_columns, tie_breakers=["offered"]))
+        with cached(best):
+            if changed := months_in(best.where("offered"), "pickup_day"):
+                rows = best.where(F.col("pickup_day").isin(changed)).drop("offered")
+                self.trips.rewrite_partitions(self._by_day(rows))
+
+    def _by_day(self, versions: DataFrame) -> DataFrame:
+        return self.to_stored(versions.hint("rebalance", "pickup_day"))
+
+
+def _with_day(versions: DataFrame) -> DataFrame:
+    return versions.withColumn("pickup_day", date_of("pickup_datetime"))
+
 
 class FactStream(TripStream):
     """Keeps a trip fact equal to the one built from all rows seen so far.
