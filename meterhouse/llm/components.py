@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.sources.scratch import Store
 
+LINKS_PER_TASK = 2_000_000
+
 
 def lowest_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each entry of ``nodes``, the lowest node that links between entries connect it with."""
@@ -30,8 +32,10 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     ends = ["greatest(node, other) AS node", "least(node, other) AS other"]
     links = store(links.where("node <> other").selectExpr(*ends).distinct())
+    # Links are far smaller than the texts that the session's partitions are sized for.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_TASK)
     while True:
-        parents = store(links.groupBy("node").agg(F.min("other").alias("parent")))
+        parents = store(links.groupBy("node").agg(F.min("other").alias("parent")).coalesce(tasks))
         moved = (
             links.join(parents, "node")
             .join(parents.toDF("other", "beyond"), "other", "left")
@@ -46,6 +50,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             .selectExpr(*ends, "moved")
             .groupBy("node", "other")
             .agg(F.max("moved").alias("moved"))
+            .coalesce(tasks)
         )
         links = state.drop("moved")
         if state.where("moved").isEmpty():
