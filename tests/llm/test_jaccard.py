@@ -68,7 +68,7 @@ def small_limits(monkeypatch):
     """Makes a few hundred documents go through deep recursion, further waves and many tiles."""
     monkeypatch.setattr(chosen_path, "BRUTE_FORCE_SETS", 40)
     monkeypatch.setattr(chosen_path, "PLANNED_DEPTH", 1)
-    monkeypatch.setattr(tiles, "BLOCK_SETS", 16)
+    monkeypatch.setattr(tiles, "MAX_BLOCK_SETS", 16)
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +86,7 @@ def test_large_groups_and_a_common_passage(spark, small_limits, crowded_texts):
 
 
 def test_dropping_keeps_the_same_classes_in_large_groups(spark, monkeypatch, crowded_texts):
-    monkeypatch.setattr(tiles, "BLOCK_SETS", 8)
+    monkeypatch.setattr(tiles, "MAX_BLOCK_SETS", 8)
     kept = values(drop_near_duplicates(documents(spark, crowded_texts)), "doc_id")
     assert kept == sorted({class_id for class_id, _, _ in by_brute_force(crowded_texts)})
 
