@@ -189,7 +189,7 @@ class _Encoder:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text: those of its words, end to end."""
-        matches = [self._split(text) for text in texts.to_pylist()]
+        matches = [self._split(text, concurrent=False) for text in batches.python_values(texts)]
         words = index_words(pa.array(matches, pa.list_(pa.string())))
         encoded = self._cache.lookup(words.spellings).take(words.codes)
         return _id_lists(words.total(encoded.value_lengths().to_numpy()), encoded.flatten())
