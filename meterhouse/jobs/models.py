@@ -100,11 +100,12 @@ def warehouse_with_fact(data: Dataset) -> Warehouse:
     """
     warehouse, size = Warehouse.temporary(data.spark, data.lookups), data.first_issue_bytes()
     if fits_one_step(size):
-        warehouse.fact.overwrite(fact_rows(data.first_issues.staged(), data.lookups))
+        warehouse.fact.overwrite(fact_rows(data.first_issues.staged(), data.lookups, sift=True))
         return warehouse
     months = months_of(find_files(data.spark, data.first_issues))
     for step in cut_into_steps({month: size / len(months) for month in months}):
-        warehouse.fact.replace_months(fact_rows(data.first_issues.staged(step), data.lookups), step)
+        trips = fact_rows(data.first_issues.staged(step), data.lookups, sift=True)
+        warehouse.fact.replace_months(trips, step)
     return warehouse
 
 

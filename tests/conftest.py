@@ -1,6 +1,7 @@
 import os
 import shutil
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from meterhouse import Dataset, build_session
 from meterhouse.sources.tables import PartitionedTable
 from tests.awkward import write_awkward_tables
-from tests.builders import write_tables
+from tests.builders import ride, write_tables
 from tests.comparison import values
 
 
@@ -101,3 +102,37 @@ def crash_in_swap(monkeypatch):
             yield
 
     return crashing
+
+
+@pytest.fixture
+def assert_lean_fact_writes(spark, dataset, monkeypatch, capsys):
+    """Runs a job as a wide one, and checks the plans and files of its writes to the fact."""
+    write, plans, files = PartitionedTable._write, [], []
+
+    def explain_and_write(table, rows, folder, *arguments, **options):
+        rows.explain()
+        plan = capsys.readouterr().out
+        write(table, rows, folder, *arguments, **options)
+        if "trip_id" in rows.columns:
+            plans.append(plan)
+            files.extend(Path(folder).rglob("*.parquet"))
+
+    def check(job):
+        data = dataset(
+            yellow=[ride("2025-05-05"), ride("2025-07-05"), ride("2025-07-05")],
+            green=[ride("2025-07-05")],
+            yellow_reissues=[ride("2025-05-06")],
+            requests=[(datetime(2025, 7, 1), None)],
+        )
+        session = spark.newSession()
+        session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+        monkeypatch.setattr("meterhouse.sources.tables.MAX_FILES_PER_MONTH", 1)
+        monkeypatch.setattr("meterhouse.session.MAX_CONCURRENT_JOBS", 1)
+        monkeypatch.setattr(PartitionedTable, "_write", explain_and_write)
+        job(session, data.folder)
+        ranking = [plan for plan in plans if "WindowGroupLimit" in plan]
+        assert ranking and not any("REBALANCE" in plan for plan in plans)
+        assert all(plan.count("LeftAnti") >= plan.count(", Final") for plan in ranking)
+        assert files and all(file.name.endswith(".zstd.parquet") for file in files)
+
+    return check
