@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterhouse.operators import key_filter
 from meterhouse.operators.dedup import keep_first
@@ -94,3 +95,18 @@ def test_a_copy_that_the_catalog_points_at_stays_readable(spark, table, rows):
     table.register("default", "half_swapped")
     table.overwrite_partitions(rows([]))
     assert values(spark.table("half_swapped"), *TYPES) == content(table) == NEW
+
+
+def test_an_upsert_ranks_only_keys_not_offered_exactly_once(table, rows, monkeypatch):
+    ranked = []
+
+    def rank(both, *arguments):
+        ranked.extend(values(both, "name"))
+        return keep_first(both, *arguments)
+
+    monkeypatch.setattr(tables, "keep_first", rank)
+    batch = rows([(JAN, None, None), (JAN, "b", 5), (JAN, "c", 6), (JAN, "c", 6)])
+    table.upsert(batch.withColumn("note", F.lit("new")), [JAN])
+    assert ranked == ["a", "c", "c"]
+    assert content(table) == [(JAN, None, None), OLD[1], (JAN, "b", 5), (JAN, "c", 6), *OLD[2:]]
+    assert values(table.read().where("note = 'new'"), "name") == [None, "b", "c"]
