@@ -169,4 +169,5 @@ def _before(month: date) -> FileChoice:
 
 def _upsert_reissues(fact: MonthlyTable, data: Dataset) -> None:
     corrections = data.reissues.staged()
-    fact.upsert(fact_rows(corrections, data.lookups), months_in(corrections, "pickup_month"))
+    batch = fact_rows(corrections, data.lookups, sift=True)
+    fact.upsert(batch, months_in(corrections, "pickup_month"))

@@ -7,6 +7,7 @@ from meterhouse import jobs
 FACT_WRITERS = [
     jobs.recover_failed_fact_replacement,
     jobs.trip_fact_full_refresh,
+    jobs.trip_fact_upsert_reissues,
 ]
 
 
