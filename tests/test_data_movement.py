@@ -8,6 +8,7 @@ FACT_WRITERS = [
     jobs.recover_failed_fact_replacement,
     jobs.trip_fact_full_refresh,
     jobs.trip_fact_upsert_reissues,
+    jobs.stale_summary_rows,
 ]
 
 
