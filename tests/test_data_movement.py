@@ -9,6 +9,7 @@ FACT_WRITERS = [
     jobs.trip_fact_full_refresh,
     jobs.trip_fact_upsert_reissues,
     jobs.stale_summary_rows,
+    jobs.replay_run_requests,
 ]
 
 
