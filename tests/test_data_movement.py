@@ -10,6 +10,7 @@ FACT_WRITERS = [
     jobs.trip_fact_upsert_reissues,
     jobs.stale_summary_rows,
     jobs.replay_run_requests,
+    jobs.zone_edition_refresh,
 ]
 
 
