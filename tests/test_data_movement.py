@@ -11,6 +11,7 @@ FACT_WRITERS = [
     jobs.stale_summary_rows,
     jobs.replay_run_requests,
     jobs.zone_edition_refresh,
+    jobs.restate_reissued_months,
 ]
 
 
