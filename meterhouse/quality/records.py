@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.dataset import Dataset
 from meterhouse.functions.numbers import cents, cents_sql, money_sum, sum_or_zero
 from meterhouse.functions.times import month_of
-from meterhouse.operators.joins import checkpoint_for_join
+from meterhouse.operators.key_filter import split_repeats
 from meterhouse.plans.landing import IN_FILE_MONTH
 from meterhouse.plans.staging import with_whole_codes
 from meterhouse.plans.summaries import is_reportable
@@ -92,9 +92,7 @@ def find_repeated_keys(records: DataFrame) -> DataFrame:
     others are folded into versions, versions into dropoffs and dropoffs into keys. Each step
     combines on the map side, so a key may have any number of copies or versions.
     """
-    hashed = records.where("vendor_id IS NOT NULL").withColumn("key_hash", F.xxhash64(*TRIP_KEY))
-    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    suspects = hashed.join(checkpoint_for_join(repeated), "key_hash", "left_semi")
+    suspects, _ = split_repeats(records.where("vendor_id IS NOT NULL"), TRIP_KEY)
     versions = suspects.groupBy("taxi_type", *RECORD_TYPES).count()
     dropoffs = versions.groupBy(*TRIP_KEY, "dropoff_datetime").agg(
         F.sum("count").alias("row_count"),

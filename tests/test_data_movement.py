@@ -2,7 +2,10 @@
 
 import pytest
 
-from meterhouse import jobs
+from meterhouse import jobs, quality
+from meterhouse.operators import joins
+from tests.builders import ride
+from tests.comparison import values
 
 FACT_WRITERS = [
     jobs.recover_failed_fact_replacement,
@@ -18,3 +21,17 @@ FACT_WRITERS = [
 @pytest.mark.parametrize("job", FACT_WRITERS)
 def test_single_trips_reach_the_fact_without_a_shuffle(assert_lean_fact_writes, job):
     assert_lean_fact_writes(job)
+
+
+def test_many_repeated_keys_do_not_make_the_audit_shuffle_all_records(
+    spark, dataset, monkeypatch, capsys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    folder = dataset(yellow=[ride(), ride(), ride("2025-01-11")]).folder
+    audit = quality.duplicate_key_audit(session, folder)
+    audit.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert values(audit, "row_count", "kind") == [(2, "identical")]
