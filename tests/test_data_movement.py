@@ -15,6 +15,7 @@ FACT_WRITERS = [
     jobs.replay_run_requests,
     jobs.zone_edition_refresh,
     jobs.restate_reissued_months,
+    jobs.incremental_mart_runs,
 ]
 
 
