@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from meterhouse import Dataset, build_session
+from meterhouse.sources.scratch import stored
 from meterhouse.sources.tables import PartitionedTable
 from tests.awkward import write_awkward_tables
 from tests.builders import ride, write_tables
@@ -109,12 +110,18 @@ def assert_lean_fact_writes(spark, dataset, monkeypatch, capsys):
     """Runs a job as a wide one, and checks the plans and files of its writes to the fact."""
     write, plans, files = PartitionedTable._write, [], []
 
+    def explained(rows):
+        if "trip_id" in rows.columns:
+            rows.explain()
+            plans.append(capsys.readouterr().out)
+        return rows
+
+    def explain_and_store(rows, folder):
+        return stored(explained(rows), folder)
+
     def explain_and_write(table, rows, folder, *arguments, **options):
-        rows.explain()
-        plan = capsys.readouterr().out
-        write(table, rows, folder, *arguments, **options)
+        write(table, explained(rows), folder, *arguments, **options)
         if "trip_id" in rows.columns:
-            plans.append(plan)
             files.extend(Path(folder).rglob("*.parquet"))
 
     def check(job):
@@ -127,7 +134,7 @@ def assert_lean_fact_writes(spark, dataset, monkeypatch, capsys):
         session = spark.newSession()
         session.conf.set("spark.sql.parquet.compression.codec", "snappy")
         monkeypatch.setattr("meterhouse.sources.tables.MAX_FILES_PER_MONTH", 1)
-        monkeypatch.setattr("meterhouse.session.MAX_CONCURRENT_JOBS", 1)
+        monkeypatch.setattr("meterhouse.sources.scratch.stored", explain_and_store)
         monkeypatch.setattr(PartitionedTable, "_write", explain_and_write)
         job(session, data.folder)
         ranking = [plan for plan in plans if "WindowGroupLimit" in plan]

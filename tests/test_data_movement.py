@@ -16,6 +16,7 @@ FACT_WRITERS = [
     jobs.zone_edition_refresh,
     jobs.restate_reissued_months,
     jobs.incremental_mart_runs,
+    quality.quality_gated_load,
 ]
 
 
