@@ -17,6 +17,7 @@ FACT_WRITERS = [
     jobs.restate_reissued_months,
     jobs.incremental_mart_runs,
     quality.quality_gated_load,
+    jobs.monthly_run,
 ]
 
 
