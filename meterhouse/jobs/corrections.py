@@ -65,8 +65,8 @@ def trip_fact_new_column(
     """
     data = Dataset(spark, data_dir)
     fact = warehouse_with_fact(Dataset(spark, data_dir, _before(month))).fact
-    batch = fact_rows(data.first_issues.staged([month]), data.lookups, [*FACT_COLUMNS, column])
-    fact.upsert(batch, [month])
+    staged = data.first_issues.staged([month])
+    fact.upsert(fact_rows(staged, data.lookups, [*FACT_COLUMNS, column], sift=True), [month])
     return fact.read()
 
 

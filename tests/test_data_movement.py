@@ -18,6 +18,7 @@ FACT_WRITERS = [
     jobs.incremental_mart_runs,
     quality.quality_gated_load,
     jobs.monthly_run,
+    jobs.trip_fact_new_column,
 ]
 
 
