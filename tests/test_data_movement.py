@@ -39,3 +39,16 @@ def test_many_repeated_keys_do_not_make_the_audit_shuffle_all_records(
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert values(audit, "row_count", "kind") == [(2, "identical")]
+
+
+@pytest.mark.parametrize(
+    "job, task_size",
+    [
+        (jobs.monthly_summary_incremental, "spark.sql.files.maxPartitionBytes"),
+    ],
+)
+def test_tasks_that_sort_trips_are_kept_small(spark, dataset, job, task_size):
+    session = spark.newSession()
+    session.conf.unset(task_size)
+    assert job(session, dataset(yellow=[ride()]).folder).count() == 1
+    assert session.conf.get(task_size) == "16m"
