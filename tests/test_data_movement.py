@@ -19,6 +19,7 @@ FACT_WRITERS = [
     quality.quality_gated_load,
     jobs.monthly_run,
     jobs.trip_fact_new_column,
+    jobs.selective_backfill,
 ]
 
 
