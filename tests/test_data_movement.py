@@ -20,6 +20,7 @@ FACT_WRITERS = [
     jobs.monthly_run,
     jobs.trip_fact_new_column,
     jobs.selective_backfill,
+    jobs.trip_fact_build,
 ]
 
 
