@@ -21,6 +21,7 @@ FACT_WRITERS = [
     jobs.trip_fact_new_column,
     jobs.selective_backfill,
     jobs.trip_fact_build,
+    jobs.restart_interrupted_run,
 ]
 
 
