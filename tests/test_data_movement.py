@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterhouse import jobs, quality
+from meterhouse import jobs, quality, reports
 from meterhouse.operators import joins
 from tests.builders import ride
 from tests.comparison import values
@@ -48,6 +48,7 @@ def test_many_repeated_keys_do_not_make_the_audit_shuffle_all_records(
     "job, task_size",
     [
         (jobs.monthly_summary_incremental, "spark.sql.files.maxPartitionBytes"),
+        (reports.airport_fee_audit, "spark.sql.files.maxPartitionBytes"),
     ],
 )
 def test_tasks_that_sort_trips_are_kept_small(spark, dataset, job, task_size):
