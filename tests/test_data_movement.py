@@ -49,6 +49,7 @@ def test_many_repeated_keys_do_not_make_the_audit_shuffle_all_records(
     [
         (jobs.monthly_summary_incremental, "spark.sql.files.maxPartitionBytes"),
         (reports.airport_fee_audit, "spark.sql.files.maxPartitionBytes"),
+        (reports.peak_concurrent_trips, "spark.sql.adaptive.advisoryPartitionSizeInBytes"),
     ],
 )
 def test_tasks_that_sort_trips_are_kept_small(spark, dataset, job, task_size):
