@@ -22,6 +22,7 @@ FACT_WRITERS = [
     jobs.selective_backfill,
     jobs.trip_fact_build,
     jobs.restart_interrupted_run,
+    jobs.publish_model_catalog,
 ]
 
 
