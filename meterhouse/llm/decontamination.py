@@ -17,8 +17,10 @@ from meterhouse.llm.frames import lower_ascii, row_key, whole_text, with_finding
 from meterhouse.llm.spans import covered_length, merged_spans
 from meterhouse.sources.scratch import Store, stored, working_tables
 
-# Runs of ASCII letters and digits and of anything beyond ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits and of anything beyond ASCII. The separators are listed one by
+# one, because Java looks those up in a table, whereas it tests ranges in a slow chain of calls.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD_PATTERN = f"[^{SEPARATORS}]+"
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 INDEX_ENTRY_BYTES = 48

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from meterhouse.llm.decontamination import find_contamination
+from meterhouse.llm.decontamination import WORD_PATTERN, find_contamination
 from tests.llm.samples import ODD_TEXTS, documents, in_order
 
 # Made up for the test.
@@ -71,3 +71,11 @@ def test_ten_words_are_a_hit_and_nine_are_not(spark):
 def test_no_items_and_items_without_ids(spark, items, expected):
     marked = find_contamination(documents(spark, [QUESTION]), benchmark_of(spark, items))
     assert in_order(marked, "n_hit", "item_ids") == [expected]
+
+
+def test_words_end_at_the_same_characters_without_slow_ranges(spark):
+    texts = [f"a{chr(code)}b" for code in (*range(258), 0x2028, 0xFFFF, 0x1F600, 0x10FFFF)]
+    marked = find_contamination(documents(spark, texts), benchmark_of(spark, [(1, "a b")]))
+    expected = [by_brute_force(text, [(1, "a b")], 10, 1.0)[:2] for text in texts]
+    assert in_order(marked, "n_words", "n_hit") == expected
+    assert "-" not in WORD_PATTERN
