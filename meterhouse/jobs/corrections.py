@@ -23,7 +23,7 @@ from meterhouse.plans.summaries import (
     summarise_months,
 )
 from meterhouse.plans.trips import fact_rows
-from meterhouse.plans.warehouse import Warehouse
+from meterhouse.plans.warehouse import Warehouse, cut_into_steps
 from meterhouse.plans.zone_edition import apply_zone_edition
 from meterhouse.schemas import BOROUGH_SUMMARY_KEY, FACT_COLUMNS
 from meterhouse.sources.lookups import as_zone_dimension
@@ -168,6 +168,11 @@ def _before(month: date) -> FileChoice:
 
 
 def _upsert_reissues(fact: MonthlyTable, data: Dataset) -> None:
-    corrections = data.reissues.staged()
-    batch = fact_rows(corrections, data.lookups, sift=True)
-    fact.upsert(batch, months_in(corrections, "pickup_month"))
+    """Merge the corrected months in steps, by their stored size.
+
+    The stored trips that no correction replaces all enter the upsert's key filter. Too many of them
+    in one job would fill it, and send the replaced and the new trips through the shuffle as well.
+    """
+    months = months_in(data.reissues.staged(), "pickup_month")
+    for step in cut_into_steps(fact.month_sizes(months)):
+        fact.upsert(fact_rows(data.reissues.staged(step), data.lookups, sift=True), step)

@@ -1,9 +1,12 @@
 """Jobs shuffle few whole trips, write them compactly, and hand each task a bounded share."""
 
+from datetime import date
+
 import pytest
 
 from meterhouse import jobs, quality, reports
 from meterhouse.operators import joins
+from meterhouse.sources.tables import LargeMonthlyTable
 from tests.builders import ride
 from tests.comparison import values
 
@@ -58,3 +61,24 @@ def test_tasks_that_sort_trips_are_kept_small(spark, dataset, job, task_size):
     session.conf.unset(task_size)
     assert job(session, dataset(yellow=[ride()]).folder).count() == 1
     assert session.conf.get(task_size) == "16m"
+
+
+def test_corrections_to_large_months_are_merged_month_by_month(result_of, monkeypatch):
+    upsert, steps = LargeMonthlyTable.upsert, []
+
+    def note_and_upsert(table, batch, months):
+        steps.append([month.month for month in months])
+        upsert(table, batch, months)
+
+    monkeypatch.setattr("meterhouse.plans.warehouse.STEP_BYTES", 1)
+    monkeypatch.setattr(LargeMonthlyTable, "upsert", note_and_upsert)
+    stale = result_of(
+        jobs.stale_summary_rows,
+        yellow=[ride("2025-01-10"), ride("2025-05-10")],
+        yellow_reissues=[ride("2025-01-11"), ride("2025-02-11"), ride("2025-05-11")],
+    )
+    assert stale == [
+        (date(2025, 1, 1), "North", "City", "outdated", "pickup_count"),
+        (date(2025, 2, 1), "North", "City", "missing", None),
+    ]
+    assert steps == [[1], [2], [5]]
