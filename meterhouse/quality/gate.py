@@ -72,8 +72,9 @@ def gated_load(
 ) -> None:
     """Land all the files, but model only those in which no test fails for over the tolerated share.
 
-    Trips wait in scratch space until their file has passed, so a blocked file's are never in the
-    fact. A file that passes brings all its trips, the failing ones included.
+    Trips are tested straight from the landed rows and written only once their file has passed, so a
+    blocked file's are never in the fact. A file that passes brings all its trips, the failing ones
+    included.
     """
     spark, months = warehouse.spark, months_of(files)
     map_concurrently(spark, lambda t: warehouse.land(source, t, files[t]), filter(files.get, files))
@@ -85,9 +86,9 @@ def gated_load(
     blocks = F.col("failed_rows") > share * F.col("tested_rows")
 
     for step in warehouse.steps(months):
+        trips = warehouse.model(step).where(chosen)
+        tested = run_trip_tests(trips, warehouse.lookups, FILE).withColumn("blocks", blocks)
         with working_tables(spark) as store:
-            trips = store(warehouse.model(step).where(chosen))
-            tested = run_trip_tests(trips, warehouse.lookups, FILE).withColumn("blocks", blocks)
             results = store(tested.select(*RESULT_TYPES))
             gate_results(warehouse).upsert(results, step)
             # At most one row per test and file of the step.

@@ -6,6 +6,7 @@ import pytest
 
 from meterhouse import jobs, quality, reports
 from meterhouse.operators import joins
+from meterhouse.sources import scratch
 from meterhouse.sources.tables import LargeMonthlyTable
 from tests.builders import ride
 from tests.comparison import values
@@ -82,3 +83,19 @@ def test_corrections_to_large_months_are_merged_month_by_month(result_of, monkey
         (date(2025, 2, 1), "North", "City", "missing", None),
     ]
     assert steps == [[1], [2], [5]]
+
+
+def test_the_gate_writes_trips_nowhere_but_in_the_fact(result_of, monkeypatch):
+    store, stored_columns = scratch.stored, set()
+
+    def note_and_store(rows, folder):
+        stored_columns.update(rows.columns)
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "stored", note_and_store)
+    yellow = [ride(), ride(seconds=700, total_amount=-1.0), ride("2025-02-10", total_amount=-1.0)]
+    assert result_of(quality.quality_gated_load, yellow=yellow) == [
+        ("yellow", date(2025, 1, 1), 1, None, True, 1, 1),
+        ("yellow", date(2025, 2, 1), 1, "total_not_negative", False, 0, 0),
+    ]
+    assert "failed_rows" in stored_columns and "pickup_datetime" not in stored_columns
