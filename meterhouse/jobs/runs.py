@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterhouse.dataset import DEFAULT_MONTH, Dataset
 from meterhouse.jobs.corrections import LATE_MONTH, REPORTED_THROUGH
 from meterhouse.jobs.models import warehouse_with_fact
+from meterhouse.operators.dedup import keep_first
 from meterhouse.plans.catalog import publish_models
 from meterhouse.plans.loads import (
     LoadOptions,
@@ -153,17 +154,14 @@ def restart_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     start(stop_before=modelling_step([newest]))
     warehouse = start()
 
-    fact = (
-        warehouse.fact.read()
-        .groupBy("taxi_type", "pickup_month")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("trip_id").alias("distinct_trip_ids"),
-            F.sum("total_amount").alias("total_amount"),
-        )
-    )
-    summary = _stored_summary(warehouse, "total_trips AS summary_trips")
-    return _side_by_side([fact, summary]).fillna({"summary_trips": 0})
+    fact = warehouse.fact.read()
+    layers = [
+        _count_per_month(fact, "fact_rows"),
+        _count_per_month(_distinct_ids(fact), "distinct_trip_ids"),
+        fact.groupBy("taxi_type", "pickup_month").agg(F.sum("total_amount").alias("total_amount")),
+        _stored_summary(warehouse, "total_trips AS summary_trips"),
+    ]
+    return _side_by_side(layers).fillna({"distinct_trip_ids": 0, "summary_trips": 0})
 
 
 def recover_failed_fact_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,6 +298,12 @@ def _count_per_month(rows: DataFrame, name: str, month: str = "pickup_month") ->
     return by_month.agg(F.count("*").alias(name))
 
 
+def _distinct_ids(fact: DataFrame) -> DataFrame:
+    """Each stored id once per taxi type and month. Only ids that may repeat are shuffled."""
+    ids = fact.select("taxi_type", "pickup_month", "trip_id").where("trip_id IS NOT NULL")
+    return keep_first(ids, ids.columns, [], sift=True)
+
+
 def _stored_summary(warehouse: Warehouse, *measures: str) -> DataFrame:
     summary = warehouse.monthly_summary.read()
     return summary.selectExpr("taxi_type", "report_month AS pickup_month", *measures)

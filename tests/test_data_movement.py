@@ -99,3 +99,19 @@ def test_the_gate_writes_trips_nowhere_but_in_the_fact(result_of, monkeypatch):
         ("yellow", date(2025, 2, 1), 1, "total_not_negative", False, 0, 0),
     ]
     assert "failed_rows" in stored_columns and "pickup_datetime" not in stored_columns
+
+
+def test_the_restart_audit_finds_doubled_ids_without_shuffling_the_others(
+    spark, dataset, monkeypatch, capsys
+):
+    read = LargeMonthlyTable.read
+
+    def read_with_a_doubled_trip(table):
+        return read(table).unionByName(read(table).where("vendor_id = 2"))
+
+    monkeypatch.setattr(LargeMonthlyTable, "read", read_with_a_doubled_trip)
+    audit = jobs.restart_interrupted_run(spark, dataset(yellow=[ride(), ride(vendorid=2)]).folder)
+    assert values(audit, "fact_rows", "distinct_trip_ids", "total_amount") == [(3, 2, 39.0)]
+    audit.explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "count(distinct" not in plan
