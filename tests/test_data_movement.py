@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 
 from meterhouse import jobs, quality, reports
+from meterhouse.definitions import sql_definition
 from meterhouse.operators import joins
-from meterhouse.sources import scratch
+from meterhouse.sources import scratch, storage
 from meterhouse.sources.tables import LargeMonthlyTable
 from tests.builders import ride
-from tests.comparison import values
+from tests.comparison import assert_same_rows, run_sql, values
 
 FACT_WRITERS = [
     jobs.recover_failed_fact_replacement,
@@ -115,3 +116,15 @@ def test_the_restart_audit_finds_doubled_ids_without_shuffling_the_others(
     audit.explain()
     plan = capsys.readouterr().out
     assert "LeftAnti" in plan and "count(distinct" not in plan
+
+
+@pytest.mark.parametrize("padding, sifted", [(0, False), (1024**3, True)])
+def test_reports_on_large_tables_sort_only_keys_that_may_repeat(
+    spark, awkward_dir, monkeypatch, capsys, padding, sifted
+):
+    size = storage.folder_size
+    monkeypatch.setattr(storage, "folder_size", lambda *arguments: size(*arguments) + padding)
+    audit = reports.airport_fee_audit(spark, awkward_dir)
+    assert_same_rows(audit, run_sql(awkward_dir, sql_definition(reports.airport_fee_audit)))
+    audit.explain()
+    assert ("LeftAnti" in capsys.readouterr().out) == sifted
